@@ -96,12 +96,12 @@ class Model:
         """The chance of being a customer now, times that of buying in a period while one."""
         return self.p_alive() * (self.alpha + self.x) / (self.alpha + self.beta + self.n)
 
-    def lifetime(self, horizon: Column, rate: float = 0.0, age: Column | None = None) -> Column:
-        """The discounted number of the next ``horizon`` periods that a present customer stays.
+    def _lifetime(self, horizon: Column, age: Column, rate: float = 0.0) -> Column:
+        """The discounted number of the next ``horizon`` periods that a customer of some age stays.
 
-        It is summed backwards, as in Horner's rule. ``age`` defaults to the customer's own ``n``.
+        It is summed backwards, as in Horner's rule.
         """
-        last_age = (self.n if age is None else age) + horizon - 1
+        last_age = age + horizon - 1
         return _fold(
             F.lit(0),
             horizon,
@@ -111,11 +111,16 @@ class Model:
 
     def expected_transactions(self, horizon: Column) -> Column:
         """The expected number of periods with a purchase among the next ``horizon``."""
-        return self.purchase_rate() * self.lifetime(horizon)
+        return self.purchase_rate() * self._lifetime(horizon, self.n)
 
     def discounted_transactions(self, rate: float, age: Column | None = None) -> Column:
-        """DERT: the present value of all future transactions at a discount ``rate`` per period."""
-        return self.purchase_rate() * self.lifetime(F.lit(discount_horizon(rate)), rate, age)
+        """DERT: the present value of all future transactions at a discount ``rate`` per period.
+
+        ``age`` takes the place of the customer's own ``n`` for all periods but the next.
+        """
+        next_age = (self.n if age is None else age) + 1
+        afterwards = self._lifetime(F.lit(discount_horizon(rate)), next_age, rate)
+        return self.purchase_rate() * self._stays(self.n) * (1.0 + afterwards) / (1.0 + rate)
 
 
 def discount_horizon(rate: float) -> int:

@@ -1,6 +1,6 @@
-"""Windows over short series, with one row per month or period in each group."""
+"""Summaries of series. The windows are meant for groups with one row per month or period."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -15,3 +15,9 @@ def running_total(value: str, order: str, by: Sequence[str] = ()) -> Column:
 def period_increments(total: str, order: str, by: Sequence[str] = ()) -> Column:
     """What each period adds to a cumulative value: the inverse of ``running_total``."""
     return F.col(total) - F.lag(total, 1, 0).over(Window.partitionBy(*by).orderBy(order))
+
+
+def named_quantiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
+    """Aggregates that estimate quantiles, to 0.01% of the rank, from one mergeable sketch."""
+    estimates = F.percentile_approx(value, list(shares.values()), accuracy=10_000)
+    return [estimates[place].alias(name) for place, name in enumerate(shares)]

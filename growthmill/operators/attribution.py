@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthmill.functions.series import named_quantiles
 from growthmill.functions.times import month_of, seconds_between
 from growthmill.operators.joins import lookup, measured
 from growthmill.operators.ordering import as_of_join
@@ -131,16 +132,11 @@ def approx_arrival_delay(events: DataFrame) -> DataFrame:
     """Per event date, how long the events took to arrive. The quantiles are estimates."""
     delay = seconds_between(F.col(TIME), F.col("loaded_at_utc")).cast("double")
     quantiles = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
-    return (
-        events.groupBy(F.col(TIME).cast("date").alias("event_date"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(delay > timedelta(days=1).total_seconds()).alias("n_over_one_day"),
-            F.max(delay).alias("max_seconds"),
-            F.percentile_approx(delay, list(quantiles.values())).alias("quantiles"),
-        )
-        .withColumns({name: F.col("quantiles")[i] for i, name in enumerate(quantiles)})
-        .drop("quantiles")
+    return events.groupBy(F.col(TIME).cast("date").alias("event_date")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(delay > timedelta(days=1).total_seconds()).alias("n_over_one_day"),
+        F.max(delay).alias("max_seconds"),
+        *named_quantiles(delay, quantiles),
     )
 
 

@@ -1,11 +1,13 @@
 """Column housekeeping that applies to any table."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from growthmill.functions.times import PACIFIC, local_time, parse_iso_utc, time_literal
 
@@ -18,6 +20,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_each(frame: DataFrame, settings: Sequence[Mapping], schema: str) -> DataFrame:
+    """Repeat every row for each of a few constant settings, which become columns."""
+    constants = F.from_json(F.lit(json.dumps(settings)), ArrayType(StructType.fromDDL(schema)))
+    return frame.select("*", F.inline(constants))
+
+
 def keep_and_rename(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep those of the listed columns that exist, under their new names and in listed order."""
     present = set(frame.columns)

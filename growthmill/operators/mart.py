@@ -87,11 +87,9 @@ def acquisition_kpis(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"cvr_reg_customer": capped, **_costs()})
 
 
-def assemble_mart(
-    grid: DataFrame, spend: DataFrame, registrations: DataFrame, orders: DataFrame
-) -> DataFrame:
-    """Build the mart from the grid and the three aggregates per month and source."""
-    cells = acquisition_kpis(densify_metrics(grid, spend, registrations, orders))
+def assemble_mart(grid: DataFrame, *aggregates: DataFrame) -> DataFrame:
+    """Build the mart from the grid and the aggregates of spend, registrations and orders."""
+    cells = acquisition_kpis(densify_metrics(grid, *aggregates))
     filled = round_and_fill(cells, ORDER_AMOUNTS, ["n_registrations", *ORDER_COUNTS])
     return money_as_double(filled).select(
         surrogate_key(*CELL).alias("key"), *CELL, *MEASURES, "cvr_reg_customer", *_costs()

@@ -2,7 +2,9 @@
 
 import sys
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run on any other session."""
@@ -45,17 +49,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty folder in the shared folder; it lives as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), label)
+    """Create an empty folder in the shared folder.
+
+    It lives until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    folder = files.TemporaryFolder(spark, shared_folder(spark), label)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block at its end, so long-running jobs leave none."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, as a Parquet table in the shared folder.
 
-    The result has no lineage, survives the loss of executors, and tells the optimizer its
-    real size.
+    The result has no lineage, survives the loss of executors, and tells the optimizer its real
+    size. It belongs to ``spark``, by default the frame's own session.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

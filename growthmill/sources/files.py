@@ -28,6 +28,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Return the path that sorts last among those matching a glob, if there is any."""
+    store, location = _locate(spark, pattern)
+    matches = store.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Return the content of a small UTF-8 file."""
     store, location = _locate(spark, path)
@@ -60,9 +67,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
-    store, location = _locate(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-    store.mkdirs(location)
-    store.deleteOnExit(location)
-    return store.makeQualified(location).toString()
+class TemporaryFolder:
+    """A newly made, uniquely named folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._store, self._location = _locate(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+        self.path = self._store.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)

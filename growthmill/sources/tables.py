@@ -150,11 +150,10 @@ class Table:
         return [*(part for part in parts if part not in touched), survivors]
 
     def _current(self, like: DataFrame | None = None) -> _Version:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        if not names:
+        latest = files.last_match(self.spark, f"{self.path}/versions/*.json")
+        if latest is None:
             return _Version(schema="" if like is None else like.schema.toNullable().toDDL())
-        text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
-        return _Version(**json.loads(text))
+        return _Version(**json.loads(files.read_text(self.spark, latest)))
 
     def _scan(self, schema: StructType | str, parts: Sequence[str]) -> DataFrame:
         if not parts:
