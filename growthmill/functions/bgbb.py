@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 PATTERN = ("x", "tx", "n")
 PARAMETER_NAMES = ("alpha", "beta", "gamma", "delta")
 
-# The discounted series is cut off once all remaining terms add up to less than this.
-_SERIES_TOLERANCE = 1e-15
+_FRACTION_TOLERANCE = 1e-15
 
 
 @dataclass(frozen=True)
@@ -92,39 +91,49 @@ class Model:
         """The chance that the customer has not left by period ``n``."""
         return self._silence(lambda stayed, left: stayed / (stayed + left))
 
-    def purchase_rate(self) -> Column:
+    def _purchase_rate(self) -> Column:
         """The chance of being a customer now, times that of buying in a period while one."""
         return self.p_alive() * (self.alpha + self.x) / (self.alpha + self.beta + self.n)
 
-    def _lifetime(self, horizon: Column, age: Column, rate: float = 0.0) -> Column:
-        """The discounted number of the next ``horizon`` periods that a customer of some age stays.
-
-        It is summed backwards, as in Horner's rule.
-        """
-        last_age = age + horizon - 1
-        return _fold(
+    def expected_transactions(self, horizon: Column) -> Column:
+        """The expected number of periods with a purchase among the next ``horizon``."""
+        last_age = self.n + horizon - 1
+        periods_stayed = _fold(
             F.lit(0),
             horizon,
             F.lit(0.0),
-            lambda later, back: (later + 1.0) * self._stays(last_age - back) / (1.0 + rate),
+            lambda later, back: self._stays(last_age - back) * (1.0 + later),
         )
-
-    def expected_transactions(self, horizon: Column) -> Column:
-        """The expected number of periods with a purchase among the next ``horizon``."""
-        return self.purchase_rate() * self._lifetime(horizon, self.n)
+        return self._purchase_rate() * periods_stayed
 
     def discounted_transactions(self, rate: float, age: Column | None = None) -> Column:
         """DERT: the present value of all future transactions at a discount ``rate`` per period.
 
         ``age`` takes the place of the customer's own ``n`` for all periods but the next.
         """
-        next_age = (self.n if age is None else age) + 1
-        afterwards = self._lifetime(F.lit(discount_horizon(rate)), next_age, rate)
-        return self.purchase_rate() * self._stays(self.n) * (1.0 + afterwards) / (1.0 + rate)
+        require_positive_rate(rate)
+        lifetime = self._discounted_lifetime((self.n if age is None else age) + 1, rate)
+        return self._purchase_rate() * self._stays(self.n) * lifetime / (1 + rate)
+
+    def _discounted_lifetime(self, age: Column, rate: float) -> Column:
+        """The discounted number of periods that a customer of some age stays, this one included.
+
+        That is the hypergeometric value 2F1(1, b; c; z), taken from Gauss's continued fraction.
+        Whatever the parameters, each level shrinks the error by a factor that the rate sets.
+        """
+        b, c, z = self.delta + age, self.gamma + self.delta + age, 1 / (1 + rate)
+        shrink = (math.sqrt(1 + rate) + math.sqrt(rate)) ** 4
+        depth = 1 + math.ceil(math.log((1 + 1 / rate) / _FRACTION_TOLERANCE, shrink))
+
+        def level(below: Column, m: Column) -> Column:
+            odd = (b + m) * (c + m - 1) / ((c + 2 * m - 1) * (c + 2 * m))
+            even = (m + 1) * (self.gamma + m) / ((c + 2 * m) * (c + 2 * m + 1))
+            return 1 - z * odd / (1 - z * even / below)
+
+        return 1 / F.aggregate(F.sequence(F.lit(depth), F.lit(0)), F.lit(1.0), level)
 
 
-def discount_horizon(rate: float) -> int:
-    """The number of periods after which discounting leaves nothing that a double could show."""
+def require_positive_rate(rate: float) -> None:
+    """Raise unless the discount rate is positive; otherwise a lifetime can be worth any amount."""
     if not 0 < rate < math.inf:
         raise ValueError(f"the discount rate must be positive, not {rate}")
-    return max(1, math.ceil(-math.log(_SERIES_TOLERANCE * rate) / math.log1p(rate)))

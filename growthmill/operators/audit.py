@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from growthmill.functions.data_tests import classify_test, tested_table_name
 from growthmill.functions.documents import evaluated_once, parse_json_object
 from growthmill.functions.times import local_time, parse_iso_utc
-from growthmill.operators.frames import add_local_times, stamp_load_time
+from growthmill.operators.frames import add_local_times, keep_and_rename, stamp_load_time
 from growthmill.operators.joins import lookup, measured
 from growthmill.operators.ordering import top_rows
 
@@ -110,8 +110,9 @@ def attach_run(per_run: DataFrame, runs: DataFrame) -> DataFrame:
 
 def flatten_responses(winners: DataFrame, kind: str) -> DataFrame:
     """One row per element of each response, with the fields under their snake-case names."""
-    names = {_camel_case(name): name for name in ELEMENT_TYPES[kind]}
-    return winners.select("*", F.inline("elements")).drop("elements").withColumnsRenamed(names)
+    of_response = {name: name for name in winners.columns if name != "elements"}
+    of_element = {_camel_case(name): name for name in ELEMENT_TYPES[kind]}
+    return keep_and_rename(winners.select("*", F.inline("elements")), of_response | of_element)
 
 
 def run_elements(

@@ -60,9 +60,9 @@ def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS)
     )
 
 
-def good_events(parsed: DataFrame, *details: Column | str) -> DataFrame:
+def good_events(parsed: DataFrame) -> DataFrame:
     """The events of the good lines, with their file's key."""
-    return parsed.where(F.col("verdict") == GOOD).select("event.*", "object_key", *details)
+    return parsed.where(F.col("verdict") == GOOD).select("event.*", "object_key")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -90,25 +90,27 @@ def latest_deliveries(events: DataFrame) -> DataFrame:
     return kept.select(*events.columns)
 
 
-def feed_file_report(parsed: DataFrame, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
+def inspect_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
+    """Parse lines, and keep of their text only the ``field_names`` that the good ones have."""
+    names = F.when(F.col("verdict") == GOOD, F.json_object_keys("raw_line")).alias("field_names")
+    return parse_feed_lines(lines, fields).select("object_key", "verdict", "event", names)
+
+
+def feed_file_report(inspected: DataFrame, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
     """Per file: its lines by verdict, the columns its good lines carry, and their time range."""
     verdict = F.col("verdict")
     carried = [
-        F.when(F.bool_or(F.array_contains("_fields", name)), column)
+        F.when(F.bool_or(F.array_contains("field_names", name)), column)
         for name, column in fields.items()
     ]
-    return (
-        parsed.withColumn("_fields", F.when(verdict == GOOD, F.json_object_keys("raw_line")))
-        .groupBy("object_key")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(verdict == GOOD).alias("n_good"),
-            F.count_if(verdict == BLANK).alias("n_blank"),
-            F.count_if(~verdict.isin(GOOD, BLANK)).alias("n_bad"),
-            F.concat_ws(",", *carried).alias("column_list"),
-            F.min("event.event_time").alias("first_event_time"),
-            F.max("event.event_time").alias("last_event_time"),
-        )
+    return inspected.groupBy("object_key").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(verdict == GOOD).alias("n_good"),
+        F.count_if(verdict == BLANK).alias("n_blank"),
+        F.count_if(~verdict.isin(GOOD, BLANK)).alias("n_bad"),
+        F.concat_ws(",", *carried).alias("column_list"),
+        F.min("event.event_time").alias("first_event_time"),
+        F.max("event.event_time").alias("last_event_time"),
     )
 
 

@@ -1,7 +1,7 @@
 """Maximum-likelihood fits of the BG/BB model.
 
 The cluster first reduces customers to pattern counts, whose number is bounded by the periods.
-Each segment and starting point is then searched by a task of its own.
+The segments and starting points are then searched in parallel, each within a task.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from growthmill.functions.bgbb import PARAMETER_NAMES, PATTERN, Params
 from growthmill.operators import likelihood_search as search
 from growthmill.operators.scoring import PARAMETER_SCHEMA
-from growthmill.runtime import ship_with_tasks
+from growthmill.runtime import ship_with_tasks, shuffle_partitions
 
 START = Params(1, 1, 1, 1)
 
@@ -65,6 +65,9 @@ def fit_bgbb(
             )
         return pa.Table.from_pylist([row], arrow_schema)
 
+    if by or len(starts) > 1:
+        # The tables are tiny, so adaptive execution would queue all the searches in one task.
+        searches = searches.repartition(shuffle_partitions(patterns.sparkSession), *keys)
     return searches.groupBy(keys).applyInArrow(fit, schema)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.runtime import materialize
+from growthmill.runtime import materialize, shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -70,7 +70,7 @@ def lookup(
     small = [fits_broadcast(dimension) for dimension in dimensions]
     salts = None
     if not all(small):
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(facts.sparkSession)
         key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
         heavy = heavy_values(facts if sample_from is None else sample_from, key_hash, partitions)
         if heavy:

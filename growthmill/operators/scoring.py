@@ -36,7 +36,7 @@ def negative_log_likelihood(patterns: DataFrame, grid: Sequence[Params]) -> Data
     """The objective of the fit at each of several parameter sets; 0 without customers."""
     spark = patterns.sparkSession
     points = [asdict(params) for params in dict.fromkeys(grid)]
-    spread = patterns.repartition(spark.sparkContext.defaultParallelism, *PATTERN)
+    spread = patterns.repartition(spark.sparkContext.defaultParallelism)
     terms = with_each(spread, points, PARAMETER_SCHEMA).withColumn(
         "term", -F.col("n_customers") * Model().log_likelihood()
     )

@@ -1,12 +1,27 @@
 """Ad spend from all sources in one labelled table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.operators.frames import union_all
 from growthmill.operators.joins import lookup
+from growthmill.runtime import scratch_folder
+
+
+def split_by_source(spend: DataFrame, short_names: Sequence[str]) -> dict[str, DataFrame]:
+    """Store each named source's bookings as a table of its own, reading the combined one once."""
+    spark = spend.sparkSession
+    path = f"{scratch_folder(spark, 'spend')}/sources"
+    place = F.array_position(F.lit(list(short_names)), F.col("short_name")).alias("place")
+    bookings = spend.select("spend_month", "spend", place)
+    bookings.write.partitionBy("place").parquet(path)
+    stored = spark.read.schema(bookings.schema).parquet(path)
+    return {
+        name: stored.where(F.col("place") == number).drop("place")
+        for number, name in enumerate(short_names, start=1)
+    }
 
 
 def stack_sources(tables: Mapping[str, DataFrame]) -> DataFrame:

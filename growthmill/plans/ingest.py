@@ -10,6 +10,7 @@ from growthmill.operators.feed import (
     FEED_FIELDS,
     feed_file_report,
     good_events,
+    inspect_feed_lines,
     latest_deliveries,
     parse_feed_lines,
     rejected_lines,
@@ -17,7 +18,7 @@ from growthmill.operators.feed import (
     unloaded_files,
 )
 from growthmill.operators.joins import lookup
-from growthmill.runtime import materialize, scratch_folder, scratch_scope
+from growthmill.runtime import materialize, scratch_folder, scratch_scope, shuffle_partitions
 from growthmill.sources.delimited import load_staged_csv, stage_csv
 from growthmill.sources.feed import FeedFolder
 from growthmill.sources.inputs import SCHEMAS
@@ -32,6 +33,11 @@ STAGED_TABLE = "staged_events"
 FILES_PER_LOAD = 20_000
 
 
+def read_event_feed(feed: FeedFolder, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
+    """Every event in the feed's files, redeliveries included, without loading anything."""
+    return good_events(parse_feed_lines(feed.read_lines(), fields))
+
+
 def load_lines(
     warehouse: Warehouse, lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS
 ) -> None:
@@ -97,13 +103,15 @@ def stage_and_load(
     subsets of ``fields`` and not by the number of files.
     """
     spark = warehouse.spark
-    parsed = materialize(parse_feed_lines(lines.select("object_key", "raw_line"), fields))
-    layouts = materialize(feed_file_report(parsed, fields).select("object_key", "column_list"))
-    events = good_events(parsed)
+    inspected = materialize(inspect_feed_lines(lines, fields))
+    layouts = materialize(feed_file_report(inspected, fields).select("object_key", "column_list"))
+    events = good_events(inspected)
     staging = scratch_folder(spark, "staging")
     for (layout,) in layouts.select("column_list").where("column_list != ''").distinct().collect():
         alike = layouts.where(F.col("column_list") == layout)
         rows = lookup(events, alike, on="object_key", how="left_semi")
+        # Ranges keep a small file's rows together, and still share a large one among tasks.
+        rows = rows.repartitionByRange(shuffle_partitions(spark), "object_key", "event_time")
         stage_csv(rows, staging, layout.split(","), origin="object_key")
     loaded = load_staged_csv(spark, staging, events.schema, origin="object_key")
     return warehouse.table(STAGED_TABLE).replace(loaded)

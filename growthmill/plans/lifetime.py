@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.functions.bgbb import PARAMETER_NAMES, Params, discount_horizon
+from growthmill.functions.bgbb import PARAMETER_NAMES, Params, require_positive_rate
 from growthmill.operators.customers import (
     FEATURES,
     attach_customer_features,
@@ -119,7 +119,7 @@ def lifetime_value(
 
     The parameters that were used are stored, and repeated on every row.
     """
-    discount_horizon(rate)
+    require_positive_rate(rate)
     customers = training_customers(orders, first_cohort, holdout)
     if params is None:
         customers = materialize(customers)

@@ -1,6 +1,6 @@
 """Jobs that publish the marketing tables: stacked spend, touches and the performance mart."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from growthmill.functions.times import GapMode, time_literal
 from growthmill.operators.mart import CELL, performance_by_source
 from growthmill.operators.spend import label_spend
 from growthmill.operators.touches import GAP_HOURS, QUERY_STRING, TIME, utm_touches
-from growthmill.plans.purge import Tags, purge_soft_deletes
+from growthmill.plans.purge import SOFT_DELETE_TAG, Tags, purge_soft_deletes
+from growthmill.sources.inputs import scan_table
 from growthmill.sources.tables import Table, Warehouse
 
 SPEND_TABLE = "stacked_spend"
@@ -20,6 +21,22 @@ MART_TABLE = "performance_by_source"
 
 LOOKBACK = timedelta(days=1)
 
+# The source tables of a production run, with their tags.
+SOURCE_TAGS = {
+    "app_users": [SOFT_DELETE_TAG],
+    "app_orders": [SOFT_DELETE_TAG],
+    "ad_spend": [SOFT_DELETE_TAG],
+    "source_mapping": [],
+    "web_events": [],
+    "visitor_stitching": [],
+}
+
+
+def load_sources(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
+    """Copy input tables into the warehouse, where rows can be purged from them."""
+    for name in names:
+        warehouse.table(name).replace(scan_table(warehouse.spark, data_dir, name))
+
 
 def build_stacked_spend(warehouse: Warehouse, spend: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace the spend table by the bookings of all sources, as ``stack_sources`` gives them."""
@@ -102,7 +119,9 @@ def publish_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     return warehouse.table(MART_TABLE).replace(mart.orderBy(CELL)).orderBy(CELL)
 
 
-def production_run(warehouse: Warehouse, tags: Tags, start: date, as_of: date) -> DataFrame:
+def production_run(
+    warehouse: Warehouse, start: date, as_of: date, tags: Tags = SOURCE_TAGS
+) -> DataFrame:
     """Purge the warehouse's source tables, rebuild all marketing tables, and return the mart.
 
     Every step replaces a table as a whole, so after a stop the run is simply started again.

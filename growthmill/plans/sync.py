@@ -1,7 +1,8 @@
 """Jobs that build user profiles and keep an analytics tool's copy of them current."""
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -89,17 +90,16 @@ def send_due_profiles(
 ) -> SyncResult:
     """Post the profiles that are due and store the receipts. The state is left to the caller."""
     due = materialize(profiles.snapshot_diff(current, previous, update_all))
-    if due.isEmpty():
-        return SyncResult("nothing_to_send", 0, 0, due)
+    n_due = due.count()
+    n_batches = math.ceil(n_due / receiver.batch_size)
+    if not n_due:
+        return SyncResult("nothing_to_send", n_due, n_batches, due)
     payloads = profile_payloads(due.drop("reason"), receiver.token, receiver.display_names)
     batches = batch_payloads(payloads, receiver.batch_size)
-    receipts = warehouse.table(RECEIPT_TABLE).replace(
-        deliver_batches(batches, receiver.transport, receiver.policy)
-    )
-    n_due, n_batches, delivered = receipts.agg(
-        F.sum("n_profiles"), F.count("*"), F.bool_and("delivered")
-    ).first()
-    return SyncResult("sent" if delivered else "failed", n_due, n_batches, due)
+    policy = replace(receiver.policy, senders=min(receiver.policy.senders, n_batches))
+    receipts = deliver_batches(batches, receiver.transport, policy)
+    failures = warehouse.table(RECEIPT_TABLE).replace(receipts).where(~F.col("delivered"))
+    return SyncResult("sent" if failures.isEmpty() else "failed", n_due, n_batches, due)
 
 
 def sync_profiles(

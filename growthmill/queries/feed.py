@@ -21,7 +21,7 @@ def last_loaded_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's line counts and the columns it carries, which shows schema drift."""
-    return feed.feed_file_report(feed.parse_feed_lines(scan_table(spark, data_dir, "feed_lines")))
+    return feed.feed_file_report(feed.inspect_feed_lines(scan_table(spark, data_dir, "feed_lines")))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Spark expressions use.
 
 PURCHASES = """
     select user_id, date_trunc('month', ordered_at_pt)::date as month,
-        ifnull(order_total, 0) as amount, submitted_at_utc
+        ifnull(order_total, 0) as amount, order_id, submitted_at_utc
     from app_orders
     where payment_status = 'success' and user_id is not null and ordered_at_pt is not null"""
 

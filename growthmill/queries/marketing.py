@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from growthmill.operators import mart
 from growthmill.operators.frames import money_as_double
 from growthmill.operators.orders import attribute_orders
-from growthmill.operators.spend import label_spend, stack_sources
-from growthmill.plans.marketing import build_stacked_spend, production_run, publish_mart
-from growthmill.plans.purge import SOFT_DELETE_TAG, Tags, purge_with_report
+from growthmill.operators.spend import label_spend, split_by_source, stack_sources
+from growthmill.plans.marketing import (
+    SOURCE_TAGS,
+    build_stacked_spend,
+    load_sources,
+    production_run,
+    publish_mart,
+)
+from growthmill.plans.purge import SOFT_DELETE_TAG, purge_with_report
 from growthmill.queries.settings import AS_OF, MART_START
 from growthmill.sources.inputs import scan_table, scan_tables
 from growthmill.sources.tables import Warehouse
@@ -26,23 +32,12 @@ def mart_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [label_spend(spend, mapping), users, orders, mapping]
 
 
-def _load_sources(spark: SparkSession, data_dir: str, tags: Tags) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    for name in tags:
-        warehouse.table(name).replace(scan_table(spark, data_dir, name))
-    return warehouse
-
-
 def stacked_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every booking of every ad source, in whole cents, with its source and channel.
-
-    ``ad_spend`` keeps the sources' tables side by side. Partition it by ``short_name``, and each
-    branch of the stack reads only its own files.
-    """
+    """Every booking of every ad source, in whole cents, with its source and channel."""
     spend, mapping = scan_tables(spark, data_dir, "ad_spend", "source_mapping")
     sources = spend.select("short_name").distinct().take(_MAX_STACKED_TABLES + 1)
     if 0 < len(sources) <= _MAX_STACKED_TABLES:
-        spend = stack_sources({name: spend.where(spend.short_name == name) for (name,) in sources})
+        spend = stack_sources(split_by_source(spend, [row.short_name for row in sources]))
     return money_as_double(build_stacked_spend(Warehouse.scratch(spark), spend, mapping))
 
 
@@ -85,17 +80,13 @@ def purge_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
         "visitor_stitching": [SOFT_DELETE_TAG],
         "ad_spend": [],
     }
-    return purge_with_report(_load_sources(spark, data_dir, tags), tags)
+    warehouse = Warehouse.scratch(spark)
+    load_sources(warehouse, data_dir, tags)
+    return purge_with_report(warehouse, tags)
 
 
 def marketing_production_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Purge stored copies of the sources, build all marketing tables, and return the mart."""
-    tags = {
-        "app_users": [SOFT_DELETE_TAG],
-        "app_orders": [SOFT_DELETE_TAG],
-        "ad_spend": [SOFT_DELETE_TAG],
-        "source_mapping": [],
-        "web_events": [],
-        "visitor_stitching": [],
-    }
-    return production_run(_load_sources(spark, data_dir, tags), tags, MART_START, as_of)
+    warehouse = Warehouse.scratch(spark)
+    load_sources(warehouse, data_dir, SOURCE_TAGS)
+    return production_run(warehouse, MART_START, as_of)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from growthmill.functions.bgbb import Params, discount_horizon
+from growthmill.functions.bgbb import Params, require_positive_rate
 from growthmill.operators.customers import purchases, with_pattern
 from growthmill.operators.joins import upsert_by_key
 from growthmill.operators.periods import Periods, period_index
@@ -55,7 +55,7 @@ def stream_lifetime_value(
     batch changed. Writing those again changes nothing, so replays are harmless. If the source
     itself may deliver an order twice, pass ``orders.dropDuplicates(["order_id"])``.
     """
-    discount_horizon(rate)
+    require_positive_rate(rate)
     table = warehouse.table(LIVE_SCORE_TABLE)
     histories = (
         purchases(orders)
