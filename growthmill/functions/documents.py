@@ -5,26 +5,35 @@ from pyspark.sql import functions as F
 
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_text"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def parse_json_object(text: Column, fields: str) -> Column:
-    """A struct with the declared ``fields``, or null unless the text is exactly one JSON object.
+    """A struct with the declared ``fields``, or null unless the text is exactly one such object.
 
-    ``from_json`` stops at the end of the first value and ignores whatever follows. So the text is
-    parsed as the first element of an array whose second element is a mark. The mark is a hash of
-    the text, which the text cannot contain, and it is only reached if nothing else precedes it.
+    ``from_json`` ignores whatever follows the first value, and salvages parts of damaged text. So
+    the text is parsed as an array element between two marks, and must leave both in their places
+    without being reported as damaged. The mark is a hash of the text, which the text cannot hold.
     """
     mark = F.xxhash64(text).cast("string")
-    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = F.from_json(enclosed, f"array<struct<{fields}, {_END_MARK}: string>>", _STANDARD_JSON)
-
-    def checked(values: Column) -> Column:
-        return F.when(F.get(values, 1)[_END_MARK] == mark, F.get(values, 0).dropFields(_END_MARK))
+    enclosed = F.concat(
+        *(F.lit('{"items":[{"_mark":"'), mark, F.lit('"},')),
+        text,
+        *(F.lit(',{"_mark":"'), mark, F.lit('"}]}')),
+    )
+    schema = f"items array<struct<{fields}, _mark: string>>, damaged string"
+
+    def checked(parsed: Column) -> Column:
+        before, value, after = (F.get(parsed["items"], place) for place in range(3))
+        intact = parsed["damaged"].isNull() & (before["_mark"] == mark) & (after["_mark"] == mark)
+        return F.when(intact, value.dropFields("_mark"))
 
     # Passing the result through a lambda makes Spark parse once for all its uses.
-    return F.transform(F.array(parsed), checked)[0]
+    return F.transform(F.array(F.from_json(enclosed, schema, _STANDARD_JSON)), checked)[0]
 
 
 def exact_json(value: Column) -> Column:

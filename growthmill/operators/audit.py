@@ -23,15 +23,27 @@ MODEL_TIMES = [
 # The types of the fields of each kind of response element. The service spells them in camel case.
 ELEMENT_TYPES = {
     "models": {
-        **dict.fromkeys(["unique_id", "name", "description", "schema", "error", "status"], "string"),
+        "unique_id": "string",
+        "name": "string",
+        "description": "string",
+        "schema": "string",
+        "error": "string",
+        "status": "string",
         "skip": "boolean",
         **dict.fromkeys(MODEL_TIMES, "string"),
         "execution_time": "double",
         "run_elapsed_time": "double",
     },
     "tests": {
-        **dict.fromkeys(["name", "description", "state", "column_name", "status", "error"], "string"),
-        **dict.fromkeys(["fail", "warn", "skip"], "boolean"),
+        "name": "string",
+        "description": "string",
+        "state": "string",
+        "column_name": "string",
+        "status": "string",
+        "error": "string",
+        "fail": "boolean",
+        "warn": "boolean",
+        "skip": "boolean",
     },
 }
 
@@ -63,9 +75,8 @@ def recent_runs(
         newest = newest.where("is_scheduled")
     due = F.when(F.col("should_start_at").isNotNull(), F.struct("should_start_at", "run_id"))
     due_last = F.max(due).over(Window.partitionBy("job_id")).run_id
-    return newest.select(
-        "job_id", "run_id", "position", *times, due_last.eqNullSafe(F.col("run_id")).alias("is_latest")
-    )
+    is_latest = due_last.eqNullSafe(F.col("run_id")).alias("is_latest")
+    return newest.select("job_id", "run_id", "position", *times, is_latest)
 
 
 def resolve_run(runs: DataFrame, job_id: int | None = None, run_id: int | None = None) -> DataFrame:
@@ -73,8 +84,9 @@ def resolve_run(runs: DataFrame, job_id: int | None = None, run_id: int | None =
     candidates = _select_runs(runs, job_id, run_id)
     if run_id is not None:
         return candidates
-    due = candidates.where("is_scheduled").withColumn("_due", parse_iso_utc(F.col("should_start_at")))
-    latest = top_rows(due, ["job_id"], [F.desc("_due"), F.desc("run_id")], 1)
+    timed = candidates.withColumn("_due", parse_iso_utc(F.col("should_start_at")))
+    due_last_first = [F.desc("_due"), F.desc("run_id")]
+    latest = top_rows(timed.where("is_scheduled"), ["job_id"], due_last_first, 1)
     return latest.where(F.col("_due").isNotNull()).select(*runs.columns)
 
 
@@ -100,7 +112,7 @@ def winning_responses(responses: DataFrame, kind: str, columns: Sequence[str] =
 
 
 def attach_run(per_run: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the job, link and start of the run to rows with one ``run_id`` each; drop unknown runs."""
+    """Add the job, link and start to a frame with one row per run, and drop unknown runs."""
     started = parse_iso_utc(F.col("started_at")).alias("run_started_at")
     known = runs.select("run_id", "job_id", "href", started)
     return per_run.join(known, "run_id").withColumn(
@@ -131,20 +143,30 @@ def latest_run_elements(
 ) -> DataFrame:
     """The models or tests of the runs that ``resolve_run`` picks. No other response is parsed."""
     chosen = measured(resolve_run(runs, job_id, run_id))
-    relevant = lookup(
-        responses.where(F.col("kind") == kind), chosen.select("run_id"), on="run_id", how="left_semi"
-    )
+    of_kind = responses.where(F.col("kind") == kind)
+    relevant = lookup(of_kind, chosen.select("run_id"), on="run_id", how="left_semi")
     return run_elements(chosen, relevant, kind)
 
 
 def model_audit_rows(models: DataFrame, loaded_at: datetime) -> DataFrame:
     """Lay out models as the audit table has them, each time followed by its local twin."""
     return stamp_load_time(add_local_times(models, MODEL_TIMES), loaded_at).select(
-        *["run_id", "job_id", "unique_id", "name", "description", "schema"],
-        *["error", "status", "skip"],
+        "run_id",
+        "job_id",
+        "unique_id",
+        "name",
+        "description",
+        "schema",
+        "error",
+        "status",
+        "skip",
         *(name for time in MODEL_TIMES for name in (time, f"{time}_pt")),
-        *["execution_time", "run_started_at", "run_started_at_pt", "run_elapsed_time"],
-        *["href", "updated_at_pt"],
+        "execution_time",
+        "run_started_at",
+        "run_started_at_pt",
+        "run_elapsed_time",
+        "href",
+        "updated_at_pt",
     )
 
 
@@ -162,6 +184,13 @@ def describe_tests(tests: DataFrame) -> DataFrame:
 def data_test_audit_rows(tests: DataFrame, loaded_at: datetime) -> DataFrame:
     """Lay out data tests as the audit table has them."""
     return stamp_load_time(describe_tests(tests), loaded_at).select(
-        *["run_id", "job_id", *ELEMENT_TYPES["tests"], "href", "run_started_at"],
-        *["test_type", "table_name", "run_started_at_pt", "updated_at_pt"],
+        "run_id",
+        "job_id",
+        *ELEMENT_TYPES["tests"],
+        "href",
+        "run_started_at",
+        "test_type",
+        "table_name",
+        "run_started_at_pt",
+        "updated_at_pt",
     )

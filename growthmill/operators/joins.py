@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ Keys = str | Sequence[str]
 SAMPLE_FRACTION = 0.01
 # Keys beyond this many hold under 0.1% of the rows each, and are joined without salt.
 MAX_SALTED_KEYS = 1000
+# Heavy keys are cut into pieces of which this many make an average partition. The pieces are hashed
+# to partitions, so they must be small to fill them evenly.
+PIECES_PER_PARTITION = 32
 
 _SALT = "_salt"
 
@@ -35,8 +39,8 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
-def heavy_values(frame: DataFrame, value: Column, partitions: int) -> list:
-    """The non-null values that, judged by a sample, would fill half a shuffle partition alone."""
+def _heavy_shares(frame: DataFrame, value: Column, min_share: float) -> dict:
+    """The values that hold more than a share of a sample's rows, with their shares."""
     counts = (
         frame.select(value.alias("value"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -46,9 +50,26 @@ def heavy_values(frame: DataFrame, value: Column, partitions: int) -> list:
         .take(MAX_SALTED_KEYS + 1)
     )
     total = max((row.rows for row in counts), default=0)
-    return [
-        row.value for row in counts if row.value is not None and 2 * row.rows * partitions > total
-    ]
+    shares = {row.value: row.rows / total for row in counts if row.value is not None}
+    return {value: share for value, share in shares.items() if share > min_share}
+
+
+def _salting(
+    facts: DataFrame, keys: Sequence[str], spread_by: Keys
+) -> tuple[Column, Column] | tuple[None, None]:
+    """The salt of a fact and the array of salts for a dimension row, unless no key is heavy."""
+    partitions = shuffle_partitions(facts.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    heavy = _heavy_shares(facts, key_hash, min_share=0.5 / partitions)
+    if not heavy:
+        return None, None
+    pieces = [math.ceil(share * partitions * PIECES_PER_PARTITION) for share in heavy.values()]
+    pieces_by_hash = F.map_from_arrays(F.lit(list(heavy)), F.lit(pieces))
+    n_salts = F.when(key_hash.isin(*heavy), pieces_by_hash[key_hash]).otherwise(1)
+    # Unlike a random number, this is the same when a task is retried. The input partition is part
+    # of it so that even exact copies are spread.
+    origin = sum((F.hash(name).cast("long") for name in _names(spread_by)), F.spark_partition_id())
+    return F.pmod(origin, n_salts).cast("int"), F.sequence(F.lit(0), n_salts - 1)
 
 
 def lookup(
@@ -56,38 +77,32 @@ def lookup(
     *dimensions: DataFrame,
     on: Keys,
     how: str = "left",
+    spread_by: Keys = (),
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to dimensions that have one row per key, however the facts are spread over keys.
 
     A dimension is broadcast if it passes the size check. Otherwise the heavy keys, null among them,
-    are salted: their facts go to as many tasks as there are shuffle partitions, and their dimension
-    rows are repeated for each. All dimensions share that one shuffle of the facts. The sample only
-    affects the balance, never the result. ``sample_from`` names a frame with the same heavy keys
-    that is cheaper to read than the facts.
+    are salted: their facts are divided by input partition and by the columns ``spread_by``, and
+    their dimension rows are repeated for each salt. All dimensions share that one shuffle.
+
+    Heavy keys are found in a sample, which affects the balance but never the result.
+    ``sample_from`` names a frame with the same heavy keys that is cheaper to read than the facts.
     """
     keys = _names(on)
     small = [fits_broadcast(dimension) for dimension in dimensions]
-    salts = None
+    salt = salts = None
     if not all(small):
-        partitions = shuffle_partitions(facts.sparkSession)
-        key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-        heavy = heavy_values(facts if sample_from is None else sample_from, key_hash, partitions)
-        if heavy:
-            # The input partition is the salt: it is the same when a task is retried, and unlike
-            # a hash of the row it also spreads exact copies.
-            is_heavy = key_hash.isin(heavy)
-            salt = F.when(is_heavy, F.spark_partition_id() % partitions).otherwise(0)
-            salts = F.sequence(F.lit(0), F.when(is_heavy, partitions - 1).otherwise(0))
-            facts = facts.withColumn(_SALT, salt)
+        salt, salts = _salting(facts if sample_from is None else sample_from, keys, spread_by)
+    joined = facts if salt is None else facts.withColumn(_SALT, salt)
     for dimension, is_small in zip(dimensions, small):
         if is_small:
-            facts = facts.join(F.broadcast(dimension), keys, how)
-        elif salts is None:
-            facts = facts.join(dimension, keys, how)
+            joined = joined.join(F.broadcast(dimension), keys, how)
+        elif salt is None:
+            joined = joined.join(dimension, keys, how)
         else:
-            facts = facts.join(dimension.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how)
-    return facts.drop(_SALT)
+            joined = joined.join(dimension.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how)
+    return joined.drop(_SALT)
 
 
 def changed_rows(rows: DataFrame, ids: DataFrame, keys: Keys) -> DataFrame:

@@ -64,7 +64,8 @@ def model_timing_summary(runs: DataFrame, responses: DataFrame) -> DataFrame:
     The builds are reduced to a histogram of times. The median is read off the one or two bars
     that cover the middle of the model's share of the cumulative count.
     """
-    builds = run_elements(runs, responses, "models", ["unique_id", "status", "skip", "execution_time"])
+    columns = ["unique_id", "status", "skip", "execution_time"]
+    builds = run_elements(runs, responses, "models", columns)
     seconds = F.when(F.col("status") == "success", F.col("execution_time")).alias("seconds")
     histogram = builds.groupBy(F.struct("job_id", "unique_id").alias("model"), seconds).agg(
         F.count("*").alias("n_executions"),
@@ -176,7 +177,10 @@ def run_response_coverage(runs: DataFrame, responses: DataFrame) -> DataFrame:
     asked_kind = F.col("kind") == F.col("answered_kind")
     usable_id = F.when(asked_kind & F.col("size").isNotNull(), F.col("response_id"))
     answers = responses.select(
-        "run_id", "response_id", F.col("kind").alias("answered_kind"), F.coalesce(*sizes).alias("size")
+        "run_id",
+        "response_id",
+        F.col("kind").alias("answered_kind"),
+        F.coalesce(*sizes).alias("size"),
     )
     counts = (
         union_all([answers, runs.select("run_id", F.lit(True).alias("is_known"))])

@@ -44,16 +44,18 @@ def extract_utm(events: DataFrame, column: str = QUERY_STRING) -> DataFrame:
 
 
 def stitch_identity(
-    events: DataFrame, stitching: DataFrame, sample_from: DataFrame | None = None
+    events: DataFrame,
+    stitching: DataFrame,
+    spread_by: str = TIME,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the visitor's smallest ``user_id``, and ``stitched_id``: that user, else the visitor.
 
     Taking one user per visitor means that shared devices never multiply events.
     """
     owners = stitching.groupBy("visitor_id").agg(F.min("user_id").alias("user_id"))
-    return lookup(events, owners, on="visitor_id", sample_from=sample_from).withColumn(
-        "stitched_id", F.coalesce(F.col("user_id").cast("string"), "visitor_id")
-    )
+    owned = lookup(events, owners, on="visitor_id", spread_by=spread_by, sample_from=sample_from)
+    return owned.withColumn("stitched_id", F.coalesce(owned.user_id.cast("string"), "visitor_id"))
 
 
 def campaign_hits(events: DataFrame, stitching: DataFrame) -> DataFrame:

@@ -26,10 +26,12 @@ RUNS = f"""
 
 LATEST_RUNS = f"""
     from ({RUNS}) where is_scheduled and should_start_at is not null
-    qualify row_number() over (partition by job_id order by should_start_at desc, run_id desc) = 1"""
+    qualify row_number() over (
+        partition by job_id order by should_start_at desc, run_id desc) = 1"""
 
 _ANSWERS = """
-    select run_id, kind, response_id, if(json_type(found) = 'ARRAY', found, null)::json[] as elements
+    select run_id, kind, response_id,
+        if(json_type(found) = 'ARRAY', found, null)::json[] as elements
     from (select *, try_cast(body as json) -> 'data' -> kind as found from run_responses
         where kind in ('models', 'tests'))"""
 
@@ -140,12 +142,14 @@ FAILING_TEST_STREAKS = f"""
     with results as (
             select job_id, name, run_id, run_started_at, bool_or(fail is true) as failed
             from ({AUDIT_TESTS_HISTORY})
-            where name is not null and run_started_at is not null and skip is not true group by all),
+            where name is not null and run_started_at is not null and skip is not true
+            group by all),
         placed as (
             select *,
                 row_number() over (partition by job_id, name order by run_started_at, run_id)
                     as place,
-                row_number() over (partition by job_id, name, failed order by run_started_at, run_id)
+                row_number() over (
+                    partition by job_id, name, failed order by run_started_at, run_id)
                     as place_among_alike,
                 count(*) over (partition by job_id, name) as n_results
             from results)

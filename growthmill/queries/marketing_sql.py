@@ -99,13 +99,17 @@ CAC_PAYBACK = f"""
     left join ({MONTHLY_SPEND}) s using (month, source)
     group by month, source, s.spend"""
 
-PURGE_SOFT_DELETES = """
-    select table_name, true as purged, count(*) as rows_before,
-        count(*) filter (flag is not true) as rows_after, 0::bigint as flagged_left,
-        count(*) filter (flag is null) as null_flags_left
-    from (select 'app_users' as table_name, _soft_deleted as flag from app_users
-        union all select 'app_orders', _soft_deleted from app_orders)
-    group by table_name
+_PURGED_TABLES = " union all ".join(
+    f"""
+    select '{table}' as table_name, true as purged, count(*) as rows_before,
+        count(*) filter (_soft_deleted is not true) as rows_after, 0::bigint as flagged_left,
+        count(*) filter (_soft_deleted is null) as null_flags_left
+    from {table}"""
+    for table in ("app_users", "app_orders")
+)
+
+PURGE_SOFT_DELETES = f"""
+    {_PURGED_TABLES}
     union all
     select 'visitor_stitching', false, count(*), count(*), null, null from visitor_stitching
     union all

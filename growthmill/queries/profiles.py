@@ -33,7 +33,8 @@ def warehouse_with_state(spark: SparkSession, data_dir: str) -> Warehouse:
 def state_with_deliveries(warehouse: Warehouse, outbox: Outbox) -> DataFrame:
     """The stored state, with ``was_sent``: whether the outbox holds an update for the user."""
     state = sync.state_table(warehouse).read()
-    received = payloads.unpack_bodies(outbox.bodies(warehouse.spark), state.select("user_id").schema)
+    bodies = outbox.bodies(warehouse.spark)
+    received = payloads.unpack_bodies(bodies, state.select("user_id").schema)
     marks = received.distinct().withColumn("was_sent", F.lit(True))
     return state.join(marks, "user_id", "left").fillna({"was_sent": False})
 

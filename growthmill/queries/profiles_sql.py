@@ -29,7 +29,8 @@ _ACTIONS = f"""
 SYNC_PROFILES_DRY_RUN = f"""
     from ({_ACTIONS}) join ({SNAPSHOT_EXPORT}) using (user_id) where action in ('new', 'changed')
     union all
-    from ({_ACTIONS}) join ({LAST_SENT}) using (user_id) where action in ('unchanged', 'retained')"""
+    from ({_ACTIONS}) join ({LAST_SENT}) using (user_id)
+    where action in ('unchanged', 'retained')"""
 
 SPELT_OUT_FLAG = "case is_customer when 't' then 'true' when 'f' then 'false' else is_customer end"
 

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,13 @@ Transport = Callable[[str], int]
 ship_with_tasks(__name__)
 
 
+def open_store(path: str) -> tuple[FileSystem, str]:
+    """For use in tasks: the Arrow file system of a Hadoop path, and the path within it."""
+    if path.startswith("/"):
+        path = f"file:{path}"
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 class _NoRedirects(urllib.request.HTTPRedirectHandler):
     """A redirected POST would be repeated as a GET, whose 200 would pass for a delivery."""
 
@@ -60,7 +68,7 @@ class Outbox:
     folder: str
 
     def __call__(self, body: str) -> int:
-        store, folder = FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
+        store, folder = open_store(self.folder)
         content = body.encode()
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         store.create_dir(folder)

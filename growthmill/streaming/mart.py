@@ -87,7 +87,8 @@ def stream_performance_by_source(
             month_of("submitted_at_utc").alias("month"),
             "source",
         )
-        _count_orders(warehouse, materialize(sourced.dropna(subset=CELL), warehouse.spark), batch_id)
+        arrivals = materialize(sourced.dropna(subset=CELL), warehouse.spark)
+        _count_orders(warehouse, arrivals, batch_id)
         publish_mart(warehouse, assemble_mart(static_cells, warehouse.table(TOTALS_TABLE).read()))
 
     return for_each_batch(orders, warehouse, "performance_by_source", update)

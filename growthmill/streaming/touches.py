@@ -36,19 +36,21 @@ def _closed_slots(
     events: DataFrame, gap_hours: int, lateness_hours: int, disorder_hours: int
 ) -> DataFrame:
     """Each device's slots, emitted at their deadline: the end of the slot plus the lateness."""
+    # Spark's watermark starts at the epoch, and would drop anything that claims to be older.
+    arrival_hour = F.greatest(clock_hour(F.col(_LOADED)), F.lit(0))
+    deadline = F.greatest((F.col("slot") + 1) * gap_hours + lateness_hours, F.lit(1))
+    timed = events.withColumn("arrived", F.timestamp_seconds(arrival_hour * 3600))
+    watched = timed.withWatermark("arrived", f"{disorder_hours} hours")
+
+    # All of a slot's hits get a session that ends at the deadline, so they merge into one. Other
+    # events get an empty session, which drops them; unlike a filter it lets them move the clock.
     in_time = seconds_between(F.col(TIME), F.col(_LOADED)) <= lateness_hours * 3600
-    arrival_hour = clock_hour(F.col(_LOADED))
-    hits = (
-        events.withColumn("arrived", F.timestamp_seconds(arrival_hour * 3600))
-        .withWatermark("arrived", f"{disorder_hours} hours")
-        # Naming the watermark's column keeps this filter above it, so all events move the clock.
-        .where(F.when(is_utm_hit(F.col(QUERY_STRING)) & in_time, F.col("arrived")).isNotNull())
-    )
+    counts = is_utm_hit(F.col(QUERY_STRING)) & in_time
+    hours_left = F.when(counts, deadline - arrival_hour).otherwise(0).cast("int")
+    session = F.session_window("arrived", F.make_interval(hours=hours_left))
+
     details = [name for name in TOUCH_COLUMNS if name not in (*CHAIN, TIME)]
-    # All of a slot's entries get a session that ends at the deadline, so they merge into one.
-    hours_left = (F.col("slot") + 1) * gap_hours + lateness_hours - arrival_hour
-    session = F.session_window("arrived", F.make_interval(hours=hours_left.cast("int")))
-    entries = slot_entries(extract_utm(hits), details, gap_hours)
+    entries = slot_entries(extract_utm(watched), details, gap_hours)
     slots = merge_slot_entries(entries.groupBy("visitor_id", "utm_source", "slot", session))
     return slots.drop("session_window")
 
@@ -76,7 +78,8 @@ def stream_touches(
         if has_batch(table, batch_id) or (table.version() and slots.isEmpty()):
             return
         # All devices close a slot in the same batch, so stitching can wait until now.
-        touches = touches_from_entries(stitch_identity(slots, stitching), gap_hours, gap_mode)
+        stitched = stitch_identity(slots, stitching, spread_by="slot")
+        touches = touches_from_entries(stitched, gap_hours, gap_mode)
         table.append(touches.select(TOUCH_COLUMNS), batch_note(batch_id))
 
     closed = _closed_slots(events, gap_hours, lateness_hours, disorder_hours)

@@ -6,6 +6,7 @@ import pytest
 
 from growthmill.runtime import build_session
 from growthmill.sources.tables import Warehouse
+from tests.odd_tables import write_odd_tables, write_tables
 from tests.support import session_settings
 
 
@@ -37,6 +38,22 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def tables(request):
+    """The folder of the sample tables, and then that of the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,14 +1,20 @@
 """Helpers for building small inputs and comparing results."""
 
+import gzip
+import io
+import json
 import math
-from contextlib import contextmanager
+import os
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql.types import StructType
 
 from growthmill.runtime import literal_frame
+from growthmill.sources import files
 from growthmill.sources.inputs import SCHEMAS
 
 at = datetime.fromisoformat
@@ -31,6 +37,25 @@ def frame(spark, schema, rows):
     return literal_frame(spark, records, struct)
 
 
+def event_line(event_id, **fields):
+    """A good line of the event feed."""
+    return json.dumps({"eventid": event_id, "eventtime": 0, **fields})
+
+
+def land_file(path, *lines, modified=None):
+    """Write a feed file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress("\n".join(lines).encode()))
+    if modified is not None:
+        os.utime(path, (modified, modified))
+
+
+def response(response_id, run_id, names):
+    """A response with the named data tests. Without a list of names it is unusable."""
+    tests = names and [{"name": name} for name in names]
+    return response_id, run_id, "tests", at("2024-01-01"), json.dumps({"data": {"tests": tests}})
+
+
 def _sort_key(row):
     """Order by the exact values first, so that float noise cannot pair up the wrong rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -59,13 +84,19 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_near_quantile(estimate, values, share):
+    """The estimate is one of the values, with a rank within 0.2% of the quantile's."""
+    ranks = [rank for rank, value in enumerate(sorted(values), 1) if _same(value, estimate)]
+    assert any(abs(rank - share * len(values)) <= 0.002 * len(values) + 1 for rank in ranks)
+
+
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the input tables in a folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"create view {name} as from read_parquet('{files}')")
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"create view {name} as from read_parquet('{pattern}')")
     return connection.execute(sql)
 
 
@@ -88,3 +119,27 @@ def session_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def plan_of(result):
+    """The physical plan as text, with nothing cut short."""
+    unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
+    with session_settings(result.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_publishing(table_name):
+    """While active, stop any job that has written a table's files and is about to publish them."""
+    publish = files.publish_text
+
+    def publish_or_stop(spark, folder, name, text):
+        if f"/{table_name}/" in folder:
+            raise Stopped
+        publish(spark, folder, name, text)
+
+    return patch.object(files, "publish_text", publish_or_stop)
