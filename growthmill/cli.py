@@ -1,11 +1,13 @@
 """Run the batch jobs and the ready-made queries from the command line."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from growthmill.functions.bgbb import Params
@@ -154,6 +156,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Refused input or a failed delivery ends with a message and status 1."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("growthmill").setLevel(logging.INFO)
     try:
         if args.command == "list":
             for name, query in QUERIES.items():
@@ -162,5 +166,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _query(build_session(), args)
         else:
             args.run(Warehouse(build_session(), args.warehouse), args)
-    except (ValueError, FileNotFoundError, sync.DeliveryError) as problem:
+    except (AnalysisException, ValueError, FileNotFoundError, sync.DeliveryError) as problem:
         raise SystemExit(f"growthmill: {problem}") from problem

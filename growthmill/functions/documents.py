@@ -1,7 +1,11 @@
 """Reading and writing JSON text without Spark's lenient defaults."""
 
+import json
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -47,6 +51,11 @@ def exact_json(value: Column) -> Column:
     return F.to_json(value, options)
 
 
+def constant(value: object, data_type: DataType | str) -> Column:
+    """A nested constant. ``lit`` would make one call to the JVM for each of its elements."""
+    return F.from_json(F.lit(json.dumps(value, default=date.isoformat)), data_type)
+
+
 def evaluated_once(value: Column) -> Column:
     """The same value, but the optimizer cannot copy its expression into later filters.
 

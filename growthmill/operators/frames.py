@@ -1,6 +1,5 @@
 """Column housekeeping that applies to any table."""
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from growthmill.functions.documents import constant
 from growthmill.functions.times import PACIFIC, local_time, parse_iso_utc, time_literal
 
 # How warehouse exports spell flags, and how receivers expect them.
@@ -22,8 +22,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def with_each(frame: DataFrame, settings: Sequence[Mapping], schema: str) -> DataFrame:
     """Repeat every row for each of a few constant settings, which become columns."""
-    constants = F.from_json(F.lit(json.dumps(settings)), ArrayType(StructType.fromDDL(schema)))
-    return frame.select("*", F.inline(constants))
+    return frame.select("*", F.inline(constant(settings, ArrayType(StructType.fromDDL(schema)))))
 
 
 def keep_and_rename(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:

@@ -3,52 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthmill.operators.components import connected_components, relabel
 from growthmill.operators.joins import lookup
 from growthmill.runtime import materialize
 
 
-def _relabel(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders. A node without a leader stays."""
-    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return (
-        lookup(frame, renamed, on=column)
-        .withColumn(column, F.coalesce("_leader", column))
-        .drop("_leader")
-    )
-
-
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that an edge ``(a, b)`` links to another the ``leader`` of its component.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020). Every node merges into whichever of itself and its neighbours has the
-    lowest hash. Each pass is expected to remove at least a quarter of the nodes, so a long chain
-    takes logarithmically many passes, each on less data. The leader is an arbitrary member.
-    """
-    edges = _simple_edges(edges)
-    passes = []
-    while not edges.isEmpty():
-        priority = F.xxhash64("option", F.lit(len(passes)))
-        leaders = materialize(
-            edges.withColumn("node", F.explode(F.array("a", "b")))
-            .withColumn("option", F.explode(F.array("a", "b")))
-            .groupBy("node")
-            .agg(F.min_by("option", priority).alias("leader"))
-        )
-        passes.append(leaders)
-        edges = _simple_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders))
-
-    components = passes.pop() if passes else edges.toDF("node", "leader")
-    for leaders in reversed(passes):
-        components = materialize(_relabel(leaders, "leader", components))
-    return components.select("node", "leader")
-
-
 def identity_clusters(stitching: DataFrame) -> DataFrame:
     """Per visitor, the smallest user of its cluster and the cluster's size.
 
@@ -58,16 +17,16 @@ def identity_clusters(stitching: DataFrame) -> DataFrame:
     owners = materialize(stitching.groupBy("visitor_id").agg(F.min("user_id").alias("cluster")))
     links = stitching.where(F.col("user_id").isNotNull())
     leaders = connected_components(
-        lookup(links, owners, on="visitor_id").select(
+        lookup(links, owners, on="visitor_id", spread_by="user_id").select(
             F.col("user_id").alias("a"), F.col("cluster").alias("b")
         )
     )
-    visitors = materialize(_relabel(owners, "cluster", leaders))
+    visitors = materialize(relabel(owners, "cluster", leaders))
     shared = leaders.groupBy(F.col("leader").alias("cluster")).agg(
         F.min("node").alias("smallest_user"), F.count("*").alias("n_users")
     )
     devices = visitors.groupBy("cluster").agg(F.count("*").alias("n_visitors"))
-    return lookup(visitors, shared, devices, on="cluster").select(
+    return lookup(visitors, shared, devices, on="cluster", spread_by="visitor_id").select(
         "visitor_id",
         F.coalesce("smallest_user", "cluster").alias("cluster_user_id"),
         F.coalesce("n_users", F.col("cluster").isNotNull().cast("long")).alias("n_users"),

@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthmill.functions.documents import constant
 from growthmill.functions.times import month_gap
 
 Axis = Literal["observed", "calendar"]
@@ -36,7 +37,7 @@ class Periods:
 
     def as_array(self) -> Column:
         """All the months, as a constant."""
-        return F.lit(list(self.months)).cast("array<date>")
+        return constant(self.months, "array<date>")
 
     def number(self, month: Column | str) -> Column:
         """The place of a month on the axis, from 0; null for a month that is no period."""
@@ -44,7 +45,7 @@ class Periods:
             return F.lit(None).cast("int")
         places = {period: place for place, period in enumerate(self.months)}
         by_offset = [places.get(each) for each in _calendar(self.months[0], self.months[-1])]
-        return F.get(F.lit(by_offset), month_gap(F.lit(self.months[0]), month))
+        return F.get(constant(by_offset, "array<int>"), month_gap(F.lit(self.months[0]), month))
 
     def covers(self, month: str) -> Column:
         """Whether a month lies between the first and the last period."""

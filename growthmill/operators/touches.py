@@ -94,8 +94,10 @@ def merge_slot_entries(slots: GroupedData) -> DataFrame:
 def touches_from_entries(entries: DataFrame, gap_hours: int, gap_mode: GapMode) -> DataFrame:
     """The candidates that come first in their slot and follow a long enough silence."""
     gap = hour_gap(F.col("previous_time"), F.col("candidate")[TIME], gap_mode)
+    # The aggregation sorts by its keys. Leading with their hash settles most comparisons at once.
+    slots = entries.groupBy(F.xxhash64(*CHAIN, "slot"), *CHAIN, "slot")
     return (
-        merge_slot_entries(entries.groupBy(*CHAIN, "slot"))
+        merge_slot_entries(slots)
         .where(F.col("candidate").isNotNull() & F.coalesce(gap >= gap_hours, F.lit(True)))
         .select(*CHAIN, "candidate.*")
     )

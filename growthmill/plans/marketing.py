@@ -59,7 +59,13 @@ def rebuild_touches(
 
 def lookback_cutoff(table: Table, lookback: timedelta = LOOKBACK) -> datetime | None:
     """The table's newest event time minus the lookback; none if the table is missing or empty."""
-    newest = table.read(f"{TIME} timestamp_ntz").agg(F.max(TIME)).first()[0]
+    stored = table.read(f"{TIME} timestamp_ntz")
+    newest = None
+    if last_cutoff := table.notes().get("cutoff"):
+        # The newest row almost always follows the last cutoff, so older files can be skipped.
+        recent = incremental_lookback(stored, datetime.fromisoformat(last_cutoff))
+        newest = recent.agg(F.max(TIME)).first()[0]
+    newest = newest or stored.agg(F.max(TIME)).first()[0]
     return newest and newest - lookback
 
 
@@ -86,7 +92,8 @@ def update_touches(
         return rebuild_touches(warehouse, events, stitching, gap_mode)
     context = incremental_lookback(events, cutoff - timedelta(hours=GAP_HOURS))
     touches = incremental_lookback(utm_touches(context, stitching, gap_mode=gap_mode), cutoff)
-    return table.replace_where(F.col(TIME) > time_literal(cutoff), _grouped_by_day(touches))
+    redone = F.col(TIME) > time_literal(cutoff)
+    return table.replace_where(redone, _grouped_by_day(touches), {"cutoff": cutoff.isoformat()})
 
 
 def replay_touch_updates(

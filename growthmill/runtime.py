@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,6 +28,7 @@ SESSION_DEFAULTS = {
 }
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -80,10 +82,14 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     The result has no lineage, survives the loss of executors, and tells the optimizer its real
     size. It belongs to ``spark``, by default the frame's own session.
     """
+    if frame in _materialized:
+        return frame
     spark = spark or frame.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 def literal_frame(

@@ -7,6 +7,7 @@ is ever deleted, and a table must have one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -21,6 +22,8 @@ from growthmill.sources import files
 
 Selection = Callable[[DataFrame], DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -47,7 +50,7 @@ class Table:
     """A table in a folder.
 
     Every write accepts ``notes``, a few JSON values that are published together with the rows.
-    Streaming jobs use them to remember how far the table has got.
+    Incremental jobs use them to remember how far the table has got.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
@@ -100,11 +103,14 @@ class Table:
         parts = self._parts_without(current, *_split_by(condition))
         return self.read() if parts == list(current.parts) else self._advance(current, parts)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> DataFrame:
+    def replace_where(
+        self, condition: Column, rows: DataFrame, notes: Mapping | None = None
+    ) -> DataFrame:
         """Put ``rows`` in place of those for which the condition is true. Returns all rows."""
         current = self._current(like=rows)
         added = self._write(rows, current)
-        return self._advance(current, [*self._parts_without(current, *_split_by(condition)), added])
+        kept = self._parts_without(current, *_split_by(condition))
+        return self._advance(current, [*kept, added], notes)
 
     def upsert(
         self,
@@ -181,6 +187,7 @@ class Table:
     def _publish(self, version: _Version) -> DataFrame:
         name = f"{version.number:010d}.json"
         files.publish_text(self.spark, f"{self.path}/versions", name, json.dumps(asdict(version)))
+        logger.info("published version %d of %s", version.number, self.path)
         return self._scan(version.schema, version.parts)
 
 

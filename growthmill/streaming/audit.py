@@ -25,9 +25,12 @@ def stream_audit_history(
     applied = warehouse.table(f"applied_{kind}_responses")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
+        known = applied.read("run_id bigint, applied_id bigint").join(
+            batch.select("run_id").distinct(), "run_id", "left_semi"
+        )
         newer = materialize(
             winning_responses(batch, kind)
-            .join(applied.read("run_id bigint, applied_id bigint"), "run_id", "left")
+            .join(known, "run_id", "left")
             .where(F.col("applied_id").isNull() | (F.col("response_id") > F.col("applied_id"))),
             warehouse.spark,
         )

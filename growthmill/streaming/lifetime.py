@@ -1,5 +1,12 @@
-"""Lifetime value scores that follow a stream of orders."""
+"""Lifetime value scores that follow a stream of orders.
 
+The state store holds each customer's active months and total, and emits the customers that a batch
+changed. Their new scores are appended to the table, so a batch costs as much as it is large, and
+readers take each customer's latest row. The table is rewritten whole only when a new period or new
+parameters change everyone's score, or when many batches have piled up.
+"""
+
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,52 +15,57 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from growthmill.functions.bgbb import Params, require_positive_rate
 from growthmill.operators.customers import purchases, with_pattern
-from growthmill.operators.joins import upsert_by_key
+from growthmill.operators.ordering import top_rows
 from growthmill.operators.periods import Periods, period_index
 from growthmill.operators.scoring import DISCOUNT_RATE, SCORE_COLUMNS, residual_lifetime_value
 from growthmill.runtime import materialize
 from growthmill.sources.tables import Table, Warehouse
-from growthmill.streaming.batches import for_each_batch
+from growthmill.streaming.batches import batch_note, for_each_batch, has_batch
 
 LIVE_SCORE_TABLE = "live_customer_scores"
+MAX_APPENDED_BATCHES = 100
 
 
-def _update_scores(table: Table, histories: DataFrame, params: Params, rate: float) -> None:
-    """Score the customers whose history changed, or everyone if a new period has appeared.
+def _latest(rows: DataFrame) -> DataFrame:
+    return top_rows(rows, ["user_id"], [F.desc("batch_id")], 1).drop("position")
 
-    The table keeps enough of each history to rescore it, and the periods it was scored on.
-    """
-    known = {date.fromisoformat(month) for month in table.notes().get("periods", ())}
+
+def _update_scores(
+    table: Table, histories: DataFrame, batch_id: int, params: Params, rate: float
+) -> None:
+    """Rows keep enough of a history to be rescored, and a note says what all scores rest on."""
+    old_basis = table.notes().get("basis", {})
+    known = {date.fromisoformat(month) for month in old_basis.get("periods", ())}
     seen = period_index(histories.select(F.explode("months").alias("month")))
     periods = Periods(tuple(sorted(known.union(seen.months))))
+    basis = {"periods": list(map(date.isoformat, periods.months)), "rate": rate, **asdict(params)}
+    notes = {"basis": basis, **batch_note(batch_id)}
     changed = histories.select(
         "user_id",
         F.array_min("months").alias("cohort_month"),
         F.array_max("months").alias("last_month"),
         (F.size("months") - 1).alias("x"),
         "revenue",
+        F.lit(batch_id).cast("long").alias("batch_id"),
     )
 
     def scores(customers: DataFrame) -> DataFrame:
         scored = residual_lifetime_value(with_pattern(customers, periods), params, rate)
-        return scored.select(*SCORE_COLUMNS, "last_month", "revenue")
+        return scored.select(*SCORE_COLUMNS, "last_month", "revenue", "batch_id")
 
-    if len(periods) == len(known):
-        table.upsert(scores(changed), F.col("user_id"))
+    if basis == old_basis and len(table.paths()) <= MAX_APPENDED_BATCHES:
+        table.append(scores(changed), notes)
     else:
         stored = table.read(changed.schema).select(changed.columns)
-        notes = {"periods": [month.isoformat() for month in periods.months]}
-        table.replace(scores(upsert_by_key(stored, changed, "user_id")), notes)
+        table.replace(scores(_latest(stored.unionByName(changed))), notes)
 
 
 def stream_lifetime_value(
     warehouse: Warehouse, orders: DataFrame, params: Params, rate: float = DISCOUNT_RATE
 ) -> DataStreamWriter:
-    """Keep the live score table equal to the batch scores of all orders seen, however late.
+    """Keep ``live_scores`` equal to the batch scores of all orders seen, however late they come.
 
-    The state store holds each customer's active months and total, and emits the customers that a
-    batch changed. Writing those again changes nothing, so replays are harmless. If the source
-    itself may deliver an order twice, pass ``orders.dropDuplicates(["order_id"])``.
+    If the source itself may deliver an order twice, pass ``orders.dropDuplicates(["order_id"])``.
     """
     require_positive_rate(rate)
     table = warehouse.table(LIVE_SCORE_TABLE)
@@ -63,12 +75,15 @@ def stream_lifetime_value(
         .agg(F.collect_set("month").alias("months"), F.sum("amount").alias("revenue"))
     )
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        _update_scores(table, materialize(batch, warehouse.spark), params, rate)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch is computed as well, because that is what commits the state store.
+        changed = materialize(batch, warehouse.spark)
+        if not has_batch(table, batch_id):
+            _update_scores(table, changed, batch_id, params, rate)
 
     return for_each_batch(histories, warehouse, "lifetime_value", update).outputMode("update")
 
 
 def live_scores(warehouse: Warehouse) -> DataFrame:
     """The current scores, with the columns of the batch score table."""
-    return warehouse.table(LIVE_SCORE_TABLE).read().select(SCORE_COLUMNS)
+    return _latest(warehouse.table(LIVE_SCORE_TABLE).read()).select(SCORE_COLUMNS)

@@ -87,7 +87,9 @@ def stream_performance_by_source(
             month_of("submitted_at_utc").alias("month"),
             "source",
         )
-        arrivals = materialize(sourced.dropna(subset=CELL), warehouse.spark)
+        # This filter makes the join an inner one, so a small batch need not shuffle the users.
+        placed = sourced.where(F.col("source").isNotNull() & F.col("month").isNotNull())
+        arrivals = materialize(placed, warehouse.spark)
         _count_orders(warehouse, arrivals, batch_id)
         publish_mart(warehouse, assemble_mart(static_cells, warehouse.table(TOTALS_TABLE).read()))
 

@@ -27,7 +27,8 @@ def stream_profile_sync(
         newest = top_rows(batch, ["user_id"], [F.desc(version), "row_hash"], 1).drop("position")
         current = materialize(empty_as_null(newest), warehouse.spark)
         require_unique_users(current, "the batch")
-        result = send_due_profiles(warehouse, current, state.read(current.schema), receiver)
+        previous = state.read(current.schema).join(current, "user_id", "left_semi")
+        result = send_due_profiles(warehouse, current, previous, receiver)
         result.raise_on_failure()
         if result.outcome == "sent":
             state.upsert(result.due.drop("reason"), F.col("user_id"))

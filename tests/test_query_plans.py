@@ -45,6 +45,7 @@ def test_the_lookback_reaches_the_scan(spark, data_dir):
 def test_customers_are_summarised_in_one_shuffle(spark, data_dir):
     plan = plan_of(all_customers(scan_table(spark, data_dir, "app_orders")))
     assert plan.count("Exchange") == 1 and "EqualTo(payment_status,success)" in plan
+    assert "from_json" not in plan
     assert columns_read(plan) == {"user_id", "ordered_at_pt", "order_total", "payment_status"}
 
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthmill.functions.bgbb import Params
 from growthmill.operators.delivery import DeliveryPolicy
 from growthmill.operators.mart import performance_by_source
 from growthmill.plans import ingest, sync
@@ -123,13 +124,15 @@ def test_lifetime_value(spark, warehouse, odd_dir, tmp_path):
         forget_last_commit(warehouse, "lifetime_value")
 
 
-def test_orders_that_arrive_twice_can_be_dropped_upstream(spark, warehouse, odd_dir, tmp_path):
+def test_new_parameters_rescore_everyone_and_repeats_can_be_dropped(
+    spark, warehouse, odd_dir, tmp_path
+):
     orders = scan_table(spark, odd_dir, "app_orders")
     inbox = Inbox(spark, tmp_path / "orders", "app_orders")
-    for _ in range(2):
+    for params in (Params(1, 1, 1, 1), PUBLISHED_PARAMS):
         inbox.land(orders)
         once = inbox.stream().dropDuplicates(["order_id"])
-        drain(lifetime.stream_lifetime_value(warehouse, once, PUBLISHED_PARAMS))
+        drain(lifetime.stream_lifetime_value(warehouse, once, params))
     expected = score_customers(warehouse, orders, PUBLISHED_PARAMS)
     assert_same_rows(lifetime.live_scores(warehouse).collect(), expected.collect())
 

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from growthmill.operators import touches
-from growthmill.operators.identity import connected_components
+from growthmill.operators.components import connected_components
 from growthmill.plans.marketing import TOUCH_TABLE, update_touches
 from growthmill.queries import touches as queries
 from growthmill.queries.touches_sql import EXACT_SOURCE_REACH
@@ -18,6 +18,7 @@ from tests.support import (
     frame,
     rows_of,
     run_sql,
+    session_settings,
     stop_before_publishing,
 )
 
@@ -106,12 +107,15 @@ def test_arrival_delays_are_close_to_their_ranks(spark, tables):
             assert_near_quantile(estimate, own, share)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("batch_rows", ["2", "10000"], ids=["many chunks", "one chunk"])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, batch_rows):
     chain = [(node, node + 1) for node in range(600)]
     star = [(1000, leaf) for leaf in range(1001, 3000)]
-    edges = frame(spark, "a bigint, b bigint", [*chain, *star, (-1, -2), (-2, -1), (5000, 5000)])
+    links = [*chain, *star, (-1, -2), (-2, -1), (5000, 5000)]
+    edges = frame(spark, "a bigint, b bigint", Random(0).sample(links, len(links)))
     members = defaultdict(list)
-    for node, leader in rows_of(connected_components(edges)):
-        members[leader].append(node)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        for node, leader in rows_of(connected_components(edges)):
+            members[leader].append(node)
     assert sorted(members.values()) == [[-2, -1], list(range(601)), list(range(1000, 3000))]
     assert all(leader in nodes for leader, nodes in members.items())
