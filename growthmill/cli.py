@@ -1,10 +1,11 @@
-"""Run the batch jobs and the ready-made queries from the command line."""
+"""Run the jobs and the ready-made queries from the command line."""
 
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -15,19 +16,24 @@ from growthmill.operators.periods import HOLDOUT
 from growthmill.operators.scoring import DISCOUNT_RATE
 from growthmill.plans import audit, ingest, lifetime, marketing, sync
 from growthmill.queries.catalog import QUERIES
+from growthmill.queries.marketing import mart_inputs
 from growthmill.queries.settings import FIRST_COHORT, MART_START
 from growthmill.runtime import build_session
 from growthmill.sources import files
 from growthmill.sources.feed import FeedFolder
-from growthmill.sources.inputs import scan_table, scan_tables
+from growthmill.sources.inputs import scan_table, scan_tables, stream_table
 from growthmill.sources.tables import Warehouse
 from growthmill.sources.transports import HttpTransport, Outbox
+from growthmill.streaming.audit import stream_audit_history
+from growthmill.streaming.feed import stream_event_feed
+from growthmill.streaming.lifetime import stream_lifetime_value
+from growthmill.streaming.mart import stream_performance_by_source
+from growthmill.streaming.touches import stream_touches
 
 
 def _marketing(warehouse: Warehouse, args: Namespace) -> None:
     """Purge soft deletes, then rebuild stacked spend, touches and the performance mart."""
-    marketing.load_sources(warehouse, args.data, marketing.SOURCE_TAGS)
-    marketing.production_run(warehouse, args.start, args.as_of)
+    marketing.production_run(warehouse, args.data, args.start, args.as_of)
 
 
 def _touches(warehouse: Warehouse, args: Namespace) -> None:
@@ -44,13 +50,17 @@ def _lifetime_value(warehouse: Warehouse, args: Namespace) -> None:
     print(lifetime.stored_params(warehouse) or "there are no training customers")
 
 
-def _score(warehouse: Warehouse, args: Namespace) -> None:
-    """Score every customer's full history with the stored parameters."""
+def _stored_params(warehouse: Warehouse) -> Params:
     params = lifetime.stored_params(warehouse)
     if params is None:
         raise ValueError("no parameters are stored yet; run lifetime-value first")
+    return params
+
+
+def _score(warehouse: Warehouse, args: Namespace) -> None:
+    """Score every customer's full history with the stored parameters."""
     orders = scan_table(warehouse.spark, args.data, "app_orders")
-    lifetime.score_customers(warehouse, orders, params, args.rate)
+    lifetime.score_customers(warehouse, orders, _stored_params(warehouse), args.rate)
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
@@ -86,6 +96,31 @@ def _audit(warehouse: Warehouse, args: Namespace) -> None:
             audit.load_latest_audit(warehouse, runs, responses, kind, now, args.job_id, args.run_id)
 
 
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep a table current from the files that arrive in an inbox."""
+    spark = warehouse.spark
+    static = partial(scan_table, spark, args.data)
+    arriving = partial(stream_table, spark, args.inbox)
+    match args.job:
+        case "feed":
+            job = stream_event_feed(warehouse, FeedFolder(spark, args.inbox))
+        case "touches":
+            job = stream_touches(warehouse, arriving("web_events"), static("visitor_stitching"))
+        case "scores":
+            params = _stored_params(warehouse)
+            job = stream_lifetime_value(warehouse, arriving("app_orders"), params)
+        case "mart":
+            spend, users, _, mapping = mart_inputs(spark, args.data)
+            job = stream_performance_by_source(
+                warehouse, spend, users, arriving("app_orders"), mapping, args.start, args.as_of
+            )
+        case kind:
+            runs, responses = static("job_runs"), arriving("run_responses")
+            job = stream_audit_history(warehouse, runs, responses, kind)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.trigger(**trigger).start().awaitTermination()
+
+
 def _show(warehouse: Warehouse, args: Namespace) -> None:
     """Show the first rows of a published table."""
     warehouse.table(args.table).read().show()
@@ -111,9 +146,11 @@ def _parser() -> ArgumentParser:
             command.add_argument("--data", required=True, help="folder of the input tables")
         return command
 
-    command = job("marketing", _marketing)
-    command.add_argument("--start", type=date.fromisoformat, default=MART_START)
-    command.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
+    def add_mart_dates(command: ArgumentParser) -> None:
+        command.add_argument("--start", type=date.fromisoformat, default=MART_START)
+        command.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
+
+    add_mart_dates(job("marketing", _marketing))
 
     job("touches", _touches).add_argument("--full-refresh", action="store_true")
 
@@ -142,6 +179,13 @@ def _parser() -> ArgumentParser:
     choice.add_argument("--run-id", type=int, help="only this run")
     choice.add_argument("--history", action="store_true", help="all runs")
 
+    command = job("stream", _stream, reads_inputs=False)
+    command.add_argument("job", choices=["feed", "touches", "scores", "mart", *audit.AUDIT_LAYOUTS])
+    command.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    command.add_argument("--data", default=".", help="folder of the job's other input tables")
+    command.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+    add_mart_dates(command)
+
     job("show", _show, reads_inputs=False).add_argument("table")
 
     command = commands.add_parser("query", help="Run a ready-made query.")

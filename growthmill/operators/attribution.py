@@ -9,7 +9,7 @@ from growthmill.functions.series import named_quantiles
 from growthmill.functions.times import month_of, seconds_between
 from growthmill.operators.joins import lookup, measured
 from growthmill.operators.ordering import as_of_join
-from growthmill.operators.orders import successful_orders
+from growthmill.operators.orders import join_by_user, successful_orders
 from growthmill.operators.spend import label_sources
 from growthmill.operators.touches import TIME
 
@@ -85,7 +85,7 @@ def touch_funnel_by_source(touches: DataFrame, users: DataFrame, orders: DataFra
     )
     registrations = users.select("user_id", "registered_at_utc")
     sales = (
-        lookup(successful_orders(orders), registrations, on="user_id", how="inner")
+        join_by_user(successful_orders(orders), registrations)
         .where(F.col("submitted_at_utc") >= F.col("registered_at_utc"))
         .groupBy("user_id")
         .agg(F.coalesce(F.sum("order_total"), F.lit(0)).alias("revenue"))

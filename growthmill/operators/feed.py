@@ -28,6 +28,16 @@ MAX_EPOCH_MILLIS = 253402300799999
 GOOD, BLANK = "good", "blank"
 
 
+def spread_large_files(lines: DataFrame, min_bytes: int) -> DataFrame:
+    """Share the lines of large files among tasks; those of other files are not moved.
+
+    One task must decompress a gzip file, but it need not do the far slower parsing too.
+    """
+    is_large = F.col("file_bytes") >= min_bytes
+    shared = lines.where(is_large).repartition(F.xxhash64("raw_line"))
+    return lines.where(~is_large).unionByName(shared)
+
+
 def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
     """Add to each ``raw_line`` its ``event`` and its ``verdict``: good, blank, or why it is bad.
 
@@ -137,9 +147,9 @@ def unloaded_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def list_new_files(listing: DataFrame, ledger: DataFrame, prefix: str = FEED_PREFIX) -> DataFrame:
     """The files still to load. ``after_cursor`` is false for those a key cursor would miss."""
     cursor = last_loaded_file(ledger).select("object_key").scalar()
-    return unloaded_files(listing, ledger).withColumns(
-        {
-            "staged_name": staged_file_name(F.col("object_key"), prefix),
-            "after_cursor": F.coalesce(F.col("object_key") > cursor, F.lit(True)),
-        }
+    return unloaded_files(listing, ledger).select(
+        "object_key",
+        "last_modified_utc",
+        staged_file_name(F.col("object_key"), prefix).alias("staged_name"),
+        F.coalesce(F.col("object_key") > cursor, F.lit(True)).alias("after_cursor"),
     )

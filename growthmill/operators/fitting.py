@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from growthmill.functions.bgbb import PARAMETER_NAMES, PATTERN, Params
 from growthmill.operators import likelihood_search as search
 from growthmill.operators.scoring import PARAMETER_SCHEMA
-from growthmill.runtime import ship_with_tasks, shuffle_partitions
+from growthmill.runtime import ship_with_tasks
 
 START = Params(1, 1, 1, 1)
 
@@ -67,7 +67,8 @@ def fit_bgbb(
 
     if by or len(starts) > 1:
         # The tables are tiny, so adaptive execution would queue all the searches in one task.
-        searches = searches.repartition(shuffle_partitions(patterns.sparkSession), *keys)
+        cores = patterns.sparkSession.sparkContext.defaultParallelism
+        searches = searches.repartition(cores, *keys)
     return searches.groupBy(keys).applyInArrow(fit, schema)
 
 

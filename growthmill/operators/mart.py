@@ -9,7 +9,6 @@ from growthmill.functions.keys import surrogate_key
 from growthmill.functions.series import running_total
 from growthmill.functions.times import date_spine, month_gap, month_of
 from growthmill.operators.frames import money_as_double, round_and_fill, union_all
-from growthmill.operators.joins import lookup
 from growthmill.operators.orders import (
     FAILED,
     RECEIVED,
@@ -50,11 +49,17 @@ def registrations_by_month_source(users: DataFrame) -> DataFrame:
     return _registrations(users).groupBy(CELL).agg(F.count("user_id").alias("n_registrations"))
 
 
-def orders_by_month_source(attributed: DataFrame) -> DataFrame:
-    """Count and sum new, repeat and failed orders. A failed order can also be a new one."""
+def orders_by_month_source(attributed: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Count and sum new, repeat and failed orders. A failed order can also be a new one.
+
+    ``weight`` is the number of orders that a row stands for.
+    """
     is_first, status = F.col("is_first_order"), F.col("status")
     kinds = [is_first, ~is_first & (status == RECEIVED), status == FAILED]
-    counts = [F.count_if(kind).alias(name) for kind, name in zip(kinds, ORDER_COUNTS)]
+    counts = [
+        F.sum(F.when(kind, weight).otherwise(0)).alias(name)
+        for kind, name in zip(kinds, ORDER_COUNTS)
+    ]
     amounts = [
         F.sum(F.when(kind, F.col("order_total"))).alias(name)
         for kind, name in zip(kinds, ORDER_AMOUNTS)

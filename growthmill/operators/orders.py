@@ -31,8 +31,9 @@ def user_sources(users: DataFrame) -> DataFrame:
     return users.select("user_id", F.col("first_touch_source").alias("source"))
 
 
-def _join_by_user(orders: DataFrame, *per_user: DataFrame) -> DataFrame:
-    return lookup(orders, *per_user, on="user_id", spread_by="submitted_at_utc")
+def join_by_user(orders: DataFrame, *per_user: DataFrame) -> DataFrame:
+    """Add columns that have one value per user, spreading the orders of a heavy account."""
+    return lookup(orders, *per_user, on="user_id", spread_by=["submitted_at_utc", "order_total"])
 
 
 def _mark_first(orders: DataFrame) -> DataFrame:
@@ -45,15 +46,15 @@ def flag_first_order(orders: DataFrame) -> DataFrame:
     Only times are compared, so every order at that instant is first, whatever its status. The flag
     is null for guests, for orders without a time and for users without a received order.
     """
-    return _mark_first(_join_by_user(orders, first_order_times(orders)))
+    return _mark_first(join_by_user(orders, first_order_times(orders)))
 
 
 def attribute_first_touch(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Add the first-touch ``source`` of each order's user; null for guests and unknown users."""
-    return _join_by_user(orders, user_sources(users))
+    return join_by_user(orders, user_sources(users))
 
 
 def attribute_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Flag first orders and add ``source`` and ``month``, moving the orders once at most."""
-    joined = _join_by_user(orders, first_order_times(orders), user_sources(users))
+    joined = join_by_user(orders, first_order_times(orders), user_sources(users))
     return _mark_first(joined).withColumn("month", month_of("submitted_at_utc"))

@@ -1,6 +1,6 @@
 """Jobs that load the event feed into the warehouse."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,11 @@ from growthmill.operators.feed import (
     parse_feed_lines,
     rejected_lines,
     replacement_key,
+    spread_large_files,
     unloaded_files,
 )
 from growthmill.operators.joins import lookup
-from growthmill.runtime import materialize, scratch_folder, scratch_scope, shuffle_partitions
+from growthmill.runtime import materialize, scratch_folder, scratch_scope
 from growthmill.sources.delimited import load_staged_csv, stage_csv
 from growthmill.sources.feed import FeedFolder
 from growthmill.sources.inputs import SCHEMAS
@@ -31,6 +32,8 @@ REJECT_TABLE = "feed_rejects"
 STAGED_TABLE = "staged_events"
 
 FILES_PER_LOAD = 20_000
+MIN_SPREAD_BYTES = 2**20
+STAGED_ROWS_PER_TASK = 1_000_000
 
 
 def read_event_feed(feed: FeedFolder, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
@@ -54,9 +57,11 @@ def load_lines(
         warehouse.table(EVENT_TABLE).upsert(events, replacement_key())
 
 
-def _key_batches(files: DataFrame, size: int) -> Iterator[Sequence[str]]:
-    keys = files.select("object_key").orderBy("object_key").toLocalIterator()
-    return batched((row.object_key for row in keys), size)
+def _balanced(lines: DataFrame, file_sizes: Sequence[int]) -> DataFrame:
+    """Spread the files that hold more than one core's share of a load."""
+    share = sum(file_sizes) // lines.sparkSession.sparkContext.defaultParallelism
+    large = max(share, MIN_SPREAD_BYTES)
+    return spread_large_files(lines, large) if max(file_sizes) >= large else lines
 
 
 def ingest_events(
@@ -74,10 +79,12 @@ def ingest_events(
     pending = materialize(unloaded_files(feed.list_files(), ledger.read(SCHEMAS["feed_ledger"])))
     lines = feed.read_lines()
     loaded = 0
-    for keys in _key_batches(pending, files_per_load):
+    in_order = pending.select("object_key", "file_bytes").orderBy("object_key").toLocalIterator()
+    for load in batched(in_order, files_per_load):
+        keys, sizes = zip(*load)
         in_load = F.col("object_key").isin(*keys)
-        load_lines(warehouse, lines.where(in_load), fields)
-        ledger.append(pending.where(in_load))
+        load_lines(warehouse, _balanced(lines.where(in_load), sizes), fields)
+        ledger.append(pending.where(in_load).drop("file_bytes"))
         loaded += len(keys)
     return loaded
 
@@ -104,14 +111,15 @@ def stage_and_load(
     """
     spark = warehouse.spark
     inspected = materialize(inspect_feed_lines(lines, fields))
-    layouts = materialize(feed_file_report(inspected, fields).select("object_key", "column_list"))
+    report = materialize(feed_file_report(inspected, fields).where(F.col("n_good") > 0))
     events = good_events(inspected)
     staging = scratch_folder(spark, "staging")
-    for (layout,) in layouts.select("column_list").where("column_list != ''").distinct().collect():
-        alike = layouts.where(F.col("column_list") == layout)
-        rows = lookup(events, alike, on="object_key", how="left_semi")
+    for layout, n_rows in report.groupBy("column_list").sum("n_good").collect():
+        alike = report.where(F.col("column_list") == layout).select("object_key")
+        rows = lookup(events, alike, on="object_key", how="left_semi", spread_by="event_time")
         # Ranges keep a small file's rows together, and still share a large one among tasks.
-        rows = rows.repartitionByRange(shuffle_partitions(spark), "object_key", "event_time")
-        stage_csv(rows, staging, layout.split(","), origin="object_key")
+        tasks = max(spark.sparkContext.defaultParallelism, n_rows // STAGED_ROWS_PER_TASK)
+        ranges = rows.repartitionByRange(tasks, "object_key", "event_time")
+        stage_csv(ranges, staging, layout.split(","), origin="object_key")
     loaded = load_staged_csv(spark, staging, events.schema, origin="object_key")
     return warehouse.table(STAGED_TABLE).replace(loaded)

@@ -1,6 +1,6 @@
 """Jobs that publish the marketing tables: stacked spend, touches and the performance mart."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from growthmill.functions.times import GapMode, time_literal
 from growthmill.operators.mart import CELL, performance_by_source
-from growthmill.operators.spend import label_spend
+from growthmill.operators.spend import label_spend, stack_sources
 from growthmill.operators.touches import GAP_HOURS, QUERY_STRING, TIME, utm_touches
 from growthmill.plans.purge import SOFT_DELETE_TAG, Tags, purge_soft_deletes
 from growthmill.sources.inputs import scan_table
@@ -21,15 +21,8 @@ MART_TABLE = "performance_by_source"
 
 LOOKBACK = timedelta(days=1)
 
-# The source tables of a production run, with their tags.
-SOURCE_TAGS = {
-    "app_users": [SOFT_DELETE_TAG],
-    "app_orders": [SOFT_DELETE_TAG],
-    "ad_spend": [SOFT_DELETE_TAG],
-    "source_mapping": [],
-    "web_events": [],
-    "visitor_stitching": [],
-}
+# The source tables that a production run purges.
+SOURCE_TAGS = dict.fromkeys(["app_users", "app_orders", "ad_spend"], (SOFT_DELETE_TAG,))
 
 
 def load_sources(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
@@ -38,9 +31,12 @@ def load_sources(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> N
         warehouse.table(name).replace(scan_table(warehouse.spark, data_dir, name))
 
 
-def build_stacked_spend(warehouse: Warehouse, spend: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Replace the spend table by the bookings of all sources, as ``stack_sources`` gives them."""
-    return warehouse.table(SPEND_TABLE).replace(label_spend(spend, mapping))
+def build_stacked_spend(
+    warehouse: Warehouse, spend: Mapping[str, DataFrame] | DataFrame, mapping: DataFrame
+) -> DataFrame:
+    """Replace the spend table, from a table per source or one that has a ``short_name`` column."""
+    tagged = spend if isinstance(spend, DataFrame) else stack_sources(spend)
+    return warehouse.table(SPEND_TABLE).replace(label_spend(tagged, mapping))
 
 
 def _grouped_by_day(touches: DataFrame) -> DataFrame:
@@ -127,16 +123,20 @@ def publish_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
 
 
 def production_run(
-    warehouse: Warehouse, start: date, as_of: date, tags: Tags = SOURCE_TAGS
+    warehouse: Warehouse, data_dir: str, start: date, as_of: date, tags: Tags = SOURCE_TAGS
 ) -> DataFrame:
-    """Purge the warehouse's source tables, rebuild all marketing tables, and return the mart.
+    """Purge the sources, rebuild all marketing tables from what remains, and return the mart.
 
+    Sources with tags are copied into the warehouse to be purged; the others are read in place.
     Every step replaces a table as a whole, so after a stop the run is simply started again.
     """
 
     def source(name: str) -> DataFrame:
-        return warehouse.table(name).read()
+        if name in tags:
+            return warehouse.table(name).read()
+        return scan_table(warehouse.spark, data_dir, name)
 
+    load_sources(warehouse, data_dir, tags)
     purge_soft_deletes(warehouse, tags)
     mapping = source("source_mapping")
     spend = build_stacked_spend(warehouse, source("ad_spend"), mapping)

@@ -7,22 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from growthmill.operators import mart
 from growthmill.operators.frames import money_as_double
 from growthmill.operators.orders import attribute_orders
-from growthmill.operators.spend import label_spend, split_by_source, stack_sources
-from growthmill.plans.marketing import (
-    SOURCE_TAGS,
-    build_stacked_spend,
-    load_sources,
-    production_run,
-    publish_mart,
-)
+from growthmill.operators.spend import label_spend
+from growthmill.plans.marketing import load_sources, production_run, publish_mart
 from growthmill.plans.purge import SOFT_DELETE_TAG, purge_with_report
 from growthmill.queries.settings import AS_OF, MART_START
-from growthmill.sources.inputs import scan_table, scan_tables
+from growthmill.sources.inputs import scan_tables
 from growthmill.sources.tables import Warehouse
 
-# With more sources than this, their rows are taken in one scan, as they are tagged already.
-_MAX_STACKED_TABLES = 32
-
 
 def mart_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Labelled spend, users, orders and the source mapping."""
@@ -32,15 +23,6 @@ def mart_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [label_spend(spend, mapping), users, orders, mapping]
 
 
-def stacked_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every booking of every ad source, in whole cents, with its source and channel."""
-    spend, mapping = scan_tables(spark, data_dir, "ad_spend", "source_mapping")
-    sources = spend.select("short_name").distinct().take(_MAX_STACKED_TABLES + 1)
-    if 0 < len(sources) <= _MAX_STACKED_TABLES:
-        spend = stack_sources(split_by_source(spend, [row.short_name for row in sources]))
-    return money_as_double(build_stacked_spend(Warehouse.scratch(spark), spend, mapping))
-
-
 def attributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its month, its user's first-touch source and its first-order flag."""
     attributed = attribute_orders(*scan_tables(spark, data_dir, "app_orders", "app_users"))
@@ -87,6 +69,4 @@ def purge_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_production_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Purge stored copies of the sources, build all marketing tables, and return the mart."""
-    warehouse = Warehouse.scratch(spark)
-    load_sources(warehouse, data_dir, SOURCE_TAGS)
-    return production_run(warehouse, MART_START, as_of)
+    return production_run(Warehouse.scratch(spark), data_dir, MART_START, as_of)

@@ -4,8 +4,6 @@ LABELLED_SPEND = """
     select spend_month as month, source_label as source, channel, round(spend, 2) as spend
     from ad_spend left join source_mapping using (short_name)"""
 
-STACKED_SPEND = f"select * replace (spend::double as spend) from ({LABELLED_SPEND})"
-
 FLAGGED_ORDERS = """
     select order_id, user_id, status, order_total,
         date_trunc('month', submitted_at_utc)::date as month,

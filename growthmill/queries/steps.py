@@ -43,6 +43,12 @@ def _snapshot_and_sent(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [empty_as_null(table) for table in tables]
 
 
+def label_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking in the combined spend table, in whole cents, with its source and channel."""
+    bookings, mapping = scan_tables(spark, data_dir, "ad_spend", "source_mapping")
+    return money_as_double(spend.label_spend(bookings, mapping))
+
+
 def spend_by_month_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per month and source, including what the mart leaves out."""
     labelled = spend.label_spend(*scan_tables(spark, data_dir, "ad_spend", "source_mapping"))

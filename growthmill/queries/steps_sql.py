@@ -5,6 +5,8 @@ from growthmill.queries.lifetime_sql import ACTIVITY, CUSTOMERS, HOLDOUT_SPLIT,
 from growthmill.queries.profiles_sql import SYNC_PROFILES
 from growthmill.queries.touches_sql import UTM_TOUCHES
 
+LABEL_SPEND = f"select * replace (spend::double as spend) from ({marketing_sql.LABELLED_SPEND})"
+
 SPEND_BY_MONTH_SOURCE = f"""
     select month, source, spend::double as spend from ({marketing_sql.MONTHLY_SPEND})"""
 

@@ -102,7 +102,7 @@ def approx_source_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's events arrived, to judge whether the lookback is long enough."""
+    """How late each day's events arrived, to tell whether the lookback is long enough."""
     return attribution.approx_arrival_delay(scan_table(spark, data_dir, "web_events"))
 
 

@@ -23,12 +23,12 @@ class FeedFolder:
     key_of: Callable[[Column], Column] | None = None
 
     def list_files(self) -> DataFrame:
-        """The key and UTC modification time of every file. No file is opened."""
+        """The key, UTC modification time and size of every file. No file is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.load(self.path).select(*self._file_columns())
 
     def read_lines(self) -> DataFrame:
-        """Every ``raw_line`` with its file's key and time. A filter on the key skips files."""
+        """Every ``raw_line`` with its file's key, time and size. Filters on those skip files."""
         return self._lines(self.spark.read.text(self.path, recursiveFileLookup=True))
 
     def stream_lines(self, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -48,4 +48,5 @@ class FeedFolder:
         relative = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
         modified = epoch_millis_to_utc(F.unix_millis("_metadata.file_modification_time"))
         key = self.key_of(relative) if self.key_of else relative
-        return [key.alias("object_key"), modified.alias("last_modified_utc")]
+        size = F.col("_metadata.file_size").alias("file_bytes")
+        return [key.alias("object_key"), modified.alias("last_modified_utc"), size]

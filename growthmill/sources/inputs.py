@@ -53,3 +53,9 @@ def scan_table(
 def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [scan_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """Read the Parquet files that arrive in a folder as a stream of one input table's rows."""
+    # By default Spark ignores files that are a week older than the newest it has seen.
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d").parquet(inbox)

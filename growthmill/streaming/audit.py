@@ -1,6 +1,6 @@
 """The audit history, kept current as metadata responses land."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,17 @@ from growthmill.streaming.batches import for_each_batch
 
 
 def stream_audit_history(
-    warehouse: Warehouse, runs: DataFrame, responses: DataFrame, kind: Kind, loaded_at: datetime
+    warehouse: Warehouse,
+    runs: DataFrame,
+    responses: DataFrame,
+    kind: Kind,
+    loaded_at: datetime | None = None,
 ) -> DataStreamWriter:
     """Replace a run's rows in the history whenever a usable response with a greater id lands.
 
     The winning ids have a table of their own, as an empty response leaves no row to hold its id.
-    They are written last, so a batch that was stopped halfway is applied again in full.
+    They are written last, so a batch that was stopped halfway is applied again in full. Rows are
+    stamped with ``loaded_at``, or else with the time of their batch.
     """
     history = history_table(warehouse, kind)
     applied = warehouse.table(f"applied_{kind}_responses")
@@ -34,7 +39,8 @@ def stream_audit_history(
             .where(F.col("applied_id").isNull() | (F.col("response_id") > F.col("applied_id"))),
             warehouse.spark,
         )
-        rows = AUDIT_LAYOUTS[kind](flatten_responses(attach_run(newer, runs), kind), loaded_at)
+        elements = flatten_responses(attach_run(newer, runs), kind)
+        rows = AUDIT_LAYOUTS[kind](elements, loaded_at or datetime.now(UTC))
         run = F.col("run_id")
         history.upsert(rows, run, replaced=newer)
         applied.upsert(newer.select(run, F.col("response_id").alias("applied_id")), run)

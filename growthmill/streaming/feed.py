@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from growthmill.operators.feed import FEED_FIELDS
+from growthmill.operators.feed import FEED_FIELDS, spread_large_files
 from growthmill.plans.ingest import FILES_PER_LOAD, load_lines
 from growthmill.sources.feed import FeedFolder
 from growthmill.sources.tables import Warehouse
@@ -16,13 +16,14 @@ def stream_event_feed(
     feed: FeedFolder,
     fields: Mapping[str, str] = FEED_FIELDS,
     files_per_load: int = FILES_PER_LOAD,
+    large_file_bytes: int = 128 * 2**20,
 ) -> DataStreamWriter:
     """Load each feed file once, as it lands. The checkpoint takes the place of the ledger.
 
     There is no watermark: a redelivered event replaces the stored one however late it comes.
     """
     return for_each_batch(
-        feed.stream_lines(files_per_load),
+        spread_large_files(feed.stream_lines(files_per_load), large_file_bytes),
         warehouse,
         "event_feed",
         lambda lines, _batch_id: load_lines(warehouse, lines, fields),

@@ -45,8 +45,9 @@ def _count_orders(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> N
     earlier = materialize(changed_rows(early_orders.read(arrivals.schema), arrivals, "user_id"))
     together = flag_first_order(union_all([earlier, arrivals.withColumn("arrives", F.lit(True))]))
     if not has_batch(totals, batch_id):
-        recounted = orders_by_month_source(together)
-        withdrawn = orders_by_month_source(flag_first_order(earlier)).withColumns(
+        weight = F.col("n_orders")
+        recounted = orders_by_month_source(together, weight)
+        withdrawn = orders_by_month_source(flag_first_order(earlier), weight).withColumns(
             {name: -F.col(name) for name in _MEASURES}
         )
         parts = union_all([totals.read(recounted.schema), recounted, withdrawn])
@@ -79,18 +80,15 @@ def stream_performance_by_source(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sourced = attribute_first_touch(batch, users).select(
-            "user_id",
-            "submitted_at_utc",
-            "status",
-            "order_total",
-            month_of("submitted_at_utc").alias("month"),
-            "source",
+        # The filter makes the join an inner one, so a small batch need not shuffle the users.
+        arrivals = (
+            attribute_first_touch(batch, users)
+            .where(F.col("source").isNotNull() & F.col("submitted_at_utc").isNotNull())
+            .groupBy("user_id", "source", "submitted_at_utc", "status")
+            .agg(F.count("*").alias("n_orders"), F.sum("order_total").alias("order_total"))
+            .withColumn("month", month_of("submitted_at_utc"))
         )
-        # This filter makes the join an inner one, so a small batch need not shuffle the users.
-        placed = sourced.where(F.col("source").isNotNull() & F.col("month").isNotNull())
-        arrivals = materialize(placed, warehouse.spark)
-        _count_orders(warehouse, arrivals, batch_id)
+        _count_orders(warehouse, materialize(arrivals, warehouse.spark), batch_id)
         publish_mart(warehouse, assemble_mart(static_cells, warehouse.table(TOTALS_TABLE).read()))
 
     return for_each_batch(orders, warehouse, "performance_by_source", update)

@@ -7,7 +7,7 @@ import pytest
 from growthmill.runtime import build_session
 from growthmill.sources.tables import Warehouse
 from tests.odd_tables import write_odd_tables, write_tables
-from tests.support import session_settings
+from tests.support import LARGE_SCALE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -63,10 +63,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def large_scale(spark):
-    """Plan as for large data: broadcast nothing, and keep every shuffle partition apart."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_SCALE):
         yield

@@ -19,6 +19,12 @@ from growthmill.sources.inputs import SCHEMAS
 
 at = datetime.fromisoformat
 
+# Plan as for large data: broadcast nothing, and keep every shuffle partition apart.
+LARGE_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",

@@ -57,3 +57,15 @@ def test_audit(run, warehouse):
     run("audit", "--history")
     assert not warehouse.table("audit_models_history").read().isEmpty()
     assert not warehouse.table("audit_tests_history").read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job, source, table",
+    [
+        ("mart", "app_orders", "performance_by_source"),
+        ("models", "run_responses", "audit_models_history"),
+    ],
+)
+def test_a_stream_catches_up_and_stops(run, warehouse, odd_dir, job, source, table):
+    run("stream", job, "--inbox", f"{odd_dir}/{source}*")
+    assert not warehouse.table(table).read().isEmpty()

@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from growthmill.operators.feed import list_new_files
+from growthmill.operators.feed import list_new_files, spread_large_files
 from growthmill.plans import ingest
 from growthmill.plans.marketing import rebuild_feed_touches
 from growthmill.sources.feed import FeedFolder
@@ -62,6 +63,14 @@ def test_a_late_file_wins_and_loaded_files_are_not_opened_again(warehouse, feed,
     assert stored(warehouse) == [*LOADED[:3], ("2", "0 early/é+%41.gz")]
 
 
+def test_a_large_file_is_shared_among_tasks(feed, folder, large_scale):
+    land_file(folder / "c.gz", *map(event_line, range(2000)))
+    lines = spread_large_files(feed.read_lines(), min_bytes=1000)
+    tasks = lines.select("object_key", F.spark_partition_id()).distinct().groupBy("object_key")
+    assert rows_of(tasks.count()) == [("a.gz", 1), ("b.gz", 1), ("c.gz", 8)]
+    assert rows_of(lines) == rows_of(feed.read_lines())
+
+
 def test_listing_needs_no_file_contents(spark, feed, folder):
     for name in ("a.gz", "b.gz"):
         (folder / name).write_bytes(b"no longer gzip")

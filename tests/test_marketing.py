@@ -9,10 +9,9 @@ from growthmill.operators.mart import performance_by_source
 from growthmill.operators.spend import label_spend, stack_sources
 from growthmill.plans import marketing, purge
 from growthmill.queries import marketing as queries
-from growthmill.queries.marketing_sql import MARKETING_PRODUCTION_RUN, STACKED_SPEND
+from growthmill.queries.marketing_sql import MARKETING_PRODUCTION_RUN
 from growthmill.queries.settings import AS_OF, MART_START
 from growthmill.queries.touches_sql import UTM_TOUCHES
-from tests.odd_tables import write_tables
 from tests.support import Stopped, assert_matches_sql, at, frame, rows_of, stop_before_publishing
 
 
@@ -54,12 +53,6 @@ def test_the_report_is_ordered_and_ends_before_the_unfinished_month(spark, odd_d
     assert cells == sorted(cells) and cells[-1] == (date(2018, 3, 1), "Unused")
 
 
-def test_any_number_of_sources_is_stacked(spark, tmp_path):
-    spend = [(f"source{n}", None, Decimal(n), None, None) for n in range(100)]
-    folder = write_tables(tmp_path, {"ad_spend": spend})
-    assert_matches_sql(queries.stacked_spend(spark, folder), folder, STACKED_SPEND)
-
-
 def test_a_purge_needs_tag_and_column_and_can_be_finished_later(spark, warehouse):
     flags = frame(spark, "id int, _soft_deleted boolean", [(1, True), (2, False), (3, None)])
     sources = {"first": flags, "second": flags, "untagged": flags, "unflagged": flags.select("id")}
@@ -76,11 +69,10 @@ def test_a_purge_needs_tag_and_column_and_can_be_finished_later(spark, warehouse
 
 
 def test_a_stopped_production_run_is_completed_by_the_next(warehouse, odd_dir):
-    marketing.load_sources(warehouse, odd_dir, marketing.SOURCE_TAGS)
     with stop_before_publishing(marketing.TOUCH_TABLE), pytest.raises(Stopped):
-        marketing.production_run(warehouse, MART_START, AS_OF)
+        marketing.production_run(warehouse, odd_dir, MART_START, AS_OF)
     assert warehouse.table(marketing.MART_TABLE).version() == 0
 
-    mart = marketing.production_run(warehouse, MART_START, AS_OF)
+    mart = marketing.production_run(warehouse, odd_dir, MART_START, AS_OF)
     assert_matches_sql(mart, odd_dir, MARKETING_PRODUCTION_RUN)
     assert_matches_sql(warehouse.table(marketing.TOUCH_TABLE).read(), odd_dir, UTM_TOUCHES)

@@ -1,42 +1,70 @@
-"""Every ready-made query against its SQL, on the sample tables and on odd rows."""
+"""Every ready-made query against its SQL: on the sample tables, on odd rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from growthmill.queries.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE, assert_matches_sql
+
+# Queries whose plans change the most when nothing is broadcast and partitions stay apart.
+SCALE_SENSITIVE = [
+    "performance_by_source",
+    "utm_touches",
+    "touch_sessions",
+    "last_touch_orders",
+    "identity_clusters",
+    "value_decile_lift",
+    "model_timing_summary",
+    "model_timing_trend",
+    "failing_test_streaks",
+    "run_details",
+]
+# Queries with special handling for empty input.
+EMPTY_SENSITIVE = [
+    "order_matrix",
+    "revenue_forecast",
+    "negative_log_likelihood",
+    "source_freshness",
+]
 
 
 def sql_of(name):
     return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), tables, sql_of(name))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "performance_by_source",
-        "utm_touches",
-        "touch_sessions",
-        "last_touch_orders",
-        "value_decile_lift",
-        "model_timing_summary",
-        "model_timing_trend",
-        "failing_test_streaks",
-        "run_details",
-    ],
-)
-def test_plans_for_large_data_give_the_same_rows(spark, odd_dir, large_scale, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name))
-
-
-@pytest.mark.parametrize(
-    "name", ["order_matrix", "revenue_forecast", "negative_log_likelihood", "source_freshness"]
-)
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_of(name))
+CASES = [
+    *((name, setting) for name in QUERIES if sql_of(name) for setting in ("samples", "odd")),
+    *((name, "odd, planned as large") for name in SCALE_SENSITIVE),
+    *((name, "empty") for name in EMPTY_SENSITIVE),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir, empty_dir):
+    """The selected comparisons, running several at a time as each leaves most cores idle."""
+    large = spark.newSession()
+    for key, value in LARGE_SCALE.items():
+        large.conf.set(key, value)
+    settings = {
+        "samples": (spark, data_dir),
+        "odd": (spark, odd_dir),
+        "odd, planned as large": (large, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(name, setting):
+        session, folder = settings[setting]
+        assert_matches_sql(QUERIES[name](session, folder), folder, sql_of(name))
+
+    items = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        cases = [(item.callspec.params["name"], item.callspec.params["setting"]) for item in items]
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, setting", CASES)
+def test_query_matches_its_sql(comparisons, name, setting):
+    comparisons[name, setting].result()

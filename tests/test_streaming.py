@@ -18,7 +18,7 @@ from growthmill.plans.marketing import MART_TABLE
 from growthmill.queries.marketing import mart_inputs
 from growthmill.queries.settings import AS_OF, LOAD_TIME, MART_START, PUBLISHED_PARAMS
 from growthmill.sources.feed import FeedFolder
-from growthmill.sources.inputs import SCHEMAS, scan_table
+from growthmill.sources.inputs import scan_table, stream_table
 from growthmill.streaming import audit, batches, feed, lifetime, mart, profiles, touches
 from tests.support import (
     assert_same_rows,
@@ -41,7 +41,7 @@ class Inbox:
     table: str
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(SCHEMAS[self.table]).parquet(str(self.folder))
+        return stream_table(self.spark, str(self.folder), self.table)
 
     def land(self, rows) -> None:
         rows = rows if isinstance(rows, DataFrame) else frame(self.spark, self.table, rows)
