@@ -59,6 +59,6 @@ def constant(value: object, data_type: DataType | str) -> Column:
 def evaluated_once(value: Column) -> Column:
     """The same value, but the optimizer cannot copy its expression into later filters.
 
-    Use it for a parsed document that is both filtered on and read.
+    Use it for a costly value, such as a parsed document, that is both filtered on and read.
     """
     return F.explode_outer(F.array(value))

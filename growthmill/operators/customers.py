@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthmill.functions.bgbb import PATTERN
+from growthmill.functions.documents import constant
 from growthmill.functions.keys import pattern_key
 from growthmill.functions.series import running_total
 from growthmill.functions.times import month_of
+from growthmill.operators.frames import money_as_double
 from growthmill.operators.orders import successful_orders
 from growthmill.operators.periods import Periods, Split
 
@@ -111,30 +113,27 @@ def select_cohort(patterns: DataFrame, periods: Periods, cohort: Column) -> Data
     return patterns.where(F.col("n") == len(periods) - 1 - periods.number(cohort))
 
 
-def month_columns(periods: Periods) -> list[str]:
-    """The names of the order matrix's columns of amounts."""
-    return [f"t{month.isoformat()}" for month in periods.months]
-
-
 def order_matrix(activity: DataFrame, periods: Periods) -> DataFrame:
     """A row per customer: features, then the amount of each period, null where inactive."""
-    months = F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("amounts")
-    customers = recency_frequency(customer_period_activity(activity), periods, months)
+    names = [f"t{month.isoformat()}" for month in periods.months]
     cells = [
-        F.col("amounts")[month].alias(name)
-        for month, name in zip(periods.months, month_columns(periods))
+        F.max(F.when(F.col("month") == month, F.col("amount"))).alias(name)
+        for month, name in zip(periods.months, names)
     ]
-    return customers.select("user_id", *FEATURES, *cells)
+    monthly = money_as_double(customer_period_activity(activity))
+    return recency_frequency(monthly, periods, *cells).select("user_id", *FEATURES, *names)
 
 
 def filled_cells(matrix: DataFrame) -> DataFrame:
     """The order matrix in long form: a row for each of its cells that holds an amount."""
     names = [name for name in matrix.columns if name not in ("user_id", *FEATURES)]
-    amounts = F.array(*names).cast("array<decimal(38,2)>")
-    cells = F.map_from_arrays(F.lit(names).cast("array<string>"), amounts)
-    return matrix.select(
-        "user_id", F.explode(cells).alias("month_column", "amount"), *FEATURES
-    ).where(F.col("amount").isNotNull())
+    cells = F.posexplode(F.array(*names).cast("array<double>")).alias("place", "amount")
+    name = F.get(constant(names, "array<string>"), "place").alias("month_column")
+    return (
+        matrix.select("user_id", *FEATURES, cells)
+        .where(F.col("amount").isNotNull())
+        .select("user_id", name, "amount", *FEATURES)
+    )
 
 
 def cohort_retention(activity: DataFrame, periods: Periods) -> DataFrame:

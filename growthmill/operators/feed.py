@@ -50,6 +50,7 @@ def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS)
     )
     line, record = F.col("raw_line"), F.col("_record")
     time, millis = record[time_field], F.col("_millis")
+    as_integer = F.when(F.schema_of_variant(time) == "BIGINT", time.cast("long"))
     verdict = (
         F.when(millis.between(0, MAX_EPOCH_MILLIS), GOOD)
         .when(F.btrim(line, F.lit(" \t")) == "", BLANK)
@@ -63,7 +64,7 @@ def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS)
     ]
     return (
         lines.withColumn("_record", evaluated_once(parse_json_object(line, schema)))
-        .withColumn("_millis", F.when(F.schema_of_variant(time) == "BIGINT", time.cast("long")))
+        .withColumn("_millis", evaluated_once(as_integer))
         .withColumn("verdict", verdict)
         .withColumn("event", F.when(F.col("verdict") == GOOD, F.struct(*values)))
         .drop("_record", "_millis")

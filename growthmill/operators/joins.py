@@ -64,7 +64,7 @@ def _salting(
     if not heavy:
         return None, None
     pieces = [math.ceil(share * partitions * PIECES_PER_PARTITION) for share in heavy.values()]
-    pieces_by_hash = F.map_from_arrays(F.lit(list(heavy)), F.lit(pieces))
+    pieces_by_hash = F.map_from_arrays(F.lit(list(heavy)).cast("array<bigint>"), F.lit(pieces))
     n_salts = F.when(key_hash.isin(*heavy), pieces_by_hash[key_hash]).otherwise(1)
     # Unlike a random number, this is the same when a task is retried. The input partition is part
     # of it so that even exact copies are spread.

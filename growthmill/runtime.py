@@ -15,26 +15,50 @@ from pyspark.sql.types import StructType
 
 from growthmill.sources import files
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Lets adaptive execution split a skewed join partition even if that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps skewed blocks visible in the compressed statistics of very wide shuffles.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Skips sorting in a join whenever every partition of one side turns out this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Applied only where the cluster or the command line has not set them.
+SQL_DEFAULTS = {
+    # Lets adaptive execution split a skewed join partition even if that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skips sorting in a join whenever every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# On a cluster, streaming state outgrows the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run on any other session."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("growthmill").config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("growthmill").config(map=options).getOrCreate()
+    local_defaults = {_SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
+    defaults = SQL_DEFAULTS | (local_defaults if _is_local(spark) else CLUSTER_DEFAULTS)
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="growthmill-"))
     return context.getCheckpointDir()
@@ -54,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

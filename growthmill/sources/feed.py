@@ -22,10 +22,11 @@ class FeedFolder:
     path: str
     key_of: Callable[[Column], Column] | None = None
 
-    def list_files(self) -> DataFrame:
-        """The key, UTC modification time and size of every file. No file is opened."""
+    def list_files(self, after_key: str = "") -> DataFrame:
+        """The key, UTC modification time and size of the files after a key. None is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.path).select(*self._file_columns())
+        listing = reader.load(self.path).select(*self._file_columns())
+        return listing.where(F.col("object_key") > after_key)
 
     def read_lines(self) -> DataFrame:
         """Every ``raw_line`` with its file's key, time and size. Filters on those skip files."""

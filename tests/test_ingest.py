@@ -81,6 +81,7 @@ def test_listing_needs_no_file_contents(spark, feed, folder):
         ("a.gz", modified, ".csv", False),
         ("b.gz", modified, "b.csv", True),
     ]
+    assert rows_of(feed.list_files(after_key="a.gz"), "object_key") == [("b.gz",)]
     without_cursor = list_new_files(feed.list_files(), ledger.limit(0))
     assert rows_of(without_cursor, "after_cursor") == [(True,), (True,)]
 
