@@ -25,6 +25,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. ``lit`` fails on years before 1000, which placeholder dates may have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of a time's month, as a date."""
     return F.trunc(time, "month")

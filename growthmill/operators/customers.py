@@ -13,7 +13,7 @@ from growthmill.functions.bgbb import PATTERN
 from growthmill.functions.documents import constant
 from growthmill.functions.keys import pattern_key
 from growthmill.functions.series import running_total
-from growthmill.functions.times import month_of
+from growthmill.functions.times import date_literal, month_of
 from growthmill.operators.frames import money_as_double
 from growthmill.operators.orders import successful_orders
 from growthmill.operators.periods import Periods, Split
@@ -114,10 +114,10 @@ def select_cohort(patterns: DataFrame, periods: Periods, cohort: Column) -> Data
 
 
 def order_matrix(activity: DataFrame, periods: Periods) -> DataFrame:
-    """A row per customer: features, then the amount of each period, null where inactive."""
+    """A row per customer: features, then each period's total as a double, null where inactive."""
     names = [f"t{month.isoformat()}" for month in periods.months]
     cells = [
-        F.max(F.when(F.col("month") == month, F.col("amount"))).alias(name)
+        F.max(F.when(F.col("month") == date_literal(month), F.col("amount"))).alias(name)
         for month, name in zip(periods.months, names)
     ]
     monthly = money_as_double(customer_period_activity(activity))

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions.documents import constant
-from growthmill.functions.times import month_gap
+from growthmill.functions.times import date_literal, month_gap
 
 Axis = Literal["observed", "calendar"]
 
 HOLDOUT = 5
 
 _WORD_BITS = 64
+_MAX_MASK_WORDS = 16
 
 
 def _calendar(first: date, last: date) -> list[date]:
@@ -45,19 +46,23 @@ class Periods:
             return F.lit(None).cast("int")
         places = {period: place for place, period in enumerate(self.months)}
         by_offset = [places.get(each) for each in _calendar(self.months[0], self.months[-1])]
-        return F.get(constant(by_offset, "array<int>"), month_gap(F.lit(self.months[0]), month))
+        offset = month_gap(date_literal(self.months[0]), month)
+        return F.get(constant(by_offset, "array<int>"), offset)
 
     def covers(self, month: str) -> Column:
         """Whether a month lies between the first and the last period."""
         if not self.months:
             return F.lit(False)
-        return F.col(month).between(self.months[0], self.months[-1])
+        return F.col(month).between(date_literal(self.months[0]), date_literal(self.months[-1]))
 
     def count_distinct(self, number: Column) -> Column:
         """An aggregate that counts the distinct period numbers in a group.
 
         Each period is one bit of a mask, so unlike ``count(distinct)`` it needs no extra shuffle.
+        Only an axis that stray dates have stretched over centuries is too long for that.
         """
+        if len(self) > _MAX_MASK_WORDS * _WORD_BITS:
+            return F.count_distinct(number).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % _WORD_BITS)
         masks = [
             F.bit_or(F.when(number.between(low, low + _WORD_BITS - 1), bit).otherwise(0))

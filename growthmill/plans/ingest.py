@@ -33,7 +33,6 @@ STAGED_TABLE = "staged_events"
 
 FILES_PER_LOAD = 20_000
 MIN_SPREAD_BYTES = 2**20
-STAGED_ROWS_PER_TASK = 1_000_000
 
 
 def read_event_feed(feed: FeedFolder, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
@@ -114,12 +113,9 @@ def stage_and_load(
     report = materialize(feed_file_report(inspected, fields).where(F.col("n_good") > 0))
     events = good_events(inspected)
     staging = scratch_folder(spark, "staging")
-    for layout, n_rows in report.groupBy("column_list").sum("n_good").collect():
+    for (layout,) in report.select("column_list").distinct().collect():
         alike = report.where(F.col("column_list") == layout).select("object_key")
         rows = lookup(events, alike, on="object_key", how="left_semi", spread_by="event_time")
-        # Ranges keep a small file's rows together, and still share a large one among tasks.
-        tasks = max(spark.sparkContext.defaultParallelism, n_rows // STAGED_ROWS_PER_TASK)
-        ranges = rows.repartitionByRange(tasks, "object_key", "event_time")
-        stage_csv(ranges, staging, layout.split(","), origin="object_key")
+        stage_csv(rows, staging, layout.split(","), origin="object_key")
     loaded = load_staged_csv(spark, staging, events.schema, origin="object_key")
     return warehouse.table(STAGED_TABLE).replace(loaded)

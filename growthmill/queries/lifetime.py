@@ -47,7 +47,7 @@ def _training_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of the stored customer by month matrix, with each customer's features."""
     matrix = lifetime.build_order_matrix(Warehouse.scratch(spark), _orders(spark, data_dir))
-    return money_as_double(customers.filled_cells(matrix))
+    return customers.filled_cells(matrix)
 
 
 def recency_frequency_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ from growthmill.runtime import literal_frame
 from growthmill.sources import files
 from growthmill.sources.tables import FileFormat, Table
 
+# A file with line breaks inside values is read by one task, so none may grow large.
+ROWS_PER_FILE = 1_000_000
+# Escaping can triple a name's length, and file systems allow 255 bytes.
+_FOLDER_NAME_LENGTH = 80
+
 _LOSSLESS = {
     "header": "true",
     "enforceSchema": "false",
@@ -25,8 +30,7 @@ _LOSSLESS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": MICROSECOND_FORMAT,
-    # A file with line breaks inside values is read by one task, so none may grow large.
-    "maxRecordsPerFile": "1000000",
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
 
 SNAPSHOT = FileFormat("csv", {**_LOSSLESS, "sep": "|", "quoteAll": "true", "compression": "gzip"})
@@ -44,22 +48,33 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 
 def stage_csv(rows: DataFrame, path: str, columns: Sequence[str], origin: str) -> None:
-    """Stage rows as CSV whose header lists only ``columns``.
+    """Stage rows below ``<path>/<columns>`` as CSV whose header lists only ``columns``.
 
-    They go to ``<path>/<columns>/<origin>=<value>/``, so the name of the file that a row came from
-    is kept without being a column of the CSV.
+    The column ``origin``, which names the file that a row came from, is kept in the names of
+    subfolders. A name too long for one folder continues in the next level.
     """
     staged = rows.select(*columns, F.url_encode(origin).alias(origin))
-    staged.write.partitionBy(origin).options(**_LOSSLESS).csv(f"{path}/{'+'.join(columns)}")
+    n_rows, longest = staged.agg(F.count("*"), F.max(F.length(origin))).first()
+    # The leading underscore stops Spark from reading a folder's name back as a number.
+    levels = {
+        f"from{start}": F.concat(F.lit("_"), F.substring(origin, start + 1, _FOLDER_NAME_LENGTH))
+        for start in range(0, longest or 1, _FOLDER_NAME_LENGTH)
+    }
+    # Ranges keep a small file's rows together, and still share a large one among tasks.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_FILE)
+    ranges = staged.repartitionByRange(tasks, origin, F.xxhash64(*columns))
+    writer = ranges.withColumns(levels).drop(origin).write.partitionBy(*levels)
+    writer.options(**_LOSSLESS).csv(f"{path}/{'+'.join(columns)}")
 
 
 def load_staged_csv(spark: SparkSession, path: str, schema: StructType, origin: str) -> DataFrame:
     """Load all staged files into one schema. Columns that a file's header lacks are null."""
 
     def load(layout: str) -> DataFrame:
-        fields = StructType([schema[name] for name in (*layout.split("+"), origin)])
-        return spark.read.options(**_LOSSLESS).schema(fields).csv(f"{path}/{layout}")
+        columns = layout.split("+")
+        reader = spark.read.options(**_LOSSLESS).schema(StructType([schema[c] for c in columns]))
+        staged = reader.csv(f"{path}/{layout}")
+        levels = (F.substr(level, F.lit(2)) for level in staged.drop(*columns).columns)
+        return staged.select(*columns, F.url_decode(F.concat(*levels)).alias(origin))
 
-    layouts = map(load, files.list_names(spark, path))
-    loaded = union_all([literal_frame(spark, [], schema), *layouts])
-    return loaded.withColumn(origin, F.url_decode(origin))
+    return union_all([literal_frame(spark, [], schema), *map(load, files.list_names(spark, path))])

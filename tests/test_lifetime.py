@@ -61,6 +61,14 @@ def test_histories_of_hundreds_of_periods(spark):
     assert rows_of(summary, "x_tx_n", "expected_amount") == expected
 
 
+@pytest.mark.parametrize("axis, pattern", [("observed", "2_2_2"), ("calendar", "2_119987_119987")])
+def test_placeholder_dates_are_periods_like_any_other(spark, axis, pattern):
+    months = [date(1, 1, 1), date(2020, 1, 1), date(2020, 1, 1), date(9999, 12, 1)]
+    activity = frame(spark, ACTIVITY, [(1, each, Decimal(1)) for each in months])
+    summary = customers.recency_frequency(activity, periods.period_index(activity, axis))
+    assert rows_of(summary, "x_tx_n") == [(pattern,)]
+
+
 @pytest.mark.parametrize(
     "count, training, test", [(12, range(2, 6), range(6, 11)), (3, [], [0, 1])]
 )

@@ -131,7 +131,7 @@ def test_snapshot_files_are_quoted_pipe_delimited_gzip(spark, tmp_path):
 
 
 def test_staged_files_list_only_their_own_columns(spark, tmp_path):
-    rows = frame(spark, f"{SCHEMA}, file string", [(1, "a", "in/é 1.gz"), (2, None, "07")])
+    rows = frame(spark, f"{SCHEMA}, file string", [(1, "a", "in/苔 1*" * 40), (2, None, "07")])
     delimited.stage_csv(rows.where("id = 1"), str(tmp_path), ["text", "id"], origin="file")
     delimited.stage_csv(rows.where("id = 2"), str(tmp_path), ["id"], origin="file")
     assert {path.read_text() for path in tmp_path.rglob("*.csv")} == {"text,id\na,1\n", "id\n2\n"}
