@@ -92,6 +92,7 @@ def monthly_revenue_forecast(activity: DataFrame, split: Split, params: Params)
         .join(holdout_revenue(activity, customers, split), "month", "left")
         .fillna({"rev_actual": 0})
     )
+    # The windows need no partitions: they see one row per test period.
     both = series.select(
         "horizon",
         "month",
@@ -114,6 +115,7 @@ def value_decile_lift(forecast: DataFrame) -> DataFrame:
         F.sum("rev_nstar_actual").alias("actual_revenue"),
     )
     whole = F.lit(total or None).cast("double")
+    # The window needs no partitions: it sees ten rows at most.
     return deciles.withColumns(
         {
             "lift": F.col("actual_revenue") / whole * size / F.col("n_customers"),

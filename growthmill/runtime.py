@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Keeps skewed blocks visible in the compressed statistics of very wide shuffles.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets a streaming job reuse the code that was generated for its previous batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

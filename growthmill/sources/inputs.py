@@ -1,6 +1,7 @@
 """The raw input tables and their declared schemas.
 
-Times carry no zone: ``_utc`` columns hold UTC and ``_pt`` columns Pacific wall time.
+Times carry no zone: ``_utc`` columns hold UTC and ``_pt`` columns Pacific wall time. Columns are
+matched by name, and one that a file lacks is read as null.
 """
 
 from collections.abc import Sequence
