@@ -25,6 +25,16 @@ _BATCHES_PER_CHUNK = 100
 ship_with_tasks(__name__)
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that each reaches over the edges ``(a[i], b[i])``."""
+    best = np.arange(n_nodes)
+    while (best[a] != best[b]).any():
+        np.minimum.at(best, np.maximum(best[a], best[b]), np.minimum(best[a], best[b]))
+        while (best != best[best]).any():
+            best = best[best]
+    return best
+
+
 def _propose_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Offer each node the lowest-hashed node that it reaches within one chunk of edges."""
     for chunk in batched(batches, _BATCHES_PER_CHUNK):
@@ -33,11 +43,7 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[p
         hashes = hash_array(nodes ^ seed).view(np.int64)
         order = np.argsort(hashes)
         nodes, hashes, (a, b) = nodes[order], hashes[order], np.argsort(order)[ends]
-        best = np.arange(len(nodes))
-        while (best[a] != best[b]).any():
-            np.minimum.at(best, np.maximum(best[a], best[b]), np.minimum(best[a], best[b]))
-            while (best != best[best]).any():
-                best = best[best]
+        best = lowest_reachable(a, b, len(nodes))
         yield pa.record_batch({"node": nodes, "leader": nodes[best], "hash": hashes[best]})
 
 

@@ -24,11 +24,15 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table is the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
+    return estimated_bytes(frame) <= threshold
 
 
 def measured(frame: DataFrame) -> DataFrame:

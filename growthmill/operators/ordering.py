@@ -6,12 +6,12 @@ range needs to know about those before it is one value, worked out from one summ
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthmill.runtime import literal_frame, materialize
+from growthmill.runtime import materialize
 
 Order = Sequence[Column | str]
 
@@ -30,17 +30,14 @@ def _cut_into_ranges(frame: DataFrame, order: Order) -> DataFrame:
     return materialize(ranges.withColumns({_RANGE: F.spark_partition_id(), "_row": row}))
 
 
-def _with_carry(ranges: DataFrame, summary: Column, combine: Callable, initial) -> DataFrame:
-    """Add ``_carry``: the summaries of all earlier ranges, combined in order.
+def _with_carry(ranges: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
+    """Add ``_carry``: the summaries of all earlier ranges combined in order, null for the first.
 
-    There is one summary per shuffle partition, which bounds what is collected and broadcast.
+    There is one summary per shuffle partition, which bounds the window and the broadcast.
     """
-    summaries = ranges.groupBy(_RANGE).agg(summary.alias(_CARRY))
-    values = {row[_RANGE]: row.asDict(recursive=True)[_CARRY] for row in summaries.collect()}
-    numbers = sorted(values)
-    carries = accumulate([initial, *(values[number] for number in numbers)], combine)
-    rows = [{_RANGE: number, _CARRY: carry} for number, carry in zip(numbers, carries)]
-    carried = literal_frame(ranges.sparkSession, rows, summaries.schema.toNullable())
+    earlier = Window.partitionBy(F.col(_RANGE) >= 0).orderBy(_RANGE)
+    carry = combine(_CARRY).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    carried = ranges.groupBy(_RANGE).agg(summary.alias(_CARRY)).withColumn(_CARRY, carry)
     return ranges.join(F.broadcast(carried), _RANGE)
 
 
@@ -50,8 +47,8 @@ def _range_so_far():
 
 def number_rows(frame: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1, without gaps, in the given order."""
-    ranges = _with_carry(_cut_into_ranges(frame, order), F.count("*"), int.__add__, 0)
-    return ranges.select(*frame.columns, (F.col(_CARRY) + F.col("_row") + 1).alias(name))
+    ranges = _with_carry(_cut_into_ranges(frame, order), F.count("*"), F.sum)
+    return ranges.select(*frame.columns, (F.zeroifnull(_CARRY) + F.col("_row") + 1).alias(name))
 
 
 def sort_report(frame: DataFrame, order: Order) -> DataFrame:
@@ -61,8 +58,8 @@ def sort_report(frame: DataFrame, order: Order) -> DataFrame:
 
 def count_before(frame: DataFrame, order: Order, weight: Column, name: str) -> DataFrame:
     """Add the sum of a non-null integer ``weight`` over all earlier rows."""
-    ranges = _with_carry(_cut_into_ranges(frame, order), F.sum(weight), int.__add__, 0)
-    before = F.col(_CARRY) + F.sum(weight).over(_range_so_far()) - weight
+    ranges = _with_carry(_cut_into_ranges(frame, order), F.sum(weight), F.sum)
+    before = F.zeroifnull(_CARRY) + F.sum(weight).over(_range_so_far()) - weight
     return ranges.select(*frame.columns, before.alias(name))
 
 
@@ -118,8 +115,7 @@ def as_of_join(
     ranges = _with_carry(
         _cut_into_ranges(merged, ["_key", "_time", F.desc("_side"), "_id"]),
         F.max_by("_right", F.when(F.col("_side") == 1, F.col("_row"))),
-        lambda earlier, later: later or earlier,
-        None,
+        partial(F.last, ignorenulls=True),
     )
     latest = F.coalesce(F.last("_right", ignorenulls=True).over(_range_so_far()), F.col(_CARRY))
     match = F.when(F.col("_latest")[on] == F.col("_key"), F.col("_latest"))
