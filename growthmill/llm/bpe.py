@@ -13,6 +13,7 @@ strings, so bytes are mapped to the Latin-1 characters with the same numbers.
 import base64
 import math
 import os
+import sys
 from array import array
 from collections.abc import Callable, Hashable, Mapping
 from itertools import pairwise
@@ -56,6 +57,27 @@ class _Memo(dict):
         return value
 
 
+class _Splitter:
+    """Cuts texts at a pattern, with letters and numbers as Arrow's Unicode tables know them.
+
+    The regex module follows Unicode far sooner than Arrow and the common tokenizers do. Left to
+    itself it would split the newest characters in another way than they, and so give other ids.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+        self._too_new = frozenset(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+        self._as_symbols = dict.fromkeys(map(ord, self._too_new), "\N{REPLACEMENT CHARACTER}")
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(text.translate(self._as_symbols))
+        return [text[match.start() : match.end()] for match in matches]
+
+
 class ByteCodec:
     """Encodes and decodes by ``ranks``, which maps the bytes of each token to its id.
 
@@ -66,7 +88,7 @@ class ByteCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("every single byte must have a rank")
         self._definition = ranks, pattern
-        self._split = regex.compile(pattern).findall
+        self._split = _Splitter(pattern)
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         by_id = {rank: token for token, rank in ranks.items()}
         tokens = [by_id.get(rank) for rank in range(max(by_id) + 1)]
