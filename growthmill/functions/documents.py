@@ -15,6 +15,11 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# Everything up to the next number that is not inside a string, and then that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# How a value starts after Spark has passed a number in it through a double or an integer.
+_RESPELT = r'\A(?:-?\d+\.\d|0\z|"-?Infinity|[\[{])'
+
 
 def parse_json_object(text: Column, fields: str) -> Column:
     """A struct with the declared ``fields``, or null unless the text is exactly one such object.
@@ -40,6 +45,38 @@ def parse_json_object(text: Column, fields: str) -> Column:
     return F.transform(F.array(F.from_json(enclosed, schema, _STANDARD_JSON)), checked)[0]
 
 
+class JsonField:
+    """A top-level field of a valid JSON object, given the ``value`` that Spark read as a string.
+
+    That value does not tell a number from digits in quotes, and spells fractions as doubles. Where
+    this can matter, the field is read once more from a copy of the text whose numbers are marked.
+    """
+
+    def __init__(self, text: Column, name: str, value: Column):
+        self._text, self._value = text, value
+        self._mark = F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
+        enclosed = F.concat(F.lit('$1"'), self._mark, F.lit("$2"), self._mark, F.lit('"'))
+        self._marked = F.get_json_object(F.regexp_replace(text, _NEXT_NUMBER, enclosed), f"$['{name}']")
+
+    def as_text(self) -> Column:
+        """A string as it is, and any other value as JSON text with its numbers as written."""
+        number = F.concat(F.lit('"?'), self._mark, F.lit("([^#]*)"), self._mark, F.lit('"?'))
+        unmarked = F.regexp_replace(self._marked, number, F.lit("$1"))
+        return F.coalesce(F.when(self._value.rlike(_RESPELT), unmarked), self._value)
+
+    def as_bigint(self) -> Column:
+        """The value if it is a JSON integer that fits, else null."""
+        in_quotes = F.concat(F.lit('"'), self._value, F.lit('"'))
+        may_be_string = self._text.contains(in_quotes) | self._text.contains("\\u00")
+        is_number = F.when(may_be_string, self._marked.startswith(self._mark)).otherwise(True)
+        return F.when(self._value.rlike(r"\A-?\d+\z") & is_number, self._value.try_cast("bigint"))
+
+    def as_double(self) -> Column:
+        """The value if it is a JSON number within a double's range, else null."""
+        number = self._value.try_cast("double")
+        return F.when((F.abs(number) < float("inf")) & self._marked.startswith(self._mark), number)
+
+
 def exact_json(value: Column) -> Column:
     """JSON text that keeps null members and the microseconds of times."""
     options = {

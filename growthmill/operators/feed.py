@@ -6,13 +6,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.functions.documents import evaluated_once, parse_json_object
+from growthmill.functions.documents import JsonField, evaluated_once, parse_json_object
 from growthmill.functions.times import epoch_millis_to_utc
 from growthmill.operators.joins import lookup
+from growthmill.runtime import shuffle_partitions
 
 FEED_PREFIX = "feed/main/events/"
 
-# The fields to keep and the columns they become. The first two columns are required.
+# The fields to keep and the columns they become. The first two columns are required. A column holds
+# text unless a type follows its name, as in "cart_total:double".
 FEED_FIELDS = {
     "eventid": "event_id",
     "eventtime": "event_time",
@@ -27,6 +29,16 @@ MAX_EPOCH_MILLIS = 253402300799999
 
 GOOD, BLANK = "good", "blank"
 
+# What a newly loaded event replaces: the events with its id. Events without an id are replaced only
+# when their own file is loaded again, which makes loading repeatable.
+REPLACEMENT_KEY = "struct(event_id, if(event_id is null, object_key, null) as file)"
+
+_FIELD_TYPES = {
+    "string": JsonField.as_text,
+    "bigint": JsonField.as_bigint,
+    "double": JsonField.as_double,
+}
+
 
 def spread_large_files(lines: DataFrame, min_bytes: int) -> DataFrame:
     """Share the lines of large files among tasks; those of other files are not moved.
@@ -34,37 +46,58 @@ def spread_large_files(lines: DataFrame, min_bytes: int) -> DataFrame:
     One task must decompress a gzip file, but it need not do the far slower parsing too.
     """
     is_large = F.col("file_bytes") >= min_bytes
-    shared = lines.where(is_large).repartition(F.xxhash64("raw_line"))
+    shared = lines.where(is_large).repartition(shuffle_partitions(lines.sparkSession))
     return lines.where(~is_large).unionByName(shared)
 
 
+def _typed_columns(fields: Mapping[str, str]) -> dict[str, tuple[str, str]]:
+    parts = {name: column.partition(":") for name, column in fields.items()}
+    typed = {name: (column, kind or "string") for name, (column, _, kind) in parts.items()}
+    if not {"event_id", "event_time"} <= {column for column, _ in typed.values()}:
+        raise ValueError("the kept fields must include the columns event_id and event_time")
+    if not {kind for _, kind in typed.values()} <= _FIELD_TYPES.keys():
+        raise ValueError(f"the type of a kept field must be one of {', '.join(_FIELD_TYPES)}")
+    return typed
+
+
+def _without_byte_order_mark(lines: DataFrame) -> DataFrame:
+    """A mark at the start of a file is no part of its first line. Spark's reader drops it too."""
+    if "line_no" not in lines.columns:
+        return lines
+    line = F.col("raw_line")
+    is_marked = (F.col("line_no") == 1) & line.startswith("\ufeff")
+    return lines.withColumn("raw_line", F.when(is_marked, F.substr(line, F.lit(2))).otherwise(line))
+
+
 def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
     """Add to each ``raw_line`` its ``event`` and its ``verdict``: good, blank, or why it is bad.
 
-    Text fields that hold another JSON type are kept as JSON text. The time must be a JSON integer;
-    it is read as a variant to tell that from digits in quotes.
+    The time must be a JSON integer. A text column keeps values of other types as JSON text, and a
+    numeric column is null for them.
     """
-    time_field = next(name for name, column in fields.items() if column == "event_time")
-    schema = ", ".join(
-        f"`{name}`: {'variant' if name == time_field else 'string'}" for name in fields
-    )
-    line, record = F.col("raw_line"), F.col("_record")
-    time, millis = record[time_field], F.col("_millis")
-    as_integer = F.when(F.schema_of_variant(time) == "BIGINT", time.cast("long"))
+    typed = _typed_columns(fields)
+    line, record, millis = F.col("raw_line"), F.col("_record"), F.col("_millis")
+    time_field = next(name for name, (column, _) in typed.items() if column == "event_time")
     verdict = (
         F.when(millis.between(0, MAX_EPOCH_MILLIS), GOOD)
         .when(F.btrim(line, F.lit(" \t")) == "", BLANK)
         .when(record.isNull(), "not_an_object")
-        .when(time.isNull() | F.is_variant_null(time), "missing_time")
+        .when(record[time_field].isNull(), "missing_time")
         .otherwise("bad_time")
     )
+
+    def read(name: str, kind: str) -> Column:
+        return _FIELD_TYPES[kind](JsonField(line, name, record[name]))
+
     values = [
-        (epoch_millis_to_utc(millis) if name == time_field else record[name]).alias(column)
-        for name, column in fields.items()
+        (epoch_millis_to_utc(millis) if name == time_field else read(name, kind)).alias(column)
+        for name, (column, kind) in typed.items()
     ]
+    schema = ", ".join(f"`{name}`: string" for name in fields)
     return (
-        lines.withColumn("_record", evaluated_once(parse_json_object(line, schema)))
-        .withColumn("_millis", evaluated_once(as_integer))
+        _without_byte_order_mark(lines)
+        .withColumn("_record", evaluated_once(parse_json_object(line, schema)))
+        .withColumn("_millis", evaluated_once(read(time_field, "bigint")))
         .withColumn("verdict", verdict)
         .withColumn("event", F.when(F.col("verdict") == GOOD, F.struct(*values)))
         .drop("_record", "_millis")
@@ -83,19 +116,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select(*place, "raw_line", F.col("verdict").alias("reason"))
 
 
-def replacement_key() -> Column:
-    """What a newly loaded event replaces: the events with its id.
-
-    Events without an id are replaced only when their own file is loaded again. That makes loading
-    repeatable, and keeps them from piling up under one null key.
-    """
-    by_id, by_file = F.concat(F.lit("id:"), "event_id"), F.concat(F.lit("file:"), "object_key")
-    return F.coalesce(by_id, by_file)
-
-
 def latest_deliveries(events: DataFrame) -> DataFrame:
     """Keep each event as the last file in key order delivered it, with repeats in that file."""
-    keyed = events.withColumn("_key", replacement_key())
+    keyed = events.withColumn("_key", F.expr(REPLACEMENT_KEY))
     last_files = keyed.groupBy("_key").agg(F.max("object_key").alias("object_key"))
     kept = lookup(keyed, last_files, on=["_key", "object_key"], how="left_semi")
     return kept.select(*events.columns)
@@ -112,7 +135,7 @@ def feed_file_report(inspected: DataFrame, fields: Mapping[str, str] = FEED_FIEL
     verdict = F.col("verdict")
     carried = [
         F.when(F.bool_or(F.array_contains("field_names", name)), column)
-        for name, column in fields.items()
+        for name, (column, _) in _typed_columns(fields).items()
     ]
     return inspected.groupBy("object_key").agg(
         F.count("*").alias("n_lines"),

@@ -1,6 +1,6 @@
 """Jobs that load the event feed into the warehouse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from growthmill.operators.feed import (
     FEED_FIELDS,
+    REPLACEMENT_KEY,
     feed_file_report,
     good_events,
     inspect_feed_lines,
     latest_deliveries,
     parse_feed_lines,
     rejected_lines,
-    replacement_key,
     spread_large_files,
     unloaded_files,
 )
+from growthmill.operators.frames import union_all
 from growthmill.operators.joins import lookup
-from growthmill.runtime import materialize, scratch_folder, scratch_scope
+from growthmill.runtime import literal_frame, materialize, scratch_folder, scratch_scope
 from growthmill.sources.delimited import load_staged_csv, stage_csv
 from growthmill.sources.feed import FeedFolder
 from growthmill.sources.inputs import SCHEMAS
@@ -33,27 +34,46 @@ STAGED_TABLE = "staged_events"
 
 FILES_PER_LOAD = 20_000
 MIN_SPREAD_BYTES = 2**20
+LARGE_FILE_BYTES = 128 * 2**20
 
 
 def read_event_feed(feed: FeedFolder, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
     """Every event in the feed's files, redeliveries included, without loading anything."""
-    return good_events(parse_feed_lines(feed.read_lines(), fields))
+    lines = spread_large_files(feed.read_lines(), LARGE_FILE_BYTES)
+    return good_events(parse_feed_lines(lines, fields))
+
+
+def _load(
+    warehouse: Warehouse,
+    slices: Iterable[DataFrame],
+    fields: Mapping[str, str],
+    precedence: str | None = None,
+) -> None:
+    """Parse each slice of lines once, keeping the text of only the bad ones, and store them all."""
+
+    def stage(lines: DataFrame) -> DataFrame:
+        bad_text = F.when(F.col("event").isNull(), F.col("raw_line")).alias("raw_line")
+        parsed = parse_feed_lines(lines, fields).select("object_key", bad_text, "verdict", "event")
+        return materialize(parsed, warehouse.spark)
+
+    with scratch_scope():
+        parsed = union_all(map(stage, slices))
+        events = latest_deliveries(good_events(parsed))
+        warehouse.table(QUARANTINE_TABLE).upsert(rejected_lines(parsed), "object_key")
+        warehouse.table(EVENT_TABLE).upsert(events, REPLACEMENT_KEY, precedence=precedence)
 
 
 def load_lines(
-    warehouse: Warehouse, lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS
+    warehouse: Warehouse,
+    lines: DataFrame,
+    fields: Mapping[str, str] = FEED_FIELDS,
+    late_files_win: bool = True,
 ) -> None:
     """Quarantine the bad lines of whole files and upsert their events. Safe to repeat.
 
-    The files are decompressed and parsed once; only bad lines keep their text after that.
+    Unless ``late_files_win``, a stored event gives way only to a file whose key is at least its own.
     """
-    parsed = parse_feed_lines(lines.select("object_key", "raw_line"), fields)
-    bad_text = F.when(F.col("event").isNull(), F.col("raw_line"))
-    with scratch_scope():
-        parsed = materialize(parsed.withColumn("raw_line", bad_text), warehouse.spark)
-        events = latest_deliveries(good_events(parsed))
-        warehouse.table(QUARANTINE_TABLE).upsert(rejected_lines(parsed), F.col("object_key"))
-        warehouse.table(EVENT_TABLE).upsert(events, replacement_key())
+    _load(warehouse, [lines], fields, None if late_files_win else "object_key")
 
 
 def _balanced(lines: DataFrame, file_sizes: Sequence[int]) -> DataFrame:
@@ -71,28 +91,31 @@ def ingest_events(
 ) -> int:
     """Load the feed's files that the ledger lacks, in key order, and return how many there were.
 
-    A backlog is worked off in several loads, each of which is kept if a later one fails. A file
-    enters the ledger only after its events are stored, so a stop at worst loads it again.
+    A backlog is read ``files_per_load`` files at a time, which bounds the paths that Spark plans at
+    once, and is stored by a single upsert. A file enters the ledger only after its events are
+    stored, so a stop at worst loads it again. If ``fields`` has changed, the table gains the new
+    columns and keeps the old ones.
     """
     ledger = warehouse.table(LEDGER_TABLE)
-    pending = materialize(unloaded_files(feed.list_files(), ledger.read(SCHEMAS["feed_ledger"])))
-    lines = feed.read_lines()
-    loaded = 0
-    in_order = pending.select("object_key", "file_bytes").orderBy("object_key").toLocalIterator()
-    for load in batched(in_order, files_per_load):
-        keys, sizes = zip(*load)
-        in_load = F.col("object_key").isin(*keys)
-        load_lines(warehouse, _balanced(lines.where(in_load), sizes), fields)
-        ledger.append(pending.where(in_load).drop("file_bytes"))
-        loaded += len(keys)
-    return loaded
+    with scratch_scope():
+        listing = unloaded_files(feed.list_files(), ledger.read(SCHEMAS["feed_ledger"]))
+        pending = materialize(listing)
+        if n_files := pending.count():
+            loads = batched(pending.select("uri", "file_bytes").toLocalIterator(), files_per_load)
+            columns = (zip(*load) for load in loads)
+            slices = (_balanced(feed.read_lines(uris), sizes) for uris, sizes in columns)
+            _load(warehouse, slices, fields)
+            ledger.append(pending.select("object_key", "last_modified_utc"))
+    return n_files
 
 
 def stored_events(warehouse: Warehouse, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
-    """The event table, which is empty before the first load."""
-    columns = [*fields.values(), "object_key"]
-    schema = [f"{name} {'timestamp_ntz' if name == 'event_time' else 'string'}" for name in columns]
-    return warehouse.table(EVENT_TABLE).read(", ".join(schema))
+    """The event table, with at least the columns of ``fields``. Before any load it is empty."""
+    no_lines = literal_frame(warehouse.spark, [], "object_key string, raw_line string")
+    schema = good_events(parse_feed_lines(no_lines, fields)).schema
+    stored = warehouse.table(EVENT_TABLE).read(schema)
+    missing = [field for field in schema if field.name not in stored.columns]
+    return stored.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
 
 
 def validate_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -105,17 +128,21 @@ def stage_and_load(
 ) -> DataFrame:
     """Stage each file's events as CSV with just its own columns, then load all into one table.
 
-    Files with the same columns are written by one job, so the number of jobs is bounded by the
-    subsets of ``fields`` and not by the number of files.
+    Files with the same columns are staged together, with ``object_key`` as a last column that says
+    where each row came from. So the number of folders and jobs is bounded by the subsets of
+    ``fields`` and not by the number of files, and each job reads only its own rows.
     """
     spark = warehouse.spark
-    inspected = materialize(inspect_feed_lines(lines, fields))
-    report = materialize(feed_file_report(inspected, fields).where(F.col("n_good") > 0))
-    events = good_events(inspected)
-    staging = scratch_folder(spark, "staging")
-    for (layout,) in report.select("column_list").distinct().collect():
-        alike = report.where(F.col("column_list") == layout).select("object_key")
-        rows = lookup(events, alike, on="object_key", how="left_semi", spread_by="event_time")
-        stage_csv(rows, staging, layout.split(","), origin="object_key")
-    loaded = load_staged_csv(spark, staging, events.schema, origin="object_key")
-    return warehouse.table(STAGED_TABLE).replace(loaded)
+    with scratch_scope():
+        inspected = materialize(inspect_feed_lines(lines, fields))
+        report = feed_file_report(inspected, fields).where(F.col("n_good") > 0)
+        layouts = materialize(report.select("object_key", "column_list"))
+        events, folder = good_events(inspected), scratch_folder(spark, "staging")
+        tagged = lookup(events, layouts, on="object_key", spread_by="event_time")
+        tagged.write.partitionBy("column_list").parquet(f"{folder}/tagged")
+        by_layout = spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
+        for (layout,) in layouts.select("column_list").distinct().collect():
+            alike = by_layout.where(F.col("column_list") == layout)
+            stage_csv(alike.select(*layout.split(","), "object_key"), f"{folder}/csv")
+        loaded = load_staged_csv(spark, f"{folder}/csv", events.schema)
+        return warehouse.table(STAGED_TABLE).replace(loaded)

@@ -14,20 +14,26 @@ SOFT_DELETE_FLAG = "_soft_deleted"
 Tags = Mapping[str, Collection[str]]
 
 
+def is_purged(rows: DataFrame, table_tags: Collection[str]) -> bool:
+    """Whether a table has both the tag and the flag column."""
+    return SOFT_DELETE_TAG in table_tags and SOFT_DELETE_FLAG in rows.columns
+
+
+def without_soft_deletes(rows: DataFrame) -> DataFrame:
+    """The rows whose flag is false or null."""
+    return rows.where(~F.col(SOFT_DELETE_FLAG).eqNullSafe(True))
+
+
 def purge_soft_deletes(warehouse: Warehouse, tags: Tags) -> list[str]:
     """Delete flagged rows from each table that has both the tag and the flag column.
 
     ``tags`` gives each table's tags; the names of the tables that qualified are returned. Only
-    files with flagged rows are rewritten, so a rerun after a stop just finishes the rest.
+    tables with flagged rows are rewritten, so a rerun after a stop just finishes the rest.
     """
-    purged = [
-        name
-        for name, table_tags in tags.items()
-        if SOFT_DELETE_TAG in table_tags
-        and SOFT_DELETE_FLAG in warehouse.table(name).read().columns
-    ]
-    for name in purged:
-        warehouse.table(name).delete_where(F.col(SOFT_DELETE_FLAG))
+    purged = [name for name in tags if is_purged(warehouse.table(name).read(), tags[name])]
+    for table in map(warehouse.table, purged):
+        if not table.read().where(F.col(SOFT_DELETE_FLAG)).isEmpty():
+            table.replace(without_soft_deletes(table.read()), table.notes())
     return purged
 
 

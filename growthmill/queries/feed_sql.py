@@ -7,6 +7,11 @@ _TEXT_FIELDS = {
     "querystring": "query_string",
 }
 
+_UNMARKED_LINES = """
+    select * replace (
+        if(line_no = 1 and starts_with(raw_line, chr(65279)), raw_line[2:], raw_line) as raw_line)
+    from feed_lines"""
+
 PARSED_LINES = f"""
     select *, doc ->> 'eventid' as event_id,
         epoch_ms(if(verdict = 'good', millis, null)) as event_time,
@@ -19,7 +24,7 @@ PARSED_LINES = f"""
                 when json_type(doc, '$.eventtime') in ('BIGINT', 'UBIGINT')
                     and millis between 0 and 253402300799999 then 'good'
                 else 'bad_time' end as verdict
-        from (select *, try_cast(raw_line as json) as doc from feed_lines))"""
+        from (select *, try_cast(raw_line as json) as doc from ({_UNMARKED_LINES})))"""
 
 GOOD_EVENTS = f"""
     select event_id, event_time, {", ".join(_TEXT_FIELDS.values())}, object_key

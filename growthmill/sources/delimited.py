@@ -3,22 +3,18 @@
 Text cannot tell null from empty, so both come back as null. Every other value survives exactly.
 """
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthmill.functions.documents import MICROSECOND_FORMAT
 from growthmill.operators.frames import union_all
 from growthmill.runtime import literal_frame
 from growthmill.sources import files
-from growthmill.sources.tables import FileFormat, Table
 
 # A file with line breaks inside values is read by one task, so none may grow large.
 ROWS_PER_FILE = 1_000_000
-# Escaping can triple a name's length, and file systems allow 255 bytes.
-_FOLDER_NAME_LENGTH = 80
 
 _LOSSLESS = {
     "header": "true",
@@ -32,49 +28,41 @@ _LOSSLESS = {
     "timestampNTZFormat": MICROSECOND_FORMAT,
     "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
-
-SNAPSHOT = FileFormat("csv", {**_LOSSLESS, "sep": "|", "quoteAll": "true", "compression": "gzip"})
+_SNAPSHOT = {**_LOSSLESS, "sep": "|", "quoteAll": "true", "compression": "gzip"}
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
-    """Export rows as quoted, pipe-delimited gzip text, in place of the previous export."""
-    Table(rows.sparkSession, path, SNAPSHOT).replace(rows)
+    """Export rows as quoted, pipe-delimited gzip text, so that the folder holds nothing else.
+
+    The export is written beside the folder and swapped in when complete. The previous one moves to
+    ``<path>.replaced``, for a retention policy to remove. A folder with other files is refused.
+    """
+    spark = rows.sparkSession
+    path = files.qualified(spark, path)
+    if not all(name.endswith(".csv.gz") for name in files.list_names(spark, path)):
+        raise FileExistsError(f"{path} holds files that are not part of an export")
+    aside = f"{path}.replaced/{uuid.uuid4().hex}"
+    rows.write.options(**_SNAPSHOT).csv(f"{aside}-next")
+    if files.exists(spark, path):
+        files.rename(spark, path, aside)
+    files.rename(spark, f"{aside}-next", path)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read the latest export at ``path``, or files in that format that another system put there."""
-    paths = Table(spark, path, SNAPSHOT).paths() or [path]
-    return spark.read.options(**SNAPSHOT.options).schema(schema).csv(paths)
+    """Read an export, or a file in that format that another system wrote."""
+    return spark.read.options(**_SNAPSHOT).schema(schema).csv(path)
 
 
-def stage_csv(rows: DataFrame, path: str, columns: Sequence[str], origin: str) -> None:
-    """Stage rows below ``<path>/<columns>`` as CSV whose header lists only ``columns``.
+def stage_csv(rows: DataFrame, path: str) -> None:
+    """Stage rows as CSV with a header, in a folder below ``path`` that is named for its columns."""
+    rows.write.options(**_LOSSLESS).csv(f"{path}/{'+'.join(rows.columns)}")
 
-    The column ``origin``, which names the file that a row came from, is kept in the names of
-    subfolders. A name too long for one folder continues in the next level.
-    """
-    staged = rows.select(*columns, F.url_encode(origin).alias(origin))
-    n_rows, longest = staged.agg(F.count("*"), F.max(F.length(origin))).first()
-    # The leading underscore stops Spark from reading a folder's name back as a number.
-    levels = {
-        f"from{start}": F.concat(F.lit("_"), F.substring(origin, start + 1, _FOLDER_NAME_LENGTH))
-        for start in range(0, longest or 1, _FOLDER_NAME_LENGTH)
-    }
-    # Ranges keep a small file's rows together, and still share a large one among tasks.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_FILE)
-    ranges = staged.repartitionByRange(tasks, origin, F.xxhash64(*columns))
-    writer = ranges.withColumns(levels).drop(origin).write.partitionBy(*levels)
-    writer.options(**_LOSSLESS).csv(f"{path}/{'+'.join(columns)}")
-
-
-def load_staged_csv(spark: SparkSession, path: str, schema: StructType, origin: str) -> DataFrame:
+
+def load_staged_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load all staged files into one schema. Columns that a file's header lacks are null."""
 
     def load(layout: str) -> DataFrame:
-        columns = layout.split("+")
-        reader = spark.read.options(**_LOSSLESS).schema(StructType([schema[c] for c in columns]))
-        staged = reader.csv(f"{path}/{layout}")
-        levels = (F.substr(level, F.lit(2)) for level in staged.drop(*columns).columns)
-        return staged.select(*columns, F.url_decode(F.concat(*levels)).alias(origin))
+        own_schema = StructType([schema[column] for column in layout.split("+")])
+        return spark.read.options(**_LOSSLESS).schema(own_schema).csv(f"{path}/{layout}")
 
     return union_all([literal_frame(spark, [], schema), *map(load, files.list_names(spark, path))])

@@ -1,7 +1,9 @@
 """The event feed: a folder of gzip files with one JSON object per line."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from pyspark.sql import functions as F
 from growthmill.functions.times import epoch_millis_to_utc
 from growthmill.sources import files
 
+# Only a line feed ends a line. By default a carriage return would too, even inside an object.
+_TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 @dataclass(frozen=True)
 class FeedFolder:
@@ -23,21 +29,23 @@ class FeedFolder:
     key_of: Callable[[Column], Column] | None = None
 
     def list_files(self, after_key: str = "") -> DataFrame:
-        """The key, UTC modification time and size of the files after a key. None is opened."""
+        """The key, UTC modification time, size and ``uri`` of the files after a key, unopened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load(self.path).select(*self._file_columns())
+        uri = F.col("_metadata.file_path").alias("uri")
+        listing = reader.load(self.path).select(*self._file_columns(), uri)
         return listing.where(F.col("object_key") > after_key)
 
-    def read_lines(self) -> DataFrame:
-        """Every ``raw_line`` with its file's key, time and size. Filters on those skip files."""
-        return self._lines(self.spark.read.text(self.path, recursiveFileLookup=True))
+    def read_lines(self, uris: Sequence[str] = ()) -> DataFrame:
+        """Every ``raw_line`` of the listed files, or of all, with its file's key, time and size."""
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
+        return self._lines(self.spark.read.text(paths or self.path, **_TEXT))
 
     def stream_lines(self, max_files_per_batch: int = 10_000) -> DataFrame:
         """The lines of all files as a stream, in which each file appears once."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
         # By default Spark ignores files that are a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d").schema("value string")
-        return self._lines(reader.text(self.path, recursiveFileLookup=True))
+        return self._lines(reader.text(self.path, **_TEXT))
 
     def _lines(self, text: DataFrame) -> DataFrame:
         return text.select(*self._file_columns(), F.col("value").alias("raw_line"))

@@ -28,11 +28,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """Return the path that sorts last among those matching a glob, if there is any."""
-    store, location = _locate(spark, pattern)
-    matches = store.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Return whether there is a file or folder at ``path``."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

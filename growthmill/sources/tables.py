@@ -1,49 +1,44 @@
-"""Output tables on plain files that change all at once or not at all.
+"""Parquet tables that change all at once or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, and cannot read the table it
-is replacing. So every write here goes to a new folder, and then a small JSON file that lists the
-table's current files is published. A job that stops earlier leaves the table as it was. Nothing
+is replacing. So every write here goes to a new folder, and then a small JSON file that names the
+table's current folders is published. A job that stops earlier leaves the table as it was. Nothing
 is ever deleted, and a table must have one writer at a time.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthmill.operators.joins import changed_rows, unchanged_rows
+from growthmill.operators.frames import union_all
+from growthmill.operators.joins import CHANGE, CLEARS, apply_changes
 from growthmill.runtime import literal_frame, scratch_folder
 from growthmill.sources import files
 
-Selection = Callable[[DataFrame], DataFrame]
+# After this many upserts a table is compacted. That changes what a read costs, never its rows.
+UPSERTS_PER_COMPACTION = 24
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source and the options for both reading and writing it."""
-
-    name: str
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-
 @dataclass(frozen=True)
 class _Version:
-    """One published state. A part is a folder, or a single file, below ``data``."""
+    """One published state: folders of rows, then folders of upserts and how those are matched."""
 
     number: int = 0
     schema: str = ""
     parts: Sequence[str] = ()
     notes: Mapping = field(default_factory=dict)
+    upserts: Sequence[str] = ()
+    key: str | None = None
+    precedence: str | None = None
 
 
 class Table:
@@ -53,28 +48,34 @@ class Table:
     Incremental jobs use them to remember how far the table has got.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.file_format = file_format
 
     def version(self) -> int:
         """The number of writes so far; 0 for a table that does not exist."""
-        return self._current().number
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/versions/{number:010d}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def notes(self) -> Mapping:
         """The latest value of every note since the table was last replaced."""
         return self._current().notes
 
     def paths(self) -> list[str]:
-        """The folders and files that hold the current rows, for readers other than this class."""
-        return [f"{self.path}/data/{part}" for part in self._current().parts]
+        """The folders in use. After ``compact`` they hold exactly the rows, for other readers."""
+        current = self._current()
+        return [f"{self.path}/data/{folder}" for folder in (*current.parts, *current.upserts)]
 
     def unused_paths(self) -> list[str]:
         """The folders that hold no current rows, for a retention policy to remove."""
-        used = {part.split("/")[0] for part in self._current().parts}
         folders = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
+        return sorted({f"{self.path}/data/{folder}" for folder in folders} - set(self.paths()))
 
     def read(self, empty_schema: StructType | str | None = None) -> DataFrame:
         """The current rows; later writes do not change the frame.
@@ -84,115 +85,96 @@ class Table:
         current = self._current()
         if not current.number and empty_schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._scan(current.schema or empty_schema, current.parts)
+        rows = self._scan(current.schema or empty_schema, current.parts)
+        if not current.upserts:
+            return rows
+        changes = self._scan(f"{current.schema}, {CHANGE} int, {CLEARS} boolean", current.upserts)
+        return apply_changes(rows, changes, F.expr(current.key), current.precedence)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Replace all rows, columns and notes. Returns the stored rows."""
-        number = self.version() + 1
-        schema = rows.schema.toNullable().toDDL()
-        return self._publish(_Version(number, schema, [self._write(rows)], notes or {}))
-
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
-        """Add rows. Returns all stored rows."""
-        current = self._current(like=rows)
-        return self._advance(current, [*current.parts, self._write(rows, current)], notes)
-
-    def delete_where(self, condition: Column) -> DataFrame:
-        """Delete the rows for which the condition is true. Returns the remaining rows."""
+        schema, earlier = _ddl(rows), _Version(self.version())
+        parts = [self._write(rows)]
+        self._publish(earlier, notes, schema=schema, parts=parts)
+        return self._scan(schema, parts)
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add rows, which must have the table's columns."""
+        self.compact()
         current = self._current()
-        parts = self._parts_without(current, *_split_by(condition))
-        return self.read() if parts == list(current.parts) else self._advance(current, parts)
-
-    def replace_where(
-        self, condition: Column, rows: DataFrame, notes: Mapping | None = None
-    ) -> DataFrame:
-        """Put ``rows`` in place of those for which the condition is true. Returns all rows."""
-        current = self._current(like=rows)
-        added = self._write(rows, current)
-        kept = self._parts_without(current, *_split_by(condition))
-        return self._advance(current, [*kept, added], notes)
+        schema = StructType.fromDDL(current.schema or _ddl(rows))
+        if set(rows.columns) != set(schema.names):
+            raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
+        parts = [*current.parts, self._write(rows.to(schema))]
+        self._publish(current, notes, schema=schema.toDDL(), parts=parts)
 
     def upsert(
         self,
         rows: DataFrame,
-        key: Column,
+        key: str,
         replaced: DataFrame | None = None,
+        precedence: str | None = None,
         notes: Mapping | None = None,
-    ) -> DataFrame:
-        """Remove the stored rows whose key is among ``rows``, then add ``rows``. Returns all rows.
+    ) -> None:
+        """Put ``rows`` in place of the stored rows with the same ``key``, an SQL expression.
 
-        A null key matches nothing. If ``replaced`` is given, its keys are the ones removed, which
-        lets a key lose its rows without getting new ones.
+        Only the new rows are written, and ``read`` leaves out the ones they replace. A null key
+        matches nothing. The keys in ``replaced`` lose their rows even if they get no new ones.
+        With a ``precedence`` column, stored rows that have a greater value in it stay instead.
+        The table gains any new column, and a column that rows lack is null in them.
         """
-        current = self._current(like=rows)
-        added = self._write(rows, current)
-        if replaced is None:
-            replaced = self._scan(current.schema, [added])
-        keys = replaced.select(key.alias("_key"))
-        kept = self._parts_without(
-            current,
-            lambda stored: changed_rows(stored.withColumn("_key", key), keys, "_key"),
-            lambda stored: unchanged_rows(stored.withColumn("_key", key), keys, "_key"),
+        current = self._current()
+        if not current.number:
+            self.replace(rows, notes)
+            return
+        is_matched_alike = (current.key, current.precedence) == (key, precedence)
+        if len(current.upserts) >= UPSERTS_PER_COMPACTION or not is_matched_alike:
+            self.compact()
+            current = self._current()
+        stored = StructType.fromDDL(current.schema)
+        schema = StructType([*stored, *rows.drop(*stored.names).schema.toNullable()])
+        changes = union_all(
+            frame.to(schema).withColumns({CHANGE: F.lit(current.number), CLEARS: F.lit(clears)})
+            for frame, clears in ((rows, False), (replaced, True))
+            if frame is not None
         )
-        return self._advance(current, [*kept, added], notes)
-
-    def _parts_without(self, current: _Version, stale: Selection, others: Selection) -> list[str]:
-        """Rewrite only the files that hold stale rows, and return the parts that then remain."""
-        if not current.parts:
-            return []
-        stored = self._scan(current.schema, current.parts).withColumn(
-            "_part", F.substring_index("_metadata.file_path", "/", -2)
+        upserts = [*current.upserts, self._write(changes)]
+        self._publish(
+            current, notes, schema=schema.toDDL(), upserts=upserts, key=key, precedence=precedence
         )
-        touched = {part for (part,) in stale(stored).select("_part").distinct().collect()}
-        if not touched:
-            return list(current.parts)
-        opened = {part.split("/")[0] for part in touched}
-        parts = [part for part in current.parts if part not in opened]
-        for folder in sorted(opened.intersection(current.parts)):
-            names = files.list_names(self.spark, f"{self.path}/data/{folder}")
-            parts += [f"{folder}/{name}" for name in names]
-        affected = self._scan(current.schema, sorted(touched))
-        survivors = self._write(others(affected).select(*affected.columns))
-        return [*(part for part in parts if part not in touched), survivors]
-
-    def _current(self, like: DataFrame | None = None) -> _Version:
-        latest = files.last_match(self.spark, f"{self.path}/versions/*.json")
-        if latest is None:
-            return _Version(schema="" if like is None else like.schema.toNullable().toDDL())
-        return _Version(**json.loads(files.read_text(self.spark, latest)))
-
-    def _scan(self, schema: StructType | str, parts: Sequence[str]) -> DataFrame:
-        if not parts:
+
+    def compact(self) -> None:
+        """Fold the upserts into the rows, so that reading the table is a plain scan again."""
+        current = self._current()
+        if current.upserts:
+            self.replace(self.read(), current.notes)
+
+    def _current(self) -> _Version:
+        if not (number := self.version()):
+            return _Version()
+        text = files.read_text(self.spark, f"{self.path}/versions/{number:010d}.json")
+        return _Version(**json.loads(text))
+
+    def _scan(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return literal_frame(self.spark, [], schema)
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
-        return reader.schema(schema).load([f"{self.path}/data/{part}" for part in parts])
-
-    def _write(self, rows: DataFrame, beside: _Version | None = None) -> str:
-        if beside:
-            schema = StructType.fromDDL(beside.schema)
-            if set(rows.columns) != set(schema.names):
-                raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
-            rows = rows.to(schema)
+        paths = (f"{self.path}/data/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.save(f"{self.path}/data/{folder}")
+        rows.write.parquet(f"{self.path}/data/{folder}")
         return folder
 
-    def _advance(
-        self, current: _Version, parts: Sequence[str], notes: Mapping | None = None
-    ) -> DataFrame:
-        notes = {**current.notes, **(notes or {})}
-        return self._publish(_Version(current.number + 1, current.schema, parts, notes))
-
-    def _publish(self, version: _Version) -> DataFrame:
-        name = f"{version.number:010d}.json"
-        files.publish_text(self.spark, f"{self.path}/versions", name, json.dumps(asdict(version)))
-        logger.info("published version %d of %s", version.number, self.path)
-        return self._scan(version.schema, version.parts)
+    def _publish(self, earlier: _Version, notes: Mapping | None, **changes) -> None:
+        number, notes = earlier.number + 1, {**earlier.notes, **(notes or {})}
+        text = json.dumps(asdict(replace(earlier, number=number, notes=notes, **changes)))
+        files.publish_text(self.spark, f"{self.path}/versions", f"{number:010d}.json", text)
+        logger.info("published version %d of %s", number, self.path)
 
 
-def _split_by(condition: Column) -> tuple[Selection, Selection]:
-    return lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True))
+def _ddl(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
 
 
 @dataclass(frozen=True)
@@ -207,6 +189,6 @@ class Warehouse:
         """A new, empty warehouse that lives as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
+    def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", file_format)
+        return Table(self.spark, f"{self.path}/{name}")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql.streaming import DataStreamWriter
 
 from growthmill.operators.feed import FEED_FIELDS, spread_large_files
-from growthmill.plans.ingest import FILES_PER_LOAD, load_lines
+from growthmill.plans.ingest import FILES_PER_LOAD, LARGE_FILE_BYTES, load_lines
 from growthmill.sources.feed import FeedFolder
 from growthmill.sources.tables import Warehouse
 from growthmill.streaming.batches import for_each_batch
@@ -16,15 +16,16 @@ def stream_event_feed(
     feed: FeedFolder,
     fields: Mapping[str, str] = FEED_FIELDS,
     files_per_load: int = FILES_PER_LOAD,
-    large_file_bytes: int = 128 * 2**20,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataStreamWriter:
     """Load each feed file once, as it lands. The checkpoint takes the place of the ledger.
 
-    There is no watermark: a redelivered event replaces the stored one however late it comes.
+    There is no watermark. Of an event's deliveries the one from the greatest key counts, however
+    late it comes and however the files are cut into batches.
     """
     return for_each_batch(
         spread_large_files(feed.stream_lines(files_per_load), large_file_bytes),
         warehouse,
         "event_feed",
-        lambda lines, _batch_id: load_lines(warehouse, lines, fields),
+        lambda lines, _batch_id: load_lines(warehouse, lines, fields, late_files_win=False),
     )

@@ -31,6 +31,6 @@ def stream_profile_sync(
         result = send_due_profiles(warehouse, current, previous, receiver)
         result.raise_on_failure()
         if result.outcome == "sent":
-            state.upsert(result.due.drop("reason"), F.col("user_id"))
+            state.upsert(result.due.drop("reason"), "user_id")
 
     return for_each_batch(profiles, warehouse, "profile_sync", send)

@@ -99,10 +99,9 @@ def assert_near_quantile(estimate, values, share):
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the input tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         pattern = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"create view {name} as from read_parquet('{pattern}')")
+        connection.sql(f"create view {path.stem} as from read_parquet('{pattern}')")
     return connection.execute(sql)
 
 
@@ -149,3 +148,16 @@ def stop_before_publishing(table_name):
         publish(spark, folder, name, text)
 
     return patch.object(files, "publish_text", publish_or_stop)
+
+
+@contextmanager
+def unreadable(table):
+    """While active, any scan of a table's current files fails, as they hold made-up damage."""
+    contents = {path: path.read_bytes() for part in table.paths() for path in Path(part).iterdir()}
+    for path, content in contents.items():
+        path.write_bytes(b"x" * len(content))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

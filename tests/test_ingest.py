@@ -5,11 +5,20 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from growthmill.operators.feed import list_new_files, spread_large_files
+from growthmill.operators.feed import FEED_FIELDS, list_new_files, spread_large_files
 from growthmill.plans import ingest
 from growthmill.plans.marketing import rebuild_feed_touches
 from growthmill.sources.feed import FeedFolder
-from tests.support import Stopped, at, event_line, frame, land_file, rows_of, stop_before_publishing
+from tests.support import (
+    Stopped,
+    at,
+    event_line,
+    frame,
+    land_file,
+    rows_of,
+    stop_before_publishing,
+    unreadable,
+)
 
 LOADED = [(None, "a.gz"), (None, "b.gz"), ("1", "a.gz"), ("2", "b.gz"), ("2", "b.gz")]
 
@@ -63,9 +72,73 @@ def test_a_late_file_wins_and_loaded_files_are_not_opened_again(warehouse, feed,
     assert stored(warehouse) == [*LOADED[:3], ("2", "0 early/é+%41.gz")]
 
 
-def test_a_large_file_is_shared_among_tasks(feed, folder, large_scale):
-    land_file(folder / "c.gz", *map(event_line, range(2000)))
-    lines = spread_large_files(feed.read_lines(), min_bytes=1000)
+def test_a_backlog_is_one_upsert_that_never_scans_the_stored_events(warehouse, feed, folder):
+    ingest.ingest_events(warehouse, feed)
+    for name in "edc":
+        land_file(folder / f"{name}[1]*.gz", event_line("2"))
+    events = warehouse.table(ingest.EVENT_TABLE)
+    with unreadable(events):
+        assert ingest.ingest_events(warehouse, feed, files_per_load=1) == 3
+    assert events.version() == 2 and stored(warehouse) == [*LOADED[:3], ("2", "e[1]*.gz")]
+
+
+def test_files_and_tables_agree_on_what_a_line_is(spark, warehouse, tmp_path):
+    lines = ["\ufeff" + event_line("first"), '{"eventid":"cr",\r"eventtime":2}\r']
+    lines += ["junk\r" + event_line("ghost"), "\ufeff" + event_line("later")]
+    land_file(tmp_path / "feed/a.gz", *lines)
+    ingest.ingest_events(warehouse, FeedFolder(spark, str(tmp_path / "feed")))
+    assert stored(warehouse) == [("cr", "a.gz"), ("first", "a.gz")]
+    table = frame(spark, "feed_lines", [("a.gz", None, *line) for line in enumerate(lines, 1)])
+    rejects = rows_of(ingest.validate_feed(warehouse, table).drop("line_no"))
+    assert len(rejects) == 2 and rows_of(warehouse.table(ingest.QUARANTINE_TABLE).read()) == rejects
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark, warehouse, tmp_path):
+    ids = ["12345678901234567890.5", "12345678901234567891.5", "1e400", "1.50", "-0", '[1.0,"2.0"]']
+    lines = [f'{{"note":"\\" 3.0","eventid":{value},"eventtime":1}}' for value in [*ids, '"2.50"']]
+    land_file(tmp_path / "feed/a.gz", *lines)
+    ingest.ingest_events(warehouse, FeedFolder(spark, str(tmp_path / "feed")))
+    assert [event_id for event_id, _ in stored(warehouse)] == sorted([*ids, "2.50"])
+
+
+def test_the_kept_fields_can_change_between_loads(warehouse, feed, folder):
+    land_file(folder / "c.gz", *(event_line(name, pagepath="/", carttotal=1) for name in "xy"))
+    ingest.ingest_events(warehouse, feed)
+    totals = {"y": "2.5", "quoted": '"2.5"', "vast": "1e999", "whole": "3"}
+    line = '{{"eventid":"{}","eventtime":1,"pagepath":"/","carttotal":{}}}'
+    land_file(folder / "d.gz", *(line.format(*total) for total in totals.items()))
+    fields = {name: column for name, column in FEED_FIELDS.items() if name != "pagepath"}
+    ingest.ingest_events(warehouse, feed, fields | {"carttotal": "cart_total:double"})
+    events = ingest.stored_events(warehouse).where("object_key > 'c'")
+    assert rows_of(events, "event_id", "page_path", "cart_total") == [
+        ("quoted", None, None),
+        ("vast", None, None),
+        ("whole", None, 3.0),
+        ("x", "/", None),
+        ("y", None, 2.5),
+    ]
+
+
+def test_staging_grows_with_layouts_and_not_with_files(spark, warehouse, monkeypatch):
+    staged, stage_csv = [], ingest.stage_csv
+
+    def record(rows, path):
+        staged.append((rows.columns, rows.select(F.input_file_name()).distinct().collect()))
+        stage_csv(rows, path)
+
+    monkeypatch.setattr(ingest, "stage_csv", record)
+    extras = [{}, {"pagepath": "/"}]
+    lines = [(f"{n}.gz", None, 1, event_line(str(n), **extras[n % 2])) for n in range(50)]
+    assert ingest.stage_and_load(warehouse, frame(spark, "feed_lines", lines)).count() == 50
+    (plain, plain_files), (with_path, path_files) = sorted(staged)
+    assert plain == ["event_id", "event_time", "object_key"] and "page_path" in with_path
+    assert not set(plain_files) & set(path_files)
+
+
+@pytest.mark.parametrize("distinct_lines", [2000, 1])
+def test_a_large_file_is_shared_among_tasks(feed, folder, large_scale, distinct_lines):
+    land_file(folder / "c.gz", *(event_line(number % distinct_lines) for number in range(2000)))
+    lines = spread_large_files(feed.read_lines(), min_bytes=150)
     tasks = lines.select("object_key", F.spark_partition_id()).distinct().groupBy("object_key")
     assert rows_of(tasks.count()) == [("a.gz", 1), ("b.gz", 1), ("c.gz", 8)]
     assert rows_of(lines) == rows_of(feed.read_lines())

@@ -1,5 +1,6 @@
 """Published tables, scratch space and delimited text."""
 
+import csv
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,10 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from growthmill import runtime
-from growthmill.sources import delimited, files
+from growthmill.sources import delimited, files, tables
 from growthmill.sources.tables import Table
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of, unreadable
 
 SCHEMA = "id int, text string"
 
@@ -41,8 +42,8 @@ def test_a_table_can_be_replaced_from_itself(spark, table):
     [
         Table.replace,
         Table.append,
-        lambda table, rows: table.upsert(rows, F.col("id")),
-        lambda table, rows: table.replace_where(F.lit(True), rows),
+        lambda table, rows: table.upsert(rows, "id"),
+        lambda table, rows: table.upsert(rows, "id", replaced=table.read()),
     ],
 )
 def test_a_failed_write_changes_nothing(spark, table, write):
@@ -53,26 +54,46 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert (table.version(), rows_of(table.read())) == (1, [(1, "a")])
 
 
-def test_upserts_rewrite_only_the_files_they_touch(spark, table):
+def test_upserts_neither_read_nor_rewrite_the_stored_files(spark, table):
     rows = spark.range(0, 40, numPartitions=4).select(F.col("id").cast("int"), F.lit("old"))
-    original = set(table.replace(rows.toDF("id", "text")).inputFiles())
-    for key, untouched in [(5, 3), (5, 3), (15, 2), (99, 2)]:
-        stored = table.upsert(frame(spark, SCHEMA, [(key, "new")]), F.col("id"))
-        assert len(original.intersection(stored.inputFiles())) == untouched
+    table.replace(rows.toDF("id", "text"))
+    with unreadable(table):
+        for key in (5, 5, 15, 99):
+            table.upsert(frame(spark, SCHEMA, [(key, "new")]), "id")
     expected = [(key, "new" if key in (5, 15, 99) else "old") for key in [*range(40), 99]]
     assert rows_of(table.read()) == expected
 
 
+@pytest.mark.parametrize("upserts_per_compaction", [1, 2, 100])
+def test_compaction_never_changes_the_rows(spark, table, monkeypatch, upserts_per_compaction):
+    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", upserts_per_compaction)
+    batches = [[(1, "m"), (2, "m")], [(1, "a"), (None, "a")], [(2, "z")] * 2, [(2, "y"), (None, "b")]]
+    for batch in batches:
+        table.upsert(frame(spark, SCHEMA, batch), "id", precedence="text", notes={"kept": 1})
+    expected = [(None, "a"), (None, "b"), (1, "m"), (2, "z"), (2, "z")]
+    assert rows_of(table.read()) == expected
+    assert len(table.paths()) <= 1 + upserts_per_compaction
+    table.compact()
+    assert rows_of(spark.read.parquet(*table.paths())) == expected
+    assert "Join" not in plan_of(table.read()) and table.notes() == {"kept": 1}
+
+
 def test_an_upsert_can_clear_a_key(spark, table):
+    table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (None, "c")]))
+    table.upsert(frame(spark, SCHEMA, []), "id", replaced=frame(spark, "id int", [(1,), (None,)]))
+    assert rows_of(table.read()) == [(None, "c"), (2, "b")]
+
+
+def test_an_upsert_can_add_a_column(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
-    table.upsert(frame(spark, SCHEMA, []), F.col("id"), replaced=frame(spark, "id int", [(1,)]))
-    assert rows_of(table.read()) == [(2, "b")]
+    table.upsert(frame(spark, "size double, id int", [(0.5, 2)]), "id")
+    assert rows_of(table.read()) == [(1, "a", None), (2, None, 0.5)]
 
 
-def test_a_null_condition_keeps_the_row(spark, table):
-    table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (None, "c")]))
-    stored = table.replace_where(F.col("id") > 1, frame(spark, SCHEMA, [(3, "d")]))
-    assert rows_of(stored) == [(None, "c"), (1, "a"), (3, "d")]
+def test_the_version_is_found_among_any_number(spark, table):
+    for number in range(1, 20):
+        files.publish_text(spark, f"{table.path}/versions", f"{number:010d}.json", "{}")
+        assert table.version() == number
 
 
 def test_appends_match_columns_by_name_and_keep_notes(spark, table):
@@ -123,6 +144,23 @@ def test_a_snapshot_replaces_the_last_and_keeps_awkward_text(spark, tmp_path):
     assert rows_of(read_back) == [(number, text or None) for number, text in rows]
 
 
+def test_another_reader_finds_only_the_last_export(spark, tmp_path):
+    folder = tmp_path / "export"
+    delimited.write_snapshot(frame(spark, SCHEMA, [(1, "first")]), str(folder))
+    delimited.write_snapshot(frame(spark, SCHEMA, [(2, "second")]), str(folder))
+    with pytest.raises(PySparkException):
+        delimited.write_snapshot(spark.range(1).select(F.raise_error("lost").cast("int")), str(folder))
+    texts = [gzip.decompress(path.read_bytes()).decode() for path in folder.rglob("*.gz")]
+    rows = [row for text in texts for row in csv.DictReader(text.splitlines(), delimiter="|")]
+    assert rows == [{"id": "2", "text": "second"}]
+
+
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "letter.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        delimited.write_snapshot(frame(spark, SCHEMA, []), str(tmp_path))
+
+
 def test_snapshot_files_are_quoted_pipe_delimited_gzip(spark, tmp_path):
     delimited.write_snapshot(frame(spark, SCHEMA, [(1, 'a|"b"')]), str(tmp_path))
     (path,) = tmp_path.rglob("part-*.gz")
@@ -132,8 +170,8 @@ def test_snapshot_files_are_quoted_pipe_delimited_gzip(spark, tmp_path):
 
 def test_staged_files_list_only_their_own_columns(spark, tmp_path):
     rows = frame(spark, f"{SCHEMA}, file string", [(1, "a", "in/苔 1*" * 40), (2, None, "07")])
-    delimited.stage_csv(rows.where("id = 1"), str(tmp_path), ["text", "id"], origin="file")
-    delimited.stage_csv(rows.where("id = 2"), str(tmp_path), ["id"], origin="file")
-    assert {path.read_text() for path in tmp_path.rglob("*.csv")} == {"text,id\na,1\n", "id\n2\n"}
-    loaded = delimited.load_staged_csv(spark, str(tmp_path), rows.schema, origin="file")
-    assert rows_of(loaded) == rows_of(rows)
+    delimited.stage_csv(rows.where("id = 1").select("text", "id", "file"), str(tmp_path))
+    delimited.stage_csv(rows.where("id = 2").select("id", "file"), str(tmp_path))
+    headers = {path.read_text().splitlines()[0] for path in tmp_path.rglob("*.csv")}
+    assert headers == {"text,id,file", "id,file"}
+    assert rows_of(delimited.load_staged_csv(spark, str(tmp_path), rows.schema)) == rows_of(rows)
