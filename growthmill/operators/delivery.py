@@ -22,9 +22,14 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class DeliveryPolicy:
-    """How hard to press a receiver. ``senders`` is the most requests in flight at once."""
+    """How hard to press a receiver.
+
+    ``senders`` is the most requests in flight at once, and ``batches_per_task`` the most that are
+    posted again when a task is lost.
+    """
 
     senders: int = 8
+    batches_per_task: int = 100
     max_attempts: int = 6
     max_backoff_seconds: int = 60
     jitter_seconds: tuple[int, int] = (1, 5)

@@ -1,5 +1,7 @@
 """User profiles: building them, and finding those that changed since they were last sent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,12 @@ def property_names(profiles: DataFrame) -> list[str]:
     return [name for name in profiles.columns if name not in ("user_id", "row_hash")]
 
 
+def hashed_by_value(profiles: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``row_hash`` by a digest of those of ``columns`` that the profiles have."""
+    present = [name for name in columns if name in profiles.columns]
+    return profiles.withColumn("row_hash", row_fingerprint(profiles, present))
+
+
 def compare_fingerprints(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Find changed profiles from their values alone, without trusting the upstream hash."""
     columns = ["user_id", *property_names(current)]

@@ -3,15 +3,17 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions.bgbb import Params
+from growthmill.functions.times import time_literal
 from growthmill.operators import profiles
 from growthmill.operators.delivery import DeliveryPolicy, deliver_batches
-from growthmill.operators.frames import empty_as_null
+from growthmill.operators.frames import empty_as_null, union_all
 from growthmill.operators.payloads import (
     BATCH_SIZE,
     DISPLAY_NAMES,
@@ -21,12 +23,13 @@ from growthmill.operators.payloads import (
 from growthmill.operators.scoring import residual_lifetime_value
 from growthmill.plans.lifetime import all_customers
 from growthmill.runtime import materialize
-from growthmill.sources.delimited import SNAPSHOT
+from growthmill.sources.delimited import read_snapshot, write_snapshot
+from growthmill.sources.inputs import SCHEMAS
 from growthmill.sources.tables import Table, Warehouse
 from growthmill.sources.transports import Transport
 
 PROFILE_TABLE = "user_profiles"
-EXPORT_TABLE = "profile_export"
+EXPORT_FOLDER = "profile_export"
 STATE_TABLE = "profile_state"
 RECEIPT_TABLE = "profile_receipts"
 REVIEW_FOLDER = "profile_review"
@@ -64,7 +67,19 @@ class SyncResult:
 
 def state_table(warehouse: Warehouse) -> Table:
     """The profiles as they were last sent."""
-    return warehouse.table(STATE_TABLE, SNAPSHOT)
+    return warehouse.table(STATE_TABLE)
+
+
+def seed_state(warehouse: Warehouse, path: str, schema: str = SCHEMAS["profile_sent"]) -> bool:
+    """Take over a pipe-delimited gzip file of last-sent profiles, so that they are not sent again.
+
+    A state that is already stored stays as it is. Returns whether the file was used.
+    """
+    state = state_table(warehouse)
+    if state.version():
+        return False
+    state.replace(read_snapshot(warehouse.spark, path, schema))
+    return True
 
 
 def build_user_profiles(
@@ -81,6 +96,20 @@ def build_user_profiles(
     return warehouse.table(PROFILE_TABLE).replace(built)
 
 
+def _deliver_in_waves(batches: DataFrame, n_batches: int, receiver: Receiver) -> DataFrame:
+    """Post the batches in one job after another, each of which gives every sender one task."""
+    policy = replace(receiver.policy, senders=min(receiver.policy.senders, n_batches))
+    per_wave = policy.senders * policy.batches_per_task
+    if n_batches <= per_wave:
+        return deliver_batches(batches, receiver.transport, policy)
+    stored = materialize(batches.orderBy("batch_no"))
+    waves = (
+        stored.where(F.col("batch_no").between(first, first + per_wave - 1))
+        for first in range(1, n_batches + 1, per_wave)
+    )
+    return union_all(materialize(deliver_batches(wave, receiver.transport, policy)) for wave in waves)
+
+
 def send_due_profiles(
     warehouse: Warehouse,
     current: DataFrame,
@@ -95,13 +124,28 @@ def send_due_profiles(
     if not n_due:
         return SyncResult("nothing_to_send", n_due, n_batches, due)
     payloads = profile_payloads(due.drop("reason"), receiver.token, receiver.display_names)
-    batches = batch_payloads(payloads, receiver.batch_size)
-    policy = replace(receiver.policy, senders=min(receiver.policy.senders, n_batches))
-    receipts = deliver_batches(batches, receiver.transport, policy)
+    receipts = _deliver_in_waves(batch_payloads(payloads, receiver.batch_size), n_batches, receiver)
     failures = warehouse.table(RECEIPT_TABLE).replace(receipts).where(~F.col("delivered"))
     return SyncResult("sent" if failures.isEmpty() else "failed", n_due, n_batches, due)
 
 
+def _send_and_advance(
+    warehouse: Warehouse,
+    current: DataFrame,
+    previous: DataFrame,
+    receiver: Receiver,
+    update_all: bool,
+) -> SyncResult:
+    profiles.require_unique_users(current, "the snapshot")
+    profiles.require_unique_users(previous, "the last-sent state")
+    result = send_due_profiles(warehouse, current, previous, receiver, update_all)
+    if result.outcome == "sent":
+        state = state_table(warehouse)
+        stored = state.read(current.schema)
+        state.replace(profiles.advance_snapshot(stored, result.due.drop("reason")))
+    return result
+
+
 def sync_profiles(
     warehouse: Warehouse, snapshot: DataFrame, receiver: Receiver, update_all: bool = False
 ) -> SyncResult:
@@ -110,15 +154,26 @@ def sync_profiles(
     The snapshot is exported first, so the run works on rows that cannot change under it. The state
     advances only if every batch arrived; after a failure the next run sends everything still due.
     """
-    state = state_table(warehouse)
-    current = warehouse.table(EXPORT_TABLE, SNAPSHOT).replace(snapshot)
-    previous = state.read(snapshot.schema)
-    profiles.require_unique_users(current, "the snapshot")
-    profiles.require_unique_users(previous, "the last-sent state")
-    result = send_due_profiles(warehouse, current, previous, receiver, update_all)
-    if result.outcome == "sent":
-        state.replace(profiles.advance_snapshot(previous, result.due.drop("reason")))
-    return result
+    export = f"{warehouse.path}/{EXPORT_FOLDER}"
+    write_snapshot(snapshot, export)
+    current = materialize(read_snapshot(warehouse.spark, export, snapshot.schema))
+    previous = state_table(warehouse).read(snapshot.schema)
+    return _send_and_advance(warehouse, current, previous, receiver, update_all)
+
+
+def sync_built_profiles(
+    warehouse: Warehouse, receiver: Receiver, run_time: datetime, update_all: bool = False
+) -> SyncResult:
+    """Sync the table of ``build_user_profiles``, with the UTC ``run_time`` as the update time.
+
+    Profiles are compared by their values, as a seeded state has the hashes of another system.
+    """
+    built = empty_as_null(warehouse.table(PROFILE_TABLE).read())
+    compared = ["user_id", *profiles.property_names(built)]
+    stamped = built.withColumn("updated_at_utc", time_literal(run_time))
+    current = profiles.hashed_by_value(stamped, compared)
+    previous = profiles.hashed_by_value(state_table(warehouse).read(current.schema), compared)
+    return _send_and_advance(warehouse, current, previous, receiver, update_all)
 
 
 def dry_run(warehouse: Warehouse, snapshot: DataFrame, update_all: bool = False) -> DataFrame:

@@ -24,9 +24,10 @@ def _snapshot_and_sent(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def warehouse_with_state(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse whose last-sent state is the table ``profile_sent``."""
+    """A scratch warehouse that has taken over the export of ``profile_sent`` as its state."""
     warehouse = Warehouse.scratch(spark)
-    sync.state_table(warehouse).replace(scan_table(spark, data_dir, "profile_sent"))
+    write_snapshot(scan_table(spark, data_dir, "profile_sent"), f"{warehouse.path}/last_sent")
+    sync.seed_state(warehouse, f"{warehouse.path}/last_sent")
     return warehouse
 
 
@@ -67,7 +68,7 @@ def sync_profiles_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last-sent profiles and then the current ones to one folder, and read it back."""
     snapshot, sent = _snapshot_and_sent(spark, data_dir)
-    folder = scratch_folder(spark, "export")
+    folder = f"{scratch_folder(spark, 'export')}/profiles"
     write_snapshot(sent, folder)
     write_snapshot(snapshot, folder)
     return read_snapshot(spark, folder, SCHEMAS["profile_snapshot"])

@@ -16,9 +16,10 @@ from growthmill.operators.delivery import DeliveryPolicy, post_with_retries
 from growthmill.plans import sync
 from growthmill.queries import profiles as queries
 from growthmill.queries.profiles_sql import CHANGED_BY_VALUE, USER_PROFILE_VALUES
+from growthmill.sources.delimited import write_snapshot
 from growthmill.sources.inputs import scan_table
 from growthmill.sources.transports import HttpTransport, Outbox
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, at, frame, rows_of
 
 PROFILE = "user_id bigint, row_hash string, is_customer string"
 SENT = [(1, "a", "t"), (2, "b", "f"), (4, "d", "t")]
@@ -185,3 +186,28 @@ def test_a_dry_run_only_writes_the_review(spark, warehouse, state):
     assert [row[1] for row in rows_of(preview)] == ["unchanged", "changed", "new", "retained"]
     assert rows_of(warehouse.table(f"{sync.REVIEW_FOLDER}/present").read()) == SENT
     assert state.version() == 1
+
+
+def test_a_last_sent_file_seeds_only_a_missing_state(spark, warehouse, outbox, tmp_path):
+    write_snapshot(frame(spark, PROFILE, SENT), f"{tmp_path}/sent")
+    assert sync.seed_state(warehouse, f"{tmp_path}/sent", PROFILE)
+    assert sync.sync_profiles(warehouse, frame(spark, PROFILE, CURRENT), receiver(outbox)).n_due == 2
+    assert not sync.seed_state(warehouse, f"{tmp_path}/sent", PROFILE)
+    assert rows_of(sync.state_table(warehouse).read()) == NEXT_STATE
+
+
+def test_built_profiles_are_compared_by_value(spark, warehouse, state, outbox):
+    built = [(1, "another hash", "t"), (2, "b", "t"), (3, "c", "")]
+    warehouse.table(sync.PROFILE_TABLE).replace(frame(spark, PROFILE, built))
+    first = sync.sync_built_profiles(warehouse, receiver(outbox), at("2024-01-01"))
+    assert rows_of(first.due, "user_id", "reason") == [(2, "changed"), (3, "new")]
+    assert rows_of(state.read().where("updated_at_utc is null"), "user_id") == [(1,), (4,)]
+    assert sync.sync_built_profiles(warehouse, receiver(outbox), at("2024-01-02")).n_due == 0
+
+
+def test_a_long_delivery_is_cut_into_waves(spark, warehouse, outbox):
+    policy = DeliveryPolicy(senders=2, batches_per_task=1)
+    in_waves = sync.Receiver(outbox, "made-up", policy, batch_size=1)
+    assert sync.sync_profiles(warehouse, frame(spark, PROFILE, CURRENT), in_waves).outcome == "sent"
+    assert rows_of(warehouse.table(sync.RECEIPT_TABLE).read(), "batch_no") == [(1,), (2,), (3,)]
+    assert outbox.bodies(spark).count() == 3
