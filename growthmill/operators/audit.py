@@ -90,19 +90,17 @@ def resolve_run(runs: DataFrame, job_id: int | None = None, run_id: int | None =
     return latest.where(F.col("_due").isNotNull()).select(*runs.columns)
 
 
-def response_elements(kind: str, columns: Sequence[str]) -> Column:
-    """The array at ``data.<kind>`` of a response's body; null if the body is unusable.
+def response_elements(kind: str) -> Column:
+    """The elements at ``data.<kind>`` of a response's body as JSON texts; null if it is unusable.
 
-    Only the named columns are parsed out of the elements; they keep the service's spelling.
+    Only this envelope decides whether a response is usable, never what its elements hold.
     """
-    fields = ", ".join(f"`{_camel_case(name)}`: {ELEMENT_TYPES[kind][name]}" for name in columns)
-    envelope = parse_json_object(F.col("body"), f"data: struct<{kind}: array<struct<{fields}>>>")
-    return envelope["data"][kind]
+    return parse_json_object(F.col("body"), f"data: struct<{kind}: array<string>>")["data"][kind]
 
 
-def winning_responses(responses: DataFrame, kind: str, columns: Sequence[str] = ()) -> DataFrame:
+def winning_responses(responses: DataFrame, kind: str) -> DataFrame:
     """Per run, the id and the ``elements`` of its latest usable response of a kind."""
-    elements = evaluated_once(response_elements(kind, columns or list(ELEMENT_TYPES[kind])))
+    elements = evaluated_once(response_elements(kind))
     usable = (
         responses.where(F.col("kind") == kind)
         .select("run_id", "response_id", elements.alias("elements"))
@@ -120,18 +118,24 @@ def attach_run(per_run: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def flatten_responses(winners: DataFrame, kind: str) -> DataFrame:
-    """One row per element of each response, with the fields under their snake-case names."""
+def flatten_responses(winners: DataFrame, kind: str, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per element of each response, with the named fields or all, in snake case.
+
+    A field of the wrong type is null, and so are all fields of an element that is not an object.
+    """
+    types = ELEMENT_TYPES[kind]
     of_response = {name: name for name in winners.columns if name != "elements"}
-    of_element = {_camel_case(name): name for name in ELEMENT_TYPES[kind]}
-    return keep_and_rename(winners.select("*", F.inline("elements")), of_response | of_element)
+    of_element = {_camel_case(name): name for name in columns or types}
+    schema = ", ".join(f"`{field}` {types[name]}" for field, name in of_element.items())
+    parsed = F.transform("elements", lambda element: F.from_json(element, schema))
+    return keep_and_rename(winners.select("*", F.inline(parsed)), of_response | of_element)
 
 
 def run_elements(
     runs: DataFrame, responses: DataFrame, kind: str, columns: Sequence[str] = ()
 ) -> DataFrame:
     """The models or tests of the given runs, with the named columns of theirs or with all."""
-    return flatten_responses(attach_run(winning_responses(responses, kind, columns), runs), kind)
+    return flatten_responses(attach_run(winning_responses(responses, kind), runs), kind, columns)
 
 
 def latest_run_elements(

@@ -171,7 +171,7 @@ def failing_test_streaks(runs: DataFrame, responses: DataFrame) -> DataFrame:
 def run_response_coverage(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run and kind of response, whether a usable answer has landed or must be fetched again."""
     sizes = [
-        F.when(F.col("kind") == kind, F.array_size(response_elements(kind, ["skip"])))
+        F.when(F.col("kind") == kind, F.array_size(response_elements(kind)))
         for kind in ELEMENT_TYPES
     ]
     asked_kind = F.col("kind") == F.col("answered_kind")

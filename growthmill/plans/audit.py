@@ -13,12 +13,15 @@ from growthmill.operators.audit import (
     run_elements,
 )
 from growthmill.operators.monitoring import source_freshness
+from growthmill.sources.inputs import scan_table, scan_tables
 from growthmill.sources.tables import Table, Warehouse
 
 Kind = Literal["models", "tests"]
 
 AUDIT_LAYOUTS = {"models": model_audit_rows, "tests": data_test_audit_rows}
-FRESHNESS_TABLE = "source_freshness"
+# The tables that the monitoring dashboard reads, and those for a look at one job or run.
+DASHBOARD = {"models": "audit_models", "tests": "audit_tests", "freshness": "source_freshness"}
+INSPECTION = {"models": "inspected_models", "tests": "inspected_tests"}
 
 # The column that says when a row of each monitored source arrived.
 ARRIVAL_COLUMNS = {
@@ -42,10 +45,12 @@ def load_latest_audit(
     loaded_at: datetime,
     job_id: int | None = None,
     run_id: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Replace the audit table by one run, or by the latest scheduled run of one job or of each."""
+    """Replace an audit table by one run, or by the latest scheduled run of one job or of each."""
     elements = latest_run_elements(runs, responses, kind, job_id, run_id)
-    return warehouse.table(f"audit_{kind}").replace(AUDIT_LAYOUTS[kind](elements, loaded_at))
+    rows = AUDIT_LAYOUTS[kind](elements, loaded_at)
+    return warehouse.table(target or DASHBOARD[kind]).replace(rows)
 
 
 def load_audit_history(
@@ -57,8 +62,35 @@ def load_audit_history(
 
 
 def check_freshness(
-    warehouse: Warehouse, sources: Mapping[str, DataFrame], checked_at: datetime
+    warehouse: Warehouse,
+    sources: Mapping[str, DataFrame],
+    checked_at: datetime,
+    target: str = DASHBOARD["freshness"],
 ) -> DataFrame:
     """Replace the freshness table by the state of the named source tables."""
     arrivals = {name: table.select(ARRIVAL_COLUMNS[name]) for name, table in sources.items()}
-    return warehouse.table(FRESHNESS_TABLE).replace(source_freshness(arrivals, checked_at))
+    return warehouse.table(target).replace(source_freshness(arrivals, checked_at))
+
+
+def monitoring_run(
+    warehouse: Warehouse,
+    data_dir: str,
+    loaded_at: datetime,
+    targets: Mapping[str, str] = DASHBOARD,
+    job_id: int | None = None,
+    run_id: int | None = None,
+) -> None:
+    """Load the tables that ``targets`` names for ``models``, ``tests`` and ``freshness``.
+
+    No other table is written, so a single run can be inspected without disturbing the dashboard.
+    """
+    if not targets.keys() <= DASHBOARD.keys():
+        raise ValueError(f"targets can be named for {', '.join(DASHBOARD)}")
+    spark = warehouse.spark
+    runs, responses = scan_tables(spark, data_dir, "job_runs", "run_responses")
+    for kind, target in targets.items():
+        if kind in AUDIT_LAYOUTS:
+            load_latest_audit(warehouse, runs, responses, kind, loaded_at, job_id, run_id, target)
+        else:
+            sources = {name: scan_table(spark, data_dir, name) for name in ARRIVAL_COLUMNS}
+            check_freshness(warehouse, sources, loaded_at, target)

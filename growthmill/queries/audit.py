@@ -1,18 +1,30 @@
 """Audit tables and monitoring reports for the jobs that build the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthmill.operators import audit, monitoring
+from growthmill.operators.frames import keep_and_rename, union_all
 from growthmill.plans.audit import (
     ARRIVAL_COLUMNS,
+    INSPECTION,
     check_freshness,
     load_audit_history,
     load_latest_audit,
+    monitoring_run,
 )
 from growthmill.queries.settings import LOAD_TIME
 from growthmill.sources.inputs import scan_table, scan_tables
 from growthmill.sources.tables import Warehouse
 
+# The columns that a summary of all monitoring tables takes from each kind of table.
+_OF_RUN = {"job_id": "job_id", "run_id": "run_id", "name": "name", "run_started_at_pt": "time_pt"}
+_SUMMARY_COLUMNS = {
+    "models": {**_OF_RUN, "status": "outcome", "execution_time": "seconds"},
+    "tests": {**_OF_RUN, "state": "outcome"},
+    "freshness": {"table_name": "name", "age_seconds": "seconds", "newest_at_pt": "time_pt"},
+}
+
 
 def run_history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The runs and their responses."""
@@ -88,3 +100,22 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long ago each source table last got a row."""
     sources = {name: scan_table(spark, data_dir, name) for name in ARRIVAL_COLUMNS}
     return check_freshness(Warehouse.scratch(spark), sources, LOAD_TIME)
+
+
+def monitoring_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dashboard, inspect the newest manual run beside it, and list all stored rows."""
+    warehouse = Warehouse.scratch(spark)
+    dashboard = {kind: kind for kind in _SUMMARY_COLUMNS}
+    monitoring_run(warehouse, data_dir, LOAD_TIME, dashboard)
+    manual_runs = scan_table(spark, data_dir, "job_runs").where(~F.col("is_scheduled"))
+    newest = manual_runs.agg(F.max("run_id")).first()[0]
+    inspected = {} if newest is None else INSPECTION
+    monitoring_run(warehouse, data_dir, LOAD_TIME, inspected, run_id=newest)
+
+    def summary(kind: str, target: str) -> DataFrame:
+        stored = keep_and_rename(warehouse.table(target).read(), _SUMMARY_COLUMNS[kind])
+        return stored.withColumn("target", F.lit(target))
+
+    return union_all(summary(*table) for table in (*dashboard.items(), *inspected.items())).select(
+        "target", "job_id", "run_id", "name", "outcome", "seconds", "time_pt"
+    )

@@ -46,6 +46,14 @@ def _elements(kind: str) -> str:
         from ({WINNING_RESPONSES}) join ({RUNS}) using (run_id) where kind = '{kind}'"""
 
 
+def _flag(field: str) -> str:
+    return f"if(json_type(e -> '{field}') = 'BOOLEAN', e ->> '{field}', null)::boolean"
+
+
+def _number(field: str) -> str:
+    return f"try_cast((e -> '{field}')::varchar as double)"
+
+
 _MODEL_TIMES = ", ".join(
     f"""{utc(f"(e ->> '{step}{moment.capitalize()}At')")} as {step}_{moment}_at,
         {pacific(f"{step}_{moment}_at")} as {step}_{moment}_at_pt"""
@@ -56,9 +64,9 @@ _MODEL_TIMES = ", ".join(
 RUN_DETAILS_HISTORY = f"""
     select run_id, job_id, e ->> 'uniqueId' as unique_id, e ->> 'name' as name,
         e ->> 'description' as description, e ->> 'schema' as schema, e ->> 'error' as error,
-        e ->> 'status' as status, (e ->> 'skip')::boolean as skip, {_MODEL_TIMES},
-        (e ->> 'executionTime')::double as execution_time, run_started_at, run_started_at_pt,
-        (e ->> 'runElapsedTime')::double as run_elapsed_time, href, updated_at_pt
+        e ->> 'status' as status, {_flag("skip")} as skip, {_MODEL_TIMES},
+        {_number("executionTime")} as execution_time, run_started_at, run_started_at_pt,
+        {_number("runElapsedTime")} as run_elapsed_time, href, updated_at_pt
     from ({_elements("models")})"""
 
 RUN_DETAILS = f"from ({RUN_DETAILS_HISTORY}) semi join ({LATEST_RUNS}) using (run_id)"
@@ -66,8 +74,8 @@ RUN_DETAILS = f"from ({RUN_DETAILS_HISTORY}) semi join ({LATEST_RUNS}) using (ru
 AUDIT_TESTS_HISTORY = f"""
     select run_id, job_id, name, e ->> 'description' as description, e ->> 'state' as state,
         column_name, e ->> 'status' as status, e ->> 'error' as error,
-        (e ->> 'fail')::boolean as fail, (e ->> 'warn')::boolean as warn,
-        (e ->> 'skip')::boolean as skip, href, run_started_at,
+        {_flag("fail")} as fail, {_flag("warn")} as warn,
+        {_flag("skip")} as skip, href, run_started_at,
         case prefix when 'unique_' then 'Unique' when 'not_null_' then 'Not Null'
             when 'accepted_values_' then 'Accepted Values'
             when 'relationships_' then 'Relationships' else 'Custom' end as test_type,
@@ -185,3 +193,18 @@ SOURCE_FRESHNESS = " union all ".join(
         ("run_responses", "fetched_at_utc"),
     )
 )
+
+_INSPECTED = "where run_id = (select max(run_id) from job_runs where not is_scheduled)"
+_MODEL_SUMMARY = """
+    job_id, run_id, name, status as outcome, execution_time as seconds,
+    run_started_at_pt as time_pt"""
+_TEST_SUMMARY = "job_id, run_id, name, state, null, run_started_at_pt"
+
+MONITORING_PRODUCTION_RUN = f"""
+    select 'models' as target, {_MODEL_SUMMARY} from ({RUN_DETAILS})
+    union all select 'tests', {_TEST_SUMMARY} from ({AUDIT_TESTS})
+    union all select 'inspected_models', {_MODEL_SUMMARY} from ({RUN_DETAILS_HISTORY}) {_INSPECTED}
+    union all select 'inspected_tests', {_TEST_SUMMARY} from ({AUDIT_TESTS_HISTORY}) {_INSPECTED}
+    union all
+    select 'freshness', null, null, table_name, null, age_seconds, newest_at_pt
+    from ({SOURCE_FRESHNESS})"""

@@ -172,7 +172,7 @@ def resolve_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which response supplies the models of each run, with the run's job, link and start."""
     runs, responses = run_history(spark, data_dir)
-    winners = audit.winning_responses(responses, "models", ["unique_id"]).drop("elements")
+    winners = audit.winning_responses(responses, "models").drop("elements")
     return audit.attach_run(winners, runs)
 
 

@@ -30,19 +30,17 @@ def stream_audit_history(
     applied = warehouse.table(f"applied_{kind}_responses")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        known = applied.read("run_id bigint, applied_id bigint").join(
-            batch.select("run_id").distinct(), "run_id", "left_semi"
-        )
+        offered = materialize(winning_responses(batch, kind), warehouse.spark)
+        # Runs land roughly in the order of their ids, so these bounds skip most stored files.
+        lowest, highest = offered.agg(F.min("run_id"), F.max("run_id")).first()
+        known = applied.read("run_id bigint, applied_id bigint")
         newer = materialize(
-            winning_responses(batch, kind)
-            .join(known, "run_id", "left")
-            .where(F.col("applied_id").isNull() | (F.col("response_id") > F.col("applied_id"))),
-            warehouse.spark,
+            offered.join(known.where(F.col("run_id").between(lowest, highest)), "run_id", "left")
+            .where(F.col("applied_id").isNull() | (F.col("response_id") > F.col("applied_id")))
         )
         elements = flatten_responses(attach_run(newer, runs), kind)
         rows = AUDIT_LAYOUTS[kind](elements, loaded_at or datetime.now(UTC))
-        run = F.col("run_id")
-        history.upsert(rows, run, replaced=newer)
-        applied.upsert(newer.select(run, F.col("response_id").alias("applied_id")), run)
+        history.upsert(rows, "run_id", replaced=newer.select("run_id"))
+        applied.upsert(newer.select("run_id", F.col("response_id").alias("applied_id")), "run_id")
 
     return for_each_batch(responses, warehouse, f"audit_{kind}", apply)

@@ -120,6 +120,7 @@ _BAD_LINES = [
     *["", " \t", "null", "[]", "{}", "5", "restarted", '{"eventid":"cut', '[{"eventtime":1}]'],
     *['{"eventtime":1} x', '{"eventtime":1}{"eventtime":2}', '{"EVENTTIME":1}', "{'eventtime':1}"],
     *(f'{{"eventtime":{time}}}' for time in ("null", '"1"', "1.0", "1e3", -1, 253402300800000)),
+    *['junk\r{"eventtime":1}', '\ufeff{"eventtime":1}', "\r", '{"eventtime":{"a":1,"a":2}}'],
 ]
 
 
@@ -175,9 +176,9 @@ def _element(random, kind):
     choices = {"name": names, "error": [None, "", "bad\nquery"], "skip": [True, False, False, None]}
     if kind == "tests":
         choices |= {"columnName": [None, "id", "id", "a.b", "", "\\E("], "state": ["pass", None]}
-        choices |= {"fail": [True, True, False, None], "warn": [True, False, None]}
+        choices |= {"fail": [True, True, False, None], "warn": [True, False, None, 0]}
     else:
-        choices |= {"uniqueId": [None, "a", "a", "b"], "executionTime": [None, 0, 1, 1, 2.5, 7.25]}
+        choices |= {"uniqueId": [None, "a", "a", "b"], "executionTime": [None, 0, 1, 1, 2.5, "12"]}
         choices |= {"status": ["success"] * 4 + ["error", None], "runId": [-1]}
         choices |= {name: [_time_text(random)] for name in ("compileStartedAt", "executeStartedAt")}
     return {name: random.choice(each) for name, each in choices.items() if random.random() < 0.95}
@@ -187,7 +188,8 @@ def _run_responses(random):
     for response in random.sample(range(1000), 300):
         kind = random.choice(["models", "tests"] * 8 + ["Tests"])
         elements = [_element(random, kind) for _ in range(random.choice([0, 3, 8, 8]))]
-        body = json.dumps({"data": {kind: elements + elements[:1]}})
+        strays = random.choice([[]] * 9 + [[5, None, "text", []]])
+        body = json.dumps({"data": {kind: elements + elements[:1] + strays}})
         unusable = [None, "", body[:-1], f"{body}]", f"[{body}]", "<html>", '{"data":[]}']
         unusable += [json.dumps({"data": {kind: other}}) for other in (None, {}, "[]")]
         body = random.choice(unusable) if random.random() < 0.25 else body

@@ -1,8 +1,10 @@
 """Choosing runs and responses for the audit tables."""
 
+import json
+
 import pytest
 
-from growthmill.operators import audit
+from growthmill.operators import audit, monitoring
 from growthmill.plans.audit import load_latest_audit
 from tests.support import at, frame, response, rows_of
 
@@ -42,3 +44,19 @@ def test_an_empty_answer_wins_but_an_unusable_one_does_not(spark):
         frame(spark, "job_runs", RUNS), frame(spark, "run_responses", answers), "tests"
     )
     assert rows_of(tests, "run_id", "name") == [(1, "a"), (1, "a")]
+
+
+def test_a_mistyped_field_spoils_only_itself(spark):
+    elements = [{"name": "a", "warn": 0, "fail": True}, 7, {"name": "b", "skip": "no"}]
+    newest = 2, 1, "tests", at("2024-01-02"), json.dumps({"data": {"tests": elements}})
+    body = '{"data": {"models": [{"runElapsedTime": "12.5", "executionTime": 2}]}}'
+    answers = [response(1, 1, ["stale"]), newest, (3, 1, "models", at("2024-01-02"), body)]
+    history = frame(spark, "job_runs", RUNS[:1]), frame(spark, "run_responses", answers)
+    tests = rows_of(audit.run_elements(*history, "tests"), "name", "fail", "warn", "skip")
+    assert tests == [(None,) * 4, ("a", True, None, None), ("b", None, None, None)]
+    models = audit.run_elements(*history, "models")
+    assert rows_of(models, "run_elapsed_time", "execution_time") == [(None, 2.0)]
+    coverage = monitoring.run_response_coverage(*history)
+    assert rows_of(coverage, "kind", "n_elements") == [("models", 1), ("tests", 3)]
+    health = monitoring.run_health_daily(*history)
+    assert rows_of(health, "n_models", "n_tests", "n_tests_failed") == [(1, 3, 1)]
