@@ -17,7 +17,9 @@ def _end_of_first(text: Column, marker: str) -> Column:
 
 def is_utm_hit(query_string: Column) -> Column:
     """Whether the text holds lower-case ``utm`` followed by any character; null for null."""
-    return _end_of_first(query_string, "utm") < F.octet_length(query_string)
+    is_followed = _end_of_first(query_string, "utm") < F.octet_length(query_string)
+    # The first test adds nothing to the second, but it can be pushed down to the scan.
+    return query_string.contains("utm") & is_followed
 
 
 def url_parameter(query_string: Column, name: str) -> Column:

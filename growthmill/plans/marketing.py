@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from growthmill.functions.times import GapMode, time_literal
 from growthmill.operators.mart import CELL, performance_by_source
+from growthmill.operators.restatement import published_figures, restatement_report
 from growthmill.operators.spend import label_spend, stack_sources
 from growthmill.operators.touches import GAP_HOURS, QUERY_STRING, TIME, utm_touches
-from growthmill.plans.purge import SOFT_DELETE_TAG, Tags, purge_soft_deletes
+from growthmill.plans.purge import SOFT_DELETE_TAG, Tags, is_purged, without_soft_deletes
 from growthmill.sources.inputs import scan_table
 from growthmill.sources.tables import Table, Warehouse
 
@@ -18,6 +19,7 @@ SPEND_TABLE = "stacked_spend"
 TOUCH_TABLE = "utm_touches"
 FEED_TOUCH_TABLE = "feed_touches"
 MART_TABLE = "performance_by_source"
+RESTATEMENT_TABLE = "mart_restatement"
 
 LOOKBACK = timedelta(days=1)
 
@@ -40,7 +42,7 @@ def build_stacked_spend(
 
 
 def _grouped_by_day(touches: DataFrame) -> DataFrame:
-    """Keep each day in few files, so that an incremental run has few files to rewrite."""
+    """Keep each day in few files, so that an incremental run can skip the others."""
     dated = touches.withColumn("_day", F.col(TIME).cast("date"))
     return dated.hint("rebalance", "_day").drop("_day")
 
@@ -88,8 +90,9 @@ def update_touches(
         return rebuild_touches(warehouse, events, stitching, gap_mode)
     context = incremental_lookback(events, cutoff - timedelta(hours=GAP_HOURS))
     touches = incremental_lookback(utm_touches(context, stitching, gap_mode=gap_mode), cutoff)
-    redone = F.col(TIME) > time_literal(cutoff)
-    return table.replace_where(redone, _grouped_by_day(touches), {"cutoff": cutoff.isoformat()})
+    redone = incremental_lookback(table.read(), cutoff).select("event_id")
+    table.upsert(touches, "event_id", replaced=redone, notes={"cutoff": cutoff.isoformat()})
+    return table.read()
 
 
 def replay_touch_updates(
@@ -123,24 +126,51 @@ def publish_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
 
 
 def production_run(
-    warehouse: Warehouse, data_dir: str, start: date, as_of: date, tags: Tags = SOURCE_TAGS
+    warehouse: Warehouse,
+    data_dir: str,
+    start: date,
+    as_of: date,
+    tags: Tags = SOURCE_TAGS,
+    given: Mapping[str, DataFrame] | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Purge the sources, rebuild all marketing tables from what remains, and return the mart.
+    """Purge the sources, build all marketing tables from what remains, and return the mart.
 
-    Sources with tags are copied into the warehouse to be purged; the others are read in place.
-    Every step replaces a table as a whole, so after a stop the run is simply started again.
+    Sources are read from ``data_dir`` unless they are ``given``, as spend is when it comes from
+    ``read_spend_tables``. Tagged ones are copied into the warehouse without their deleted rows. An
+    ``incremental`` run merges into the touch table instead of rebuilding it. Every step publishes a
+    table as a whole, so after a stop the run is simply started again.
     """
 
     def source(name: str) -> DataFrame:
-        if name in tags:
-            return warehouse.table(name).read()
-        return scan_table(warehouse.spark, data_dir, name)
-
-    load_sources(warehouse, data_dir, tags)
-    purge_soft_deletes(warehouse, tags)
-    mapping = source("source_mapping")
-    spend = build_stacked_spend(warehouse, source("ad_spend"), mapping)
-    rebuild_touches(warehouse, source("web_events"), source("visitor_stitching"))
-    users, orders = source("app_users"), source("app_orders")
+        is_given = given is not None and name in given
+        rows = given[name] if is_given else scan_table(warehouse.spark, data_dir, name)
+        if is_purged(rows, tags.get(name, ())):
+            return warehouse.table(name).replace(without_soft_deletes(rows))
+        return rows
+
+    users, orders, bookings = map(source, ("app_users", "app_orders", "ad_spend"))
+    events, stitching, mapping = map(source, ("web_events", "visitor_stitching", "source_mapping"))
+    spend = build_stacked_spend(warehouse, bookings, mapping)
+    (update_touches if incremental else rebuild_touches)(warehouse, events, stitching)
     mart = performance_by_source(spend, users, orders, mapping, start, as_of)
     return publish_mart(warehouse, mart)
+
+
+def refresh_run(
+    warehouse: Warehouse,
+    data_dir: str,
+    start: date,
+    as_of: date,
+    given: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Follow an earlier production run with an incremental one, and publish what it restated."""
+    mapping = scan_table(warehouse.spark, data_dir, "source_mapping")
+
+    def figures() -> DataFrame:
+        mart, touches = (warehouse.table(name).read() for name in (MART_TABLE, TOUCH_TABLE))
+        return published_figures(mart, touches, mapping)
+
+    before = figures()
+    production_run(warehouse, data_dir, start, as_of, given=given, incremental=True)
+    return warehouse.table(RESTATEMENT_TABLE).replace(restatement_report(before, figures()))

@@ -38,7 +38,8 @@ def touches_among(condition: str) -> str:
     return f"with web_events as (from main.web_events where {condition}) {UTM_TOUCHES}"
 
 
-def _merged(stored: str, candidates: str) -> str:
+def merged_touches(stored: str, candidates: str) -> str:
+    """The touch table named ``stored`` after an incremental run with these candidates."""
     cutoff = f"(select ifnull(max(event_time_utc) - interval 24 hour, '-infinity') from {stored})"
     return f"""
         from {stored} where event_time_utc <= {cutoff}
@@ -47,8 +48,9 @@ def _merged(stored: str, candidates: str) -> str:
 
 UTM_TOUCHES_INCREMENTAL = f"""
     with first_run as ({touches_among("loaded_at_utc < '2022-01-01'")}),
-        second_run as ({_merged("first_run", touches_among("loaded_at_utc < '2022-03-01'"))})
-    {_merged("second_run", UTM_TOUCHES)}"""
+        second_run as (
+            {merged_touches("first_run", touches_among("loaded_at_utc < '2022-03-01'"))})
+    {merged_touches("second_run", UTM_TOUCHES)}"""
 
 INCREMENTAL_TOUCH_DRIFT = f"""
     with rebuilt as ({UTM_TOUCHES}), maintained as ({UTM_TOUCHES_INCREMENTAL})

@@ -2,7 +2,10 @@
 
 from datetime import date
 from decimal import Decimal
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from growthmill.operators.mart import performance_by_source
@@ -12,7 +15,16 @@ from growthmill.queries import marketing as queries
 from growthmill.queries.marketing_sql import MARKETING_PRODUCTION_RUN
 from growthmill.queries.settings import AS_OF, MART_START
 from growthmill.queries.touches_sql import UTM_TOUCHES
-from tests.support import Stopped, assert_matches_sql, at, frame, rows_of, stop_before_publishing
+from growthmill.sources.spend import read_spend_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    at,
+    frame,
+    plan_of,
+    rows_of,
+    stop_before_publishing,
+)
 
 
 def test_a_mart_worked_out_by_hand(spark):
@@ -76,3 +88,34 @@ def test_a_stopped_production_run_is_completed_by_the_next(warehouse, odd_dir):
     mart = marketing.production_run(warehouse, odd_dir, MART_START, AS_OF)
     assert_matches_sql(mart, odd_dir, MARKETING_PRODUCTION_RUN)
     assert_matches_sql(warehouse.table(marketing.TOUCH_TABLE).read(), odd_dir, UTM_TOUCHES)
+
+
+@pytest.mark.parametrize("n_sources", [3, 300])
+def test_any_number_of_spend_tables_is_one_scan(spark, tmp_path, n_sources):
+    names = ["", "a/b %41", *(f"{number:03d}" for number in range(n_sources - 2))]
+    for number, name in enumerate(names):
+        folder = tmp_path / f"table=spend_{quote(name, safe='')}"
+        folder.mkdir()
+        amounts = pa.array([Decimal(number)], pa.decimal128(18, 4))
+        pq.write_table(pa.table({"spend": amounts}), folder / "part.parquet")
+    stacked = read_spend_tables(spark, str(tmp_path))
+    assert rows_of(stacked, "spend", "short_name") == list(enumerate(names))
+    assert plan_of(stacked).count("FileScan") == 1
+
+
+def test_a_refresh_reports_what_a_late_order_restates(spark, warehouse, odd_dir):
+    users = frame(spark, "app_users", [(1, at("2022-01-02"), "Search")])
+    on_time = (1, 1, at("2022-02-05"), None, Decimal("0.30"), "received")
+    late = (2, 1, at("2022-01-05"), None, Decimal("0.10"), "received")
+
+    def sources(*orders):
+        return {"app_users": users, "app_orders": frame(spark, "app_orders", orders)}
+
+    marketing.production_run(warehouse, odd_dir, MART_START, AS_OF, given=sources(on_time))
+    report = marketing.refresh_run(warehouse, odd_dir, MART_START, AS_OF, sources(on_time, late))
+    changes = ["n_touches_change", "n_new_orders_change", "amt_repeat_orders_change"]
+    assert rows_of(report.where("is_restated"), "month", "source", *changes) == [
+        (date(2022, 1, 1), "Search", 0, 1, 0.0),
+        (date(2022, 2, 1), "Search", 0, -1, 0.3),
+    ]
+    assert_matches_sql(warehouse.table(marketing.TOUCH_TABLE).read(), odd_dir, UTM_TOUCHES)

@@ -40,6 +40,7 @@ def test_the_lookback_reaches_the_scan(spark, data_dir):
     events, stitching = clickstream(spark, data_dir)
     plan = plan_of(touches.utm_touches(incremental_lookback(events, at("2022-03-01")), stitching))
     assert "GreaterThan(event_time_utc,2022-03-01T00:00)" in plan
+    assert "StringContains(referrer_url_querystring,utm)" in plan
 
 
 def test_customers_are_summarised_in_one_shuffle(spark, data_dir):
@@ -53,7 +54,8 @@ def test_each_document_is_parsed_once(spark, data_dir):
     events = feed.good_events(feed.parse_feed_lines(scan_table(spark, data_dir, "feed_lines")))
     assert plan_of(events).count("from_json") == 1
     models = audit.run_elements(*run_history(spark, data_dir), "models")
-    assert plan_of(models).count("from_json") == 1
+    parsed = re.findall(r"from_json\(StructField\((\w+)", plan_of(models))
+    assert sorted(parsed) == ["items", "uniqueId"], "one parse of the envelope, one of each element"
 
 
 def test_listing_files_does_not_read_their_lines(spark, data_dir):
