@@ -1,9 +1,8 @@
 """Lifetime value scores that follow a stream of orders.
 
 The state store holds each customer's active months and total, and emits the customers that a batch
-changed. Their new scores are appended to the table, so a batch costs as much as it is large, and
-readers take each customer's latest row. The table is rewritten whole only when a new period or new
-parameters change everyone's score, or when many batches have piled up.
+changed. Their new scores are upserted, so a batch costs as much as it is large. Everyone is scored
+again only when a new period or new parameters call for it.
 """
 
 from dataclasses import asdict
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from growthmill.functions.bgbb import Params, require_positive_rate
 from growthmill.operators.customers import purchases, with_pattern
-from growthmill.operators.ordering import top_rows
+from growthmill.operators.joins import upsert_by_key
 from growthmill.operators.periods import Periods, period_index
 from growthmill.operators.scoring import DISCOUNT_RATE, SCORE_COLUMNS, residual_lifetime_value
 from growthmill.runtime import materialize
@@ -23,11 +22,6 @@ from growthmill.sources.tables import Table, Warehouse
 from growthmill.streaming.batches import batch_note, for_each_batch, has_batch
 
 LIVE_SCORE_TABLE = "live_customer_scores"
-MAX_APPENDED_BATCHES = 100
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return top_rows(rows, ["user_id"], [F.desc("batch_id")], 1).drop("position")
 
 
 def _update_scores(
@@ -46,18 +40,17 @@ def _update_scores(
         F.array_max("months").alias("last_month"),
         (F.size("months") - 1).alias("x"),
         "revenue",
-        F.lit(batch_id).cast("long").alias("batch_id"),
     )
 
     def scores(customers: DataFrame) -> DataFrame:
         scored = residual_lifetime_value(with_pattern(customers, periods), params, rate)
-        return scored.select(*SCORE_COLUMNS, "last_month", "revenue", "batch_id")
+        return scored.select(*SCORE_COLUMNS, "last_month", "revenue")
 
-    if basis == old_basis and len(table.paths()) <= MAX_APPENDED_BATCHES:
-        table.append(scores(changed), notes)
+    if basis == old_basis:
+        table.upsert(scores(changed), "user_id", notes=notes)
     else:
         stored = table.read(changed.schema).select(changed.columns)
-        table.replace(scores(_latest(stored.unionByName(changed))), notes)
+        table.replace(scores(upsert_by_key(stored, changed, "user_id")), notes)
 
 
 def stream_lifetime_value(
@@ -86,4 +79,4 @@ def stream_lifetime_value(
 
 def live_scores(warehouse: Warehouse) -> DataFrame:
     """The current scores, with the columns of the batch score table."""
-    return _latest(warehouse.table(LIVE_SCORE_TABLE).read()).select(SCORE_COLUMNS)
+    return warehouse.table(LIVE_SCORE_TABLE).read().select(SCORE_COLUMNS)

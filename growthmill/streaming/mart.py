@@ -5,7 +5,9 @@ lies after its user's first stays what it is for good. So besides running totals
 to each user's first are kept, about one per user, and a batch recounts just those of its own users.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ from growthmill.streaming.batches import batch_note, for_each_batch, has_batch
 
 TOTALS_TABLE = "order_totals"
 EARLY_ORDER_TABLE = "early_orders"
+CELL_TABLE = "spend_and_registrations"
 
 _MEASURES = [*ORDER_COUNTS, *ORDER_AMOUNTS]
 
@@ -58,37 +61,46 @@ def _count_orders(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> N
     early_orders.append(unsettled.select(arrivals.columns), batch_note(batch_id))
 
 
+def _now[T](value: T | Callable[[], T]) -> T:
+    return value() if callable(value) else value
+
+
 def stream_performance_by_source(
     warehouse: Warehouse,
-    spend: DataFrame,
-    users: DataFrame,
+    spend: DataFrame | Callable[[], DataFrame],
+    users: DataFrame | Callable[[], DataFrame],
     orders: DataFrame,
-    mapping: DataFrame,
+    mapping: DataFrame | Callable[[], DataFrame],
     start: date,
-    as_of: date,
+    as_of: date | Callable[[], date],
 ) -> DataStreamWriter:
-    """Publish the mart after every batch of ``orders``; the other inputs are static.
+    """Publish the mart after every batch of ``orders``.
 
+    For a job that runs for long, pass the other inputs and ``as_of`` as functions. Users are then
+    read anew for every batch, and months, spend and registrations whenever the date has changed.
     If the source itself may deliver an order twice, pass ``orders.dropDuplicates(["order_id"])``.
     """
-    static_cells = materialize(
-        densify_metrics(
-            month_source_grid(mapping, start, as_of),
-            spend_by_month_source(spend),
-            registrations_by_month_source(users),
+
+    @lru_cache(maxsize=1)
+    def cells_on(day: date) -> DataFrame:
+        cells = densify_metrics(
+            month_source_grid(_now(mapping), start, day),
+            spend_by_month_source(_now(spend)),
+            registrations_by_month_source(_now(users)),
         )
-    )
+        return warehouse.table(CELL_TABLE).replace(cells)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The filter makes the join an inner one, so a small batch need not shuffle the users.
         arrivals = (
-            attribute_first_touch(batch, users)
+            attribute_first_touch(batch, _now(users))
             .where(F.col("source").isNotNull() & F.col("submitted_at_utc").isNotNull())
             .groupBy("user_id", "source", "submitted_at_utc", "status")
             .agg(F.count("*").alias("n_orders"), F.sum("order_total").alias("order_total"))
             .withColumn("month", month_of("submitted_at_utc"))
         )
         _count_orders(warehouse, materialize(arrivals, warehouse.spark), batch_id)
-        publish_mart(warehouse, assemble_mart(static_cells, warehouse.table(TOTALS_TABLE).read()))
+        totals = warehouse.table(TOTALS_TABLE).read()
+        publish_mart(warehouse, assemble_mart(cells_on(_now(as_of)), totals))
 
     return for_each_batch(orders, warehouse, "performance_by_source", update)

@@ -1,58 +1,78 @@
 """Campaign touches from the live clickstream.
 
-The state store holds, per device, source and time slot, the same two values that the batch job
-aggregates. A slot is closed once no hit can still arrive for it. The watermark follows the arrival
-time, not the event time, so a device whose clock runs ahead cannot close anyone's slots early.
+Each batch is reduced to the same two values per person, source and time slot that the batch job
+aggregates, and appended to a table of open slots. That table is read only when load times pass a
+slot's deadline, about once per gap, and the slot's touches are then final.
+
+Spark's watermark is not used for this, as it only ever rises: one row with a wrong load time would
+make it discard every later hit. Here each batch tells the time anew, and no hit is discarded. A
+slot that was closed too soon leaves its latest time behind, so later hits still continue its chain.
 """
 
+import logging
+from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from growthmill.functions.times import GapMode, clock_hour, seconds_between
-from growthmill.functions.utm import is_utm_hit
+from growthmill.functions.times import GapMode, clock_hour, seconds_between, time_literal
 from growthmill.operators.touches import (
     CHAIN,
     GAP_HOURS,
-    QUERY_STRING,
     TIME,
     TOUCH_COLUMNS,
-    extract_utm,
+    campaign_hits,
     merge_slot_entries,
     slot_entries,
-    stitch_identity,
     touches_from_entries,
 )
-from growthmill.runtime import materialize
 from growthmill.sources.tables import Warehouse
 from growthmill.streaming.batches import batch_note, for_each_batch, has_batch
 
 LIVE_TOUCH_TABLE = "live_touches"
+OPEN_SLOT_TABLE = "open_touch_slots"
 
 _LOADED = "loaded_at_utc"
+_FIRST_OPEN = "first_open_slot"
+_BEFORE_ALL_SLOTS, _AFTER_ALL_SLOTS = -(2**62), 2**62
 
+logger = logging.getLogger(__name__)
 
-def _closed_slots(
-    events: DataFrame, gap_hours: int, lateness_hours: int, disorder_hours: int
-) -> DataFrame:
-    """Each device's slots, emitted at their deadline: the end of the slot plus the lateness."""
-    # Spark's watermark starts at the epoch, and would drop anything that claims to be older.
-    arrival_hour = F.greatest(clock_hour(F.col(_LOADED)), F.lit(0))
-    deadline = F.greatest((F.col("slot") + 1) * gap_hours + lateness_hours, F.lit(1))
-    timed = events.withColumn("arrived", F.timestamp_seconds(arrival_hour * 3600))
-    watched = timed.withWatermark("arrived", f"{disorder_hours} hours")
-
-    # All of a slot's hits get a session that ends at the deadline, so they merge into one. Other
-    # events get an empty session, which drops them; unlike a filter it lets them move the clock.
-    in_time = seconds_between(F.col(TIME), F.col(_LOADED)) <= lateness_hours * 3600
-    counts = is_utm_hit(F.col(QUERY_STRING)) & in_time
-    hours_left = F.when(counts, deadline - arrival_hour).otherwise(0).cast("int")
-    session = F.session_window("arrived", F.make_interval(hours=hours_left))
 
-    details = [name for name in TOUCH_COLUMNS if name not in (*CHAIN, TIME)]
-    entries = slot_entries(extract_utm(watched), details, gap_hours)
-    slots = merge_slot_entries(entries.groupBy("visitor_id", "utm_source", "slot", session))
-    return slots.drop("session_window")
+def _is_half_closed(warehouse: Warehouse) -> bool:
+    """Whether the job stopped after emitting touches and before removing their slots."""
+    emitted_from = warehouse.table(LIVE_TOUCH_TABLE).notes().get("slots_version")
+    return emitted_from == warehouse.table(OPEN_SLOT_TABLE).version()
+
+
+def _close_slots(
+    warehouse: Warehouse, first_open: int, forget_before: int, gap_hours: int, gap_mode: GapMode
+) -> None:
+    """Emit the touches of the slots before ``first_open``. Repeating it emits nothing twice."""
+    slots, touches = warehouse.table(OPEN_SLOT_TABLE), warehouse.table(LIVE_TOUCH_TABLE)
+    if is_emitted := _is_half_closed(warehouse):
+        first_open = touches.notes()[_FIRST_OPEN]
+    entries, closes = slots.read(), F.col("slot") < first_open
+    if not is_emitted:
+        final = touches_from_entries(entries.where(closes), gap_hours, gap_mode)
+        notes = {"slots_version": slots.version(), _FIRST_OPEN: first_open}
+        touches.append(final.select(TOUCH_COLUMNS), notes)
+    traces = {
+        "candidate": F.when(~closes, F.col("candidate")),
+        "previous_time": F.greatest("previous_time", F.when(closes, F.col("candidate")[TIME])),
+    }
+    remaining = entries.where(F.col("slot") >= min(forget_before, first_open)).withColumns(traces)
+    slots.replace(remaining, {**slots.notes(), _FIRST_OPEN: first_open})
+
+
+def _load_hours(events: DataFrame, disorder_hours: int) -> Mapping[str, int | None]:
+    """The ``first`` and ``last`` hour in which events were loaded, future times set aside."""
+    now = time_literal(datetime.now(UTC) + timedelta(hours=disorder_hours))
+    hour = clock_hour(F.col(_LOADED))
+    plausible = events.where(F.col(_LOADED) <= now)
+    return plausible.agg(F.min(hour).alias("first"), F.max(hour).alias("last")).first().asDict()
 
 
 def stream_touches(
@@ -66,21 +86,43 @@ def stream_touches(
 ) -> DataStreamWriter:
     """Append each touch to the live touch table once, when no late hit can displace it any more.
 
-    Events loaded more than ``lateness_hours`` after they happened are ignored. The stream must be
-    in order of ``loaded_at_utc``, give or take ``disorder_hours``. To drain a stream that has
-    ended, send any event with a load time beyond the last deadline.
+    Events loaded more than ``lateness_hours`` after they happened are ignored. The stream should be
+    in order of ``loaded_at_utc``, give or take ``disorder_hours``. If it is not, a warning is logged,
+    as a touch may have been emitted before the hit that would have displaced it arrived.
+    """
+    slots, touches = warehouse.table(OPEN_SLOT_TABLE), warehouse.table(LIVE_TOUCH_TABLE)
+    details = [name for name in TOUCH_COLUMNS if name not in (*CHAIN, TIME)]
+    in_time = seconds_between(F.col(TIME), F.col(_LOADED)) <= lateness_hours * 3600
+
+    def first_open_at(hour: int) -> int:
+        return (hour - disorder_hours - lateness_hours) // gap_hours
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if _is_half_closed(warehouse):
+            _close_slots(warehouse, _BEFORE_ALL_SLOTS, _BEFORE_ALL_SLOTS, gap_hours, gap_mode)
+        if not has_batch(slots, batch_id):
+            hits = campaign_hits(batch.where(in_time), stitching)
+            entries = slot_entries(hits, details, gap_hours).groupBy(*CHAIN, "slot")
+            slots.append(merge_slot_entries(entries), batch_note(batch_id))
+        was_open = is_open = forget_before = slots.notes().get(_FIRST_OPEN, _BEFORE_ALL_SLOTS)
+        hours = _load_hours(batch, disorder_hours)
+        if hours["last"] is not None:
+            is_open = first_open_at(hours["last"])
+            forget_before = min(was_open, first_open_at(hours["first"]))
+        if forget_before < was_open:
+            logger.warning("batch %d was loaded before slots that are already closed", batch_id)
+        if is_open != was_open or not touches.version():
+            _close_slots(warehouse, is_open, forget_before, gap_hours, gap_mode)
+
+    return for_each_batch(events, warehouse, "touches", add_batch)
+
+
+def flush_touches(
+    warehouse: Warehouse, gap_hours: int = GAP_HOURS, gap_mode: GapMode = "boundary"
+) -> DataFrame:
+    """Emit the pending touches of a stream that is stopped, and return the whole touch table.
+
+    The stream can be started again afterwards, and continues the same chains.
     """
-    table = warehouse.table(LIVE_TOUCH_TABLE)
-
-    def append_touches(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is computed as well, because that is what commits the state store.
-        slots = materialize(batch, warehouse.spark)
-        if has_batch(table, batch_id) or (table.version() and slots.isEmpty()):
-            return
-        # All devices close a slot in the same batch, so stitching can wait until now.
-        stitched = stitch_identity(slots, stitching, spread_by="slot")
-        touches = touches_from_entries(stitched, gap_hours, gap_mode)
-        table.append(touches.select(TOUCH_COLUMNS), batch_note(batch_id))
-
-    closed = _closed_slots(events, gap_hours, lateness_hours, disorder_hours)
-    return for_each_batch(closed, warehouse, "touches", append_touches)
+    _close_slots(warehouse, _AFTER_ALL_SLOTS, _BEFORE_ALL_SLOTS, gap_hours, gap_mode)
+    return warehouse.table(LIVE_TOUCH_TABLE).read()

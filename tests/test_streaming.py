@@ -1,6 +1,7 @@
 """The streaming jobs equal their batch jobs across restarts, stops and replays."""
 
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ from growthmill.sources.feed import FeedFolder
 from growthmill.sources.inputs import scan_table, stream_table
 from growthmill.streaming import audit, batches, feed, lifetime, mart, profiles, touches
 from tests.support import (
+    Stopped,
     assert_same_rows,
     at,
     event_line,
@@ -83,20 +85,37 @@ def test_event_feed(spark, warehouse, tmp_path):
     assert warehouse.table(ingest.QUARANTINE_TABLE).read().count() == 1
 
 
-def test_touches(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("files_per_load", [1, 2, 100])
+def test_the_greatest_key_wins_whatever_the_file_times(spark, warehouse, tmp_path, files_per_load):
+    for age, name in enumerate("abc"):
+        lines = event_line("shared"), event_line(name)
+        land_file(tmp_path / f"feed/{name}.gz", *lines, modified=9000 - 1000 * age)
+    folder = FeedFolder(spark, str(tmp_path / "feed"))
+    drain(feed.stream_event_feed(warehouse, folder, files_per_load=files_per_load))
+    events = rows_of(ingest.stored_events(warehouse), "event_id", "object_key")
+    assert events == [("a", "a.gz"), ("b", "b.gz"), ("c", "c.gz"), ("shared", "c.gz")]
+
+
+@pytest.fixture
+def arrive(spark, warehouse, tmp_path):
+    """Run the touch stream on more events, and return the ids of all touches emitted so far."""
     inbox = Inbox(spark, tmp_path / "events", "web_events")
     stitching = frame(spark, "visitor_stitching", [("phone", 1), ("laptop", 1)])
 
-    def event(number, visitor, happened, loaded):
-        query_string = "utm_source=a" if visitor else None
-        return number, visitor, at(f"2024-01-{happened}"), query_string, at(f"2024-01-{loaded}")
+    def event(number, visitor, happened, loaded, load_year=2024):
+        text = "utm_source=a" if visitor else None
+        return number, visitor, at(f"2024-01-{happened}"), text, at(f"{load_year}-01-{loaded}")
 
-    def arrive(*events):
+    def run(*events):
         inbox.land([event(*values) for values in events])
         drain(touches.stream_touches(warehouse, inbox.stream(), stitching))
         emitted = warehouse.table(touches.LIVE_TOUCH_TABLE).read()
         return sorted(row.event_id for row in emitted.collect())
 
+    return run
+
+
+def test_touches(arrive, warehouse):
     separate = [(1, "phone", "01 10", "01 10"), (2, "phone", "02 20", "02 20")]
     clock_runs_ahead = (3, "tablet", "20 00", "02 20")
     assert arrive(*separate, clock_runs_ahead) == []
@@ -110,6 +129,29 @@ def test_touches(spark, warehouse, tmp_path):
     assert arrive(not_a_hit) == [1, 3]
 
 
+def test_a_load_time_in_the_future_changes_nothing(arrive, warehouse):
+    assert arrive((1, "phone", "01 10", "01 10"), (2, None, "01 10", "01 10", 9000)) == []
+    assert arrive((3, "laptop", "01 09", "01 12"), (4, "tablet", "05 10", "05 10")) == [3]
+    assert rows_of(touches.flush_touches(warehouse), "event_id") == [(3,), (4,)]
+
+
+def test_a_leap_of_the_load_time_loses_no_later_hit(arrive, warehouse, caplog):
+    assert arrive((1, "phone", "01 10", "01 10")) == []
+    assert arrive((2, None, "01 10", "01 10", 2025)) == [1]
+    assert arrive((3, "laptop", "01 12", "01 12"), (4, "tablet", "01 13", "01 13")) == [1]
+    assert "already closed" in caplog.text
+    assert rows_of(touches.flush_touches(warehouse), "event_id") == [(1,), (4,)]
+    assert arrive((5, "tablet", "02 01", "02 01"), (6, "tablet", "09 01", "09 01")) == [1, 4]
+    assert arrive((7, None, "31 00", "31 00")) == [1, 4, 6]
+
+
+def test_a_stopped_flush_emits_nothing_twice(arrive, warehouse):
+    arrive((1, "phone", "01 10", "01 10"))
+    with stop_before_publishing(touches.OPEN_SLOT_TABLE), pytest.raises(Stopped):
+        touches.flush_touches(warehouse)
+    assert arrive((2, "tablet", "02 10", "02 10"), (3, None, "31 00", "31 00")) == [1, 2]
+
+
 def test_lifetime_value(spark, warehouse, odd_dir, tmp_path):
     orders = scan_table(spark, odd_dir, "app_orders")
     inbox = Inbox(spark, tmp_path / "orders", "app_orders")
@@ -121,6 +163,7 @@ def test_lifetime_value(spark, warehouse, odd_dir, tmp_path):
         seen = spark.read.parquet(str(inbox.folder))
         expected = score_customers(warehouse, seen, PUBLISHED_PARAMS)
         assert_same_rows(lifetime.live_scores(warehouse).collect(), expected.collect())
+        assert warehouse.table(lifetime.LIVE_SCORE_TABLE).read().count() == expected.count()
         forget_last_commit(warehouse, "lifetime_value")
 
 
@@ -158,6 +201,22 @@ def test_mart(spark, warehouse, odd_dir, tmp_path):
     assert warehouse.table(mart.EARLY_ORDER_TABLE).read().count() < orders.count() / 2
 
 
+def test_a_running_mart_gains_months(spark, warehouse, odd_dir, tmp_path):
+    spend, users, orders, mapping = mart_inputs(spark, odd_dir)
+    inbox = Inbox(spark, tmp_path / "orders", "app_orders")
+    inbox.land(orders.where("order_id % 2 = 0"))
+    days = [date(2020, 2, 10)]
+    job = mart.stream_performance_by_source(
+        warehouse, spend, lambda: users, inbox.stream(), mapping, MART_START, lambda: days[-1]
+    )
+    drain(job)
+    days.append(AS_OF)
+    inbox.land(orders.where("order_id % 2 = 1"))
+    drain(job)
+    expected = performance_by_source(spend, users, orders, mapping, MART_START, AS_OF)
+    assert_same_rows(warehouse.table(MART_TABLE).read().collect(), expected.collect())
+
+
 def test_profile_sync(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path / "profiles", "profile_snapshot")
     state = sync.state_table(warehouse)
