@@ -81,9 +81,14 @@ def holdout_revenue(activity: DataFrame, customers: DataFrame, split: Split) ->
     )
 
 
-def monthly_revenue_forecast(activity: DataFrame, split: Split, params: Params) -> DataFrame:
-    """Predicted and actual revenue in each test period and up to it."""
-    customers = materialize(holdout_split(activity, split))
+def monthly_revenue_forecast(
+    activity: DataFrame, split: Split, params: Params, customers: DataFrame | None = None
+) -> DataFrame:
+    """Predicted and actual revenue in each test period and up to it.
+
+    ``customers`` may supply the split's training customers with other multipliers than their means.
+    """
+    customers = materialize(holdout_split(activity, split) if customers is None else customers)
     series = (
         expected_transactions(holdout_activity(customers), params, max(len(split.test), 1))
         .groupBy("horizon")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 CLIPPED_SHARE = 0.01
 
 
-def _learn_prior(monthly: DataFrame) -> tuple[float, float]:
+def _learn_prior(monthly: DataFrame, clipped_share: float) -> tuple[float, float]:
     """The mean amount, and the number of a customer's own months that weigh as much as it."""
-    limits = monthly.agg(F.percentile_approx("amount", [CLIPPED_SHARE, 1 - CLIPPED_SHARE])).first()
+    limits = monthly.agg(F.percentile_approx("amount", [clipped_share, 1 - clipped_share])).first()
     if limits[0] is None:
         return 0.0, 0.0
     low, high = map(F.lit, limits[0])
@@ -47,13 +47,15 @@ def _learn_prior(monthly: DataFrame) -> tuple[float, float]:
     return overall, noise / signal if signal > 0 else float("inf")
 
 
-def fit_value_multiplier(monthly: DataFrame) -> DataFrame:
+def fit_value_multiplier(monthly: DataFrame, clipped_share: float = CLIPPED_SHARE) -> DataFrame:
     """Learn each customer's ``expected_amount`` per active month from stored monthly activity.
 
     ``credibility`` is the weight of the customer's own ``mean_amount``; the rest goes to
     ``prior_amount``. Data too thin to separate noise from real differences keeps the plain means.
     """
-    prior, prior_months = _learn_prior(monthly)
+    if not 0 <= clipped_share < 0.5:
+        raise ValueError(f"the clipped share must be from 0 to below a half, not {clipped_share}")
+    prior, prior_months = _learn_prior(monthly, clipped_share)
     credibility = F.col("n_months") / (F.col("n_months") + prior_months)
     return (
         monthly.groupBy("user_id")

@@ -3,10 +3,11 @@
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.functions.bgbb import PARAMETER_NAMES, Params, require_positive_rate
+from growthmill.functions.bgbb import PARAMETER_NAMES, PATTERN, Params, require_positive_rate
+from growthmill.operators.backtest import monthly_revenue_forecast
 from growthmill.operators.customers import (
     FEATURES,
     attach_customer_features,
@@ -18,6 +19,8 @@ from growthmill.operators.customers import (
     recency_frequency,
 )
 from growthmill.operators.fitting import START, fit_bgbb
+from growthmill.operators.frames import money_as_double
+from growthmill.operators.multiplier import CLIPPED_SHARE, fit_value_multiplier
 from growthmill.operators.periods import HOLDOUT, Axis, Split, period_index, split_periods
 from growthmill.operators.scoring import (
     DISCOUNT_RATE,
@@ -31,6 +34,9 @@ from growthmill.sources.tables import Warehouse
 PARAMETER_TABLE = "bgbb_parameters"
 SCORE_TABLE = "customer_scores"
 FORECAST_TABLE = "lifetime_value"
+MULTIPLIER_TABLE = "value_multipliers"
+LEARNT_FORECAST_TABLE = "learnt_value_forecast"
+MONTHLY_FORECAST_TABLE = "monthly_revenue_forecast"
 
 
 def all_customers(orders: DataFrame, axis: Axis = "observed") -> DataFrame:
@@ -106,6 +112,10 @@ def score_customers(
     return warehouse.table(SCORE_TABLE).replace(scored.select(SCORE_COLUMNS))
 
 
+def _parameter_columns(params: Params) -> list[Column]:
+    return [F.lit(float(value)).alias(name) for name, value in asdict(params).items()]
+
+
 def lifetime_value(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -137,6 +147,57 @@ def lifetime_value(
         "expected_amount",
         "rev_nstar_pred",
         "residual_value",
-        *(F.lit(float(value)).alias(name) for name, value in asdict(params).items()),
+        *_parameter_columns(params),
     )
     return warehouse.table(FORECAST_TABLE).replace(scored)
+
+
+def training_multipliers(
+    activity: DataFrame, customers: DataFrame, split: Split, clipped_share: float = CLIPPED_SHARE
+) -> DataFrame:
+    """The value multipliers that the training customers' training months suggest."""
+    monthly = customer_period_activity(activity.where(split.training.covers("month")))
+    training = materialize(monthly.join(customers, "user_id", "left_semi"))
+    return fit_value_multiplier(training, clipped_share)
+
+
+def learnt_value_forecast(
+    warehouse: Warehouse,
+    orders: DataFrame,
+    first_cohort: date,
+    holdout: int = HOLDOUT,
+    rate: float = DISCOUNT_RATE,
+) -> DataFrame:
+    """Learn both the purchase model and the value multipliers, and backtest their forecast.
+
+    Both are stored, and the training customers are scored from what was stored. Their revenue is
+    forecast with the learnt multiplier and, for comparison, with their plain mean. The forecast per
+    test month goes to a table of its own.
+    """
+    require_positive_rate(rate)
+    split, activity = split_orders(orders, first_cohort, holdout), purchases(orders)
+    customers = materialize(holdout_split(activity, split))
+    fit_model(warehouse, customers)
+    params = stored_params(warehouse) or START
+    learnt = training_multipliers(activity, customers, split)
+    multipliers = warehouse.table(MULTIPLIER_TABLE).replace(learnt)
+    amounts = multipliers.select("user_id", "mean_amount", "expected_amount")
+    valued = materialize(customers.drop("expected_amount").join(amounts, "user_id"))
+    by_month = monthly_revenue_forecast(activity, split, params, valued)
+    warehouse.table(MONTHLY_FORECAST_TABLE).replace(money_as_double(by_month))
+    actual = F.col("test_revenue").cast("double")
+    scored = residual_lifetime_value(valued, params, rate, horizon=holdout).select(
+        "user_id",
+        *PATTERN,
+        "ce_nstar",
+        "dert",
+        "mean_amount",
+        "expected_amount",
+        "rev_nstar_pred",
+        (F.col("ce_nstar") * F.col("mean_amount")).alias("rev_nstar_plain"),
+        actual.alias("rev_nstar_actual"),
+        (actual - F.col("rev_nstar_pred")).alias("residual"),
+        "residual_value",
+        *_parameter_columns(params),
+    )
+    return warehouse.table(LEARNT_FORECAST_TABLE).replace(scored)

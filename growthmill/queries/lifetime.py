@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from growthmill.functions.bgbb import PARAMETER_NAMES, PATTERN, Params
 from growthmill.functions.keys import pattern_key
-from growthmill.operators import customers, fitting, multiplier, scoring
+from growthmill.operators import customers, equity, fitting, scoring
 from growthmill.operators.customers import FEATURES
 from growthmill.operators.frames import money_as_double
 from growthmill.operators.ordering import sort_report
@@ -139,9 +139,7 @@ def fit_value_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders(spark, data_dir)
     split = lifetime.split_orders(orders, FIRST_COHORT)
     activity = customers.purchases(orders)
-    monthly = customers.customer_period_activity(activity.where(split.training.covers("month")))
-    training = monthly.join(customers.holdout_split(activity, split), "user_id", "left_semi")
-    return multiplier.fit_value_multiplier(materialize(training))
+    return lifetime.training_multipliers(activity, customers.holdout_split(activity, split), split)
 
 
 def lifetime_value(
@@ -167,3 +165,17 @@ def residual_lifetime_value(
     """Every customer's chance of being active, discounted transactions and residual value."""
     orders = _orders(spark, data_dir)
     return lifetime.score_customers(Warehouse.scratch(spark), orders, params, values=values)
+
+
+def learnt_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual test revenue per training customer, with model and multiplier learnt."""
+    orders = _orders(spark, data_dir)
+    return lifetime.learnt_value_forecast(Warehouse.scratch(spark), orders, FIRST_COHORT)
+
+
+def customer_equity_rollforward(
+    spark: SparkSession, data_dir: str, params: Params = PUBLISHED_PARAMS
+) -> DataFrame:
+    """The value of all customers in each month, and how new, repeat and idle ones moved it."""
+    activity = customers.purchases(_orders(spark, data_dir))
+    return equity.equity_rollforward(activity, period_index(activity), params)

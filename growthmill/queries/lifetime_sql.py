@@ -133,3 +133,23 @@ RESIDUAL_LIFETIME_VALUE = f"""
     select user_id, cohort_month, x, tx, n, expected_amount, p_alive, dert,
         dert * expected_amount as residual_value
     from ({scored(CUSTOMERS)})"""
+
+_CUSTOMERS_BY_PERIOD = f"""
+    select user_id, seen.month, (count(*) - 1)::int as x,
+        max(bought.period) - min(bought.period) as tx, seen.period - min(bought.period) as n,
+        sum(amount)::double / count(*) as expected_amount
+    from (from ({ACTIVITY}) join ({PERIODS}) using (month)) bought
+    join ({PERIODS}) seen on seen.period >= bought.period
+    group by user_id, seen.month, seen.period"""
+
+CUSTOMER_EQUITY_ROLLFORWARD = f"""
+    select month, count(*) as n_customers, count(*) filter (n = 0) as n_new,
+        count(*) filter (n > 0 and tx = n) as n_repeat, sum(p_alive) as expected_alive,
+        ifnull(sum(earlier), 0) as opening_value, ifnull(sum(worth) filter (n = 0), 0) as new_value,
+        ifnull(sum(worth - earlier) filter (tx = n), 0) as repeat_change,
+        ifnull(sum(worth - earlier) filter (tx < n), 0) as idle_change, sum(worth) as closing_value
+    from (
+        select *, dert * expected_amount as worth,
+            lag(worth) over (partition by user_id order by month) as earlier
+        from ({scored(_CUSTOMERS_BY_PERIOD)}))
+    group by month"""

@@ -61,6 +61,14 @@ def test_histories_of_hundreds_of_periods(spark):
     assert rows_of(summary, "x_tx_n", "expected_amount") == expected
 
 
+@pytest.mark.parametrize("n_periods", [1024, 1025])
+def test_periods_are_counted_alike_on_both_sides_of_the_longest_mask(spark, n_periods):
+    last = n_periods - 1
+    activity = activity_of(spark, [(1, number, 1) for number in (0, 0, 64, last - 1, last, last)])
+    summary = customers.recency_frequency(activity, periods.period_index(activity, "calendar"))
+    assert rows_of(summary, "x", "tx", "n") == [(3, last, last)]
+
+
 @pytest.mark.parametrize("axis, pattern", [("observed", "2_2_2"), ("calendar", "2_119987_119987")])
 def test_placeholder_dates_are_periods_like_any_other(spark, axis, pattern):
     months = [date(1, 1, 1), date(2020, 1, 1), date(2020, 1, 1), date(9999, 12, 1)]
@@ -139,6 +147,27 @@ def test_lifetime_value_scores_at_the_parameters_it_fitted(spark, tables):
     assert_same_rows([row[:-4] for row in scored], run_sql(tables, expected).fetchall())
 
 
+def test_the_learnt_forecast_uses_both_stored_models(spark, warehouse, odd_dir):
+    orders = scan_table(spark, odd_dir, "app_orders")
+    scored = lifetime.learnt_value_forecast(warehouse, orders, FIRST_COHORT).collect()
+    (params,) = {params_of(row) for row in scored}
+    assert params == astuple(lifetime.stored_params(warehouse))
+    learnt = dict(rows_of(queries.fit_value_multiplier(spark, odd_dir), "user_id", "expected_amount"))
+    known = f"""
+        select user_id, x, tx, n, list_sum(chances), dert, expected_amount, test_revenue
+        from ({lifetime_sql.scored(lifetime_sql.HOLDOUT_SPLIT, params)})"""
+
+    def expected(user, x, tx, n, ce, dert, mean, actual):
+        amount = learnt[user]
+        revenues = ce * amount, ce * mean, actual, actual - ce * amount, dert * amount
+        return user, x, tx, n, ce, dert, mean, amount, *revenues
+
+    rows = [expected(*row) for row in run_sql(odd_dir, known).fetchall()]
+    assert_same_rows([row[:-4] for row in scored], rows)
+    last_month = warehouse.table(lifetime.MONTHLY_FORECAST_TABLE).read().where("horizon = 5").first()
+    assert last_month.gap == pytest.approx(-sum(row.residual for row in scored))
+
+
 def test_given_parameters_are_stored_and_not_refitted(spark, warehouse, odd_dir):
     orders = scan_table(spark, odd_dir, "app_orders")
     scored = lifetime.lifetime_value(warehouse, orders, FIRST_COHORT, 3, params=PUBLISHED_PARAMS)
