@@ -9,11 +9,15 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.functions.bgbb import Params
+from growthmill.operators.delivery import DeliveryPolicy
+from growthmill.operators.feed import FEED_FIELDS
+from growthmill.operators.mart import performance_by_source
 from growthmill.operators.periods import HOLDOUT
 from growthmill.operators.scoring import DISCOUNT_RATE
+from growthmill.operators.spend import label_spend
 from growthmill.plans import audit, ingest, lifetime, marketing, sync
 from growthmill.queries.catalog import QUERIES
 from growthmill.queries.marketing import mart_inputs
@@ -22,18 +26,28 @@ from growthmill.runtime import build_session
 from growthmill.sources import files
 from growthmill.sources.feed import FeedFolder
 from growthmill.sources.inputs import scan_table, scan_tables, stream_table
+from growthmill.sources.spend import read_spend_tables
 from growthmill.sources.tables import Warehouse
 from growthmill.sources.transports import HttpTransport, Outbox
 from growthmill.streaming.audit import stream_audit_history
 from growthmill.streaming.feed import stream_event_feed
 from growthmill.streaming.lifetime import stream_lifetime_value
 from growthmill.streaming.mart import stream_performance_by_source
-from growthmill.streaming.touches import stream_touches
+from growthmill.streaming.touches import flush_touches, stream_touches
+
+
+def _today() -> date:
+    return datetime.now(UTC).date()
 
 
 def _marketing(warehouse: Warehouse, args: Namespace) -> None:
     """Purge soft deletes, then rebuild stacked spend, touches and the performance mart."""
-    marketing.production_run(warehouse, args.data, args.start, args.as_of)
+    given = args.spend and {"ad_spend": read_spend_tables(warehouse.spark, args.spend)}
+    if args.refresh:
+        report = marketing.refresh_run(warehouse, args.data, args.start, args.as_of, given)
+        print(f"cells restated: {report.where('is_restated').count()}")
+    else:
+        marketing.production_run(warehouse, args.data, args.start, args.as_of, given=given)
 
 
 def _touches(warehouse: Warehouse, args: Namespace) -> None:
@@ -50,6 +64,13 @@ def _lifetime_value(warehouse: Warehouse, args: Namespace) -> None:
     print(lifetime.stored_params(warehouse) or "there are no training customers")
 
 
+def _forecast(warehouse: Warehouse, args: Namespace) -> None:
+    """Learn the model and the value multipliers, and backtest their revenue forecast."""
+    orders = scan_table(warehouse.spark, args.data, "app_orders")
+    lifetime.learnt_value_forecast(warehouse, orders, args.first_cohort, args.holdout, args.rate)
+    warehouse.table(lifetime.MONTHLY_FORECAST_TABLE).read().orderBy("horizon").show()
+
+
 def _stored_params(warehouse: Warehouse) -> Params:
     params = lifetime.stored_params(warehouse)
     if params is None:
@@ -60,40 +81,74 @@ def _stored_params(warehouse: Warehouse) -> Params:
 def _score(warehouse: Warehouse, args: Namespace) -> None:
     """Score every customer's full history with the stored parameters."""
     orders = scan_table(warehouse.spark, args.data, "app_orders")
-    lifetime.score_customers(warehouse, orders, _stored_params(warehouse), args.rate)
+    values = warehouse.table(lifetime.MULTIPLIER_TABLE).read() if args.learnt_values else None
+    lifetime.score_customers(warehouse, orders, _stored_params(warehouse), args.rate, values)
+
+
+def _kept_fields(args: Namespace) -> dict[str, str]:
+    kept = {name: column for name, column in FEED_FIELDS.items() if name not in args.drop_field}
+    added = (entry.partition("=") for entry in args.field)
+    return kept | {name: column or name for name, _, column in added}
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Load the feed files that are not in the ledger yet."""
-    loaded = ingest.ingest_events(warehouse, FeedFolder(warehouse.spark, args.feed))
-    print(f"files loaded: {loaded}")
+    feed = FeedFolder(warehouse.spark, args.feed)
+    print(f"files loaded: {ingest.ingest_events(warehouse, feed, _kept_fields(args))}")
 
 
-def _sync_profiles(warehouse: Warehouse, args: Namespace) -> None:
-    """Send new and changed user profiles, and remember what was sent."""
-    spark = warehouse.spark
-    snapshot = scan_table(spark, args.data, "profile_snapshot")
-    if args.dry_run:
-        sync.dry_run(warehouse, snapshot, args.update_all).groupBy("action").count().show()
-        return
+def _receiver(spark: SparkSession, args: Namespace) -> sync.Receiver:
     if args.token_file is None:
         raise ValueError("sending profiles needs --token-file")
     transport = HttpTransport(args.url) if args.url else Outbox(files.qualified(spark, args.outbox))
-    receiver = sync.Receiver(transport, args.token_file.read_text().strip())
-    result = sync.sync_profiles(warehouse, snapshot, receiver, args.update_all)
+    token = args.token_file.read_text().strip()
+    return sync.Receiver(transport, token, DeliveryPolicy(senders=args.senders))
+
+
+def _report(result: sync.SyncResult) -> None:
     print(f"{result.outcome}: {result.n_due} profiles due, {result.n_batches} batches")
     result.raise_on_failure()
 
 
+def _snapshot_after_seeding(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    if args.last_sent:
+        sync.seed_state(warehouse, args.last_sent)
+    return scan_table(warehouse.spark, args.data, "profile_snapshot")
+
+
+def _sync_profiles(warehouse: Warehouse, args: Namespace) -> None:
+    """Send the new and changed profiles of a snapshot, and remember what was sent."""
+    snapshot = _snapshot_after_seeding(warehouse, args)
+    if args.dry_run:
+        sync.dry_run(warehouse, snapshot, args.update_all).groupBy("action").count().show()
+    else:
+        receiver = _receiver(warehouse.spark, args)
+        _report(sync.sync_profiles(warehouse, snapshot, receiver, args.update_all))
+
+
+def _profiles(warehouse: Warehouse, args: Namespace) -> None:
+    """Build the user profiles with the stored parameters, and send those that changed."""
+    receiver, params = _receiver(warehouse.spark, args), _stored_params(warehouse)
+    details = _snapshot_after_seeding(warehouse, args)
+    spend, users, orders, mapping = mart_inputs(warehouse.spark, args.data)
+    mart = performance_by_source(spend, users, orders, mapping, args.start, args.as_of)
+    sync.build_user_profiles(warehouse, users, orders, mart, details, params)
+    _report(sync.sync_built_profiles(warehouse, receiver, datetime.now(UTC), args.update_all))
+
+
 def _audit(warehouse: Warehouse, args: Namespace) -> None:
-    """Load the audit tables of models and data tests."""
-    runs, responses = scan_tables(warehouse.spark, args.data, "job_runs", "run_responses")
+    """Load the audit tables of models, data tests and source freshness."""
     now = datetime.now(UTC)
-    for kind in audit.AUDIT_LAYOUTS:
-        if args.history:
+    if args.history:
+        runs, responses = scan_tables(warehouse.spark, args.data, "job_runs", "run_responses")
+        for kind in audit.AUDIT_LAYOUTS:
             audit.load_audit_history(warehouse, runs, responses, kind, now)
-        else:
-            audit.load_latest_audit(warehouse, runs, responses, kind, now, args.job_id, args.run_id)
+        return
+    named = {kind: getattr(args, f"{kind}_table") for kind in audit.DASHBOARD}
+    is_inspection = args.job_id is not None or args.run_id is not None
+    targets = audit.INSPECTION if is_inspection else audit.DASHBOARD
+    targets = targets | {kind: name for kind, name in named.items() if name}
+    audit.monitoring_run(warehouse, args.data, now, targets, args.job_id, args.run_id)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -103,22 +158,29 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     arriving = partial(stream_table, spark, args.inbox)
     match args.job:
         case "feed":
-            job = stream_event_feed(warehouse, FeedFolder(spark, args.inbox))
+            job = stream_event_feed(warehouse, FeedFolder(spark, args.inbox), _kept_fields(args))
         case "touches":
             job = stream_touches(warehouse, arriving("web_events"), static("visitor_stitching"))
         case "scores":
             params = _stored_params(warehouse)
             job = stream_lifetime_value(warehouse, arriving("app_orders"), params)
         case "mart":
-            spend, users, _, mapping = mart_inputs(spark, args.data)
             job = stream_performance_by_source(
-                warehouse, spend, users, arriving("app_orders"), mapping, args.start, args.as_of
+                warehouse,
+                spend=lambda: label_spend(static("ad_spend"), static("source_mapping")),
+                users=partial(static, "app_users"),
+                orders=arriving("app_orders"),
+                mapping=partial(static, "source_mapping"),
+                start=args.start,
+                as_of=args.as_of or _today,
             )
         case kind:
             runs, responses = static("job_runs"), arriving("run_responses")
             job = stream_audit_history(warehouse, runs, responses, kind)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.trigger(**trigger).start().awaitTermination()
+    if args.flush and args.job == "touches":
+        flush_touches(warehouse)
 
 
 def _show(warehouse: Warehouse, args: Namespace) -> None:
@@ -126,6 +188,13 @@ def _show(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.table(args.table).read().show()
 
 
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Fold a table's upserts into its rows, and list the folders that it no longer needs."""
+    table = warehouse.table(args.table)
+    table.compact()
+    print(*table.unused_paths(), sep="\n")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     result = QUERIES[args.name](spark, args.data)
     if args.output:
@@ -146,35 +215,64 @@ def _parser() -> ArgumentParser:
             command.add_argument("--data", required=True, help="folder of the input tables")
         return command
 
-    def add_mart_dates(command: ArgumentParser) -> None:
+    def add_mart_dates(command: ArgumentParser, as_of: date | None) -> None:
         command.add_argument("--start", type=date.fromisoformat, default=MART_START)
-        command.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
-
-    add_mart_dates(job("marketing", _marketing))
+        command.add_argument("--as-of", type=date.fromisoformat, default=as_of)
+
+    def add_split(command: ArgumentParser) -> None:
+        command.add_argument("--first-cohort", type=date.fromisoformat, default=FIRST_COHORT)
+        command.add_argument("--holdout", type=int, default=HOLDOUT, help="number of test periods")
+        command.add_argument("--rate", type=float, default=DISCOUNT_RATE, help="discount per period")
+
+    def add_fields(command: ArgumentParser) -> None:
+        repeatable = partial(command.add_argument, action="append", default=[])
+        repeatable("--field", metavar="FIELD=COLUMN[:TYPE]", help="also keep this feed field")
+        repeatable("--drop-field", metavar="FIELD", help="no longer keep this feed field")
+
+    def add_receiver(command: ArgumentParser, can_preview: bool) -> None:
+        target = command.add_mutually_exclusive_group(required=True)
+        target.add_argument("--url", help="where to post the batches")
+        target.add_argument("--outbox", help="folder to save the batches in instead")
+        if can_preview:
+            target.add_argument("--dry-run", action="store_true", help="only preview the next state")
+        command.add_argument("--token-file", type=Path, help="file that holds the project token")
+        command.add_argument("--update-all", action="store_true", help="send every profile")
+        command.add_argument("--last-sent", help="export to start from if no state is stored")
+        command.add_argument(
+            "--senders", type=int, default=DeliveryPolicy.senders, help="most requests at once"
+        )
+
+    command = job("marketing", _marketing)
+    add_mart_dates(command, _today())
+    command.add_argument("--spend", help="folder with a spend table per source")
+    command.add_argument("--refresh", action="store_true", help="report changes to the last run")
 
     job("touches", _touches).add_argument("--full-refresh", action="store_true")
 
     command = job("lifetime-value", _lifetime_value)
-    command.add_argument("--first-cohort", type=date.fromisoformat, default=FIRST_COHORT)
-    command.add_argument("--holdout", type=int, default=HOLDOUT, help="number of test periods")
-    command.add_argument("--rate", type=float, default=DISCOUNT_RATE, help="discount per period")
+    add_split(command)
     command.add_argument("--params", type=float, nargs=4, help="use these instead of fitting")
 
+    add_split(job("forecast", _forecast))
+
     command = job("score", _score)
+    command.add_argument("--learnt-values", action="store_true", help="use forecast's multipliers")
     command.add_argument("--rate", type=float, default=DISCOUNT_RATE, help="discount per period")
 
     command = job("ingest", _ingest, reads_inputs=False)
     command.add_argument("--feed", required=True, help="folder of the gzip JSON-lines files")
+    add_fields(command)
+
+    add_receiver(job("sync-profiles", _sync_profiles), can_preview=True)
 
-    command = job("sync-profiles", _sync_profiles)
-    target = command.add_mutually_exclusive_group(required=True)
-    target.add_argument("--url", help="where to post the batches")
-    target.add_argument("--outbox", help="folder to save the batches in instead")
-    target.add_argument("--dry-run", action="store_true", help="only preview the next state")
-    command.add_argument("--token-file", type=Path, help="file that holds the project token")
-    command.add_argument("--update-all", action="store_true", help="ignore the row hashes")
+    command = job("profiles", _profiles)
+    add_receiver(command, can_preview=False)
+    add_mart_dates(command, _today())
 
-    choice = job("audit", _audit).add_mutually_exclusive_group()
+    command = job("audit", _audit)
+    for kind in audit.DASHBOARD:
+        command.add_argument(f"--{kind}-table", help=f"another table for the {kind}")
+    choice = command.add_mutually_exclusive_group()
     choice.add_argument("--job-id", type=int, help="only this job's latest scheduled run")
     choice.add_argument("--run-id", type=int, help="only this run")
     choice.add_argument("--history", action="store_true", help="all runs")
@@ -184,8 +282,11 @@ def _parser() -> ArgumentParser:
     command.add_argument("--inbox", required=True, help="folder in which the files arrive")
     command.add_argument("--data", default=".", help="folder of the job's other input tables")
     command.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-    add_mart_dates(command)
+    command.add_argument("--flush", action="store_true", help="then emit the pending touches")
+    add_mart_dates(command, None)
+    add_fields(command)
 
+    job("compact", _compact, reads_inputs=False).add_argument("table")
     job("show", _show, reads_inputs=False).add_argument("table")
 
     command = commands.add_parser("query", help="Run a ready-made query.")

@@ -38,11 +38,13 @@ def test_scoring_uses_the_stored_parameters(run, warehouse):
 
 
 def test_ingest_then_show(warehouse, tmp_path, capsys):
-    land_file(tmp_path / "feed/a.gz", event_line("first"))
-    main(["ingest", "--warehouse", warehouse.path, "--feed", f"{tmp_path}/feed"])
+    land_file(tmp_path / "feed/a.gz", event_line("first", total=2.5))
+    fields = ["--field", "total=cart_total:double", "--drop-field", "pagepath"]
+    main(["ingest", "--warehouse", warehouse.path, "--feed", f"{tmp_path}/feed", *fields])
     main(["show", "--warehouse", warehouse.path, "feed_events"])
     output = capsys.readouterr().out
     assert "files loaded: 1" in output and "first" in output
+    assert "cart_total" in output and "page_path" not in output
 
 
 def test_profiles_are_previewed_and_sent(run, tmp_path):
@@ -53,6 +55,22 @@ def test_profiles_are_previewed_and_sent(run, tmp_path):
     assert "sent: 110 profiles" in sent and len(list(tmp_path.glob("out box/*.json"))) == 1
 
 
+def test_profiles_are_built_and_sent_once(run, tmp_path):
+    token = tmp_path / "token"
+    token.write_text("made-up\n")
+    options = "--outbox", tmp_path / "outbox", "--token-file", token, "--senders", 2
+    assert "rev_actual_cuml" in run("forecast")
+    assert "sent: 150 profiles" in run("profiles", *options)
+    assert "nothing_to_send" in run("profiles", *options)
+
+
+def test_inspecting_a_run_leaves_the_dashboard_alone(run, warehouse):
+    run("audit")
+    run("audit", "--run-id", 3, "--tests-table", "chosen")
+    tables = ["audit_models", "audit_tests", "source_freshness", "inspected_models", "chosen"]
+    assert [warehouse.table(name).version() for name in tables] == [1] * 5
+
+
 def test_audit(run, warehouse):
     run("audit", "--history")
     assert not warehouse.table("audit_models_history").read().isEmpty()
