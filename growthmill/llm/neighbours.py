@@ -27,10 +27,11 @@ from growthmill.runtime import materialize, ship_with_tasks, shuffle_partitions
 CODE_BITS = 64
 SAMPLE_ROWS = 10_000
 SHARD_ROWS = 32_768
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 32_768
 TARGET_RECALL = 0.95
 
 _ROTATION_STEPS = 30
+_TASKS_PER_PARTITION = 4
 _ANGLES = np.linspace(0, math.pi, 721)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -205,7 +206,7 @@ class CodeIndex:
 
         Each query widens its radius until a row that beats its ``k``-th best would lie inside with
         the probability ``target_recall``. A fixed ``radius`` instead reranks exactly the codes
-        within it, and may then find fewer than ``k``.
+        within it, and may then find fewer than ``k``. With ``CODE_BITS`` the search is exact.
         """
         if k < 1 or not 0 < target_recall < 1:
             raise ValueError("k must be at least 1, and target_recall between 0 and 1")
@@ -223,10 +224,12 @@ class CodeIndex:
             found = [shard.search(*query, k) for query in asked]
             return pa.Table.from_batches(found).combine_chunks()
 
-        asked = _encoded(queries, self.rotation)
+        spark, asked = queries.sparkSession, _encoded(queries, self.rotation)
         n_shards = max(1, math.ceil(self.rows.count() / shard_rows))
-        n_blocks = max(1, math.ceil(asked.count() / block_queries))
-        n_tasks = min(n_shards * n_blocks, 4 * shuffle_partitions(queries.sparkSession))
+        # Every block costs a copy of the index, so blocks are small only to keep all cores busy.
+        for_cores = math.ceil(spark.sparkContext.defaultParallelism / n_shards)
+        n_blocks = max(for_cores, math.ceil(asked.count() / block_queries))
+        n_tasks = min(n_shards * n_blocks, _TASKS_PER_PARTITION * shuffle_partitions(spark))
         shards = _deal(self.rows, _own(n_shards), _every(n_blocks), n_blocks, n_tasks)
         blocks = _deal(asked, _every(n_shards), _own(n_blocks), n_blocks, n_tasks)
         found = shards.cogroup(blocks).applyInArrow(

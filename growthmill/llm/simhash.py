@@ -26,7 +26,7 @@ from growthmill.llm.frames import limit_arrow_batches, without_keys
 from growthmill.llm.text import utf8
 from growthmill.operators.components import connected_components, lowest_reachable
 from growthmill.operators.joins import lookup, measured
-from growthmill.runtime import materialize, ship_with_tasks
+from growthmill.runtime import materialize, ship_with_tasks, shuffle_partitions
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -168,6 +168,8 @@ def link_fingerprints(
         .join(sizes.toDF("other_counts", "n_parts"), "other_counts")
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .where((F.col("step") > 0) | (F.col("other_part") >= F.col("part")))
+        # Tiles are few bytes and much work, so they must be spread even if they are broadcast.
+        .repartition(shuffle_partitions(fingerprints.sparkSession), "counts", "part")
     )
     return (
         tile_pairs.join(tiles, ["counts", "part"])
