@@ -156,7 +156,8 @@ class LineIndex:
 
     def _write_batch(self, lines: DataFrame) -> str:
         tally = lines.groupBy(*_HASH).agg(
-            F.count_distinct(F.struct("key.id")).alias("n_documents"), F.max("key.id").alias("owner")
+            F.count_distinct(F.struct("key.id")).alias("n_documents"),
+            F.max("key.id").alias("owner"),
         )
         run = uuid.uuid4().hex
         with scratch_scope():

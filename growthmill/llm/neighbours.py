@@ -140,7 +140,8 @@ class _Shard:
     def _reach(self, projection: float) -> int:
         """The radius for the widest angle at which a row could project this far on the query."""
         cosine = projection / (self._longest if projection > 0 else self._shortest)
-        return self._radius_by_angle[np.searchsorted(_ANGLES[:-1], np.arccos(np.clip(cosine, -1, 1)))]
+        angle = np.arccos(np.clip(cosine, -1, 1))
+        return self._radius_by_angle[np.searchsorted(_ANGLES[:-1], angle)]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

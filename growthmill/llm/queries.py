@@ -85,7 +85,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(round_trip: DataFrame, *more: str) -> DataFrame:
-    """Summarise ``token_ids`` and ``decoded`` for each ``doc_id``, and keep the columns ``more``."""
+    """Summarise ``token_ids`` and ``decoded`` per ``doc_id``, and keep the columns ``more``."""
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return round_trip.select(
         "doc_id",

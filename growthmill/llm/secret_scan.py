@@ -2,7 +2,7 @@
 
 Three patterns find secrets that can be told by their look. The assignment lexer adds those that
 cannot: a pass phrase in quotes, or a key that is built from pieces with innocent names. A literal's
-score is the sensitivity of the best name that it reaches, times the plausibility of the value there.
+score is the sensitivity of the best name that it reaches, times that value's plausibility.
 """
 
 import math

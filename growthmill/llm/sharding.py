@@ -128,7 +128,8 @@ def assign_shards(
         F.spark_partition_id().alias("origin"),
     ).withColumn("content", _content_hash(rows))
     numbered = number_rows(packed, ["position", "content", "origin"], "number")
-    counts = dict(_join_ranges(numbered, "position", arcs, "arc:int").groupBy("arc").count().collect())
+    on_arcs = _join_ranges(numbered, "position", arcs, "arc:int")
+    counts = dict(on_arcs.groupBy("arc").count().collect())
     limits = capacities(sum(counts.values()), n_shards, slack)
     placed = _place_arcs([shard for _, shard in nodes], counts, limits)
     from_zero = numbered.withColumn("number", F.col("number") - 1)
@@ -141,6 +142,6 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` as a Parquet folder per shard, in the order of slots."""
+    """Write the result of ``assign_shards`` as a Parquet folder per shard, ordered by slot."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

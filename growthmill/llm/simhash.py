@@ -171,9 +171,10 @@ def link_fingerprints(
         # Tiles are few bytes and much work, so they must be spread even if they are broadcast.
         .repartition(shuffle_partitions(fingerprints.sparkSession), "counts", "part")
     )
+    other_tiles = tiles.toDF("other_counts", "other_part", "other_tile")
     return (
         tile_pairs.join(tiles, ["counts", "part"])
-        .join(tiles.toDF("other_counts", "other_part", "other_tile"), ["other_counts", "other_part"])
+        .join(other_tiles, ["other_counts", "other_part"])
         .select("tile", "other_tile")
         .mapInArrow(partial(_compare_tiles, radius=radius), "a bigint, b bigint")
     )

@@ -68,7 +68,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return (
         followed.where(F.col("claim.action") != "remove")
         .where(valid_to.isNull() | (valid_to > F.col("valid_from")))
-        .select("pattern", "domain", "depth", "claim.action", "valid_from", valid_to.alias("valid_to"))
+        .withColumn("valid_to", valid_to)
+        .select("pattern", "domain", "depth", "claim.action", "valid_from", "valid_to")
     )
 
 
@@ -95,7 +96,8 @@ def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     keys = captures.select(_capture_key().alias("key"))
     distinct = keys.where(F.col("key.url").isNotNull() & F.col("key.fetched_at").isNotNull())
     asked = _listed_patterns(distinct, intervals).select("pattern", "key.*").distinct()
-    latest = as_of_join(asked, intervals, "pattern", ("fetched_at", "valid_from"), ("url", "action"))
+    times = "fetched_at", "valid_from"
+    latest = as_of_join(asked, intervals, "pattern", times, ids=("url", "action"))
     is_over = (F.col("fetched_at") >= F.col("valid_to")).eqNullSafe(True)
     rule = F.struct(F.length("domain"), "depth", "pattern", "action", "valid_from")
     return materialize(
@@ -109,8 +111,8 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each ``url`` at its ``fetched_at``, by the entries that were active then.
 
     Adds ``blocked`` and the deciding entry's ``rule``, ``rule_action`` and ``rule_since``. The most
-    specific entry decides: the longest domain, and then the longest path. Hosts are compared without
-    case, port or user, and paths by whole segments with case. A capture that no active entry covers,
+    specific entry decides: the longest domain, then the longest path. Hosts are compared without
+    case, port or user, and paths by whole segments with case. A capture under no active entry,
     or that lacks a host or a time, is not blocked and has no rule. Times are in one zone.
 
     Captures and intervals meet in one range-partitioned sort, so neither a host with a third of the

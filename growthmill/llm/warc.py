@@ -186,7 +186,7 @@ def write_archive(
 
     An optional ``fetched_at`` column gives the UTC time, which is otherwise the start of 1970. A
     null or empty URL is written as ``about:blank``, and spaces and controls in URLs are escaped.
-    Other columns are ignored. ``shard_bytes`` counts bytes before compression, ``file_bytes`` after.
+    Other columns are ignored. ``shard_bytes`` counts before compression, ``file_bytes`` after.
     No pages give an archive without files. A folder that already has an archive is refused.
     """
     spark = pages.sparkSession

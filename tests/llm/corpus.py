@@ -22,7 +22,8 @@ CLASHING_NAMES = ["row", "key", "position", "words", "term", "counts", "_salt",
 def prose(seed, n_words=60):
     random = Random(seed)
     syllables = ["ka", "lo", "mi", "ne", "ru", "sa", "té", "vo", "an", "der"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(n_words))
+    words = ("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def odd_documents():

@@ -43,7 +43,8 @@ def test_the_sample_corpus(spark, data_dir):
         return doc_id, len(ids), *(digest.hexdigest() for digest in digests)
 
     documents = rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text")
-    assert rows_of(queries.token_round_trip(spark, data_dir)) == [summary(*row) for row in documents]
+    expected = [summary(*row) for row in documents]
+    assert rows_of(queries.token_round_trip(spark, data_dir)) == expected
 
 
 @settings(deadline=None, max_examples=300)
@@ -82,7 +83,8 @@ def test_odd_rows_come_back_whole(spark):
     codec, rows = bpe.load_codec(spark), odd_documents()
     documents = with_clashes(documents_frame(spark, rows), "token_ids", "decoded")
     result = bpe.decode_tokens(bpe.encode_texts(documents, codec), codec).collect()
-    assert len(result) == len(rows) and all(row.decoded == (row.text or "").encode() for row in result)
+    assert len(result) == len(rows)
+    assert all(row.decoded == (row.text or "").encode() for row in result)
     assert_clashes_kept(result[0])
     assert bpe.decode_tokens(bpe.encode_texts(documents.limit(0), codec), codec).collect() == []
 

@@ -55,12 +55,14 @@ def test_the_sample_corpus(spark, data_dir):
 def test_odd_rows_with_and_without_broadcasts(spark, large_scale, monkeypatch, broadcast_rows):
     monkeypatch.setattr("growthmill.llm.frames.BROADCAST_ROWS", broadcast_rows)
     passage = prose(7, 14)
-    items = [(10, passage), (9, passage), (9, passage), (2, "Two, words!"), (None, "one"), (3, None)]
+    items = [(10, passage), (9, passage), (9, passage)]
+    items += [(2, "Two, words!"), (None, "one"), (3, None)]
     items += [(4, "..."), (5, "long " * 11), (6, "É é"), (7, prose(2, 10)), (8, "never seen")]
     rows = [(100, f"before {passage.replace(' ', '--')}. Again: {passage}"), (101, prose(7, 9))]
     rows += [*odd_documents(), (102, f"{prose(7, 11)} two words")]
     index = decontamination.scratch_index(with_clashes(documents_frame(spark, rows), "row_id"))
-    report = decontamination.contamination_report(index, with_clashes(frame(spark, BENCHMARK, items)))
+    benchmark = with_clashes(frame(spark, BENCHMARK, items))
+    report = decontamination.contamination_report(index, benchmark)
     assert_same_rows(report.collect(), plain_report(rows, items))
 
 

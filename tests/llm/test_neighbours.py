@@ -56,7 +56,8 @@ def test_probing_finds_every_code_at_every_distance(bits, count):
 
 
 def test_a_fixed_radius_reranks_exactly_the_codes_within_it(spark):
-    rows = frame(spark, VECTORS, enumerate(np.random.default_rng(0).normal(size=(200, 16)).tolist()))
+    vectors = np.random.default_rng(0).normal(size=(200, 16))
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
     index = CodeIndex.build(rows)
     codes = dict(rows_of(index.rows, "vec_id", "code"))
     near = [(other,) for other in codes if other and (codes[0] ^ codes[other]).bit_count() <= 5]

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from growthmill.llm import quality, queries
 from growthmill.llm.tables import read_table
-from tests.llm.corpus import assert_clashes_kept, documents_frame, odd_documents, prose, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    documents_frame,
+    odd_documents,
+    prose,
+    with_clashes,
+)
 from tests.support import frame, rows_of
 
 LABELS = "doc_id bigint, quality int"
@@ -25,7 +31,8 @@ TRUTH = [(n, int(n % 4 > 0)) for n in range(200)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return quality.fit_quality_model(documents_frame(spark, CORPUS), frame(spark, LABELS, TRUTH), 60)
+    labels = frame(spark, LABELS, TRUTH)
+    return quality.fit_quality_model(documents_frame(spark, CORPUS), labels, 60)
 
 
 def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_dir):
@@ -48,7 +55,8 @@ def test_the_model_ignores_partitioning_repeats_and_odd_labels(spark, model):
 
 def test_every_row_gets_a_score_of_its_text_alone(spark, model):
     rows = odd_documents()
-    scored = quality.score_quality(with_clashes(documents_frame(spark, rows), "score"), model).collect()
+    documents = with_clashes(documents_frame(spark, rows), "score")
+    scored = quality.score_quality(documents, model).collect()
     assert len(scored) == len(rows)
     assert_clashes_kept(scored[0])
     for row in scored:

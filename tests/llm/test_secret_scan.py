@@ -14,8 +14,9 @@ from growthmill.llm.tables import read_table
 from tests.llm.corpus import assert_clashes_kept, documents_frame, odd_documents, with_clashes
 from tests.support import rows_of
 
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [
-    (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    (ASSIGN, 2, 12),
     (r"AKIA[A-Z0-9]+", 0, 18),
     (r"[0-9a-f]+", 0, 16),
 ]
@@ -32,7 +33,7 @@ def plain_spans(text):
 
 
 def literals(text):
-    return [text[found.start : found.end] for found in find_secrets(text) if found.kind == "literal"]
+    return [text[start:end] for kind, start, end, *_ in find_secrets(text) if kind == "literal"]
 
 
 def test_the_sample_corpus(spark, data_dir):
@@ -102,7 +103,8 @@ def test_harmless_assignments(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", 'a="', "a:'''", 'token="x" + ', "token = token + token\n", "a", "<a>", "a=${", "A"]
+    "unit",
+    ["a=", 'a="', "a:'''", 'token="x" + ', "token = token + token\n", "a", "<a>", "a=${", "A"],
 )
 def test_hostile_text_takes_linear_time(unit):
     started = time.process_time()

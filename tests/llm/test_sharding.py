@@ -51,7 +51,8 @@ def test_keys_walk_clockwise_to_the_first_shard_with_room(spark, large_scale, sl
 
 def test_one_more_shard_or_more_rows_move_few_keys(spark):
     def shards(n_rows, n_shards):
-        return set(rows_of(sharding.assign_shards(spark.range(n_rows), n_shards, "id"), "id", "shard"))
+        assigned = sharding.assign_shards(spark.range(n_rows), n_shards, "id")
+        return set(rows_of(assigned, "id", "shard"))
 
     before = shards(20_000, 24)
     assert len(before - shards(20_000, 25)) < 0.1 * len(before)

@@ -24,7 +24,7 @@ ALL_BITS = 2**64 - 1
 
 def plain_fingerprint(text):
     words = regex.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
-    shingles = [words[start : start + 4] for start in range(max(len(words) - 3, 1))] if words else []
+    shingles = [words[start : start + 4] for start in range(max(len(words) - 3, 1)) if words]
     hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return int("0" + "".join("01"[2 * bits.count("1") > len(hashes)] for bits in columns), 2)
@@ -39,7 +39,8 @@ def components(values, links):
 
 
 def close_pairs(values, radius):
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius]
+    pairs = combinations(values, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= radius]
 
 
 def plain_groups(rows):
@@ -62,7 +63,8 @@ def test_the_sample_corpus(spark, data_dir):
 
 def test_odd_rows_and_a_large_group_of_near_copies(spark, large_scale):
     rows = odd_documents() + [(100 + n, f"{prose(9, 300)} edit{n % 40}") for n in range(150)]
-    groups = simhash.near_duplicate_groups(with_clashes(documents_frame(spark, rows), "fingerprint"))
+    documents = with_clashes(documents_frame(spark, rows), "fingerprint")
+    groups = simhash.near_duplicate_groups(documents)
     unsigned = [(doc_id, value & ALL_BITS, group) for doc_id, value, group in groups.collect()]
     assert_same_rows(unsigned, plain_groups(rows))
 
@@ -73,7 +75,8 @@ def test_tiles_of_any_size_lose_no_link(spark, radius, tile_size):
     for _ in range(60):
         value = random.getrandbits(64)
         for _ in range(10):
-            value ^= sum(1 << bit for bit in random.sample(range(64), random.randint(0, radius + 1)))
+            flipped = random.sample(range(64), random.randint(0, radius + 1))
+            value ^= sum(1 << bit for bit in flipped)
             values.add(value - 2**63)
     fingerprints = frame(spark, "fingerprint bigint", [(value,) for value in values])
     links = simhash.link_fingerprints(fingerprints, radius, tile_size).collect()
@@ -81,7 +84,7 @@ def test_tiles_of_any_size_lose_no_link(spark, radius, tile_size):
 
 
 def test_the_smallest_id_of_each_group_stays(spark):
-    rows = [(3, prose(1)), (2, prose(1).upper().replace("É", "é")), (4, prose(2)), (5, None), (6, "")]
+    rows = [(3, prose(1)), (2, prose(1).title()), (4, prose(2)), (5, None), (6, "")]
     kept = simhash.drop_near_duplicates(with_clashes(documents_frame(spark, [*rows, (None, "")])))
     assert rows_of(kept, "doc_id") == [(None,), (2,), (4,), (5,)]
     assert_clashes_kept(kept.first())

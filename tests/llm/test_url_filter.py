@@ -21,7 +21,8 @@ def plain_verdict(url, time, entries):
     in_order = sorted(entries, key=lambda e: (e[2], ACTIONS.index(e[1]), e[3] or datetime.max))
     for pattern, action, since, until in in_order:
         domain, _, prefix = pattern.partition("/")
-        covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(prefix and f"{prefix}/")
+        covers_path = not prefix or f"{path}/".startswith(f"{prefix}/")
+        covers = covers_path and f".{host}".endswith(f".{domain}")
         if covers and since <= time:
             is_active = action != "remove" and (until is None or time < until)
             state[pattern] = is_active and (len(domain), len(prefix), pattern, action, since)
@@ -49,7 +50,7 @@ def test_entries_become_intervals(spark):
     entries = [("A.example", "block", 1, None)] * 2 + [("*.a.example/", "remove", 3, None)]
     entries += [("a.example", "allow", 5, None), ("http://a.example", "block", 5, 7)]
     entries += [("a.example", "block", 9, 9), ("a.example", "allow", 11, None)]
-    entries += [(None, "block", 1, None), ("a.example", "ban", 2, None), ("b.test", "block", None, 1)]
+    entries += [(None, "block", 1, None), ("a.example", "ban", 2, 3), ("b.test", "block", None, 1)]
     dated = [(pattern, action, day(start), day(end)) for pattern, action, start, end in entries]
     intervals = validity_intervals(with_clashes(frame(spark, ENTRIES, dated), "domain"))
     assert rows_of(intervals, "valid_from", "valid_to", "pattern", "action") == [
@@ -60,15 +61,17 @@ def test_entries_become_intervals(spark):
 
 
 def test_odd_captures(spark):
-    blocked = ["HTTP://user:word@WWW.A.Example.:8080/x?q#f", " a.example", "//a.example?x", "[::1]:80"]
-    blocked += ["http://" + "deep." * 5000 + "a.example" + "/path" * 5000, "http://苔.test//ads/"] * 2
-    allowed = [None, "", "::", "http://a.example@b.test/", "http://b.test/a.example", "苔.test/?/ads"]
+    blocked = ["HTTP://user:word@WWW.A.Example.:8080/x?q#f", " a.example", "//a.example?x"]
+    blocked += ["http://" + "deep." * 5000 + "a.example" + "/path" * 5000]
+    blocked += ["http://苔.test//ads/", "[::1]:80"] * 2
+    allowed = [None, "", "::", "http://a.example@b.test/", "b.test/a.example", "苔.test/?/ads"]
     rows = [(url, day(1)) for url in blocked + allowed] + [("http://a.example", None)]
     patterns = ["a.example", "苔.test/ads", "[::1]"]
     entries = frame(spark, ENTRIES, [(pattern, "block", day(0)) for pattern in patterns])
     captures = with_clashes(frame(spark, CAPTURES, rows), "pattern", "rule", "action")
     judged = evaluate_captures(captures, entries).collect()
-    assert len(judged) == len(rows) and sorted(r.url for r in judged if r.blocked) == sorted(blocked)
+    assert len(judged) == len(rows)
+    assert sorted(row.url for row in judged if row.blocked) == sorted(blocked)
     assert_clashes_kept(judged[0])
     kept = drop_blocked(captures, entries)
     assert kept.columns == captures.columns and kept.count() == len(allowed) + 1

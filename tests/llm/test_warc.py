@@ -36,7 +36,8 @@ def archive_files(folder):
 
 
 def test_the_sample_pages(spark, data_dir):
-    assert_matches_sql(queries.archived_pages(spark, data_dir), data_dir, queries_sql.ARCHIVED_PAGES)
+    records = queries.archived_pages(spark, data_dir)
+    assert_matches_sql(records, data_dir, queries_sql.ARCHIVED_PAGES)
 
 
 @pytest.mark.parametrize(
@@ -59,7 +60,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path, min_revisit_bytes, revisits)
 
 
 def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_path, large_scale):
-    warc.write_archive(frame(spark, PAGES, MANY_PAGES[::-1]).repartition(7), f"{tmp_path}/b", **SMALL)
+    shuffled = frame(spark, PAGES, MANY_PAGES[::-1]).repartition(7)
+    warc.write_archive(shuffled, f"{tmp_path}/b", **SMALL)
     manifest = warc.write_archive(frame(spark, PAGES, MANY_PAGES), f"{tmp_path}/a", **SMALL)
     written = archive_files(tmp_path / "a")
     assert written == archive_files(tmp_path / "b")
@@ -80,13 +82,14 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_pa
 
 
 def test_an_archive_exists_only_once_its_manifest_is_committed(spark, tmp_path):
-    pages = frame(spark, f"{PAGES}, fetched_at timestamp_ntz", [(1, "u", "a", at("2024-03-10 02:30"))])
+    fetched = at("2024-03-10 02:30")
+    pages = frame(spark, f"{PAGES}, fetched_at timestamp_ntz", [(1, "u", "a", fetched)])
     with patch.object(files, "rename", side_effect=Stopped), pytest.raises(Stopped):
         warc.write_archive(frame(spark, PAGES, MANY_PAGES), str(tmp_path), **SMALL)
     with pytest.raises(AnalysisException):
         warc.read_archive(spark, str(tmp_path))
     warc.write_archive(pages, str(tmp_path))
-    assert rows_of(warc.read_archive(spark, str(tmp_path)), "fetched_at") == [(at("2024-03-10 02:30"),)]
+    assert rows_of(warc.read_archive(spark, str(tmp_path)), "fetched_at") == [(fetched,)]
     with pytest.raises(FileExistsError):
         warc.write_archive(pages, str(tmp_path))
 
@@ -96,7 +99,8 @@ def test_an_archive_exists_only_once_its_manifest_is_committed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "damage", [lambda data: data.replace(b"<p>", b"<b>"), lambda data: data[:-6], lambda data: data[1:]]
+    "damage",
+    [lambda data: data.replace(b"<p>", b"<b>"), lambda data: data[:-6], lambda data: data[1:]],
 )
 def test_a_damaged_record_is_an_error(damage):
     record = response_record(Capture(1, "http://a.example/", at("2024-01-01")), b"<p>")
