@@ -19,7 +19,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut shared lines out of the texts and correct ``n_chars``. No document goes, even if empty."""
+    """Cut shared lines out of the texts and correct ``n_chars``. An emptied document stays."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("original"))
     cleaned = line_dedup.dedupe_lines(packed)
     columns = {name: F.col("original")[name] for name in docs.columns} | {"text": F.col("text")}
