@@ -219,10 +219,13 @@ def _parser() -> ArgumentParser:
         command.add_argument("--start", type=date.fromisoformat, default=MART_START)
         command.add_argument("--as-of", type=date.fromisoformat, default=as_of)
 
+    def add_rate(command: ArgumentParser) -> None:
+        command.add_argument("--rate", type=float, default=DISCOUNT_RATE, help="discount a period")
+
     def add_split(command: ArgumentParser) -> None:
         command.add_argument("--first-cohort", type=date.fromisoformat, default=FIRST_COHORT)
         command.add_argument("--holdout", type=int, default=HOLDOUT, help="number of test periods")
-        command.add_argument("--rate", type=float, default=DISCOUNT_RATE, help="discount per period")
+        add_rate(command)
 
     def add_fields(command: ArgumentParser) -> None:
         repeatable = partial(command.add_argument, action="append", default=[])
@@ -234,7 +237,7 @@ def _parser() -> ArgumentParser:
         target.add_argument("--url", help="where to post the batches")
         target.add_argument("--outbox", help="folder to save the batches in instead")
         if can_preview:
-            target.add_argument("--dry-run", action="store_true", help="only preview the next state")
+            target.add_argument("--dry-run", action="store_true", help="preview the next state")
         command.add_argument("--token-file", type=Path, help="file that holds the project token")
         command.add_argument("--update-all", action="store_true", help="send every profile")
         command.add_argument("--last-sent", help="export to start from if no state is stored")
@@ -257,7 +260,7 @@ def _parser() -> ArgumentParser:
 
     command = job("score", _score)
     command.add_argument("--learnt-values", action="store_true", help="use forecast's multipliers")
-    command.add_argument("--rate", type=float, default=DISCOUNT_RATE, help="discount per period")
+    add_rate(command)
 
     command = job("ingest", _ingest, reads_inputs=False)
     command.add_argument("--feed", required=True, help="folder of the gzip JSON-lines files")

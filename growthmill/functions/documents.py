@@ -56,7 +56,8 @@ class JsonField:
         self._text, self._value = text, value
         self._mark = F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
         enclosed = F.concat(F.lit('$1"'), self._mark, F.lit("$2"), self._mark, F.lit('"'))
-        self._marked = F.get_json_object(F.regexp_replace(text, _NEXT_NUMBER, enclosed), f"$['{name}']")
+        marked_text = F.regexp_replace(text, _NEXT_NUMBER, enclosed)
+        self._marked = F.get_json_object(marked_text, f"$['{name}']")
 
     def as_text(self) -> Column:
         """A string as it is, and any other value as JSON text with its numbers as written."""

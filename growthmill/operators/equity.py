@@ -66,6 +66,8 @@ def equity_rollforward(
         # The window needs no partitions: it sees one row per period.
         return F.lag(aggregate, 1, 0.0).over(Window.orderBy("period"))
 
+    repeat_change = total(value, is_repeat) - before(total(value, F.col("buys_next")))
+    idle_change = total(value, is_idle) - before(total(value, ~F.col("buys_next")))
     return (
         attach_scores(_patterns_by_period(activity, periods), scores)
         .groupBy("period")
@@ -77,10 +79,8 @@ def equity_rollforward(
             F.sum(customers * F.col("p_alive")).alias("expected_alive"),
             before(F.sum(value)).alias("opening_value"),
             total(value, is_new).alias("new_value"),
-            (total(value, is_repeat) - before(total(value, F.col("buys_next")))).alias(
-                "repeat_change"
-            ),
-            (total(value, is_idle) - before(total(value, ~F.col("buys_next")))).alias("idle_change"),
+            repeat_change.alias("repeat_change"),
+            idle_change.alias("idle_change"),
             F.sum(value).alias("closing_value"),
         )
         .drop("period")

@@ -11,7 +11,7 @@ from growthmill.operators.touches import TIME
 
 
 def published_figures(mart: DataFrame, touches: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The mart with ``n_touches``: the touches of each month whose UTM source maps to its source."""
+    """The mart with ``n_touches``: each month's touches whose UTM source maps to the source."""
     counts = touches.groupBy(month_of(TIME).alias("month"), "utm_source").count()
     labelled = label_sources(counts, mapping, "utm_source")
     totals = labelled.groupBy(CELL).agg(F.sum("count").alias("n_touches"))

@@ -71,7 +71,7 @@ def load_lines(
 ) -> None:
     """Quarantine the bad lines of whole files and upsert their events. Safe to repeat.
 
-    Unless ``late_files_win``, a stored event gives way only to a file whose key is at least its own.
+    Unless ``late_files_win``, a stored event yields only to a file whose key is at least its own.
     """
     _load(warehouse, [lines], fields, None if late_files_win else "object_key")
 

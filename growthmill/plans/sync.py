@@ -107,7 +107,8 @@ def _deliver_in_waves(batches: DataFrame, n_batches: int, receiver: Receiver) ->
         stored.where(F.col("batch_no").between(first, first + per_wave - 1))
         for first in range(1, n_batches + 1, per_wave)
     )
-    return union_all(materialize(deliver_batches(wave, receiver.transport, policy)) for wave in waves)
+    receipts = (deliver_batches(wave, receiver.transport, policy) for wave in waves)
+    return union_all(map(materialize, receipts))
 
 
 def send_due_profiles(

@@ -87,7 +87,7 @@ def stream_touches(
     """Append each touch to the live touch table once, when no late hit can displace it any more.
 
     Events loaded more than ``lateness_hours`` after they happened are ignored. The stream should be
-    in order of ``loaded_at_utc``, give or take ``disorder_hours``. If it is not, a warning is logged,
+    in order of ``loaded_at_utc``, give or take ``disorder_hours``. Otherwise a warning is logged,
     as a touch may have been emitted before the hit that would have displaced it arrived.
     """
     slots, touches = warehouse.table(OPEN_SLOT_TABLE), warehouse.table(LIVE_TOUCH_TABLE)

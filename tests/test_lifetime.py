@@ -152,7 +152,8 @@ def test_the_learnt_forecast_uses_both_stored_models(spark, warehouse, odd_dir):
     scored = lifetime.learnt_value_forecast(warehouse, orders, FIRST_COHORT).collect()
     (params,) = {params_of(row) for row in scored}
     assert params == astuple(lifetime.stored_params(warehouse))
-    learnt = dict(rows_of(queries.fit_value_multiplier(spark, odd_dir), "user_id", "expected_amount"))
+    multipliers = queries.fit_value_multiplier(spark, odd_dir)
+    learnt = dict(rows_of(multipliers, "user_id", "expected_amount"))
     known = f"""
         select user_id, x, tx, n, list_sum(chances), dert, expected_amount, test_revenue
         from ({lifetime_sql.scored(lifetime_sql.HOLDOUT_SPLIT, params)})"""
@@ -164,7 +165,7 @@ def test_the_learnt_forecast_uses_both_stored_models(spark, warehouse, odd_dir):
 
     rows = [expected(*row) for row in run_sql(odd_dir, known).fetchall()]
     assert_same_rows([row[:-4] for row in scored], rows)
-    last_month = warehouse.table(lifetime.MONTHLY_FORECAST_TABLE).read().where("horizon = 5").first()
+    *_, last_month = sorted(warehouse.table(lifetime.MONTHLY_FORECAST_TABLE).read().collect())
     assert last_month.gap == pytest.approx(-sum(row.residual for row in scored))
 
 

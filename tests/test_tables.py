@@ -67,7 +67,8 @@ def test_upserts_neither_read_nor_rewrite_the_stored_files(spark, table):
 @pytest.mark.parametrize("upserts_per_compaction", [1, 2, 100])
 def test_compaction_never_changes_the_rows(spark, table, monkeypatch, upserts_per_compaction):
     monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", upserts_per_compaction)
-    batches = [[(1, "m"), (2, "m")], [(1, "a"), (None, "a")], [(2, "z")] * 2, [(2, "y"), (None, "b")]]
+    batches = [[(1, "m"), (2, "m")], [(1, "a"), (None, "a")]]
+    batches += [[(2, "z"), (2, "z")], [(2, "y"), (None, "b")]]
     for batch in batches:
         table.upsert(frame(spark, SCHEMA, batch), "id", precedence="text", notes={"kept": 1})
     expected = [(None, "a"), (None, "b"), (1, "m"), (2, "z"), (2, "z")]
@@ -149,7 +150,7 @@ def test_another_reader_finds_only_the_last_export(spark, tmp_path):
     delimited.write_snapshot(frame(spark, SCHEMA, [(1, "first")]), str(folder))
     delimited.write_snapshot(frame(spark, SCHEMA, [(2, "second")]), str(folder))
     with pytest.raises(PySparkException):
-        delimited.write_snapshot(spark.range(1).select(F.raise_error("lost").cast("int")), str(folder))
+        delimited.write_snapshot(spark.sql("select int(raise_error('lost'))"), str(folder))
     texts = [gzip.decompress(path.read_bytes()).decode() for path in folder.rglob("*.gz")]
     rows = [row for text in texts for row in csv.DictReader(text.splitlines(), delimiter="|")]
     assert rows == [{"id": "2", "text": "second"}]
