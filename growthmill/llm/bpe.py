@@ -36,7 +36,7 @@ from growthmill.sources import files
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_MEMO_ENTRIES = 500_000
+_MEMO_ENTRIES = 340_000
 _MEMO_PIECE_LENGTH = 32
 
 ship_with_tasks(__name__)
@@ -66,14 +66,15 @@ class _Splitter:
 
     def __init__(self, pattern: str):
         self._pattern = regex.compile(pattern)
-        everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
+        everything = code_points.tobytes().decode("utf-32-le", "ignore")
         known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
         self._too_new = frozenset(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
         self._as_symbols = dict.fromkeys(map(ord, self._too_new), "\N{REPLACEMENT CHARACTER}")
 
     def __call__(self, text: str) -> list[str]:
         if text.isascii() or self._too_new.isdisjoint(text):
-            return self._pattern.findall(text)
+            return self._pattern.findall(text, concurrent=False)
         matches = self._pattern.finditer(text.translate(self._as_symbols))
         return [text[match.start() : match.end()] for match in matches]
 
@@ -100,6 +101,7 @@ class ByteCodec:
         for token, rank in self._ids.items():
             self._automaton.add_word(token, (rank, len(token) - 1))
         self._automaton.make_automaton()
+        self._histories = _Memo(self._merge_history)
         self._compatible = _Memo(self._stay_apart)
         self._pieces = _Memo(self._encode_piece, lambda piece: len(piece) <= _MEMO_PIECE_LENGTH)
 
@@ -123,17 +125,41 @@ class ByteCodec:
         prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
         return next((self._ids[prefix] for prefix in prefixes if prefix in self._ids), None)
 
-    def _stay_apart(self, pair: int) -> bool:
-        """Whether two tokens, packed into one number, are compatible."""
-        left, right = (self._tokens[rank] for rank in divmod(pair, len(self._tokens)))
-        parts, rank_of = list(left + right), self._ids.get
-        while len(parts) > 1:
-            ranks = [rank_of(first + second, math.inf) for first, second in pairwise(parts)]
-            if (lowest := min(ranks)) == math.inf:
-                break
+    def _merge_history(self, token: int) -> tuple[tuple[float, str, str], ...] | None:
+        """How a token's bytes merge into it, or none if they do not.
+
+        Each step has the rank of the next merge, and the first and last part before that merge.
+        """
+        parts, steps = list(self._tokens[token]), []
+        while True:
+            ranks = [self._ids.get(first + second, math.inf) for first, second in pairwise(parts)]
+            lowest = min(ranks, default=math.inf)
+            steps.append((lowest, parts[0], parts[-1]))
+            if lowest == math.inf:
+                return tuple(steps) if len(parts) == 1 else None
             at = ranks.index(lowest)
             parts[at : at + 2] = [self._tokens[lowest]]
-        return parts == [left, right]
+
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether two tokens, packed into one number, are compatible.
+
+        Their merges are replayed together. They clash if the two parts at the seam merge first.
+        """
+        left, right = map(self._histories.__getitem__, divmod(pair, len(self._tokens)))
+        if left is None or right is None:
+            return False
+        left_step = right_step = 0
+        while True:
+            left_rank, _, before_seam = left[left_step]
+            right_rank, after_seam, _ = right[right_step]
+            if left_rank > self._ids.get(before_seam + after_seam, math.inf) <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right_step += 1
+            elif left_rank < math.inf:
+                left_step += 1
+            else:
+                return True
 
     def _encode_piece(self, piece: str) -> bytes:
         """The ids of one piece, packed as C integers."""
