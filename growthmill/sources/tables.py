@@ -100,8 +100,10 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add rows, which must have the table's columns."""
-        self.compact()
         current = self._current()
+        if current.upserts:
+            self.compact()
+            current = self._current()
         schema = StructType.fromDDL(current.schema or _ddl(rows))
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
@@ -144,9 +146,9 @@ class Table:
         )
 
     def compact(self) -> None:
-        """Fold the upserts into the rows, so that reading the table is a plain scan again."""
+        """Rewrite the rows as one folder, so that reading the table is a plain scan again."""
         current = self._current()
-        if current.upserts:
+        if current.upserts or len(current.parts) > 1:
             self.replace(self.read(), current.notes)
 
     def _current(self) -> _Version:
