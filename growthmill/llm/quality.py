@@ -27,9 +27,11 @@ THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_BLOCKS = 8000
 BLOCK_BYTES = 512
-DICTIONARY_BYTES = 110 << 10
+DICTIONARY_BYTES = 512 << 10
 
-_LEVEL = 3
+_LEVEL = 5
+# A few words compress with neither dictionary. These bytes give them the benefit of the doubt.
+_ALLOWANCE_BYTES = 4
 # The trainer's segment and match lengths. Fixing them skips its search for both.
 _TRAINER = {"k": 256, "d": 8}
 
@@ -60,10 +62,11 @@ class QualityModel:
         """The bytes that the good dictionary saves over the bad, per byte; 0 for an empty text."""
         good, bad = _compressor(self.good_dictionary), _compressor(self.bad_dictionary)
 
-        def saving(block: bytes) -> int:
-            return len(bad.compress(block)) - len(good.compress(block))
+        def margin(text: bytes) -> float:
+            saved = (len(bad.compress(part)) - len(good.compress(part)) for part in _blocks(text))
+            return (sum(saved) + _ALLOWANCE_BYTES) / len(text) if text else 0.0
 
-        return np.array([sum(map(saving, _blocks(text))) / max(len(text), 1) for text in texts])
+        return np.fromiter(map(margin, texts), float)
 
     def scores(self, texts: Iterable[bytes]) -> np.ndarray:
         """The probability that each text would be labelled good."""
@@ -135,7 +138,7 @@ def fit_quality_model(
             .groupBy("doc_id", "quality")
             .agg(F.max("text").alias("text"))
         )
-        calibrates = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
+        calibrates = _second_half(sample)
         training = sample.where(~calibrates)
         model = QualityModel(
             _train_dictionary(training.where(F.col("quality") == 1), sample_blocks),
@@ -144,6 +147,13 @@ def fit_quality_model(
         return _calibrated(model, sample.where(calibrates), totals)
 
 
+def _second_half(sample: DataFrame) -> Column:
+    """True for half the texts of each class, even of a very small one."""
+    middles = dict(sample.groupBy("quality").agg(F.median(F.hash("text"))).collect())
+    middle = F.when(F.col("quality") == 1, middles.get(1, 0.0)).otherwise(middles.get(0, 0.0))
+    return F.hash("text") > middle
+
+
 def _calibrated(model: QualityModel, unseen: DataFrame, totals: dict[int, int]) -> QualityModel:
     @F.arrow_udf("double")
     def margin(texts: pa.Array) -> pa.Array:
