@@ -46,7 +46,8 @@ def _elements(kind: str) -> str:
         from ({WINNING_RESPONSES}) join ({RUNS}) using (run_id) where kind = '{kind}'"""
 
 
-def _flag(field: str) -> str:
+def element_flag(field: str) -> str:
+    """A field of the element ``e`` if it is a JSON boolean, else null."""
     return f"if(json_type(e -> '{field}') = 'BOOLEAN', e ->> '{field}', null)::boolean"
 
 
@@ -64,7 +65,7 @@ _MODEL_TIMES = ", ".join(
 RUN_DETAILS_HISTORY = f"""
     select run_id, job_id, e ->> 'uniqueId' as unique_id, e ->> 'name' as name,
         e ->> 'description' as description, e ->> 'schema' as schema, e ->> 'error' as error,
-        e ->> 'status' as status, {_flag("skip")} as skip, {_MODEL_TIMES},
+        e ->> 'status' as status, {element_flag("skip")} as skip, {_MODEL_TIMES},
         {_number("executionTime")} as execution_time, run_started_at, run_started_at_pt,
         {_number("runElapsedTime")} as run_elapsed_time, href, updated_at_pt
     from ({_elements("models")})"""
@@ -74,8 +75,8 @@ RUN_DETAILS = f"from ({RUN_DETAILS_HISTORY}) semi join ({LATEST_RUNS}) using (ru
 AUDIT_TESTS_HISTORY = f"""
     select run_id, job_id, name, e ->> 'description' as description, e ->> 'state' as state,
         column_name, e ->> 'status' as status, e ->> 'error' as error,
-        {_flag("fail")} as fail, {_flag("warn")} as warn,
-        {_flag("skip")} as skip, href, run_started_at,
+        {element_flag("fail")} as fail, {element_flag("warn")} as warn,
+        {element_flag("skip")} as skip, href, run_started_at,
         case prefix when 'unique_' then 'Unique' when 'not_null_' then 'Not Null'
             when 'accepted_values_' then 'Accepted Values'
             when 'relationships_' then 'Relationships' else 'Custom' end as test_type,

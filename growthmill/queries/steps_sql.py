@@ -79,7 +79,7 @@ ATTACH_RUN = f"""
 FLATTEN_RESPONSES = f"""
     select run_id, response_id, e ->> 'name' as name, e ->> 'description' as description,
         e ->> 'state' as state, e ->> 'columnName' as column_name, e ->> 'status' as status,
-        e ->> 'error' as error, (e ->> 'fail')::boolean as fail, (e ->> 'warn')::boolean as warn,
-        (e ->> 'skip')::boolean as skip
+        e ->> 'error' as error, {audit_sql.element_flag("fail")} as fail,
+        {audit_sql.element_flag("warn")} as warn, {audit_sql.element_flag("skip")} as skip
     from (select *, unnest(elements) as e from ({audit_sql.WINNING_RESPONSES})
         where kind = 'tests')"""
