@@ -42,6 +42,8 @@ CLUSTER_DEFAULTS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# On one machine, shuffling or listing files in more tasks than cores only adds overhead.
+_TASK_COUNTS = (_SHUFFLE_PARTITIONS, "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
@@ -51,7 +53,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run on any other session."""
     options = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("growthmill").config(map=options).getOrCreate()
-    local_defaults = {_SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
+    local_defaults = dict.fromkeys(_TASK_COUNTS, spark.sparkContext.defaultParallelism)
     defaults = SQL_DEFAULTS | (local_defaults if _is_local(spark) else CLUSTER_DEFAULTS)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
