@@ -1,6 +1,7 @@
 """Reading and writing JSON text without Spark's lenient defaults."""
 
 import json
+import uuid
 from datetime import date
 
 from pyspark.sql import Column
@@ -17,6 +18,8 @@ _STANDARD_JSON = {
 
 # Everything up to the next number that is not inside a string, and then that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# Encloses a marked number. It is random, so that no text can hold it.
+_MARK = f"#{uuid.uuid4().hex}#"
 # How a value starts after Spark has passed a number in it through a double or an integer.
 _RESPELT = r'\A(?:-?\d+\.\d|0\z|"-?Infinity|[\[{])'
 
@@ -45,37 +48,38 @@ def parse_json_object(text: Column, fields: str) -> Column:
     return F.transform(F.array(F.from_json(enclosed, schema, _STANDARD_JSON)), checked)[0]
 
 
-class JsonField:
-    """A top-level field of a valid JSON object, given the ``value`` that Spark read as a string.
+class JsonFields:
+    """The top-level fields of a valid JSON object, given the ``record`` of strings that Spark read.
 
-    That value does not tell a number from digits in quotes, and spells fractions as doubles. Where
-    this can matter, the field is read once more from a copy of the text whose numbers are marked.
+    Those do not tell a number from digits in quotes, and spell fractions as doubles. Only where
+    this can matter is a field read once more, from a copy of the text whose numbers are marked.
     """
 
-    def __init__(self, text: Column, name: str, value: Column):
-        self._text, self._value = text, value
-        self._mark = F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
-        enclosed = F.concat(F.lit('$1"'), self._mark, F.lit("$2"), self._mark, F.lit('"'))
-        marked_text = F.regexp_replace(text, _NEXT_NUMBER, enclosed)
-        self._marked = F.get_json_object(marked_text, f"$['{name}']")
+    def __init__(self, text: Column, record: Column):
+        self._text, self._record = text, record
+        self._marked_text = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
 
-    def as_text(self) -> Column:
+    def as_text(self, name: str) -> Column:
         """A string as it is, and any other value as JSON text with its numbers as written."""
-        number = F.concat(F.lit('"?'), self._mark, F.lit("([^#]*)"), self._mark, F.lit('"?'))
-        unmarked = F.regexp_replace(self._marked, number, F.lit("$1"))
-        return F.coalesce(F.when(self._value.rlike(_RESPELT), unmarked), self._value)
+        value = self._record[name]
+        unmarked = F.regexp_replace(self._marked(name), f'"?{_MARK}([^#]*){_MARK}"?', "$1")
+        return F.coalesce(F.when(value.rlike(_RESPELT), unmarked), value)
 
-    def as_bigint(self) -> Column:
+    def as_bigint(self, name: str) -> Column:
         """The value if it is a JSON integer that fits, else null."""
-        in_quotes = F.concat(F.lit('"'), self._value, F.lit('"'))
-        may_be_string = self._text.contains(in_quotes) | self._text.contains("\\u00")
-        is_number = F.when(may_be_string, self._marked.startswith(self._mark)).otherwise(True)
-        return F.when(self._value.rlike(r"\A-?\d+\z") & is_number, self._value.try_cast("bigint"))
+        value = self._record[name]
+        in_quotes = F.concat(F.lit('"'), value, F.lit('"'))
+        may_be_string = self._text.contains(in_quotes) | self._text.contains("\\u003")
+        is_number = F.when(may_be_string, self._marked(name).startswith(_MARK)).otherwise(True)
+        return F.when(value.rlike(r"\A-?\d+\z") & is_number, value.try_cast("bigint"))
 
-    def as_double(self) -> Column:
+    def as_double(self, name: str) -> Column:
         """The value if it is a JSON number within a double's range, else null."""
-        number = self._value.try_cast("double")
-        return F.when((F.abs(number) < float("inf")) & self._marked.startswith(self._mark), number)
+        number = self._record[name].try_cast("double")
+        return F.when((F.abs(number) < float("inf")) & self._marked(name).startswith(_MARK), number)
+
+    def _marked(self, name: str) -> Column:
+        return F.get_json_object(self._marked_text, f"$['{name}']")
 
 
 def exact_json(value: Column) -> Column:

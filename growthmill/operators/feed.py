@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.functions.documents import JsonField, evaluated_once, parse_json_object
+from growthmill.functions.documents import JsonFields, evaluated_once, parse_json_object
 from growthmill.functions.times import epoch_millis_to_utc
 from growthmill.operators.joins import lookup
 from growthmill.runtime import shuffle_partitions
@@ -34,9 +34,9 @@ GOOD, BLANK = "good", "blank"
 REPLACEMENT_KEY = "struct(event_id, if(event_id is null, object_key, null) as file)"
 
 _FIELD_TYPES = {
-    "string": JsonField.as_text,
-    "bigint": JsonField.as_bigint,
-    "double": JsonField.as_double,
+    "string": JsonFields.as_text,
+    "bigint": JsonFields.as_bigint,
+    "double": JsonFields.as_double,
 }
 
 
@@ -60,6 +60,12 @@ def _typed_columns(fields: Mapping[str, str]) -> dict[str, tuple[str, str]]:
     return typed
 
 
+def event_types(fields: Mapping[str, str] = FEED_FIELDS) -> dict[str, str]:
+    """The type of each column of the events."""
+    kept = dict(_typed_columns(fields).values())
+    return kept | {"event_time": "timestamp_ntz", "object_key": "string"}
+
+
 def _without_byte_order_mark(lines: DataFrame) -> DataFrame:
     """A mark at the start of a file is no part of its first line. Spark's reader drops it too."""
     if "line_no" not in lines.columns:
@@ -77,6 +83,7 @@ def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS)
     """
     typed = _typed_columns(fields)
     line, record, millis = F.col("raw_line"), F.col("_record"), F.col("_millis")
+    exact = JsonFields(line, record)
     time_field = next(name for name, (column, _) in typed.items() if column == "event_time")
     verdict = (
         F.when(millis.between(0, MAX_EPOCH_MILLIS), GOOD)
@@ -87,7 +94,7 @@ def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS)
     )
 
     def read(name: str, kind: str) -> Column:
-        return _FIELD_TYPES[kind](JsonField(line, name, record[name]))
+        return _FIELD_TYPES[kind](exact, name)
 
     values = [
         (epoch_millis_to_utc(millis) if name == time_field else read(name, kind)).alias(column)

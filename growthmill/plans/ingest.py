@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from growthmill.operators.feed import (
     FEED_FIELDS,
     REPLACEMENT_KEY,
+    event_types,
     feed_file_report,
     good_events,
     inspect_feed_lines,
@@ -20,7 +21,7 @@ from growthmill.operators.feed import (
 )
 from growthmill.operators.frames import union_all
 from growthmill.operators.joins import lookup
-from growthmill.runtime import literal_frame, materialize, scratch_folder, scratch_scope
+from growthmill.runtime import materialize, scratch_folder, scratch_scope
 from growthmill.sources.delimited import load_staged_csv, stage_csv
 from growthmill.sources.feed import FeedFolder
 from growthmill.sources.inputs import SCHEMAS
@@ -111,11 +112,10 @@ def ingest_events(
 
 def stored_events(warehouse: Warehouse, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
     """The event table, with at least the columns of ``fields``. Before any load it is empty."""
-    no_lines = literal_frame(warehouse.spark, [], "object_key string, raw_line string")
-    schema = good_events(parse_feed_lines(no_lines, fields)).schema
-    stored = warehouse.table(EVENT_TABLE).read(schema)
-    missing = [field for field in schema if field.name not in stored.columns]
-    return stored.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
+    types = event_types(fields)
+    stored = warehouse.table(EVENT_TABLE).read(", ".join(map(" ".join, types.items())))
+    missing = [name for name in types if name not in stored.columns]
+    return stored.withColumns({name: F.lit(None).cast(types[name]) for name in missing})
 
 
 def validate_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
