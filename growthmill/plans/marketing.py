@@ -125,6 +125,12 @@ def publish_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     return warehouse.table(MART_TABLE).replace(mart.orderBy(CELL)).orderBy(CELL)
 
 
+def _input(
+    warehouse: Warehouse, data_dir: str, name: str, given: Mapping[str, DataFrame] | None
+) -> DataFrame:
+    return given[name] if given and name in given else scan_table(warehouse.spark, data_dir, name)
+
+
 def production_run(
     warehouse: Warehouse,
     data_dir: str,
@@ -143,8 +149,7 @@ def production_run(
     """
 
     def source(name: str) -> DataFrame:
-        is_given = given is not None and name in given
-        rows = given[name] if is_given else scan_table(warehouse.spark, data_dir, name)
+        rows = _input(warehouse, data_dir, name, given)
         if is_purged(rows, tags.get(name, ())):
             return warehouse.table(name).replace(without_soft_deletes(rows))
         return rows
@@ -165,7 +170,7 @@ def refresh_run(
     given: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Follow an earlier production run with an incremental one, and publish what it restated."""
-    mapping = scan_table(warehouse.spark, data_dir, "source_mapping")
+    mapping = _input(warehouse, data_dir, "source_mapping", given)
 
     def figures() -> DataFrame:
         mart, touches = (warehouse.table(name).read() for name in (MART_TABLE, TOUCH_TABLE))

@@ -129,7 +129,7 @@ class Table:
         if not current.number:
             self.replace(rows, notes)
             return
-        is_matched_alike = (current.key, current.precedence) == (key, precedence)
+        is_matched_alike = (current.key, current.precedence) in ((key, precedence), (None, None))
         if len(current.upserts) >= UPSERTS_PER_COMPACTION or not is_matched_alike:
             self.compact()
             current = self._current()
