@@ -86,18 +86,20 @@ class SubstringTables:
         is_new = np.ones(len(self._codes), bool)
         for radius in range(self._bits + 1):
             rows = self._probe(code, *divmod(radius, len(self._tables)))
-            rows = rows[is_new[rows]]
+            rows = rows.compress(is_new.take(rows))
             is_new[rows] = False
-            waiting = np.append(waiting, rows)
-            distances = np.append(distances, np.bitwise_count(self._codes[rows] ^ np.uint64(code)))
-            yield waiting[distances == radius]
+            differences = np.bitwise_count(self._codes.take(rows) ^ np.uint64(code))
+            waiting = np.concatenate([waiting, rows])
+            distances = np.concatenate([distances, differences])
+            yield waiting.compress(distances == radius)
 
     def _probe(self, code: int, n_flips: int, table: int) -> np.ndarray:
         """The rows whose substring differs from the code's in exactly ``n_flips`` bits."""
         start, flips, sizes, ends, rows = self._tables[table]
         buckets = flips[n_flips] ^ ((code >> start) % len(sizes))
-        counts = sizes[buckets]
-        return rows[np.repeat(ends[buckets] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        counts = sizes.take(buckets)
+        shifts = (ends.take(buckets) - counts.cumsum()).repeat(counts)
+        return rows.take(shifts + np.arange(len(shifts)))
 
 
 def _radius_by_angle(bits: int, recall: float) -> np.ndarray:
@@ -117,22 +119,28 @@ class _Shard:
         self._tables = SubstringTables(rows["code"].to_numpy().view(np.uint64), bits)
         self._radius_by_angle = radius_by_angle
         norms = np.hypot.reduce(self._vectors, axis=1, initial=0.0)
-        self._shortest, self._longest = norms.min(), norms.max()
+        self._shortest, self._longest = float(norms.min()), float(norms.max())
+        self._rough_vectors = (self._vectors / self._longest).astype(np.float32)
+        self._rough_error = (dimension + 2) * float(np.finfo(np.float32).eps)
 
     def search(self, query_id: int, query: np.ndarray, code: int, k: int) -> pa.RecordBatch:
         ids, scores, reach = np.empty(0, np.int64), np.empty(0), self._radius_by_angle[-1]
         query_norm = math.hypot(*query)
+        rough_query, rough_bar = (query / query_norm).astype(np.float32), -math.inf
         for radius, rows in enumerate(self._tables.rings(code)):
+            # Single precision rules out most rows, with an allowance for its greatest error.
+            rows = rows.compress(self._rough_vectors.take(rows, axis=0) @ rough_query >= rough_bar)
             if len(rows := rows[self._ids[rows] != query_id]):
                 # Unlike a matrix product, this gives equal vectors exactly equal scores.
-                found = np.einsum("ij,j->i", self._vectors[rows], query)
-                may_enter = found >= (scores[-1] if len(ids) == k else -math.inf)
-                ids = np.append(ids, self._ids[rows[may_enter]])
-                scores = np.append(scores, found[may_enter])
+                exact = np.einsum("ij,j->i", self._vectors[rows], query)
+                ids = np.concatenate([ids, self._ids[rows]])
+                scores = np.concatenate([scores, exact])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
                 if len(ids) == k:
-                    reach = self._reach(scores[-1] / query_norm)
+                    projection = float(scores[-1]) / query_norm
+                    reach = self._reach(projection)
+                    rough_bar = projection / self._longest - self._rough_error
             if radius >= reach:
                 break
         return pa.record_batch([np.full(len(ids), query_id), ids, scores], schema=_FOUND)
@@ -140,8 +148,8 @@ class _Shard:
     def _reach(self, projection: float) -> int:
         """The radius for the widest angle at which a row could project this far on the query."""
         cosine = projection / (self._longest if projection > 0 else self._shortest)
-        angle = np.arccos(np.clip(cosine, -1, 1))
-        return self._radius_by_angle[np.searchsorted(_ANGLES[:-1], angle)]
+        angle = math.acos(min(1.0, max(-1.0, cosine)))
+        return self._radius_by_angle[_ANGLES[:-1].searchsorted(angle)]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
