@@ -20,9 +20,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut shared lines out of the texts and correct ``n_chars``. An emptied document stays."""
-    packed = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    cleaned = line_dedup.dedupe_lines(packed)
-    columns = {name: F.col("original")[name] for name in docs.columns} | {"text": F.col("text")}
+    others = F.struct("*").dropFields("text").alias("others")
+    cleaned = line_dedup.dedupe_lines(docs.select("doc_id", "text", others))
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(F.col("n_dropped") > 0, length).otherwise(columns["n_chars"])
