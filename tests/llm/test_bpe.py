@@ -13,7 +13,13 @@ from hypothesis import strategies as st
 
 from growthmill.llm import bpe, queries
 from growthmill.llm.tables import read_table
-from tests.llm.corpus import assert_clashes_kept, documents_frame, odd_documents, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    documents_frame,
+    odd_documents,
+    prose,
+    with_clashes,
+)
 from tests.support import frame, rows_of
 
 
@@ -79,6 +85,12 @@ def test_vocabularies_with_ranks_in_any_order(seed):
         assert codec.encode(text).tolist() == encode(text)
 
 
+def test_a_full_memo_changes_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 8)
+    codec, encode = both_encoders(read_ranks(bpe.RANKS_FILE))
+    assert codec.encode(prose(0, 2000)).tolist() == encode(prose(0, 2000))
+
+
 def test_odd_rows_come_back_whole(spark):
     codec, rows = bpe.load_codec(spark), odd_documents()
     documents = with_clashes(documents_frame(spark, rows), "token_ids", "decoded")
