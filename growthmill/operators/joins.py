@@ -20,6 +20,9 @@ PIECES_PER_PARTITION = 32
 # A change's number, from 1, and whether it only removes the rows of its key.
 CHANGE, CLEARS = "_change", "_clears"
 
+# In a summary with one row per key, the number of facts that have the key.
+KEY_ROWS = "_key_rows"
+
 _SALT = "_salt"
 
 
@@ -46,16 +49,18 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
+def _row_counts(frame: DataFrame, value: Column) -> DataFrame:
+    """The ``rows`` of each ``value``, and their total under null. Exact if the frame has counts."""
+    if KEY_ROWS in frame.columns:
+        counts = frame.select(value.alias("value"), F.col(KEY_ROWS).alias("rows"))
+        return counts.union(counts.agg(F.lit(None), F.zeroifnull(F.sum("rows"))))
+    sample = frame.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
+    return sample.rollup("value").agg(F.count("*").alias("rows"))
+
+
 def _heavy_shares(frame: DataFrame, value: Column, min_share: float) -> dict:
-    """The values that hold more than a share of a sample's rows, with their shares."""
-    counts = (
-        frame.select(value.alias("value"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("value")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"))
-        .take(MAX_SALTED_KEYS + 1)
-    )
+    """The values that hold more than a share of the rows, with their shares."""
+    counts = _row_counts(frame, value).orderBy(F.desc("rows")).take(MAX_SALTED_KEYS + 1)
     total = max((row.rows for row in counts), default=0)
     shares = {row.value: row.rows / total for row in counts if row.value is not None}
     return {value: share for value, share in shares.items() if share > min_share}
@@ -95,6 +100,7 @@ def lookup(
 
     Heavy keys are found in a sample, which affects the balance but never the result.
     ``sample_from`` names a frame with the same heavy keys that is cheaper to read than the facts.
+    If that is a summary with ``KEY_ROWS``, its exact counts are used instead of a sample.
     """
     keys = _names(on)
     small = [fits_broadcast(dimension) for dimension in dimensions]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions.times import month_of
-from growthmill.operators.joins import lookup
+from growthmill.operators.joins import KEY_ROWS, lookup, measured
 
 RECEIVED, FAILED = "received", "failed"
 
@@ -31,13 +31,24 @@ def user_sources(users: DataFrame) -> DataFrame:
     return users.select("user_id", F.col("first_touch_source").alias("source"))
 
 
-def join_by_user(orders: DataFrame, *per_user: DataFrame) -> DataFrame:
-    """Add columns that have one value per user, spreading the orders of a heavy account."""
-    return lookup(orders, *per_user, on="user_id", spread_by=["submitted_at_utc", "order_total"])
+def join_by_user(
+    orders: DataFrame, *per_user: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add columns that have one value per user, spreading the orders of a heavy account.
+
+    Heavy accounts are read from the ``KEY_ROWS`` of ``counts``, or else found in a sample.
+    """
+    spread_by = ["submitted_at_utc", "order_total"]
+    return lookup(orders, *per_user, on="user_id", spread_by=spread_by, sample_from=counts)
 
 
-def _mark_first(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("is_first_order", F.col("submitted_at_utc") == F.col("first_order_at"))
+def _with_first_order(orders: DataFrame, *per_user: DataFrame) -> DataFrame:
+    """One pass over the orders finds both each user's first order and the heavy accounts."""
+    can_be_first = (F.col("status") == RECEIVED) & F.col("user_id").isNotNull()
+    first = F.min(F.when(can_be_first, F.col("submitted_at_utc"))).alias("first_order_at")
+    summary = measured(orders.groupBy("user_id").agg(first, F.count("*").alias(KEY_ROWS)))
+    joined = join_by_user(orders, summary.drop(KEY_ROWS), *per_user, counts=summary)
+    return joined.withColumn("is_first_order", F.col("submitted_at_utc") == F.col("first_order_at"))
 
 
 def flag_first_order(orders: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def flag_first_order(orders: DataFrame) -> DataFrame:
     Only times are compared, so every order at that instant is first, whatever its status. The flag
     is null for guests, for orders without a time and for users without a received order.
     """
-    return _mark_first(join_by_user(orders, first_order_times(orders)))
+    return _with_first_order(orders)
 
 
 def attribute_first_touch(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -56,5 +67,5 @@ def attribute_first_touch(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def attribute_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Flag first orders and add ``source`` and ``month``, moving the orders once at most."""
-    joined = join_by_user(orders, first_order_times(orders), user_sources(users))
-    return _mark_first(joined).withColumn("month", month_of("submitted_at_utc"))
+    attributed = _with_first_order(orders, user_sources(users))
+    return attributed.withColumn("month", month_of("submitted_at_utc"))

@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from growthmill.operators.joins import changed_rows, fits_broadcast, lookup, measured, upsert_by_key
+from growthmill.operators.joins import (
+    KEY_ROWS,
+    changed_rows,
+    fits_broadcast,
+    lookup,
+    measured,
+    upsert_by_key,
+)
 from growthmill.runtime import materialize
 from tests.support import frame, plan_of, rows_of, session_settings
 
@@ -42,6 +49,16 @@ def test_no_task_gets_the_whole_heavy_key(spark, large_scale, heavy_key, inputs,
     assert max(row.rows for row in sizes.collect()) < ROWS / 5
 
 
+@pytest.mark.parametrize("heavy_key", [7, None])
+def test_exact_counts_find_the_heavy_key_too(spark, large_scale, heavy_key):
+    facts = skewed_facts(spark, heavy_key)
+    counts = facts.groupBy("key").agg(F.count("*").alias(KEY_ROWS))
+    joined = lookup(facts, dimension(spark), on="key", spread_by="id", sample_from=counts)
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("label"))
+    loads = [row.rows for row in sizes.collect()]
+    assert sum(loads) == ROWS and max(loads) < ROWS / 5
+
+
 def test_dimensions_share_one_shuffle_of_the_facts(spark, large_scale):
     other = dimension(spark).withColumnRenamed("label", "other").where("key > 1")
     facts = skewed_facts(spark, 7).withColumn("key", F.col("key").cast("int"))

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from growthmill.operators import audit, feed, mart, touches
+from growthmill.operators.orders import attribute_orders
 from growthmill.plans.lifetime import all_customers
 from growthmill.plans.marketing import incremental_lookback
 from growthmill.queries.audit import run_history
@@ -29,6 +31,21 @@ def test_the_mart_has_no_window_or_product_and_reads_few_columns(spark, data_dir
     assert not columns_read(plan) & {"order_id", "campaign", "payment_status", "_soft_deleted"}
 
 
+def test_a_salted_attribution_reads_the_orders_only_twice(spark, data_dir):
+    orders, n_read = scan_table(spark, data_dir, "app_orders"), spark.sparkContext.accumulator(0)
+    heavy = F.when(F.col("order_id") % 3 == 0, 1).otherwise(F.col("user_id"))
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    watched = orders.withColumn("user_id", heavy).mapInArrow(tally, orders.schema)
+    attributed = attribute_orders(watched, scan_table(spark, data_dir, "app_users"))
+    assert "_salt" in plan_of(attributed)
+    assert 2 * len(attributed.collect()) == n_read.value == 2 * orders.count()
+
+
 def test_touches_take_one_shuffle_and_no_window(spark, data_dir):
     events, _ = clickstream(spark, data_dir)
     hits = touches.extract_utm(events).withColumnRenamed("visitor_id", "stitched_id")
