@@ -28,8 +28,19 @@ def _host(url: str) -> Column:
     return F.nullif(F.btrim(ascii_lower(F.regexp_extract(url, _URL, 1)), F.lit("*.")), F.lit(""))
 
 
+def _n_labels(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
+def _unescaped(segment: Column) -> Column:
+    """Undo percent-escapes, unless they are malformed, are not UTF-8 or stand for a slash."""
+    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    return F.when(segment.contains("%") & ~decoded.rlike("[/\ufffd]"), decoded).otherwise(segment)
+
+
 def _segments(url: str) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    as_written = F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    return F.transform(as_written, _unescaped)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -79,10 +90,14 @@ def _capture_key() -> Column:
 
 def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each capture's ``key`` with every ``pattern`` that covers it and was ever listed."""
-    most_labels = intervals.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    suffixes = (F.substring_index("host", ".", -count) for count in range(1, most_labels + 1))
-    domains = captures.withColumn("host", _host("key.url")).select(
-        "key", F.explode(F.array_distinct(F.array(*suffixes))).alias("domain")
+    most_labels = F.lit(intervals.agg(F.max(_n_labels("domain"))).first()[0] or 1)
+    lengths = F.sequence(F.lit(1), F.least(_n_labels("host"), most_labels))
+    suffix = F.call_function("substring_index", "host", F.lit("."), -F.col("n_labels"))
+    domains = (
+        captures.withColumn("host", _host("key.url"))
+        .where(F.col("host").isNotNull())
+        .withColumn("n_labels", F.explode(lengths))
+        .select("key", suffix.alias("domain"))
     )
     path = F.slice(_segments("key.url"), 1, F.col("depth"))
     patterns = join_measured(domains, intervals.select("domain", "depth").distinct(), "domain")
@@ -112,8 +127,9 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Adds ``blocked`` and the deciding entry's ``rule``, ``rule_action`` and ``rule_since``. The most
     specific entry decides: the longest domain, then the longest path. Hosts are compared without
-    case, port or user, and paths by whole segments with case. A capture under no active entry,
-    or that lacks a host or a time, is not blocked and has no rule. Times are in one zone.
+    case, port or user, and paths by whole segments, with case and with percent-escapes undone. A
+    capture under no active entry, or that lacks a host or a time, is not blocked and has no rule.
+    Times are in one zone.
 
     Captures and intervals meet in one range-partitioned sort, so neither a host with a third of the
     captures nor a pattern with a long history ends up in one task.

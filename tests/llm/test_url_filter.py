@@ -77,6 +77,27 @@ def test_odd_captures(spark):
     assert kept.columns == captures.columns and kept.count() == len(allowed) + 1
 
 
+def blocked_among(spark, urls, patterns):
+    captures = frame(spark, CAPTURES, [(url, day(1)) for url in urls])
+    entries = frame(spark, ENTRIES, [(pattern, "block", day(0)) for pattern in patterns])
+    return {row.url for row in evaluate_captures(captures, entries).collect() if row.blocked}
+
+
+def test_escapes_neither_hide_a_path_nor_confuse_two(spark):
+    listed = ["ads", "%7euser", "苔", "a+b", "x/y", "caf%E9", "100%"]
+    blocked = ["%61ds/%zz", "~user", "%7Euser", "%E8%8B%94", "a%2Bb", "caf%E9", "100%", "100%25"]
+    allowed = ["%41ds", "%2561ds", "a%20b", "x%2Fy", "caf%E8"]
+    listed, blocked, allowed = (
+        {f"a.example/{path}" for path in paths} for paths in (listed, blocked, allowed)
+    )
+    assert blocked_among(spark, blocked | allowed, listed) == blocked
+
+
+def test_a_listed_domain_of_very_many_labels(spark):
+    deep = "d." * 3000 + "example"
+    assert blocked_among(spark, [f"www.{deep}", deep[2:], "d.example"], [deep]) == {f"www.{deep}"}
+
+
 def test_empty_tables(spark):
     captures = frame(spark, CAPTURES, [("a.example", day(1))])
     entries = frame(spark, ENTRIES, [("a.example", "block", day(0))])
