@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthmill.llm.frames import limit_arrow_batches, share_with_workers
+from growthmill.llm.frames import limit_arrow_batches, over_all_cores, share_with_workers
 from growthmill.llm.text import utf8
 from growthmill.runtime import ship_with_tasks
 from growthmill.sources import files
@@ -216,7 +216,7 @@ def encode_texts(documents: DataFrame, codec: ByteCodec) -> DataFrame:
         ids = [shared.value.encode(text.as_py().decode(errors="replace")) for text in texts]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    return documents.withColumn("token_ids", encode(utf8("text")))
+    return over_all_cores(documents).withColumn("token_ids", encode(utf8("text")))
 
 
 def decode_tokens(encoded: DataFrame, codec: ByteCodec) -> DataFrame:

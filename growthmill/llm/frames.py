@@ -18,6 +18,18 @@ BROADCAST_ROWS = 1_000_000
 ARROW_BATCH_BYTES = 4 << 20
 
 _HASH_STEPS = 1 << 40
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Prepare rows for costly work on each, so that a table of few files does not idle most cores.
+
+    Only a table with less than a row group per core is ever shuffled. No result depends on it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small and 0 < 2 * len(rows.inputFiles()) <= cores else rows
 
 
 def attach(

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthmill.llm.frames import attach, constant_table
+from growthmill.llm.frames import attach, constant_table, over_all_cores
 from growthmill.llm.text import WHITE_SPACE, ascii_lower, or_empty
 from growthmill.operators.joins import lookup
 from growthmill.runtime import materialize, scratch_folder, scratch_scope, shuffle_partitions
@@ -49,9 +49,8 @@ def hash_lines(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
     Lines are compared without their outer ASCII white space and with A to Z lower-cased.
     """
-    lines = documents.select(_row_key().alias("key"), "text").select(
-        "key", F.posexplode(_split_lines("text")).alias("position", "line")
-    )
+    keyed = over_all_cores(documents).select(_row_key().alias("key"), "text")
+    lines = keyed.select("key", F.posexplode(_split_lines("text")).alias("position", "line"))
     stripped = F.btrim("line", F.lit(WHITE_SPACE))
     return (
         lines.where(F.length(stripped) >= min_length)

@@ -9,7 +9,7 @@ spread over all segments. Only built-in Spark functions touch the data.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthmill.llm.frames import join_measured
+from growthmill.llm.frames import join_measured, over_all_cores
 from growthmill.llm.text import words
 from growthmill.operators.joins import lookup
 from growthmill.runtime import materialize
@@ -35,7 +35,8 @@ class PositionalIndex:
         terms = F.concat(words("text"), F.array(F.lit(None).cast("string")))
         closing_id = F.when(F.col("term").isNull(), F.col("doc_id").cast("bigint"))
         (
-            documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
+            over_all_cores(documents)
+            .select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
             .select("doc_id", "row_id", F.posexplode(terms).alias("position", "term"))
             .select("term", "row_id", "position", closing_id.alias("doc_id"))
             # One integer key lets Spark use its radix sort.

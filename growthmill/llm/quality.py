@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.llm.frames import bounded_sample, join_measured, limit_arrow_batches
+from growthmill.functions.documents import evaluated_once
+from growthmill.llm.frames import bounded_sample, join_measured, limit_arrow_batches, over_all_cores
 from growthmill.llm.text import utf8
 from growthmill.operators.joins import changed_rows
 from growthmill.runtime import materialize, scratch_scope, ship_with_tasks
@@ -185,10 +186,12 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts get the score of a text that both dictionaries compress equally well.
     """
     limit_arrow_batches(documents.sparkSession)
-    return documents.withColumn("score", _score(model))
+    return over_all_cores(documents).withColumn("score", _score(model))
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose score reaches the threshold, with all columns unchanged."""
     limit_arrow_batches(documents.sparkSession)
-    return documents.where(_score(model) >= threshold)
+    score = evaluated_once(_score(model)).alias("score")
+    scored = over_all_cores(documents).select(F.struct("*").alias("row"), score)
+    return scored.where(F.col("score") >= threshold).select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from growthmill.llm import assignments as lexer
 from growthmill.llm.assignments import Assignment, assignments
-from growthmill.llm.frames import limit_arrow_batches
+from growthmill.llm.frames import limit_arrow_batches, over_all_cores
 from growthmill.llm.text import utf8
 from growthmill.runtime import ship_with_tasks
 
@@ -139,4 +139,4 @@ def scan_secrets(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFram
         decoded = (text.as_py().decode(errors="replace") for text in texts)
         return pa.array([find_secrets(text, min_score) for text in decoded], arrow_type)
 
-    return documents.withColumn("secrets", scan(utf8("text")))
+    return over_all_cores(documents).withColumn("secrets", scan(utf8("text")))

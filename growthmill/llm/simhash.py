@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.llm.frames import limit_arrow_batches, without_keys
+from growthmill.llm.frames import limit_arrow_batches, over_all_cores, without_keys
 from growthmill.llm.text import utf8
 from growthmill.operators.components import connected_components, lowest_reachable
 from growthmill.operators.joins import lookup, measured
@@ -194,9 +194,8 @@ def near_duplicate_groups(
     as it comes. A null id never names a component, which is null only if none of its rows has one.
     """
     limit_arrow_batches(documents.sparkSession)
-    hashed = materialize(
-        documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
-    )
+    fingerprints = simhash("text", shingle_words).alias("fingerprint")
+    hashed = materialize(over_all_cores(documents).select("doc_id", fingerprints))
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     leaders = connected_components(link_fingerprints(distinct, radius, tile_size))
     linked = materialize(distinct.join(leaders.toDF("fingerprint", "leader"), "fingerprint"))
