@@ -8,6 +8,8 @@ by the exact inner product.
 
 The index is cut into shards and the queries into blocks, both of bounded size, and a task searches
 one shard for one block. Rows are dealt to shards by id, so copies of a vector overload no task.
+Shards are searched in ever larger waves, and each wave looks only for rows that can beat what the
+earlier ones found. So the radius shrinks as the index grows, and most shards return no row.
 """
 
 import math
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from growthmill.llm.frames import bounded_sample
 from growthmill.operators.ordering import top_rows
@@ -31,6 +34,8 @@ BLOCK_QUERIES = 32_768
 TARGET_RECALL = 0.95
 
 _ROTATION_STEPS = 30
+_NOT_MET = CODE_BITS + 1
+_WAVE_GROWTH = 4
 _TASKS_PER_PARTITION = 4
 _ANGLES = np.linspace(0, math.pi, 721)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -82,16 +87,11 @@ class SubstringTables:
         Each step widens the probe of one table by one bit. A row that no probe has met by then
         differs by more in every substring, and so lies outside the current radius.
         """
-        waiting, distances = np.empty(0, np.int64), np.empty(0, np.uint8)
-        is_new = np.ones(len(self._codes), bool)
+        distances = np.full(len(self._codes), _NOT_MET, np.uint8)
         for radius in range(self._bits + 1):
             rows = self._probe(code, *divmod(radius, len(self._tables)))
-            rows = rows.compress(is_new.take(rows))
-            is_new[rows] = False
-            differences = np.bitwise_count(self._codes.take(rows) ^ np.uint64(code))
-            waiting = np.concatenate([waiting, rows])
-            distances = np.concatenate([distances, differences])
-            yield waiting.compress(distances == radius)
+            distances[rows] = np.bitwise_count(self._codes.take(rows) ^ code)
+            yield (distances == radius).nonzero()[0]
 
     def _probe(self, code: int, n_flips: int, table: int) -> np.ndarray:
         """The rows whose substring differs from the code's in exactly ``n_flips`` bits."""
@@ -123,33 +123,38 @@ class _Shard:
         self._rough_vectors = (self._vectors / self._longest).astype(np.float32)
         self._rough_error = (dimension + 2) * float(np.finfo(np.float32).eps)
 
-    def search(self, query_id: int, query: np.ndarray, code: int, k: int) -> pa.RecordBatch:
-        ids, scores, reach = np.empty(0, np.int64), np.empty(0), self._radius_by_angle[-1]
+    def search(
+        self, query_id: int, query: np.ndarray, code: int, bar: float, k: int
+    ) -> pa.RecordBatch:
+        """The ``k`` best rows found. Rows that score below ``bar`` are not looked for."""
+        ids, scores = np.empty(0, np.int64), np.empty(0)
         query_norm = math.hypot(*query)
-        rough_query, rough_bar = (query / query_norm).astype(np.float32), -math.inf
+        rough_query = (query / query_norm).astype(np.float32)
+        reach, rough_bar = self._limits(bar / query_norm)
         for radius, rows in enumerate(self._tables.rings(code)):
-            # Single precision rules out most rows, with an allowance for its greatest error.
-            rows = rows.compress(self._rough_vectors.take(rows, axis=0) @ rough_query >= rough_bar)
-            if len(rows := rows[self._ids[rows] != query_id]):
+            if len(rows):
+                # Single precision rules out most rows, with an allowance for its greatest error.
+                rows = rows[self._rough_vectors.take(rows, axis=0) @ rough_query >= rough_bar]
+                rows = rows[self._ids[rows] != query_id]
+            if len(rows):
                 # Unlike a matrix product, this gives equal vectors exactly equal scores.
                 exact = np.einsum("ij,j->i", self._vectors[rows], query)
                 ids = np.concatenate([ids, self._ids[rows]])
                 scores = np.concatenate([scores, exact])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
-                if len(ids) == k:
-                    projection = float(scores[-1]) / query_norm
-                    reach = self._reach(projection)
-                    rough_bar = projection / self._longest - self._rough_error
+                if len(ids) == k and scores[-1] > bar:
+                    reach, rough_bar = self._limits(float(scores[-1]) / query_norm)
             if radius >= reach:
                 break
         return pa.record_batch([np.full(len(ids), query_id), ids, scores], schema=_FOUND)
 
-    def _reach(self, projection: float) -> int:
-        """The radius for the widest angle at which a row could project this far on the query."""
+    def _limits(self, projection: float) -> tuple[int, float]:
+        """The widest radius and lowest rough score of a row that projects this far on the query."""
         cosine = projection / (self._longest if projection > 0 else self._shortest)
         angle = math.acos(min(1.0, max(-1.0, cosine)))
-        return self._radius_by_angle[_ANGLES[:-1].searchsorted(angle)]
+        reach = self._radius_by_angle[_ANGLES[:-1].searchsorted(angle)]
+        return reach, projection / self._longest - self._rough_error
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -229,32 +234,58 @@ class CodeIndex:
                 return _FOUND.empty_table()
             shard = _Shard(rows, dimension, reach, bits)
             codes = block["code"].to_numpy().view(np.uint64).tolist()
-            asked = zip(block["vec_id"].to_pylist(), _matrix(block["embedding"], dimension), codes)
+            vectors = _matrix(block["embedding"], dimension)
+            asked = zip(block["vec_id"].to_pylist(), vectors, codes, block["bar"].to_pylist())
             found = [shard.search(*query, k) for query in asked]
             return pa.Table.from_batches(found).combine_chunks()
 
         spark, asked = queries.sparkSession, _encoded(queries, self.rotation)
         n_shards = max(1, math.ceil(self.rows.count() / shard_rows))
-        # Every block costs a copy of the index, so blocks are small only to keep all cores busy.
-        for_cores = math.ceil(spark.sparkContext.defaultParallelism / n_shards)
-        n_blocks = max(for_cores, math.ceil(asked.count() / block_queries))
-        n_tasks = min(n_shards * n_blocks, _TASKS_PER_PARTITION * shuffle_partitions(spark))
-        shards = _deal(self.rows, _own(n_shards), _every(n_blocks), n_blocks, n_tasks)
-        blocks = _deal(asked, _every(n_shards), _own(n_blocks), n_blocks, n_tasks)
-        found = shards.cogroup(blocks).applyInArrow(
-            search_shard, "query_id bigint, vec_id bigint, score double"
-        )
-        return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k).select(
-            "query_id", F.col("position").alias("rank"), "vec_id", "score"
-        )
+        fewest_blocks = math.ceil(asked.count() / block_queries)
+
+        def search_wave(wave: range, barred: DataFrame) -> DataFrame:
+            # Every block costs a copy of the shards, so blocks are small only to keep cores busy.
+            for_cores = math.ceil(spark.sparkContext.defaultParallelism / len(wave))
+            n_blocks = max(for_cores, fewest_blocks)
+            n_tasks = min(len(wave) * n_blocks, _TASKS_PER_PARTITION * shuffle_partitions(spark))
+            rows = self.rows.where(_own(n_shards).between(wave[0], wave[-1]))
+            shards = _deal(rows, _own(n_shards), _each_of(range(n_blocks)), n_blocks, n_tasks)
+            blocks = _deal(barred, _each_of(wave), _own(n_blocks), n_blocks, n_tasks)
+            return shards.cogroup(blocks).applyInArrow(search_shard, from_arrow_schema(_FOUND))
+
+        first, *later = _waves(n_shards)
+        best = _ranked(search_wave(first, asked.withColumn("bar", F.lit(-math.inf))), k)
+        for wave in later:
+            best = materialize(best)
+            found = search_wave(wave, _with_bars(asked, best.where(F.col("rank") == k)))
+            best = _ranked(found.unionByName(best.drop("rank")), k)
+        return best
+
+
+def _waves(n_shards: int) -> list[range]:
+    ends = [_WAVE_GROWTH]
+    while ends[-1] < n_shards:
+        ends.append(ends[-1] * _WAVE_GROWTH)
+    return [range(start, min(end, n_shards)) for start, end in pairwise([0, *ends])]
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+
+def _with_bars(asked: DataFrame, last_places: DataFrame) -> DataFrame:
+    """Add the score that a row must reach to enter a query's result. Until it is full, any does."""
+    bars = last_places.select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar"))
+    return asked.join(bars, "vec_id", "left").fillna(-math.inf, "bar")
 
 
 def _own(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count))
 
 
-def _every(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("bigint"), F.lit(numbers[-1])))
 
 
 def _deal(rows: DataFrame, shard: Column, block: Column, n_blocks: int, n_tasks: int):

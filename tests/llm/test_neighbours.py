@@ -45,6 +45,24 @@ def test_recall_with_uneven_lengths_over_shards_and_blocks(spark, dimension, shi
     assert neighbours.recall(found, exact_pairs(spark, np.arange(900), vectors, 10, 10)) >= 0.95
 
 
+@pytest.mark.parametrize("k", [3, 70])
+def test_waves_of_shards_lose_no_neighbour_and_break_ties_alike(spark, k):
+    vectors = np.random.default_rng(k).choice([-2.0, -1.0, 1.0, 2.0], size=(200, 3))
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    asked = rows.where("vec_id % 10 = 0")
+    found = CodeIndex.build(rows).search(asked, k, radius=neighbours.CODE_BITS, shard_rows=10)
+    exact = exact_pairs(spark, np.arange(200), vectors, 10, k)
+    assert rows_of(found, "query_id", "vec_id") == rows_of(exact)
+
+
+def test_recall_when_earlier_waves_narrow_the_radius(spark):
+    vectors = np.random.default_rng(0).normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    found = CodeIndex.build(rows).search(rows.where("vec_id % 50 = 0"), 10, shard_rows=200)
+    assert neighbours.recall(found, exact_pairs(spark, np.arange(4000), vectors, 50, 10)) >= 0.95
+
+
 @pytest.mark.parametrize("bits, count", [(64, 3000), (64, 1), (13, 500), (1, 5)])
 def test_probing_finds_every_code_at_every_distance(bits, count):
     codes = np.random.default_rng(bits).integers(0, 2**bits, count, np.uint64)
