@@ -12,6 +12,7 @@ Shards are searched in ever larger waves, and each wave looks only for rows that
 earlier ones found. So the radius shrinks as the index grows, and most shards return no row.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,13 +20,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from growthmill.llm.frames import bounded_sample
 from growthmill.operators.ordering import top_rows
 from growthmill.runtime import materialize, ship_with_tasks, shuffle_partitions
+from growthmill.sources import files
 
 CODE_BITS = 64
 SAMPLE_ROWS = 10_000
@@ -203,6 +205,18 @@ class CodeIndex:
         rotation = learn_rotation(_matrix(sample, dimension), min(CODE_BITS, dimension))
         return cls(rotation, _encoded(vectors, rotation))
 
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder. It cannot be loaded until it is complete."""
+        self.rows.write.parquet(f"{folder}/rows")
+        rotation = json.dumps(self.rotation.tolist())
+        files.publish_text(self.rows.sparkSession, folder, "rotation.json", rotation)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CodeIndex":
+        """Open a saved index."""
+        rotation = json.loads(files.read_text(spark, f"{folder}/rotation.json"))
+        return cls(np.array(rotation), spark.read.parquet(f"{folder}/rows"))
+
     def search(
         self,
         queries: DataFrame,

@@ -7,6 +7,7 @@ margin would fade with its length. An isotonic fit (Zadrozny and Elkan, KDD 2002
 that the dictionaries have not seen turns the margin into the probability of a good label.
 """
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -15,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmill.functions.documents import evaluated_once
@@ -23,6 +24,7 @@ from growthmill.llm.frames import bounded_sample, join_measured, limit_arrow_bat
 from growthmill.llm.text import utf8
 from growthmill.operators.joins import changed_rows
 from growthmill.runtime import materialize, scratch_scope, ship_with_tasks
+from growthmill.sources import files
 
 THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 4000
@@ -35,6 +37,7 @@ _LEVEL = 5
 _ALLOWANCE_BYTES = 4
 # The trainer's segment and match lengths. Fixing them skips its search for both.
 _TRAINER = {"k": 256, "d": 8}
+_MODEL_FILE = "quality_model.json"
 
 ship_with_tasks(__name__)
 
@@ -172,6 +175,20 @@ def _calibrated(model: QualityModel, unseen: DataFrame, totals: dict[int, int])
     return replace(model, curve=isotonic_curve(points))
 
 
+def save_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Keep a model for later sessions. A folder that already holds one is refused."""
+    good, bad = model.good_dictionary.hex(), model.bad_dictionary.hex()
+    text = json.dumps({"good": good, "bad": bad, "curve": model.curve})
+    files.publish_text(spark, folder, _MODEL_FILE, text)
+
+
+def load_model(spark: SparkSession, folder: str) -> QualityModel:
+    """Read a saved model, which gives the same scores as before."""
+    stored = json.loads(files.read_text(spark, f"{folder}/{_MODEL_FILE}"))
+    good, bad = bytes.fromhex(stored["good"]), bytes.fromhex(stored["bad"])
+    return QualityModel(good, bad, [tuple(point) for point in stored["curve"]])
+
+
 def _score(model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -91,6 +91,14 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 
+def test_a_saved_index_finds_the_same(spark, tmp_path):
+    rows = frame(spark, VECTORS, enumerate(np.random.default_rng(0).normal(size=(50, 8)).tolist()))
+    index = CodeIndex.build(rows)
+    index.save(str(tmp_path))
+    loaded = CodeIndex.load(spark, str(tmp_path))
+    assert rows_of(loaded.search(rows, 3, radius=2)) == rows_of(index.search(rows, 3, radius=2))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_nothing_to_find(spark, rows):
     vectors = frame(spark, VECTORS, rows)

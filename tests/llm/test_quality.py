@@ -63,6 +63,13 @@ def test_every_row_gets_a_score_of_its_text_alone(spark, model):
         assert 0 <= row.score <= 1 and row.score == model.scores([(row.text or "").encode()])[0]
 
 
+def test_a_saved_model_comes_back_equal_and_is_never_replaced(spark, model, tmp_path):
+    quality.save_model(spark, model, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        quality.save_model(spark, quality.QualityModel(b"", b""), str(tmp_path))
+    assert quality.load_model(spark, str(tmp_path)) == model
+
+
 def test_a_text_is_judged_whole_at_any_length(spark, model):
     rows = [(1, prose(500, 20_000)), (2, f"{prose(501, 300)} {junk(502, 20_000)}"), (3, junk(503))]
     assert rows_of(quality.keep_good(documents_frame(spark, rows), model), "doc_id") == [(1,)]
