@@ -7,16 +7,17 @@ text. It takes the longest token at each position, and backs off to shorter ones
 clash. Each prefix has only one such sequence, so no position is entered twice.
 
 The tokens at all positions come from one pass of an Aho-Corasick automaton. That library matches
-strings, so bytes are mapped to the Latin-1 characters with the same numbers.
+strings, so bytes are mapped to the Latin-1 characters with the same numbers. Each distinct piece of
+a batch of texts is searched once, and the short ones take their steps together, as NumPy arrays.
 """
 
 import base64
 import math
 import os
 import sys
-from array import array
-from collections.abc import Callable, Hashable, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, lru_cache
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -36,25 +37,34 @@ from growthmill.sources import files
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_MEMO_ENTRIES = 340_000
-_MEMO_PIECE_LENGTH = 32
+# The pairs of tokens whose compatibility is remembered. A prime number spreads them evenly.
+_MEMO_ENTRIES = 2_097_143
+_RECENT_PAIRS = 1 << 16
+_PIECES_PER_SEARCH = 1 << 15
+# A piece with more bytes is searched alone, as all the others would have to wait for it.
+_SHORT_PIECE_BYTES = 48
+_NO_TOKEN = -1
 
 ship_with_tasks(__name__)
 
 
-class _Memo(dict):
-    """Remembers a function's results, and starts afresh when it is full."""
+class _Memo:
+    """Remembers a test on numbers in a table of fixed size, where each displaces an older one."""
 
-    def __init__(self, function: Callable, keeps: Callable[[Hashable], bool] | None = None):
-        self._function, self._keeps = function, keeps
+    def __init__(self, test: Callable[[int], bool]):
+        self._test = test
+        # An entry is a number followed by one bit for the answer.
+        self._entries = np.full(_MEMO_ENTRIES, -1)
 
-    def __missing__(self, key: Hashable):
-        value = self._function(key)
-        if self._keeps is None or self._keeps(key):
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+    def __call__(self, numbers: np.ndarray) -> np.ndarray:
+        entries = self._entries[numbers % len(self._entries)]
+        unknown = np.flatnonzero(entries >> 1 != numbers)
+        if len(unknown):
+            new, repeats = np.unique(numbers[unknown], return_inverse=True)
+            answered = new << 1 | np.fromiter(map(self._test, new.tolist()), bool)
+            self._entries[new % len(self._entries)] = answered
+            entries[unknown] = answered[repeats]
+        return entries & 1 == 1
 
 
 class _Splitter:
@@ -95,22 +105,40 @@ class ByteCodec:
         tokens = [by_id.get(rank) for rank in range(max(by_id) + 1)]
         self._bytes = pa.array(tokens, pa.large_binary())
         self._tokens = [(token or b"").decode("latin-1") for token in tokens]
-        self._lengths = [len(token) for token in self._tokens]
-        self._shorter = [self._longest_proper_prefix(token) for token in self._tokens]
-        self._automaton = ahocorasick.Automaton()
+        self._lengths = np.array([len(token) for token in self._tokens])
+        self._shorter = np.array([self._longest_proper_prefix(token) for token in self._tokens])
+        # Tokens of one and two bytes match nearly everywhere, so tables spare the automaton those.
+        self._one_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._two_bytes = self._one_byte.repeat(256).reshape(256, 256)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, rank in self._ids.items():
-            self._automaton.add_word(token, (rank, len(token) - 1))
+            if len(token) == 2:
+                self._two_bytes[ord(token[0]), ord(token[1])] = rank
+            elif len(token) > 2:
+                self._automaton.add_word(token, rank)
         self._automaton.make_automaton()
-        self._histories = _Memo(self._merge_history)
-        self._compatible = _Memo(self._stay_apart)
-        self._pieces = _Memo(self._encode_piece, lambda piece: len(piece) <= _MEMO_PIECE_LENGTH)
+        self._history = cache(self._merge_history)
+        self._is_compatible = lru_cache(_RECENT_PAIRS)(self._stay_apart)
+        self._are_compatible = _Memo(self._stay_apart)
 
     def __reduce__(self):
         return type(self), self._definition
 
     def encode(self, text: str) -> np.ndarray:
-        """The token ids of a text. Each match of the split pattern is encoded on its own."""
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), np.intc)
+        """The token ids of one text. For many texts, ``encode_batch`` is far faster."""
+        return self.encode_batch([text]).flatten().to_numpy()
+
+    def encode_batch(self, texts: Iterable[str]) -> pa.ListArray:
+        """The token ids of each text. Each match of the split pattern is encoded on its own."""
+        by_text = [pa.array(self._split(text), pa.string()) for text in texts]
+        pieces = pa.chunked_array(by_text, pa.string()).combine_chunks().dictionary_encode()
+        encoded = [
+            self._encode_pieces(pieces.dictionary[start : start + _PIECES_PER_SEARCH])
+            for start in range(0, len(pieces.dictionary), _PIECES_PER_SEARCH)
+        ]
+        ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(pieces.indices)
+        first_pieces = np.cumsum([0, *map(len, by_text)])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or has a null or unknown id."""
@@ -121,9 +149,9 @@ class ByteCodec:
         joined = pc.binary_join(token_lists, pa.scalar(b"", pa.large_binary()))
         return pc.if_else(id_lists.is_valid(), joined, None).cast(pa.binary())
 
-    def _longest_proper_prefix(self, token: str) -> int | None:
+    def _longest_proper_prefix(self, token: str) -> int:
         prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
-        return next((self._ids[prefix] for prefix in prefixes if prefix in self._ids), None)
+        return next((self._ids[prefix] for prefix in prefixes if prefix in self._ids), _NO_TOKEN)
 
     def _merge_history(self, token: int) -> tuple[tuple[float, str, str], ...] | None:
         """How a token's bytes merge into it, or none if they do not.
@@ -145,7 +173,7 @@ class ByteCodec:
 
         Their merges are replayed together. They clash if the two parts at the seam merge first.
         """
-        left, right = map(self._histories.__getitem__, divmod(pair, len(self._tokens)))
+        left, right = map(self._history, divmod(pair, len(self._tokens)))
         if left is None or right is None:
             return False
         left_step = right_step = 0
@@ -161,31 +189,73 @@ class ByteCodec:
             else:
                 return True
 
-    def _encode_piece(self, piece: str) -> bytes:
-        """The ids of one piece, packed as C integers."""
-        symbols = piece.encode().decode("latin-1")
-        if symbols in self._ids:
-            return array("i", [self._ids[symbols]]).tobytes()
-        size, n_tokens = len(symbols), len(self._tokens)
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        # Matches come in the order of their ends, so the last at each start is the longest.
-        longest = [None] * (size + 1)
-        for last, (token, reach) in self._automaton.iter(symbols):
-            longest[last - reach] = token
-
-        chosen, position, token = [], 0, longest[0]
-        while position < size:
-            if token is None:
-                token = chosen.pop()
-                position -= lengths[token]
-                token = shorter[token]
-            elif not chosen or compatible[chosen[-1] * n_tokens + token]:
-                chosen.append(token)
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        """The ids of each piece. Positions count the bytes of all pieces, laid end to end."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), "")[0]
+        sizes = pc.binary_length(pieces).to_numpy()
+        bounds = np.append(0, sizes.cumsum())
+        starts, ends = bounds[:-1], bounds[1:]
+        room = ends.repeat(sizes) - np.arange(ends[-1])
+        longest = self._longest_tokens(joined.as_buffer().to_pybytes(), room)
+
+        # Each chosen token is noted at the position of its last byte.
+        chosen = np.full(len(room), _NO_TOKEN)
+        is_short = (sizes > 0) & (sizes <= _SHORT_PIECE_BYTES)
+        self._search_together(longest, chosen, starts[is_short], ends[is_short])
+        for start, end in zip(starts[~is_short], ends[~is_short]):
+            self._search_alone(longest[start : end + 1], chosen[start:end])
+        places = np.flatnonzero(chosen != _NO_TOKEN)
+        ids = pa.array(chosen[places], pa.int32())
+        return pa.ListArray.from_arrays(places.searchsorted(bounds), ids)
+
+    def _longest_tokens(self, data: bytes, room: np.ndarray) -> np.ndarray:
+        """At each position, the longest token of at most ``room`` bytes; after the last, none."""
+        codes = np.frombuffer(data, np.uint8)
+        pairs = self._two_bytes[codes, np.roll(codes, -1)]
+        longest = np.where(room > 1, pairs, self._one_byte[codes])
+        matches = self._automaton.iter(data.decode("latin-1")) if len(self._automaton) else ()
+        lasts, tokens = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        lengths = self._lengths[tokens]
+        starts = lasts - lengths + 1
+        greatest = np.zeros_like(longest)
+        np.maximum.at(greatest, starts, np.where(lengths <= room[starts], lengths, 0))
+        wins = lengths == greatest[starts]
+        longest[starts[wins]] = tokens[wins]
+        return np.append(longest, _NO_TOKEN)
+
+    def _search_alone(self, longest: np.ndarray, chosen: np.ndarray) -> None:
+        """Fill in ``chosen`` for one piece, backing off from longest tokens where they clash."""
+        longest, lengths, shorter = map(memoryview, (longest, self._lengths, self._shorter))
+        path, position, token = [], 0, longest[0]
+        while position < len(chosen):
+            if token == _NO_TOKEN:
+                position -= lengths[path[-1]]
+                token = shorter[path.pop()]
+            elif not path or self._is_compatible(path[-1] * len(lengths) + token):
+                path.append(token)
                 position += lengths[token]
                 token = longest[position]
             else:
                 token = shorter[token]
-        return array("i", chosen).tobytes()
+        chosen[self._lengths[path].cumsum() - 1] = path
+
+    def _search_together(
+        self, longest: np.ndarray, chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> None:
+        """Like ``_search_alone``, but each pass of the loop takes a step in every open piece."""
+        position, token = starts, longest[starts]
+        while len(position):
+            previous, is_stuck = chosen[position - 1], token == _NO_TOKEN
+            fits = ~is_stuck
+            later = np.flatnonzero(fits & (position > starts))
+            fits[later] = self._are_compatible(previous[later] * len(self._lengths) + token[later])
+            chosen[position[is_stuck] - 1] = _NO_TOKEN
+            token = np.where(is_stuck, previous, token)
+            position = position + self._lengths[token] * (fits.astype(int) - is_stuck)
+            chosen[position[fits] - 1] = token[fits]
+            token = np.where(fits, longest[position], self._shorter[token])
+            rest = np.flatnonzero(position < ends)
+            position, token, starts, ends = position[rest], token[rest], starts[rest], ends[rest]
 
 
 def load_codec(
@@ -213,8 +283,7 @@ def encode_texts(documents: DataFrame, codec: ByteCodec) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(text.as_py().decode(errors="replace")) for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return shared.value.encode_batch(text.as_py().decode(errors="replace") for text in texts)
 
     return over_all_cores(documents).withColumn("token_ids", encode(utf8("text")))
 

@@ -91,6 +91,30 @@ def test_a_full_memo_changes_no_id(monkeypatch):
     assert codec.encode(prose(0, 2000)).tolist() == encode(prose(0, 2000))
 
 
+@pytest.mark.parametrize("short_piece_bytes", [0, 5, 10_000])
+def test_a_batch_gives_the_ids_of_its_texts(monkeypatch, encoders, short_piece_bytes):
+    monkeypatch.setattr(bpe, "_SHORT_PIECE_BYTES", short_piece_bytes)
+    monkeypatch.setattr(bpe, "_PIECES_PER_SEARCH", 37)
+    codec, encode = encoders
+    # Neighbouring texts whose bytes would form a token if they were joined.
+    halves = ["inter", "national", "t", "h", "e", " ", "", "\n", "\n\n"]
+    texts = ["", *halves, prose(1, 300), "=" * 200, "\x00", prose(1, 300), "苔" * 40, ""]
+    assert codec.encode_batch(texts).to_pylist() == [encode(text) for text in texts]
+
+
+def test_batches_without_pieces(encoders):
+    codec, _ = encoders
+    assert codec.encode_batch([]).to_pylist() == []
+    assert codec.encode_batch(["", ""]).to_pylist() == [[], []]
+
+
+@pytest.mark.parametrize("merges", [[], [b"ab"]])
+def test_vocabularies_without_long_tokens(merges):
+    tokens = [*(bytes([byte]) for byte in range(256)), *merges]
+    codec, encode = both_encoders({token: rank for rank, token in enumerate(tokens)})
+    assert codec.encode("\x00\x00 abba é").tolist() == encode("\x00\x00 abba é")
+
+
 def test_odd_rows_come_back_whole(spark):
     codec, rows = bpe.load_codec(spark), odd_documents()
     documents = with_clashes(documents_frame(spark, rows), "token_ids", "decoded")
