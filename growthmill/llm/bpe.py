@@ -15,7 +15,7 @@ import base64
 import math
 import os
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache, lru_cache
 from itertools import chain, pairwise
 
@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthmill.functions.documents import evaluated_once
 from growthmill.llm.frames import limit_arrow_batches, over_all_cores, share_with_workers
 from growthmill.llm.text import utf8
 from growthmill.runtime import ship_with_tasks
@@ -273,6 +274,10 @@ def load_codec(
     return ByteCodec({base64.b64decode(token): int(rank) for token, _, rank in entries}, pattern)
 
 
+def _as_strings(texts: pa.Array) -> Iterator[str]:
+    return (text.as_py().decode(errors="replace") for text in texts)
+
+
 def encode_texts(documents: DataFrame, codec: ByteCodec) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``. Null and empty texts have no ids.
 
@@ -283,9 +288,10 @@ def encode_texts(documents: DataFrame, codec: ByteCodec) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode_batch(text.as_py().decode(errors="replace") for text in texts)
+        return shared.value.encode_batch(_as_strings(texts))
 
-    return over_all_cores(documents).withColumn("token_ids", encode(utf8("text")))
+    # Spark would otherwise encode again inside every Python function that reads the ids.
+    return over_all_cores(documents).withColumn("token_ids", evaluated_once(encode(utf8("text"))))
 
 
 def decode_tokens(encoded: DataFrame, codec: ByteCodec) -> DataFrame:
@@ -301,3 +307,18 @@ def decode_tokens(encoded: DataFrame, codec: ByteCodec) -> DataFrame:
         return shared.value.decode(id_lists)
 
     return encoded.withColumn("decoded", decode("token_ids"))
+
+
+def round_trip(documents: DataFrame, codec: ByteCodec) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
+    limit_arrow_batches(documents.sparkSession)
+    shared = share_with_workers(documents.sparkSession, codec)
+    names = ["token_ids", "decoded"]
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode_batch(_as_strings(texts))
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], names)
+
+    both = encode_and_decode(utf8("text"))
+    return over_all_cores(documents).withColumns({name: both[name] for name in names})

@@ -98,9 +98,8 @@ def token_digests(round_trip: DataFrame, *more: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document to tokens and decode them again, with digests of both."""
-    codec = bpe.load_codec(spark)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), codec)
-    return token_digests(bpe.decode_tokens(encoded, codec))
+    documents = read_table(spark, data_dir, "documents")
+    return token_digests(bpe.round_trip(documents, bpe.load_codec(spark)))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 from pathlib import Path
 from random import Random
 
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     prose,
     with_clashes,
 )
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def both_encoders(ranks):
@@ -115,14 +116,26 @@ def test_vocabularies_without_long_tokens(merges):
     assert codec.encode("\x00\x00 abba é").tolist() == encode("\x00\x00 abba é")
 
 
-def test_odd_rows_come_back_whole(spark):
+def in_two_steps(documents, codec):
+    return bpe.decode_tokens(bpe.encode_texts(documents, codec), codec)
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, in_two_steps])
+def test_each_text_is_encoded_once(spark, data_dir, round_trip):
+    result = round_trip(read_table(spark, data_dir, "documents"), bpe.load_codec(spark))
+    plan = plan_of(queries.token_digests(result, "token_ids"))
+    assert len(re.findall(r"\bencode\w*\(", plan)) == 1
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, in_two_steps])
+def test_odd_rows_come_back_whole(spark, round_trip):
     codec, rows = bpe.load_codec(spark), odd_documents()
     documents = with_clashes(documents_frame(spark, rows), "token_ids", "decoded")
-    result = bpe.decode_tokens(bpe.encode_texts(documents, codec), codec).collect()
+    result = round_trip(documents, codec).collect()
     assert len(result) == len(rows)
     assert all(row.decoded == (row.text or "").encode() for row in result)
     assert_clashes_kept(result[0])
-    assert bpe.decode_tokens(bpe.encode_texts(documents.limit(0), codec), codec).collect() == []
+    assert round_trip(documents.limit(0), codec).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark):
