@@ -41,9 +41,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with their number and digests of them and their decoding."""
-    codec = bpe.load_codec(spark)
-    round_trip = bpe.decode_tokens(bpe.encode_texts(docs, codec), codec)
-    return queries.token_digests(round_trip, "token_ids")
+    return queries.token_digests(bpe.round_trip(docs, bpe.load_codec(spark)), "token_ids")
 
 
 STAGES = [
