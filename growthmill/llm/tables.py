@@ -7,6 +7,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<data_dir>/<name>.parquet`` with all its columns.
 
     The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``benchmark``
-    (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+    (item_id, text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and
+    ``conversations`` (conv_id, turn, role, text).
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
