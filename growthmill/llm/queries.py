@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmill.llm import bpe, decontamination, quality, secret_scan, simhash, warc
+from growthmill.llm.lexical_search import search
 from growthmill.llm.line_dedup import dedupe_lines
 from growthmill.llm.neighbours import CodeIndex
 from growthmill.llm.sharding import assign_shards
@@ -19,6 +20,7 @@ FOLDS = 5
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 SHARDS = 24
+SEARCH_RESULTS = 10
 
 
 def _sha256(value: Column | str) -> Column:
@@ -144,3 +146,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     return assign_shards(sizes, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(documents, items, SEARCH_RESULTS)

@@ -72,3 +72,26 @@ select page_id, strlen(payload) as payload_bytes,
     nullif(response, page_id) as refers_to
 from payloads
 """
+
+BENCHMARK_SEARCH = f"""
+with occurrences as (
+    select doc_id, unnest({_WORDS}) as term from documents
+), counts as (
+    select doc_id, term, count(*) as tf from occurrences group by all
+), figures as (
+    select *, count(*) over (partition by term) as df, sum(tf) over (partition by doc_id) as length,
+        (select count(distinct doc_id) from counts) as n_documents, sum(tf) over () as n_terms
+    from counts
+), asked as (
+    select distinct item_id, unnest({_WORDS}) as term from benchmark
+), scores as (
+    select item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::bigint
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * n_documents // n_terms)))
+    )::bigint as score
+    from figures join asked using (term) group by all
+)
+select item_id, (row_number() over (partition by item_id order by score desc, doc_id))::int as rank,
+    doc_id, score
+from scores where score > 0 qualify rank <= 10
+"""
