@@ -17,9 +17,6 @@ MAX_SALTED_KEYS = 1000
 # to partitions, so they must be small to fill them evenly.
 PIECES_PER_PARTITION = 32
 
-# A change's number, from 1, and whether it only removes the rows of its key.
-CHANGE, CLEARS = "_change", "_clears"
-
 # In a summary with one row per key, the number of facts that have the key.
 KEY_ROWS = "_key_rows"
 
@@ -130,29 +127,17 @@ def unchanged_rows(rows: DataFrame, ids: DataFrame, keys: Keys) -> DataFrame:
     return lookup(rows, unwanted, on=keys, how="left_anti").select(*rows.columns)
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """Remove the target rows whose key is in the batch, then add the whole batch.
-
-    A column that only one side has is null on the other side's rows.
-    """
-    return unchanged_rows(target, batch, keys).unionByName(batch, allowMissingColumns=True)
-
-
-def apply_changes(
-    stored: DataFrame, changes: DataFrame, key: Column, precedence: str | None = None
+def upsert_by_key(
+    target: DataFrame, batch: DataFrame, keys: Keys, precedence: str | None = None
 ) -> DataFrame:
-    """Apply a series of upserts at once: each key keeps the rows of its last ``CHANGE``.
+    """Remove the target rows whose key is in the batch, then add the whole batch.
 
-    With a ``precedence`` column, the greatest value in it decides first, a stored one included.
-    Only the changed keys are aggregated, and a null key matches nothing.
+    A column that only one side has is null on the other side's rows. With a ``precedence`` column,
+    a row of the batch is ignored if the target has its key with a greater value there.
     """
-    rank = F.struct(*([precedence] if precedence else []), CHANGE)
-    marks = {"_key": key, "_rank": rank}
-    unchanged = stored.withColumns({CHANGE: F.lit(0), CLEARS: F.lit(False)}).withColumns(marks)
-    changes = contenders = changes.withColumns(marks)
     if precedence:
-        contenders = changes.unionByName(changed_rows(unchanged, changes, "_key"))
-    winners = contenders.groupBy("_key").agg(F.max("_rank").alias("_winner"))
-    wins = F.col("_winner").isNull() | (F.col("_rank") == F.col("_winner"))
-    ranked = lookup(unchanged.unionByName(changes), winners, on="_key")
-    return ranked.where(wins & ~F.col(CLEARS)).select(*stored.columns)
+        contested = changed_rows(target, batch, keys).groupBy(*_names(keys))
+        held = measured(contested.agg(F.max(precedence).alias("_held")))
+        yields = (F.col(precedence) < F.col("_held")).eqNullSafe(True)
+        batch = measured(lookup(batch, held, on=keys).where(~yields).select(*batch.columns))
+    return unchanged_rows(target, batch, keys).unionByName(batch, allowMissingColumns=True)

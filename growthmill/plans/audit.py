@@ -14,7 +14,7 @@ from growthmill.operators.audit import (
 )
 from growthmill.operators.monitoring import source_freshness
 from growthmill.sources.inputs import scan_table, scan_tables
-from growthmill.sources.tables import Table, Warehouse
+from growthmill.sources.tables import Table, Warehouse, by_range
 
 Kind = Literal["models", "tests"]
 
@@ -23,6 +23,9 @@ AUDIT_LAYOUTS = {"models": model_audit_rows, "tests": data_test_audit_rows}
 DASHBOARD = {"models": "audit_models", "tests": "audit_tests", "freshness": "source_freshness"}
 INSPECTION = {"models": "inspected_models", "tests": "inspected_tests"}
 
+# A run has many models and tests, so the histories take fewer ids to a partition.
+BY_RUN = by_range("run_id", width=1 << 16)
+
 # The column that says when a row of each monitored source arrived.
 ARRIVAL_COLUMNS = {
     "web_events": "loaded_at_utc",
@@ -34,7 +37,7 @@ ARRIVAL_COLUMNS = {
 
 def history_table(warehouse: Warehouse, kind: Kind) -> Table:
     """The audit table that covers all runs."""
-    return warehouse.table(f"audit_{kind}_history")
+    return warehouse.table(f"audit_{kind}_history", BY_RUN)
 
 
 def load_latest_audit(

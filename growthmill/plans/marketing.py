@@ -13,7 +13,7 @@ from growthmill.operators.spend import label_spend, stack_sources
 from growthmill.operators.touches import GAP_HOURS, QUERY_STRING, TIME, utm_touches
 from growthmill.plans.purge import SOFT_DELETE_TAG, Tags, is_purged, without_soft_deletes
 from growthmill.sources.inputs import scan_table
-from growthmill.sources.tables import Table, Warehouse
+from growthmill.sources.tables import Table, Warehouse, by_day, day_partition
 
 SPEND_TABLE = "stacked_spend"
 TOUCH_TABLE = "utm_touches"
@@ -41,29 +41,22 @@ def build_stacked_spend(
     return warehouse.table(SPEND_TABLE).replace(label_spend(tagged, mapping))
 
 
-def _grouped_by_day(touches: DataFrame) -> DataFrame:
-    """Keep each day in few files, so that an incremental run can skip the others."""
-    dated = touches.withColumn("_day", F.col(TIME).cast("date"))
-    return dated.hint("rebalance", "_day").drop("_day")
+def touch_table(warehouse: Warehouse) -> Table:
+    """The touches, in a partition per day."""
+    return warehouse.table(TOUCH_TABLE, by_day(TIME))
 
 
 def rebuild_touches(
     warehouse: Warehouse, events: DataFrame, stitching: DataFrame, gap_mode: GapMode = "boundary"
 ) -> DataFrame:
     """Replace the touch table by the touches among all events."""
-    touches = utm_touches(events, stitching, gap_mode=gap_mode)
-    return warehouse.table(TOUCH_TABLE).replace(_grouped_by_day(touches))
+    return touch_table(warehouse).replace(utm_touches(events, stitching, gap_mode=gap_mode))
 
 
 def lookback_cutoff(table: Table, lookback: timedelta = LOOKBACK) -> datetime | None:
-    """The table's newest event time minus the lookback; none if the table is missing or empty."""
-    stored = table.read(f"{TIME} timestamp_ntz")
-    newest = None
-    if last_cutoff := table.notes().get("cutoff"):
-        # The newest row almost always follows the last cutoff, so older files can be skipped.
-        recent = incremental_lookback(stored, datetime.fromisoformat(last_cutoff))
-        newest = recent.agg(F.max(TIME)).first()[0]
-    newest = newest or stored.agg(F.max(TIME)).first()[0]
+    """The newest time in the table's last day, minus the lookback; none if it has no rows."""
+    last_day = table.read(f"{TIME} timestamp_ntz", table.partitions()[-1:])
+    newest = last_day.agg(F.max(TIME)).first()[0]
     return newest and newest - lookback
 
 
@@ -72,6 +65,20 @@ def incremental_lookback(events: DataFrame, cutoff: datetime | None) -> DataFram
     return events if cutoff is None else events.where(F.col(TIME) > time_literal(cutoff))
 
 
+def _redo_recent_days(
+    table: Table, events: DataFrame, stitching: DataFrame, lookback: timedelta, gap_mode: GapMode
+) -> None:
+    cutoff = lookback_cutoff(table, lookback)
+    context = incremental_lookback(events, cutoff and cutoff - timedelta(hours=GAP_HOURS))
+    touches = incremental_lookback(utm_touches(context, stitching, gap_mode=gap_mode), cutoff)
+    days = []
+    if cutoff is not None:
+        days = [day for day in table.partitions() if day >= day_partition(cutoff.date())]
+        settled = table.read(partitions=days).where(F.col(TIME) <= time_literal(cutoff))
+        touches = settled.unionByName(touches)
+    table.replace_partitions(days, touches)
+
+
 def update_touches(
     warehouse: Warehouse,
     events: DataFrame,
@@ -81,18 +88,12 @@ def update_touches(
 ) -> DataFrame:
     """Bring the touch table up to date, redoing only the lookback and what is newer.
 
-    One more gap of events is read as context, so a hit after the cutoff keeps its predecessor.
-    Events that arrive later than the lookback need ``rebuild_touches``.
+    Only the stored days from the cutoff on are read and replaced. One more gap of events is read as
+    context, so a hit after the cutoff keeps its predecessor. A table without rows is loaded in
+    full. Events that arrive later than the lookback need ``rebuild_touches``.
     """
-    table = warehouse.table(TOUCH_TABLE)
-    cutoff = lookback_cutoff(table, lookback)
-    if cutoff is None:
-        return rebuild_touches(warehouse, events, stitching, gap_mode)
-    context = incremental_lookback(events, cutoff - timedelta(hours=GAP_HOURS))
-    touches = incremental_lookback(utm_touches(context, stitching, gap_mode=gap_mode), cutoff)
-    redone = incremental_lookback(table.read(), cutoff).select("event_id")
-    table.upsert(touches, "event_id", replaced=redone, notes={"cutoff": cutoff.isoformat()})
-    return table.read()
+    _redo_recent_days(touch_table(warehouse), events, stitching, lookback, gap_mode)
+    return touch_table(warehouse).read()
 
 
 def replay_touch_updates(
@@ -101,7 +102,7 @@ def replay_touch_updates(
     """Update the touch table as runs at past times would have, and then once on all events."""
     for run_time in run_times:
         arrived = events.where(F.col("loaded_at_utc") < time_literal(run_time))
-        update_touches(warehouse, arrived, stitching)
+        _redo_recent_days(touch_table(warehouse), arrived, stitching, LOOKBACK, "boundary")
     return update_touches(warehouse, events, stitching)
 
 

@@ -22,10 +22,10 @@ from growthmill.operators.payloads import (
 )
 from growthmill.operators.scoring import residual_lifetime_value
 from growthmill.plans.lifetime import all_customers
-from growthmill.runtime import materialize
+from growthmill.runtime import materialize, scratch_scope
 from growthmill.sources.delimited import read_snapshot, write_snapshot
 from growthmill.sources.inputs import SCHEMAS
-from growthmill.sources.tables import Table, Warehouse
+from growthmill.sources.tables import Table, Warehouse, by_range
 from growthmill.sources.transports import Transport
 
 PROFILE_TABLE = "user_profiles"
@@ -67,7 +67,7 @@ class SyncResult:
 
 def state_table(warehouse: Warehouse) -> Table:
     """The profiles as they were last sent."""
-    return warehouse.table(STATE_TABLE)
+    return warehouse.table(STATE_TABLE, by_range("user_id"))
 
 
 def seed_state(warehouse: Warehouse, path: str, schema: str = SCHEMAS["profile_sent"]) -> bool:
@@ -78,7 +78,8 @@ def seed_state(warehouse: Warehouse, path: str, schema: str = SCHEMAS["profile_s
     state = state_table(warehouse)
     if state.version():
         return False
-    state.replace(read_snapshot(warehouse.spark, path, schema))
+    with scratch_scope():
+        state.replace(read_snapshot(warehouse.spark, path, schema))
     return True
 
 

@@ -4,53 +4,80 @@ Spark's overwrite mode deletes a table before it writes the new one, and cannot
 is replacing. So every write here goes to a new folder, and then a small JSON file that names the
 table's current folders is published. A job that stops earlier leaves the table as it was. Nothing
 is ever deleted, and a table must have one writer at a time.
+
+A table that changes bit by bit is partitioned. A change replaces the partitions that it touches and
+leaves all other files alone, so reading a table is always a plain scan.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthmill.operators.frames import union_all
-from growthmill.operators.joins import CHANGE, CLEARS, apply_changes
-from growthmill.runtime import literal_frame, scratch_folder
+from growthmill.operators.joins import changed_rows, unchanged_rows, upsert_by_key
+from growthmill.runtime import literal_frame, materialize, scratch_folder, scratch_scope
 from growthmill.sources import files
 
-# After this many upserts a table is compacted. That changes what a read costs, never its rows.
-UPSERTS_PER_COMPACTION = 24
+# Stray dates share the partitions of these two days, so they cannot make folders without end.
+FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2100, 1, 1)
+
+_PARTITION = "table_partition"
+_KEY = "_upsert_key"
 
 logger = logging.getLogger(__name__)
 
 
+def by_day(column: str) -> str:
+    """The SQL that partitions a table by the day of a time column."""
+    return f"least(greatest(date({column}), date'{FIRST_DAY}'), date'{LAST_DAY}')"
+
+
+def day_partition(day: date) -> str:
+    """The partition in which ``by_day`` puts a day."""
+    return min(max(day, FIRST_DAY), LAST_DAY).isoformat()
+
+
+def by_range(column: str, width: int = 1 << 22, limit: int = 1024) -> str:
+    """The SQL that partitions a table by ranges of an id. Beyond ``limit`` ranges they wrap."""
+    return f"pmod(ifnull({column}, 0) div {width}, {limit})"
+
+
 @dataclass(frozen=True)
 class _Version:
-    """One published state: folders of rows, then folders of upserts and how those are matched."""
+    """One published state."""
 
     number: int = 0
     schema: str = ""
-    parts: Sequence[str] = ()
+    folders: Sequence[str] = ()
     notes: Mapping = field(default_factory=dict)
-    upserts: Sequence[str] = ()
-    key: str | None = None
-    precedence: str | None = None
+    partition_by: str | None = None
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]
 
 
 class Table:
-    """A table in a folder.
+    """A table in a folder, written in partitions by the SQL expression ``partition_by``, if any.
 
-    Every write accepts ``notes``, a few JSON values that are published together with the rows.
-    Incremental jobs use them to remember how far the table has got.
+    Without that argument, only ``replace`` ends a stored table's partitioning. Every write accepts
+    ``notes``, a few JSON values that are published together with the rows. Incremental jobs use
+    them to remember how far the table has got.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.partition_by = partition_by
 
     def version(self) -> int:
         """The number of writes so far; 0 for a table that does not exist."""
@@ -67,48 +94,66 @@ class Table:
         """The latest value of every note since the table was last replaced."""
         return self._current().notes
 
+    def partitions(self) -> list[str]:
+        """The names of the partitions, sorted as text. An unpartitioned table has the empty one."""
+        return sorted(set(map(_partition_of, self._current().folders)))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that rows belong in."""
+        if not (partition_by := self.partition_by or self._current().partition_by):
+            return {""}
+        names = rows.select(F.expr(partition_by).cast("string")).distinct()
+        return {name for (name,) in names.collect()}
+
     def paths(self) -> list[str]:
-        """The folders in use. After ``compact`` they hold exactly the rows, for other readers."""
-        current = self._current()
-        return [f"{self.path}/data/{folder}" for folder in (*current.parts, *current.upserts)]
+        """The folders that hold exactly the current rows, for other readers."""
+        return [f"{self.path}/data/{folder}" for folder in self._current().folders]
 
     def unused_paths(self) -> list[str]:
         """The folders that hold no current rows, for a retention policy to remove."""
-        folders = files.list_names(self.spark, f"{self.path}/data")
-        return sorted({f"{self.path}/data/{folder}" for folder in folders} - set(self.paths()))
-
-    def read(self, empty_schema: StructType | str | None = None) -> DataFrame:
-        """The current rows; later writes do not change the frame.
+        written = set()
+        for name in files.list_names(self.spark, f"{self.path}/data"):
+            path = f"{self.path}/data/{name}"
+            inside = filter(_partition_of, files.list_names(self.spark, path))
+            written |= {f"{path}/{folder}" for folder in inside} or {path}
+        return sorted(written - set(self.paths()))
+
+    def read(
+        self,
+        empty_schema: StructType | str | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The current rows, or those of some partitions; later writes do not change the frame.
 
         A missing table is an error, unless ``empty_schema`` says what it would look like.
         """
         current = self._current()
         if not current.number and empty_schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        rows = self._scan(current.schema or empty_schema, current.parts)
-        if not current.upserts:
-            return rows
-        changes = self._scan(f"{current.schema}, {CHANGE} int, {CLEARS} boolean", current.upserts)
-        return apply_changes(rows, changes, F.expr(current.key), current.precedence)
+        folders = current.folders if partitions is None else self._folders(current, partitions)
+        return self._scan(current.schema or empty_schema, folders)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Replace all rows, columns and notes. Returns the stored rows."""
-        schema, earlier = _ddl(rows), _Version(self.version())
-        parts = [self._write(rows)]
-        self._publish(earlier, notes, schema=schema, parts=parts)
-        return self._scan(schema, parts)
+        self._publish(_Version(self.version()), (), rows, notes)
+        return self.read()
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add rows, which must have the table's columns."""
+        """Add rows, which must have the table's columns, in new folders."""
+        stored = self.read(rows.schema, partitions=())
+        if set(rows.columns) != set(stored.columns):
+            raise ValueError(f"{self.path} has the columns {stored.columns}, not {rows.columns}")
+        self.replace_partitions((), stored.unionByName(rows), notes)
+
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, notes: Mapping | None = None
+    ) -> None:
+        """Remove what ``read`` gives for these partitions, and add ``rows`` wherever they belong.
+
+        The table gains any new column, and a column that rows lack is null in them.
+        """
         current = self._current()
-        if current.upserts:
-            self.compact()
-            current = self._current()
-        schema = StructType.fromDDL(current.schema or _ddl(rows))
-        if set(rows.columns) != set(schema.names):
-            raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
-        parts = [*current.parts, self._write(rows.to(schema))]
-        self._publish(current, notes, schema=schema.toDDL(), parts=parts)
+        self._publish(current, self._folders(current, partitions), rows, notes)
 
     def upsert(
         self,
@@ -116,40 +161,40 @@ class Table:
         key: str,
         replaced: DataFrame | None = None,
         precedence: str | None = None,
+        keys_move: bool = True,
         notes: Mapping | None = None,
     ) -> None:
         """Put ``rows`` in place of the stored rows with the same ``key``, an SQL expression.
 
-        Only the new rows are written, and ``read`` leaves out the ones they replace. A null key
-        matches nothing. The keys in ``replaced`` lose their rows even if they get no new ones.
-        With a ``precedence`` column, stored rows that have a greater value in it stay instead.
-        The table gains any new column, and a column that rows lack is null in them.
+        This is ``upsert_by_key`` on the partitions that gain or lose a row. Keys in ``replaced``
+        lose their rows even if they get no new ones. The stored keys are scanned to find out where
+        they lie, unless ``keys_move`` is false because a key always belongs in the same partition.
         """
-        current = self._current()
-        if not current.number:
-            self.replace(rows, notes)
+        if not self.version():
+            self.replace_partitions((), rows, notes)
             return
-        is_matched_alike = (current.key, current.precedence) in ((key, precedence), (None, None))
-        if len(current.upserts) >= UPSERTS_PER_COMPACTION or not is_matched_alike:
-            self.compact()
-            current = self._current()
-        stored = StructType.fromDDL(current.schema)
-        schema = StructType([*stored, *rows.drop(*stored.names).schema.toNullable()])
-        changes = union_all(
-            frame.to(schema).withColumns({CHANGE: F.lit(current.number), CLEARS: F.lit(clears)})
-            for frame, clears in ((rows, False), (replaced, True))
-            if frame is not None
-        )
-        upserts = [*current.upserts, self._write(changes)]
-        self._publish(
-            current, notes, schema=schema.toDDL(), upserts=upserts, key=key, precedence=precedence
-        )
 
-    def compact(self) -> None:
-        """Rewrite the rows as one folder, so that reading the table is a plain scan again."""
-        current = self._current()
-        if current.upserts or len(current.parts) > 1:
-            self.replace(self.read(), current.notes)
+        def keyed(frame: DataFrame) -> DataFrame:
+            return frame.withColumn(_KEY, F.expr(key))
+
+        with scratch_scope():
+            batch = changes = keyed(materialize(rows))
+            if replaced is not None:
+                changes = union_all([batch, keyed(replaced)])
+            if keys_move:
+                changes = union_all([batch, changed_rows(keyed(self.read()), changes, _KEY)])
+            touched = self.partitions_of(changes)
+            stored = keyed(self.read(partitions=touched))
+            if replaced is not None:
+                stored = unchanged_rows(stored, keyed(replaced), _KEY)
+            merged = upsert_by_key(stored, batch, _KEY, precedence).drop(_KEY)
+            self.replace_partitions(touched, merged, notes)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders``."""
+        counts = Counter(map(_partition_of, self._current().folders))
+        if scattered := {name for name, count in counts.items() if count > max_folders}:
+            self.replace_partitions(scattered, self.read(partitions=scattered))
 
     def _current(self) -> _Version:
         if not (number := self.version()):
@@ -157,26 +202,46 @@ class Table:
         text = files.read_text(self.spark, f"{self.path}/versions/{number:010d}.json")
         return _Version(**json.loads(text))
 
+    def _folders(self, version: _Version, partitions: Collection[str]) -> Sequence[str]:
+        """Where these partitions lie. That is anywhere if the table was partitioned otherwise."""
+        if self.partition_by not in (None, version.partition_by):
+            return version.folders
+        return [folder for folder in version.folders if _partition_of(folder) in partitions]
+
     def _scan(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], schema)
         paths = (f"{self.path}/data/{folder}" for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return folder
-
-    def _publish(self, earlier: _Version, notes: Mapping | None, **changes) -> None:
-        number, notes = earlier.number + 1, {**earlier.notes, **(notes or {})}
-        text = json.dumps(asdict(replace(earlier, number=number, notes=notes, **changes)))
-        files.publish_text(self.spark, f"{self.path}/versions", f"{number:010d}.json", text)
-        logger.info("published version %d of %s", number, self.path)
-
-
-def _ddl(rows: DataFrame) -> str:
-    return rows.schema.toNullable().toDDL()
+    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
+        name = uuid.uuid4().hex
+        path = f"{self.path}/data/{name}"
+        if partition_by is None:
+            rows.write.parquet(path)
+            return [name]
+        # Rebalancing gathers a small partition in one file, and splits a large one among tasks.
+        placed = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(path)
+        return [f"{name}/{folder}" for folder in files.list_names(self.spark, path)]
+
+    def _publish(
+        self, earlier: _Version, dropped: Sequence[str], rows: DataFrame, notes: Mapping | None
+    ) -> None:
+        stored = StructType.fromDDL(earlier.schema) if earlier.schema else StructType()
+        schema = StructType([*stored, *rows.drop(*stored.names).schema.toNullable()])
+        partition_by = self.partition_by or earlier.partition_by
+        written = self._write(rows.to(schema) if earlier.schema else rows, partition_by)
+        version = _Version(
+            number=earlier.number + 1,
+            schema=schema.toDDL(),
+            folders=[*sorted(set(earlier.folders).difference(dropped)), *written],
+            notes={**earlier.notes, **(notes or {})},
+            partition_by=partition_by,
+        )
+        name, text = f"{version.number:010d}.json", json.dumps(asdict(version))
+        files.publish_text(self.spark, f"{self.path}/versions", name, text)
+        logger.info("published version %d of %s", version.number, self.path)
 
 
 @dataclass(frozen=True)
@@ -191,6 +256,6 @@ class Warehouse:
         """A new, empty warehouse that lives as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}")
+        return Table(self.spark, f"{self.path}/{name}", partition_by)

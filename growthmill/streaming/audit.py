@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from growthmill.operators.audit import attach_run, flatten_responses, winning_responses
-from growthmill.plans.audit import AUDIT_LAYOUTS, Kind, history_table
+from growthmill.plans.audit import AUDIT_LAYOUTS, BY_RUN, Kind, history_table
 from growthmill.runtime import materialize
 from growthmill.sources.tables import Warehouse
 from growthmill.streaming.batches import for_each_batch
@@ -27,20 +27,17 @@ def stream_audit_history(
     stamped with ``loaded_at``, or else with the time of their batch.
     """
     history = history_table(warehouse, kind)
-    applied = warehouse.table(f"applied_{kind}_responses")
+    applied = warehouse.table(f"applied_{kind}_responses", BY_RUN)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         offered = materialize(winning_responses(batch, kind), warehouse.spark)
-        # Runs land roughly in the order of their ids, so these bounds skip most stored files.
-        lowest, highest = offered.agg(F.min("run_id"), F.max("run_id")).first()
-        known = applied.read("run_id bigint, applied_id bigint")
-        newer = materialize(
-            offered.join(known.where(F.col("run_id").between(lowest, highest)), "run_id", "left")
-            .where(F.col("applied_id").isNull() | (F.col("response_id") > F.col("applied_id")))
-        )
+        known = applied.read("run_id bigint, applied_id bigint", applied.partitions_of(offered))
+        is_newer = F.col("applied_id").isNull() | (F.col("response_id") > F.col("applied_id"))
+        newer = materialize(offered.join(known, "run_id", "left").where(is_newer))
         elements = flatten_responses(attach_run(newer, runs), kind)
         rows = AUDIT_LAYOUTS[kind](elements, loaded_at or datetime.now(UTC))
-        history.upsert(rows, "run_id", replaced=newer.select("run_id"))
-        applied.upsert(newer.select("run_id", F.col("response_id").alias("applied_id")), "run_id")
+        history.upsert(rows, "run_id", replaced=newer.select("run_id"), keys_move=False)
+        winners = newer.select("run_id", F.col("response_id").alias("applied_id"))
+        applied.upsert(winners, "run_id", keys_move=False)
 
     return for_each_batch(responses, warehouse, f"audit_{kind}", apply)

@@ -27,10 +27,11 @@ def stream_profile_sync(
         newest = top_rows(batch, ["user_id"], [F.desc(version), "row_hash"], 1).drop("position")
         current = materialize(empty_as_null(newest), warehouse.spark)
         require_unique_users(current, "the batch")
-        previous = state.read(current.schema).join(current, "user_id", "left_semi")
+        nearby = state.read(current.schema, state.partitions_of(current))
+        previous = nearby.join(current, "user_id", "left_semi")
         result = send_due_profiles(warehouse, current, previous, receiver)
         result.raise_on_failure()
         if result.outcome == "sent":
-            state.upsert(result.due.drop("reason"), "user_id")
+            state.upsert(result.due.drop("reason"), "user_id", keys_move=False)
 
     return for_each_batch(profiles, warehouse, "profile_sync", send)

@@ -151,9 +151,10 @@ def stop_before_publishing(table_name):
 
 
 @contextmanager
-def unreadable(table):
-    """While active, any scan of a table's current files fails, as they hold made-up damage."""
-    contents = {path: path.read_bytes() for part in table.paths() for path in Path(part).iterdir()}
+def unreadable(folders):
+    """While active, any scan of the files in some folders fails, as they hold made-up damage."""
+    contents = {path: path.read_bytes() for folder in folders for path in Path(folder).iterdir()}
+    assert contents
     for path, content in contents.items():
         path.write_bytes(b"x" * len(content))
     try:

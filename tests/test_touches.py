@@ -16,10 +16,12 @@ from tests.support import (
     assert_near_quantile,
     at,
     frame,
+    plan_of,
     rows_of,
     run_sql,
     session_settings,
     stop_before_publishing,
+    unreadable,
 )
 
 EVENTS = [
@@ -84,6 +86,21 @@ def test_incremental_runs(spark, warehouse, stitching):
     assert run(within_lookback, beyond_lookback) == [1, 2, 6, 9]
 
 
+def test_an_incremental_run_touches_only_the_days_from_the_cutoff(spark, warehouse, stitching):
+    def until(last_day):
+        days = range(1, last_day + 1)
+        hits = [(day, f"v{day}", at(f"2024-01-{day:02d} 12:00"), "utm_source=a") for day in days]
+        return frame(spark, "web_events", hits)
+
+    update_touches(warehouse, until(10), stitching)
+    table = warehouse.table(TOUCH_TABLE)
+    *settled, cutoff_day, last_day = table.paths()
+    with unreadable(settled):
+        updated = update_touches(warehouse, until(12), stitching)
+    assert ids(updated) == list(range(1, 13)) and table.unused_paths() == [cutoff_day, last_day]
+    assert "Join" not in plan_of(updated) and "Exchange" not in plan_of(updated)
+
+
 def test_reach_is_within_five_percent(spark, tables):
     exact = {row[:2]: row[2:] for row in run_sql(tables, EXACT_SOURCE_REACH).fetchall()}
     estimates = queries.approx_source_reach(spark, tables).collect()
