@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from growthmill.functions.documents import JsonFields, evaluated_once, parse_json_object
 from growthmill.functions.times import epoch_millis_to_utc
 from growthmill.operators.joins import lookup
-from growthmill.runtime import shuffle_partitions
 
 FEED_PREFIX = "feed/main/events/"
 
@@ -40,16 +39,6 @@ _FIELD_TYPES = {
 }
 
 
-def spread_large_files(lines: DataFrame, min_bytes: int) -> DataFrame:
-    """Share the lines of large files among tasks; those of other files are not moved.
-
-    One task must decompress a gzip file, but it need not do the far slower parsing too.
-    """
-    is_large = F.col("file_bytes") >= min_bytes
-    shared = lines.where(is_large).repartition(shuffle_partitions(lines.sparkSession))
-    return lines.where(~is_large).unionByName(shared)
-
-
 def _typed_columns(fields: Mapping[str, str]) -> dict[str, tuple[str, str]]:
     parts = {name: column.partition(":") for name, column in fields.items()}
     typed = {name: (column, kind or "string") for name, (column, _, kind) in parts.items()}
@@ -66,13 +55,11 @@ def event_types(fields: Mapping[str, str] = FEED_FIELDS) -> dict[str, str]:
     return kept | {"event_time": "timestamp_ntz", "object_key": "string"}
 
 
-def _without_byte_order_mark(lines: DataFrame) -> DataFrame:
-    """A mark at the start of a file is no part of its first line. Spark's reader drops it too."""
-    if "line_no" not in lines.columns:
-        return lines
+def _json_text() -> Column:
+    """A line as it is parsed: a byte-order mark at the start of a file is no part of its JSON."""
     line = F.col("raw_line")
     is_marked = (F.col("line_no") == 1) & line.startswith("\ufeff")
-    return lines.withColumn("raw_line", F.when(is_marked, F.substr(line, F.lit(2))).otherwise(line))
+    return F.when(is_marked, F.substr(line, F.lit(2))).otherwise(line)
 
 
 def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
@@ -82,7 +69,7 @@ def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS)
     numeric column is null for them.
     """
     typed = _typed_columns(fields)
-    line, record, millis = F.col("raw_line"), F.col("_record"), F.col("_millis")
+    line, record, millis = F.col("_json"), F.col("_record"), F.col("_millis")
     exact = JsonFields(line, record)
     time_field = next(name for name, (column, _) in typed.items() if column == "event_time")
     verdict = (
@@ -102,25 +89,25 @@ def parse_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS)
     ]
     schema = ", ".join(f"`{name}`: string" for name in fields)
     return (
-        _without_byte_order_mark(lines)
+        lines.withColumn("_json", _json_text())
         .withColumn("_record", evaluated_once(parse_json_object(line, schema)))
         .withColumn("_millis", evaluated_once(read(time_field, "bigint")))
         .withColumn("verdict", verdict)
         .withColumn("event", F.when(F.col("verdict") == GOOD, F.struct(*values)))
-        .drop("_record", "_millis")
+        .drop("_json", "_record", "_millis")
     )
 
 
-def good_events(parsed: DataFrame) -> DataFrame:
+def good_events(parsed: DataFrame, *details: str) -> DataFrame:
     """The events of the good lines, with their file's key."""
-    return parsed.where(F.col("verdict") == GOOD).select("event.*", "object_key")
+    return parsed.where(F.col("verdict") == GOOD).select("event.*", "object_key", *details)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The bad lines, with their place as far as it is known, and the ``reason``."""
-    place = [name for name in ("object_key", "line_no") if name in parsed.columns]
+def rejected_lines(parsed: DataFrame, *details: str) -> DataFrame:
+    """The bad lines as they were, with their place and the ``reason``."""
     rejected = parsed.where(~F.col("verdict").isin(GOOD, BLANK))
-    return rejected.select(*place, "raw_line", F.col("verdict").alias("reason"))
+    reason = F.col("verdict").alias("reason")
+    return rejected.select("object_key", "line_no", "raw_line", reason, *details)
 
 
 def latest_deliveries(events: DataFrame) -> DataFrame:
@@ -131,10 +118,14 @@ def latest_deliveries(events: DataFrame) -> DataFrame:
     return kept.select(*events.columns)
 
 
+def field_names() -> Column:
+    """The ``field_names`` of a parsed line, if it is good."""
+    return F.when(F.col("verdict") == GOOD, F.json_object_keys(_json_text())).alias("field_names")
+
+
 def inspect_feed_lines(lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
     """Parse lines, and keep of their text only the ``field_names`` that the good ones have."""
-    names = F.when(F.col("verdict") == GOOD, F.json_object_keys("raw_line")).alias("field_names")
-    return parse_feed_lines(lines, fields).select("object_key", "verdict", "event", names)
+    return parse_feed_lines(lines, fields).select("object_key", "verdict", "event", field_names())
 
 
 def feed_file_report(inspected: DataFrame, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
@@ -170,6 +161,17 @@ def staged_file_name(key: Column, prefix: str = FEED_PREFIX) -> Column:
     return F.regexp_replace(F.regexp_replace(key, rf"\A{re.escape(prefix)}", ""), r"\.gz\z", ".csv")
 
 
+def unique_staged_name(key: Column, prefix: str = FEED_PREFIX) -> Column:
+    """The ``staged_file_name``, unless another key could share it or a store could refuse it.
+
+    Such a name is cut down to plain characters, and ends in a digest of the key.
+    """
+    plain = rf"\A{re.escape(prefix)}(?:[^\W_][\w=-]{{0,99}}/){{0,6}}[^\W_][\w.=-]{{0,199}}\.gz\z"
+    name = staged_file_name(key, prefix)
+    stem = F.right(F.regexp_replace(name, r"\.csv\z|[^A-Za-z0-9]+", "-"), F.lit(100))
+    return F.when(key.rlike(plain), name).otherwise(F.printf(F.lit("%s~%s.csv"), stem, F.md5(key)))
+
+
 def unloaded_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The listed files that are not in the ledger, wherever their keys sort."""
     return listing.join(ledger.select("object_key").distinct(), "object_key", "left_anti")

@@ -1,113 +1,202 @@
 """Jobs that load the event feed into the warehouse."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched
+import logging
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.operators.feed import (
     FEED_FIELDS,
+    FEED_PREFIX,
     REPLACEMENT_KEY,
     event_types,
     feed_file_report,
+    field_names,
     good_events,
-    inspect_feed_lines,
+    last_loaded_file,
     latest_deliveries,
     parse_feed_lines,
     rejected_lines,
-    spread_large_files,
+    unique_staged_name,
     unloaded_files,
 )
 from growthmill.operators.frames import union_all
-from growthmill.operators.joins import lookup
-from growthmill.runtime import materialize, scratch_folder, scratch_scope
-from growthmill.sources.delimited import load_staged_csv, stage_csv
-from growthmill.sources.feed import FeedFolder
+from growthmill.operators.joins import KEY_ROWS, lookup, unchanged_rows
+from growthmill.runtime import literal_frame, materialize, scratch_folder, scratch_scope
+from growthmill.sources.delimited import ROWS_PER_FILE
+from growthmill.sources.feed import FeedFolder, read_lines
 from growthmill.sources.inputs import SCHEMAS
-from growthmill.sources.tables import Warehouse
+from growthmill.sources.staging import load_staged_csv, stage_csv
+from growthmill.sources.tables import Warehouse, by_day
 
 EVENT_TABLE = "feed_events"
 LEDGER_TABLE = "feed_ledger"
 QUARANTINE_TABLE = "feed_quarantine"
+DAMAGE_TABLE = "feed_damaged_files"
 REJECT_TABLE = "feed_rejects"
 STAGED_TABLE = "staged_events"
 
-FILES_PER_LOAD = 20_000
-MIN_SPREAD_BYTES = 2**20
-LARGE_FILE_BYTES = 128 * 2**20
+DAMAGE_SCHEMA = "object_key string, last_modified_utc timestamp_ntz, error string"
 
+# Every load adds a folder to the ledger and reads them all. Beyond this many they are merged.
+LEDGER_FOLDERS = 32
 
-def read_event_feed(feed: FeedFolder, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
-    """Every event in the feed's files, redeliveries included, without loading anything."""
-    lines = spread_large_files(feed.read_lines(), LARGE_FILE_BYTES)
-    return good_events(parse_feed_lines(lines, fields))
+logger = logging.getLogger(__name__)
 
 
-def _load(
-    warehouse: Warehouse,
-    slices: Iterable[DataFrame],
-    fields: Mapping[str, str],
-    precedence: str | None = None,
+@dataclass(frozen=True)
+class Staging:
+    """How events pass through CSV files on their way into a table.
+
+    Each run stages in a new folder below ``folder``, or else in scratch space that it then frees.
+    Files are named after their key without the ``prefix``.
+    """
+
+    folder: str | None = None
+    prefix: str = FEED_PREFIX
+    rows_per_part: int = ROWS_PER_FILE
+
+
+def _parse(lines: DataFrame, fields: Mapping[str, str], for_staging: bool = False) -> DataFrame:
+    """Parse lines once and store the result, with the text of only the bad ones."""
+    parsed = parse_feed_lines(lines, fields)
+    if for_staging:
+        parsed = parsed.select("*", field_names())
+    bad_text = F.when(F.col("event").isNull(), F.col("raw_line"))
+    return materialize(parsed.withColumn("raw_line", bad_text))
+
+
+def _set_damage_aside(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parsed lines of the intact files, and a row for each other file."""
+    errors = parsed.where(F.col("error").isNotNull())
+    if not errors.count():
+        return parsed, literal_frame(parsed.sparkSession, [], DAMAGE_SCHEMA)
+    damaged = materialize(errors.select("object_key", "last_modified_utc", "error"))
+    return unchanged_rows(parsed, damaged, "object_key"), damaged
+
+
+def _staged_events(parsed: DataFrame, fields: Mapping[str, str], staging: Staging) -> DataFrame:
+    """Stage each file's events as CSV with just its own columns, and load them all back."""
+    spark = parsed.sparkSession
+    folder = f"{staging.folder or scratch_folder(spark, 'staging')}/{uuid.uuid4().hex}"
+    report = feed_file_report(parsed, fields).where(F.col("n_good") > 0)
+    name = unique_staged_name(F.col("object_key"), staging.prefix).alias("staged_name")
+    n_rows = F.col("n_good").alias("n_rows")
+    layouts = materialize(report.select("object_key", name, "column_list", n_rows))
+    events = good_events(parsed, "line_no")
+    stage_csv(events, layouts, folder, "object_key", "line_no", staging.rows_per_part)
+    schema = events.drop("object_key", "line_no").schema
+    loaded = load_staged_csv(spark, folder, schema, name_column="staged_name")
+    sizes = layouts.withColumnRenamed("n_rows", KEY_ROWS)
+    keys = layouts.select("staged_name", "object_key")
+    keyed = lookup(loaded, keys, on="staged_name", spread_by="event_time", sample_from=sizes)
+    return keyed.select(*schema.names, "object_key")
+
+
+def _store(
+    warehouse: Warehouse, parsed: DataFrame, events: DataFrame, late_files_win: bool
 ) -> None:
-    """Parse each slice of lines once, keeping the text of only the bad ones, and store them all."""
+    quarantine = warehouse.table(QUARANTINE_TABLE, by_day("last_modified_utc"))
+    quarantine.upsert(rejected_lines(parsed, "last_modified_utc"), "object_key")
+    precedence = None if late_files_win else "object_key"
+    table = warehouse.table(EVENT_TABLE, by_day("event_time"))
+    table.upsert(latest_deliveries(events), REPLACEMENT_KEY, precedence=precedence)
 
-    def stage(lines: DataFrame) -> DataFrame:
-        bad_text = F.when(F.col("event").isNull(), F.col("raw_line")).alias("raw_line")
-        parsed = parse_feed_lines(lines, fields).select("object_key", bad_text, "verdict", "event")
-        return materialize(parsed, warehouse.spark)
 
-    with scratch_scope():
-        parsed = union_all(map(stage, slices))
-        events = latest_deliveries(good_events(parsed))
-        warehouse.table(QUARANTINE_TABLE).upsert(rejected_lines(parsed), "object_key")
-        warehouse.table(EVENT_TABLE).upsert(events, REPLACEMENT_KEY, precedence=precedence)
+def read_event_feed(feed: FeedFolder, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
+    """Every event in the feed's intact files, redeliveries included, without loading anything."""
+    intact, _ = _set_damage_aside(_parse(read_lines(feed.list_files()), fields))
+    return good_events(intact)
 
 
 def load_lines(
+    warehouse: Warehouse, lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS
+) -> None:
+    """Load whole files from a table of their lines, without the ledger. Safe to repeat."""
+    with scratch_scope():
+        parsed = _parse(lines, fields)
+        _store(warehouse, parsed, good_events(parsed), late_files_win=True)
+
+
+def stored_ledger(warehouse: Warehouse) -> DataFrame:
+    """The files that have been loaded. Before any load there are none."""
+    return warehouse.table(LEDGER_TABLE).read(SCHEMAS["feed_ledger"])
+
+
+def damaged_files(warehouse: Warehouse) -> DataFrame:
+    """The files that could not be read when they were last tried, each with its ``error``."""
+    return warehouse.table(DAMAGE_TABLE).read(DAMAGE_SCHEMA)
+
+
+def load_files(
     warehouse: Warehouse,
-    lines: DataFrame,
+    listing: DataFrame,
     fields: Mapping[str, str] = FEED_FIELDS,
     late_files_win: bool = True,
-) -> None:
-    """Quarantine the bad lines of whole files and upsert their events. Safe to repeat.
+    staging: Staging | None = None,
+) -> int:
+    """Load the listed files that the ledger lacks, in key order, and return how many were intact.
 
-    Unless ``late_files_win``, a stored event yields only to a file whose key is at least its own.
+    Bad lines are quarantined, and any number of files is stored by a single upsert. Unless
+    ``late_files_win``, a stored event yields only to a file whose key is at least its own. A file
+    enters the ledger after its events are stored, so a stop at worst loads it again.
+
+    Nothing of a damaged file is stored, not even its readable part. It is reported in
+    ``damaged_files`` and stays out of the ledger, so it is tried again whenever it is listed.
     """
-    _load(warehouse, [lines], fields, None if late_files_win else "object_key")
+    with scratch_scope():
+        pending = materialize(unloaded_files(listing, stored_ledger(warehouse)))
+        if not (n_files := pending.count()):
+            return 0
+        parsed = _parse(read_lines(pending), fields, for_staging=staging is not None)
+        parsed, damaged = _set_damage_aside(parsed)
+        if n_damaged := damaged.count():
+            logger.warning("%d files are damaged; see the table %s", n_damaged, DAMAGE_TABLE)
+        report = warehouse.table(DAMAGE_TABLE)
+        if n_damaged or report.version():
+            report.upsert(damaged, "object_key", replaced=pending, keys_move=False)
+        if n_damaged < n_files:
+            events = good_events(parsed)
+            if staging:
+                events = materialize(_staged_events(parsed, fields, staging))
+            _store(warehouse, parsed, events, late_files_win)
+            ledger = warehouse.table(LEDGER_TABLE)
+            loaded = unchanged_rows(pending, damaged, "object_key")
+            ledger.append(loaded.select("object_key", "last_modified_utc"))
+            ledger.compact(LEDGER_FOLDERS)
+    return n_files - n_damaged
+
 
+def ingest_events(
+    warehouse: Warehouse, feed: FeedFolder, fields: Mapping[str, str] = FEED_FIELDS
+) -> int:
+    """List the whole feed, load what the ledger lacks, and return the number of files loaded.
 
-def _balanced(lines: DataFrame, file_sizes: Sequence[int]) -> DataFrame:
-    """Spread the files that hold more than one core's share of a load."""
-    share = sum(file_sizes) // lines.sparkSession.sparkContext.defaultParallelism
-    large = max(share, MIN_SPREAD_BYTES)
-    return spread_large_files(lines, large) if max(file_sizes) >= large else lines
+    If ``fields`` has changed, the event table gains the new columns and keeps the old ones.
+    """
+    with scratch_scope():
+        return load_files(warehouse, feed.list_files(), fields)
 
 
-def ingest_events(
+def scheduled_run(
     warehouse: Warehouse,
     feed: FeedFolder,
     fields: Mapping[str, str] = FEED_FIELDS,
-    files_per_load: int = FILES_PER_LOAD,
+    staging: Staging = Staging(),
+    sweep: bool = False,
 ) -> int:
-    """Load the feed's files that the ledger lacks, in key order, and return how many there were.
+    """Stage and load the files after the ledger's cursor, and return how many were loaded.
 
-    A backlog is read ``files_per_load`` files at a time, which bounds the paths that Spark plans at
-    once, and is stored by a single upsert. A file enters the ledger only after its events are
-    stored, so a stop at worst loads it again. If ``fields`` has changed, the table gains the new
-    columns and keeps the old ones.
+    Folders before the cursor are not even listed, so a run costs as much as is new. It misses files
+    that land late or were damaged; a ``sweep`` lists everything and picks those up.
     """
-    ledger = warehouse.table(LEDGER_TABLE)
+    cursor = None if sweep else last_loaded_file(stored_ledger(warehouse)).first()
     with scratch_scope():
-        listing = unloaded_files(feed.list_files(), ledger.read(SCHEMAS["feed_ledger"]))
-        pending = materialize(listing)
-        if n_files := pending.count():
-            loads = batched(pending.select("uri", "file_bytes").toLocalIterator(), files_per_load)
-            columns = (zip(*load) for load in loads)
-            slices = (_balanced(feed.read_lines(uris), sizes) for uris, sizes in columns)
-            _load(warehouse, slices, fields)
-            ledger.append(pending.select("object_key", "last_modified_utc"))
-    return n_files
+        listing = feed.list_files(cursor.object_key if cursor else "")
+        return load_files(warehouse, listing, fields, staging=staging)
 
 
 def stored_events(warehouse: Warehouse, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
@@ -118,31 +207,55 @@ def stored_events(warehouse: Warehouse, fields: Mapping[str, str] = FEED_FIELDS)
     return stored.withColumns({name: F.lit(None).cast(types[name]) for name in missing})
 
 
+def stored_per_file(warehouse: Warehouse) -> DataFrame:
+    """Per file that any table knows: its events, bad lines, ledger entries and damage reports."""
+    tables = {
+        "n_events": EVENT_TABLE,
+        "n_rejected": QUARANTINE_TABLE,
+        "ledger_entries": LEDGER_TABLE,
+        "damage_reports": DAMAGE_TABLE,
+    }
+    keys = union_all(
+        warehouse.table(name).read("object_key string").select("object_key", F.lit(1).alias(count))
+        for count, name in tables.items()
+    )
+    return keys.groupBy("object_key").agg(*(F.count(count).alias(count) for count in tables))
+
+
+def ingest_with_report(
+    warehouse: Warehouse, feed: FeedFolder, fields: Mapping[str, str] = FEED_FIELDS
+) -> DataFrame:
+    """Ingest, and give each listed file its ``status`` and what the tables now hold of it.
+
+    A file is ``skipped`` if the ledger had it before, and else ``damaged`` or ``loaded``.
+    """
+    listing = feed.list_files()
+    earlier = stored_ledger(warehouse).select("object_key", F.lit(True).alias("skipped")).distinct()
+    load_files(warehouse, listing, fields)
+    status = (
+        F.when(F.col("skipped"), "skipped")
+        .when(F.col("damage_reports") > 0, "damaged")
+        .otherwise("loaded")
+    )
+    return (
+        listing.join(stored_per_file(warehouse), "object_key")
+        .join(earlier, "object_key", "left")
+        .select("object_key", status.alias("status"), "n_events", "n_rejected", "ledger_entries")
+    )
+
+
 def validate_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the table of all unusable lines, without loading anything."""
     return warehouse.table(REJECT_TABLE).replace(rejected_lines(parse_feed_lines(lines)))
 
 
 def stage_and_load(
-    warehouse: Warehouse, lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS
+    warehouse: Warehouse,
+    lines: DataFrame,
+    fields: Mapping[str, str] = FEED_FIELDS,
+    staging: Staging = Staging(),
 ) -> DataFrame:
-    """Stage each file's events as CSV with just its own columns, then load all into one table.
-
-    Files with the same columns are staged together, with ``object_key`` as a last column that says
-    where each row came from. So the number of folders and jobs is bounded by the subsets of
-    ``fields`` and not by the number of files, and each job reads only its own rows.
-    """
-    spark = warehouse.spark
+    """Stage each file's events as CSV named after it, then load all into one table by header."""
     with scratch_scope():
-        inspected = materialize(inspect_feed_lines(lines, fields))
-        report = feed_file_report(inspected, fields).where(F.col("n_good") > 0)
-        layouts = materialize(report.select("object_key", "column_list"))
-        events, folder = good_events(inspected), scratch_folder(spark, "staging")
-        tagged = lookup(events, layouts, on="object_key", spread_by="event_time")
-        tagged.write.partitionBy("column_list").parquet(f"{folder}/tagged")
-        by_layout = spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
-        for (layout,) in layouts.select("column_list").distinct().collect():
-            alike = by_layout.where(F.col("column_list") == layout)
-            stage_csv(alike.select(*layout.split(","), "object_key"), f"{folder}/csv")
-        loaded = load_staged_csv(spark, f"{folder}/csv", events.schema)
-        return warehouse.table(STAGED_TABLE).replace(loaded)
+        events = _staged_events(_parse(lines, fields, for_staging=True), fields, staging)
+        return warehouse.table(STAGED_TABLE).replace(events)

@@ -8,8 +8,7 @@ _TEXT_FIELDS = {
 }
 
 _UNMARKED_LINES = """
-    select * replace (
-        if(line_no = 1 and starts_with(raw_line, chr(65279)), raw_line[2:], raw_line) as raw_line)
+    select *, if(line_no = 1 and starts_with(raw_line, chr(65279)), raw_line[2:], raw_line) as line
     from feed_lines"""
 
 PARSED_LINES = f"""
@@ -18,13 +17,13 @@ PARSED_LINES = f"""
         {", ".join(f"doc ->> '{field}' as {column}" for field, column in _TEXT_FIELDS.items())}
     from (
         select *, try_cast(doc ->> 'eventtime' as bigint) as millis,
-            case when regexp_full_match(raw_line, '[ \\t]*') then 'blank'
+            case when regexp_full_match(line, '[ \\t]*') then 'blank'
                 when json_type(doc) is distinct from 'OBJECT' then 'not_an_object'
                 when ifnull(json_type(doc, '$.eventtime'), 'NULL') = 'NULL' then 'missing_time'
                 when json_type(doc, '$.eventtime') in ('BIGINT', 'UBIGINT')
                     and millis between 0 and 253402300799999 then 'good'
                 else 'bad_time' end as verdict
-        from (select *, try_cast(raw_line as json) as doc from ({_UNMARKED_LINES})))"""
+        from (select *, try_cast(line as json) as doc from ({_UNMARKED_LINES})))"""
 
 GOOD_EVENTS = f"""
     select event_id, event_time, {", ".join(_TEXT_FIELDS.values())}, object_key

@@ -1,22 +1,31 @@
-"""Delimited text for other systems: snapshot exports, and CSV staged for bulk loading.
+"""Snapshot exports: quoted, pipe-delimited gzip text for and from other systems.
 
 Text cannot tell null from empty, so both come back as null. Every other value survives exactly.
 """
 
+import hashlib
+import re
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthmill.functions.documents import MICROSECOND_FORMAT
-from growthmill.operators.frames import union_all
-from growthmill.runtime import literal_frame
+from growthmill.operators.joins import estimated_bytes
+from growthmill.runtime import scratch_folder, ship_with_tasks
 from growthmill.sources import files
+from growthmill.sources.folders import TaskFiles, spread_files
 
 # A file with line breaks inside values is read by one task, so none may grow large.
 ROWS_PER_FILE = 1_000_000
+# Another system's large file is cut into parts of about this much text.
+PART_BYTES = 32 << 20
+LONGEST_RECORD_BYTES = 512 << 20
 
-_LOSSLESS = {
+LOSSLESS = {
     "header": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
@@ -28,7 +37,13 @@ _LOSSLESS = {
     "timestampNTZFormat": MICROSECOND_FORMAT,
     "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
-_SNAPSHOT = {**_LOSSLESS, "sep": "|", "quoteAll": "true", "compression": "gzip"}
+_SNAPSHOT = {**LOSSLESS, "sep": "|", "quoteAll": "true", "compression": "gzip"}
+
+# A quote opens a value only at the start of a field, and line feeds inside that value end nothing.
+_RECORD = re.compile(rb'(?:[^"\n]++|(?<![^|\n])"(?:[^"]++|"")*+"|(?<=[^|\n])")*+\n')
+_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD.pattern)
+
+ship_with_tasks(__name__)
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
@@ -48,21 +63,57 @@ def write_snapshot(rows: DataFrame, path: str) -> None:
     files.rename(spark, f"{aside}-next", path)
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export, or a file in that format that another system wrote."""
-    return spark.read.options(**_SNAPSHOT).schema(schema).csv(path)
-
-
-def stage_csv(rows: DataFrame, path: str) -> None:
-    """Stage rows as CSV with a header, in a folder below ``path`` that is named for its columns."""
-    rows.write.options(**_LOSSLESS).csv(f"{path}/{'+'.join(rows.columns)}")
-
-
-def load_staged_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load all staged files into one schema. Columns that a file's header lacks are null."""
-
-    def load(layout: str) -> DataFrame:
-        own_schema = StructType([schema[column] for column in layout.split("+")])
-        return spark.read.options(**_LOSSLESS).schema(own_schema).csv(f"{path}/{layout}")
-
-    return union_all([literal_frame(spark, [], schema), *map(load, files.list_names(spark, path))])
+def split_records(stream: pa.NativeFile, part_bytes: int) -> Iterator[bytes]:
+    """Cut an export's text between records into parts that each start with its header."""
+    header = rest = b""
+    while more := stream.read(part_bytes):
+        text = rest + more
+        end = _RECORDS.match(text).end()
+        if end:
+            yield header + text[:end]
+            header = header or _RECORD.match(text)[0]
+        if len(rest := text[end:]) > LONGEST_RECORD_BYTES:
+            raise ValueError("the export has a quoted value that does not end")
+    if rest:
+        yield header + rest
+
+
+def _split_files(large: DataFrame, n_files: int, part_bytes: int) -> str:
+    """Have a task stream each ``path`` into parts, and return the scratch folder that has them."""
+    folder = scratch_folder(large.sparkSession, "parts")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task_files = TaskFiles()
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                name = hashlib.sha256(path.encode()).hexdigest()
+                with task_files.read(path) as stream:
+                    for number, text in enumerate(split_records(stream, part_bytes)):
+                        with task_files.create(f"{folder}/{name}-{number}.csv") as part:
+                            part.write(text)
+            yield batch
+
+    spread_files(large, n_files, min_tasks=n_files).mapInArrow(split, large.schema).count()
+    return folder
+
+
+def read_snapshot(
+    spark: SparkSession, path: str, schema: StructType | str, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Read an export, or a file in that format that another system wrote.
+
+    Spark can split neither gzip nor text with line breaks in values. So a file that is larger than
+    ``part_bytes``, and than one core's share, is first decompressed and cut between records. That
+    is far less work than parsing, which many tasks then share.
+    """
+    reader = spark.read.options(**_SNAPSHOT).schema(schema)
+    rows = reader.csv(path)
+    n_bytes = estimated_bytes(rows)
+    if n_bytes <= part_bytes:
+        return rows
+    limit = max(part_bytes, n_bytes // spark.sparkContext.defaultParallelism)
+    is_large = F.col("_metadata.file_size") > limit
+    large = spark.read.format("binaryFile").load(path).where(is_large).select("path")
+    if not (n_files := large.count()):
+        return rows
+    return rows.where(~is_large).unionByName(reader.csv(_split_files(large, n_files, part_bytes)))

@@ -1,19 +1,40 @@
-"""The event feed: a folder of gzip files with one JSON object per line."""
+"""The event feed: a folder of gzip files with one JSON object per line.
 
-import re
-from collections.abc import Callable, Sequence
+Executors list the files and read them from the rows of that listing. So the driver never holds a
+path, and a file that cannot be read fails on its own instead of failing the job.
+"""
+
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from growthmill.operators.frames import union_all
+from growthmill.runtime import ship_with_tasks, shuffle_partitions
+from growthmill.sources.folders import TaskFiles, spread_files, walk
+
+LISTING_SCHEMA = "object_key string, last_modified_utc timestamp_ntz, file_bytes bigint, uri string"
 
-from growthmill.functions.times import epoch_millis_to_utc
-from growthmill.sources import files
+# The compressed bytes that a task reads, and the text that it hands on at a time.
+BYTES_PER_TASK = 32 << 20
+CHUNK_BYTES = 1 << 20
+MIN_SPREAD_BYTES = 1 << 20
 
-# Only a line feed ends a line. By default a carriage return would too, even inside an object.
-_TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_CHUNK = pa.schema(
+    {
+        "object_key": pa.string(),
+        "last_modified_utc": pa.timestamp("us"),
+        "first_line": pa.int64(),
+        "lines": pa.list_(pa.binary()),
+        "error": pa.string(),
+    }
+)
+
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
@@ -26,36 +47,75 @@ class FeedFolder:
 
     spark: SparkSession
     path: str
-    key_of: Callable[[Column], Column] | None = None
+    key_of: Callable[[str], str] = str
 
     def list_files(self, after_key: str = "") -> DataFrame:
         """The key, UTC modification time, size and ``uri`` of the files after a key, unopened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        uri = F.col("_metadata.file_path").alias("uri")
-        listing = reader.load(self.path).select(*self._file_columns(), uri)
-        return listing.where(F.col("object_key") > after_key)
-
-    def read_lines(self, uris: Sequence[str] = ()) -> DataFrame:
-        """Every ``raw_line`` of the listed files, or of all, with its file's key, time and size."""
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
-        return self._lines(self.spark.read.text(paths or self.path, **_TEXT))
-
-    def stream_lines(self, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The lines of all files as a stream, in which each file appears once."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-        # By default Spark ignores files that are a week older than the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d").schema("value string")
-        return self._lines(reader.text(self.path, **_TEXT))
-
-    def _lines(self, text: DataFrame) -> DataFrame:
-        return text.select(*self._file_columns(), F.col("value").alias("raw_line"))
-
-    def _file_columns(self) -> list[Column]:
-        depth = len([part for part in files.qualified(self.spark, self.path).split("/") if part])
-        below = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
-        # The path is a URI, in which a plus sign stands for itself.
-        relative = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-        modified = epoch_millis_to_utc(F.unix_millis("_metadata.file_modification_time"))
-        key = self.key_of(relative) if self.key_of else relative
-        size = F.col("_metadata.file_size").alias("file_bytes")
-        return [key.alias("object_key"), modified.alias("last_modified_utc"), size]
+        return walk(self.spark, self.path, after_key, self.key_of)
+
+
+def _line_chunks(stream: pa.NativeFile) -> Iterator[list[bytes]]:
+    """Only a line feed ends a line, as a carriage return may stand inside an object."""
+    unfinished = []
+    while text := stream.read(CHUNK_BYTES):
+        *lines, rest = text.split(b"\n")
+        if lines:
+            yield [b"".join([*unfinished, lines[0]]), *lines[1:]]
+            unfinished.clear()
+        unfinished.append(rest)
+    if last := b"".join(unfinished):
+        yield [last]
+
+
+def _read_file(task_files: TaskFiles, file: dict) -> Iterator[dict]:
+    first_line = 1
+    try:
+        if not file["file_bytes"] and file["uri"].endswith(".gz"):
+            raise OSError("the file is empty, which no gzip file is")
+        with task_files.read(file["uri"]) as stream:
+            for lines in _line_chunks(stream):
+                yield file | {"first_line": first_line, "lines": lines}
+                first_line += len(lines)
+    except OSError as error:
+        yield file | {"lines": [None], "error": str(error)}
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task_files = TaskFiles()
+    for batch in batches:
+        for file in batch.to_pylist():
+            for chunk in _read_file(task_files, file):
+                yield pa.RecordBatch.from_pylist([chunk], _CHUNK)
+
+
+def read_lines(listing: DataFrame, large_file_bytes: int | None = None) -> DataFrame:
+    """Every ``raw_line`` of the listed files, with its ``line_no`` and its file's key and time.
+
+    A file that cannot be read to its end, checksum included, gives one more row with the ``error``.
+    Its other rows must then not be trusted.
+
+    One task must decompress a gzip file, but it need not do the far slower parsing too. So the
+    lines of a large file are shared among tasks. By default that is one over a core's share.
+    """
+    spark, size = listing.sparkSession, F.col("file_bytes")
+    totals = F.count("*"), F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))
+    n_files, n_bytes, largest = listing.agg(*totals).first()
+    share = n_bytes // spark.sparkContext.defaultParallelism
+    large = large_file_bytes or max(share, MIN_SPREAD_BYTES)
+
+    def chunks(chosen: DataFrame) -> DataFrame:
+        dealt = spread_files(chosen, n_files, math.ceil(n_bytes / BYTES_PER_TASK))
+        return dealt.mapInArrow(_read_files, from_arrow_schema(_CHUNK, prefer_timestamp_ntz=True))
+
+    parts = [chunks(listing.where(size < large))]
+    if largest >= large:
+        of_large = chunks(listing.where(size >= large))
+        parts.append(of_large.repartition(shuffle_partitions(spark), "object_key", "first_line"))
+    lines = union_all(parts).select("*", F.posexplode("lines"))
+    return lines.select(
+        "object_key",
+        "last_modified_utc",
+        (F.col("first_line") + F.col("pos")).alias("line_no"),
+        F.col("col").cast("string").alias("raw_line"),
+        "error",
+    )

@@ -28,6 +28,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the absolute paths of the folders that a glob matches. A plain path must exist."""
+    store, location = _locate(spark, pattern)
+    matches = store.globStatus(location)
+    if matches is None:
+        raise FileNotFoundError(f"there is no folder {pattern}")
+    return [status.getPath().toString() for status in matches if status.isDirectory()]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Return whether there is a file or folder at ``path``."""
     store, location = _locate(spark, path)

@@ -7,29 +7,20 @@ raises ``OSError`` if it gets no answer at all.
 import hashlib
 import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.runtime import ship_with_tasks
+from growthmill.sources.folders import TaskFiles
 
 Transport = Callable[[str], int]
 
 ship_with_tasks(__name__)
 
 
-def open_store(path: str) -> tuple[FileSystem, str]:
-    """For use in tasks: the Arrow file system of a Hadoop path, and the path within it."""
-    if path.startswith("/"):
-        path = f"file:{path}"
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 class _NoRedirects(urllib.request.HTTPRedirectHandler):
     """A redirected POST would be repeated as a GET, whose 200 would pass for a delivery."""
 
@@ -68,13 +59,10 @@ class Outbox:
     folder: str
 
     def __call__(self, body: str) -> int:
-        store, folder = open_store(self.folder)
         content = body.encode()
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        store.create_dir(folder)
-        with store.open_output_stream(draft) as stream:
+        name = hashlib.sha256(content).hexdigest()
+        with TaskFiles().create(f"{self.folder}/{name}.json") as stream:
             stream.write(content)
-        store.move(draft, f"{folder}/{hashlib.sha256(content).hexdigest()}.json")
         return 200
 
     def bodies(self, spark: SparkSession) -> DataFrame:

@@ -1,31 +1,71 @@
-"""The event feed as a stream."""
+"""The event feed as a stream of notices, one row for each file that has landed.
+
+Spark's file source would keep every feed file that it has ever seen in the driver's memory, or else
+ignore late ones. Here the ledger, a table, knows what is loaded. The stream only reads files of
+notices, which are always fresh and which Spark may therefore forget after a while.
+"""
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from growthmill.operators.feed import FEED_FIELDS, spread_large_files
-from growthmill.plans.ingest import FILES_PER_LOAD, LARGE_FILE_BYTES, load_lines
-from growthmill.sources.feed import FeedFolder
+from growthmill.operators.feed import FEED_FIELDS, unloaded_files
+from growthmill.operators.ordering import top_rows
+from growthmill.plans.ingest import load_files, stored_ledger
+from growthmill.runtime import materialize, scratch_scope
+from growthmill.sources import files
+from growthmill.sources.feed import LISTING_SCHEMA, FeedFolder
 from growthmill.sources.tables import Warehouse
 from growthmill.streaming.batches import for_each_batch
 
+NOTICE_FOLDER = "feed_notices"
+FILES_PER_LOAD = 1_000_000
+
+
+def announce_new_files(
+    warehouse: Warehouse, feed: FeedFolder, files_per_load: int = FILES_PER_LOAD
+) -> int:
+    """Write a notice for every file that the ledger lacks, however old, and return their number."""
+    with scratch_scope():
+        pending = materialize(unloaded_files(feed.list_files(), stored_ledger(warehouse)))
+        if n_files := pending.count():
+            loads = pending.repartitionByRange(-(-n_files // files_per_load), "last_modified_utc")
+            writer = loads.write.option("maxRecordsPerFile", files_per_load).mode("append")
+            writer.parquet(f"{warehouse.path}/{NOTICE_FOLDER}")
+    return n_files
+
+
+def watch_feed(warehouse: Warehouse, feed: FeedFolder) -> DataStreamWriter:
+    """Announce new files at every trigger, for a store that sends no notices of its own."""
+    ticks = warehouse.spark.readStream.format("rate").load()
+    return for_each_batch(
+        ticks, warehouse, "feed_watch", lambda _ticks, _id: announce_new_files(warehouse, feed)
+    )
+
+
+def announced_files(warehouse: Warehouse) -> DataFrame:
+    """The stream of the notices that ``announce_new_files`` writes, one load at a time."""
+    folder = f"{warehouse.path}/{NOTICE_FOLDER}"
+    files.make_folder(warehouse.spark, folder)
+    reader = warehouse.spark.readStream.schema(LISTING_SCHEMA)
+    return reader.option("maxFilesPerTrigger", 1).parquet(folder)
+
 
 def stream_event_feed(
-    warehouse: Warehouse,
-    feed: FeedFolder,
-    fields: Mapping[str, str] = FEED_FIELDS,
-    files_per_load: int = FILES_PER_LOAD,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    warehouse: Warehouse, notices: DataFrame, fields: Mapping[str, str] = FEED_FIELDS
 ) -> DataStreamWriter:
-    """Load each feed file once, as it lands. The checkpoint takes the place of the ledger.
+    """Load each file of a stream of notices once, however often it is announced.
 
-    There is no watermark. Of an event's deliveries the one from the greatest key counts, however
-    late it comes and however the files are cut into batches.
+    The notices have ``LISTING_SCHEMA``. They come from ``announced_files``, or from a queue of the
+    store's own notifications. There is no watermark: of an event's deliveries the one from the
+    greatest key counts, however late it comes and however the files are cut into batches.
     """
-    return for_each_batch(
-        spread_large_files(feed.stream_lines(files_per_load), large_file_bytes),
-        warehouse,
-        "event_feed",
-        lambda lines, _batch_id: load_lines(warehouse, lines, fields, late_files_win=False),
-    )
+
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        newest = top_rows(batch, ["object_key"], [F.desc("last_modified_utc"), "uri"], 1)
+        listing = materialize(newest.drop("position"), warehouse.spark)
+        load_files(warehouse, listing, fields, late_files_win=False)
+
+    return for_each_batch(notices, warehouse, "event_feed", load)

@@ -1,14 +1,17 @@
 """Loading feed files. The damaged lines and files are made up for the tests."""
 
+import gzip
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from growthmill.operators.feed import FEED_FIELDS, list_new_files, spread_large_files
+from growthmill.operators.feed import FEED_FIELDS, list_new_files
 from growthmill.plans import ingest
 from growthmill.plans.marketing import rebuild_feed_touches
-from growthmill.sources.feed import FeedFolder
+from growthmill.sources import feed as feed_source
+from growthmill.sources.feed import FeedFolder, read_lines
 from tests.support import (
     Stopped,
     at,
@@ -17,7 +20,6 @@ from tests.support import (
     land_file,
     rows_of,
     stop_before_publishing,
-    unreadable,
 )
 
 LOADED = [(None, "a.gz"), (None, "b.gz"), ("1", "a.gz"), ("2", "b.gz"), ("2", "b.gz")]
@@ -43,14 +45,13 @@ def stored(warehouse):
 def assert_loaded_once(warehouse):
     assert stored(warehouse) == LOADED
     quarantine = warehouse.table(ingest.QUARANTINE_TABLE).read()
-    assert rows_of(quarantine) == [("a.gz", "{cut", "not_an_object")]
+    assert rows_of(quarantine.drop("last_modified_utc")) == [("a.gz", 5, "{cut", "not_an_object")]
     ledger = warehouse.table(ingest.LEDGER_TABLE).read()
     assert rows_of(ledger, "object_key") == [("a.gz",), ("b.gz",)]
 
 
-@pytest.mark.parametrize("files_per_load", [1, 10])
-def test_the_last_file_wins_and_repeats_within_it_stay(warehouse, feed, files_per_load):
-    assert ingest.ingest_events(warehouse, feed, files_per_load=files_per_load) == 2
+def test_the_last_file_wins_and_repeats_within_it_stay(warehouse, feed):
+    assert ingest.ingest_events(warehouse, feed) == 2
     assert ingest.ingest_events(warehouse, feed) == 0
     assert_loaded_once(warehouse)
 
@@ -72,25 +73,79 @@ def test_a_late_file_wins_and_loaded_files_are_not_opened_again(warehouse, feed,
     assert stored(warehouse) == [*LOADED[:3], ("2", "0 early/é+%41.gz")]
 
 
-def test_a_backlog_is_one_upsert_that_never_scans_the_stored_events(warehouse, feed, folder):
+def test_a_backlog_is_one_upsert_that_rewrites_only_the_days_it_touches(warehouse, feed, folder):
+    land_file(folder / "b2.gz", event_line("kept", eventtime=1647138600000))
     ingest.ingest_events(warehouse, feed)
     for name in "edc":
-        land_file(folder / f"{name}[1]*.gz", event_line("2"))
+        land_file(folder / f"{name}[1]*.gz", event_line("2", eventtime=1700000000000))
     events = warehouse.table(ingest.EVENT_TABLE)
-    with unreadable(events):
-        assert ingest.ingest_events(warehouse, feed, files_per_load=1) == 3
-    assert events.version() == 2 and stored(warehouse) == [*LOADED[:3], ("2", "e[1]*.gz")]
+    left_by_the_event, untouched = events.paths()
+    assert ingest.ingest_events(warehouse, feed) == 3
+    assert events.version() == 2 and events.unused_paths() == [left_by_the_event]
+    assert untouched in events.paths()
+    assert stored(warehouse) == [*LOADED[:3], ("2", "e[1]*.gz"), ("kept", "b2.gz")]
+
+
+def test_a_damaged_file_stores_nothing_until_it_is_mended(warehouse, feed, folder, monkeypatch):
+    monkeypatch.setattr(feed_source, "CHUNK_BYTES", 100_000)
+    land_file(folder / "c.gz", "{bad", *(event_line(number) for number in range(1, 50_000)))
+    whole = (folder / "c.gz").read_bytes()
+    (folder / "c.gz").write_bytes(whole[:-100])
+    assert read_lines(feed.list_files("b.gz")).where("error is null").count() > 1000
+    assert ingest.ingest_events(warehouse, feed) == 2
+    assert ingest.ingest_events(warehouse, feed) == 0
+    assert_loaded_once(warehouse)
+    assert ingest.read_event_feed(feed).count() == 6
+    ((key, error),) = rows_of(ingest.damaged_files(warehouse), "object_key", "error")
+    assert key == "c.gz" and "Truncated" in error
+
+    (folder / "c.gz").write_bytes(whole)
+    assert rows_of(ingest.ingest_with_report(warehouse, feed)) == [
+        ("a.gz", "skipped", 1, 1, 1),
+        ("b.gz", "skipped", 1, 0, 1),
+        ("c.gz", "loaded", 49_999, 1, 1),
+    ]
+    assert ingest.damaged_files(warehouse).isEmpty()
+
+
+def test_every_kind_of_damage_is_recognised(spark, tmp_path):
+    whole = gzip.compress(f"{event_line('1')}\n".encode())
+    intact = {"whole": whole, "two members": 2 * whole, "no lines": gzip.compress(b"")}
+    damaged = {f"cut at {length}": whole[:length] for length in range(len(whole))}
+    damaged |= {"checksum": whole[:-8] + bytes(4) + whole[-4:], "text": b"unavailable"}
+    damaged |= {"second member": whole + whole[:-1], "vanished": whole}
+    for name, content in (intact | damaged).items():
+        (tmp_path / f"{name}.gz").write_bytes(content)
+    listing = FeedFolder(spark, str(tmp_path)).list_files()
+    (tmp_path / "vanished.gz").unlink()
+    lines = rows_of(read_lines(listing), "object_key", "error")
+    assert {key for key, error in lines if error} == {f"{name}.gz" for name in damaged}
+    assert lines.count(("two members.gz", None)) == 2
+
+
+def test_scheduled_runs_follow_the_cursor_and_a_sweep_finds_the_rest(warehouse, feed, folder):
+    staging = ingest.Staging(f"{warehouse.path}/staged", prefix="")
+    assert ingest.scheduled_run(warehouse, feed, staging=staging) == 2
+    assert_loaded_once(warehouse)
+    assert sorted(path.name for path in Path(staging.folder).glob("*/*")) == ["a.csv", "b.csv"]
+    land_file(folder / "a-late.gz", event_line("2"), event_line(""))
+    assert ingest.scheduled_run(warehouse, feed) == 0
+    assert ingest.scheduled_run(warehouse, feed, sweep=True) == 1
+    assert stored(warehouse) == [(None, "a-late.gz"), *LOADED[:3], ("2", "a-late.gz")]
 
 
 def test_files_and_tables_agree_on_what_a_line_is(spark, warehouse, tmp_path):
     lines = ["\ufeff" + event_line("first"), '{"eventid":"cr",\r"eventtime":2}\r']
     lines += ["junk\r" + event_line("ghost"), "\ufeff" + event_line("later")]
     land_file(tmp_path / "feed/a.gz", *lines)
+    land_file(tmp_path / "feed/b.gz", "\ufeff{}")
     ingest.ingest_events(warehouse, FeedFolder(spark, str(tmp_path / "feed")))
     assert stored(warehouse) == [("cr", "a.gz"), ("first", "a.gz")]
-    table = frame(spark, "feed_lines", [("a.gz", None, *line) for line in enumerate(lines, 1)])
-    rejects = rows_of(ingest.validate_feed(warehouse, table).drop("line_no"))
-    assert len(rejects) == 2 and rows_of(warehouse.table(ingest.QUARANTINE_TABLE).read()) == rejects
+    rows = [*(("a.gz", None, *line) for line in enumerate(lines, 1)), ("b.gz", None, 1, "\ufeff{}")]
+    rejects = rows_of(ingest.validate_feed(warehouse, frame(spark, "feed_lines", rows)))
+    assert len(rejects) == 3 and rejects[-1] == ("b.gz", 1, "\ufeff{}", "missing_time")
+    quarantine = warehouse.table(ingest.QUARANTINE_TABLE).read()
+    assert rows_of(quarantine.drop("last_modified_utc")) == rejects
 
 
 def test_numbers_in_text_fields_keep_their_digits(spark, warehouse, tmp_path):
@@ -119,29 +174,17 @@ def test_the_kept_fields_can_change_between_loads(warehouse, feed, folder):
     ]
 
 
-def test_staging_grows_with_layouts_and_not_with_files(spark, warehouse, monkeypatch):
-    staged, stage_csv = [], ingest.stage_csv
-
-    def record(rows, path):
-        staged.append((rows.columns, rows.select(F.input_file_name()).distinct().collect()))
-        stage_csv(rows, path)
-
-    monkeypatch.setattr(ingest, "stage_csv", record)
-    extras = [{}, {"pagepath": "/"}]
-    lines = [(f"{n}.gz", None, 1, event_line(str(n), **extras[n % 2])) for n in range(50)]
-    assert ingest.stage_and_load(warehouse, frame(spark, "feed_lines", lines)).count() == 50
-    (plain, plain_files), (with_path, path_files) = sorted(staged)
-    assert plain == ["event_id", "event_time", "object_key"] and "page_path" in with_path
-    assert not set(plain_files) & set(path_files)
-
-
+@pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize("distinct_lines", [2000, 1])
-def test_a_large_file_is_shared_among_tasks(feed, folder, large_scale, distinct_lines):
-    land_file(folder / "c.gz", *(event_line(number % distinct_lines) for number in range(2000)))
-    lines = spread_large_files(feed.read_lines(), min_bytes=150)
+def test_a_large_file_is_shared_among_tasks(feed, folder, monkeypatch, distinct_lines):
+    monkeypatch.setattr(feed_source, "CHUNK_BYTES", 20)
+    given = [event_line(number % distinct_lines) for number in range(2000)]
+    land_file(folder / "c.gz", *given)
+    lines = read_lines(feed.list_files(), large_file_bytes=150)
     tasks = lines.select("object_key", F.spark_partition_id()).distinct().groupBy("object_key")
     assert rows_of(tasks.count()) == [("a.gz", 1), ("b.gz", 1), ("c.gz", 8)]
-    assert rows_of(lines) == rows_of(feed.read_lines())
+    of_large = rows_of(lines.where("object_key = 'c.gz'"), "line_no", "raw_line")
+    assert of_large == list(enumerate(given, 1))
 
 
 def test_listing_needs_no_file_contents(spark, feed, folder):

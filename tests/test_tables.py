@@ -2,18 +2,22 @@
 
 import csv
 import gzip
+import io
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from growthmill import runtime
-from growthmill.sources import delimited, files, tables
-from growthmill.sources.tables import Table
+from growthmill.sources import delimited, files
+from growthmill.sources.tables import Table, by_day, by_range
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import frame, plan_of, rows_of, unreadable
+from tests.support import at, frame, plan_of, rows_of, unreadable
 
 SCHEMA = "id int, text string"
 
@@ -54,31 +58,52 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert (table.version(), rows_of(table.read())) == (1, [(1, "a")])
 
 
-def test_upserts_neither_read_nor_rewrite_the_stored_files(spark, table):
+def test_upserts_neither_read_nor_rewrite_the_other_partitions(spark, warehouse):
+    table = warehouse.table("things", by_range("id", width=10))
     rows = spark.range(0, 40, numPartitions=4).select(F.col("id").cast("int"), F.lit("old"))
     table.replace(rows.toDF("id", "text"))
-    with unreadable(table):
+    untouched = table.paths()[2:]
+    with unreadable(untouched):
         for key in (5, 5, 15, 99):
-            table.upsert(frame(spark, SCHEMA, [(key, "new")]), "id")
+            table.upsert(frame(spark, SCHEMA, [(key, "new")]), "id", keys_move=False)
     expected = [(key, "new" if key in (5, 15, 99) else "old") for key in [*range(40), 99]]
-    assert rows_of(table.read()) == expected
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(*table.paths())) == expected
+    assert set(untouched) < set(table.paths()) and table.partitions() == list("01239")
+    assert len(table.unused_paths()) == 3
+    assert not re.search("Join|Exchange", plan_of(table.read()))
 
 
-@pytest.mark.parametrize("upserts_per_compaction", [1, 2, 100])
-def test_compaction_never_changes_the_rows(spark, table, monkeypatch, upserts_per_compaction):
-    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", upserts_per_compaction)
+@pytest.mark.parametrize("partition_by", [None, by_range("id", 2), "text"])
+def test_partitions_never_change_the_rows(spark, warehouse, partition_by):
+    table = warehouse.table("things", partition_by)
     batches = [[(1, "m"), (2, "m")], [(1, "a"), (None, "a")]]
     batches += [[(2, "z"), (2, "z")], [(2, "y"), (None, "b")]]
     for batch in batches:
         table.upsert(frame(spark, SCHEMA, batch), "id", precedence="text", notes={"kept": 1})
-    expected = [(None, "a"), (None, "b"), (1, "m"), (2, "z"), (2, "z")]
-    assert rows_of(table.read()) == expected
-    assert len(table.paths()) <= 1 + upserts_per_compaction
-    table.compact()
-    assert rows_of(spark.read.parquet(*table.paths())) == expected
+    assert rows_of(table.read()) == [(None, "a"), (None, "b"), (1, "m"), (2, "z"), (2, "z")]
+    assert len(table.paths()) == len(table.partitions())
     assert "Join" not in plan_of(table.read()) and table.notes() == {"kept": 1}
 
 
+def test_a_table_takes_on_a_new_partitioning_and_keeps_it(spark, warehouse, table):
+    table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
+    by_id = warehouse.table("things", by_range("id", 1))
+    by_id.upsert(frame(spark, SCHEMA, [(2, "c")]), "id", keys_move=False)
+    table.append(frame(spark, SCHEMA, [(2, "d")]))
+    first = table.paths()[0]
+    table.compact()
+    assert rows_of(table.read(partitions=["2"])) == [(2, "c"), (2, "d")]
+    assert len(table.paths()) == 2 and first in table.paths() and table.read().count() == 3
+
+
+def test_stray_days_share_two_partitions(spark, warehouse):
+    times = [None, *map(at, ["1500-01-01", "1970-01-01", "2022-03-13 23:59", "9999-12-31"])]
+    table = warehouse.table("things", by_day("time"))
+    rows = [(time,) for time in times]
+    assert rows_of(table.replace(frame(spark, "time timestamp_ntz", rows))) == rows
+    assert table.partitions() == ["2000-01-01", "2022-03-13", "2100-01-01"]
+
+
 def test_an_upsert_can_clear_a_key(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (None, "c")]))
     table.upsert(frame(spark, SCHEMA, []), "id", replaced=frame(spark, "id int", [(1,), (None,)]))
@@ -169,10 +194,26 @@ def test_snapshot_files_are_quoted_pipe_delimited_gzip(spark, tmp_path):
     assert rows_of(delimited.read_snapshot(spark, str(path), SCHEMA)) == [(1, 'a|"b"')]
 
 
-def test_staged_files_list_only_their_own_columns(spark, tmp_path):
-    rows = frame(spark, f"{SCHEMA}, file string", [(1, "a", "in/苔 1*" * 40), (2, None, "07")])
-    delimited.stage_csv(rows.where("id = 1").select("text", "id", "file"), str(tmp_path))
-    delimited.stage_csv(rows.where("id = 2").select("id", "file"), str(tmp_path))
-    headers = {path.read_text().splitlines()[0] for path in tmp_path.rglob("*.csv")}
-    assert headers == {"text,id,file", "id,file"}
-    assert rows_of(delimited.load_staged_csv(spark, str(tmp_path), rows.schema)) == rows_of(rows)
+@given(st.lists(st.lists(st.text('a"|\n\r'), min_size=2, max_size=2)), st.integers(1, 40))
+def test_an_export_is_cut_only_between_records(records, part_bytes):
+    def parsed(text):
+        return list(csv.reader(io.StringIO(text, newline=""), delimiter="|"))
+
+    export = io.StringIO()
+    writer = csv.writer(export, delimiter="|", quoting=csv.QUOTE_ALL, lineterminator="\n")
+    writer.writerows([["i\nd", "text"], *records])
+    export.write('unquoted|5" disk\n"no"|"line\nend"')
+    parts = delimited.split_records(io.BytesIO(export.getvalue().encode()), part_bytes)
+    tables = [parsed(part.decode()) for part in parts]
+    assert all(header == ["i\nd", "text"] for header, *_ in tables)
+    assert [row for _, *rows in tables for row in rows] == parsed(export.getvalue())[1:]
+
+
+def test_one_large_export_is_parsed_by_many_tasks(spark, tmp_path):
+    rows = [(number, AWKWARD_TEXTS[number % 22]) for number in range(5000)]
+    delimited.write_snapshot(frame(spark, SCHEMA, rows).coalesce(1), f"{tmp_path}/an export")
+    (tmp_path / "an export/small.csv.gz").write_bytes(gzip.compress(b"id|text\n-1|small\n"))
+    read_back = delimited.read_snapshot(spark, f"{tmp_path}/an export", SCHEMA, part_bytes=4096)
+    assert rows_of(read_back) == [(-1, "small"), *((number, text or None) for number, text in rows)]
+    per_task = read_back.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < len(rows) * 0.7
