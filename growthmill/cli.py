@@ -1,6 +1,7 @@
 """Run the jobs and the ready-made queries from the command line."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,13 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.functions.bgbb import Params
+from growthmill.operators.data_tests import DataTest
 from growthmill.operators.delivery import DeliveryPolicy
-from growthmill.operators.feed import FEED_FIELDS
+from growthmill.operators.feed import FEED_FIELDS, FEED_PREFIX
 from growthmill.operators.mart import performance_by_source
 from growthmill.operators.periods import HOLDOUT
 from growthmill.operators.scoring import DISCOUNT_RATE
 from growthmill.operators.spend import label_spend
-from growthmill.plans import audit, ingest, lifetime, marketing, sync
+from growthmill.plans import audit, data_tests, ingest, lifetime, marketing, sync
+from growthmill.plans.named_build import Sources, Targets, warehouse_build
 from growthmill.queries.catalog import QUERIES
 from growthmill.queries.marketing import mart_inputs
 from growthmill.queries.settings import FIRST_COHORT, MART_START
@@ -27,13 +30,21 @@ from growthmill.sources import files
 from growthmill.sources.feed import FeedFolder
 from growthmill.sources.inputs import scan_table, scan_tables, stream_table
 from growthmill.sources.spend import read_spend_tables
+from growthmill.sources.staging import load_staged_csv
 from growthmill.sources.tables import Warehouse
 from growthmill.sources.transports import HttpTransport, Outbox
 from growthmill.streaming.audit import stream_audit_history
-from growthmill.streaming.feed import stream_event_feed
+from growthmill.streaming.feed import (
+    announce_new_files,
+    announced_files,
+    stream_event_feed,
+    watch_feed,
+)
 from growthmill.streaming.lifetime import stream_lifetime_value
 from growthmill.streaming.mart import stream_performance_by_source
-from growthmill.streaming.touches import flush_touches, stream_touches
+from growthmill.streaming.touches import flush_touches, left_out, stream_touches
+
+_DATA_HELP = "folder of the input tables, or catalog:SCHEMA for named tables"
 
 
 def _today() -> date:
@@ -50,6 +61,24 @@ def _marketing(warehouse: Warehouse, args: Namespace) -> None:
         marketing.production_run(warehouse, args.data, args.start, args.as_of, given=given)
 
 
+def _test(warehouse: Warehouse, args: Namespace) -> None:
+    """Run data tests on the input tables, and keep the rows that fail."""
+    tests = data_tests.SOURCE_TESTS
+    if args.tests:
+        tests = [DataTest(**entry) for entry in json.loads(args.tests.read_text())]
+    read = partial(scan_table, warehouse.spark, args.data)
+    results = data_tests.run_data_tests(warehouse, read, tests)
+    results.show(len(tests), truncate=False)
+    if args.strict and (n_failed := results.where("state != 'pass'").count()):
+        raise ValueError(f"{n_failed} of {len(tests)} data tests did not pass")
+
+
+def _build(spark: SparkSession, args: Namespace) -> None:
+    sources, targets = Sources.in_schema(spark, args.sources), Targets.in_schema(args.targets)
+    totals = warehouse_build(spark, sources, targets, args.start, args.as_of, Params(*args.params))
+    totals.groupBy("model").sum("n_rows", "amount").orderBy("model").show(truncate=False)
+
+
 def _touches(warehouse: Warehouse, args: Namespace) -> None:
     """Bring the campaign touch table up to date."""
     job = marketing.rebuild_touches if args.full_refresh else marketing.update_touches
@@ -94,7 +123,24 @@ def _kept_fields(args: Namespace) -> dict[str, str]:
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Load the feed files that are not in the ledger yet."""
     feed = FeedFolder(warehouse.spark, args.feed)
-    print(f"files loaded: {ingest.ingest_events(warehouse, feed, _kept_fields(args))}")
+    _report_files(warehouse, ingest.ingest_events(warehouse, feed, _kept_fields(args)))
+
+
+def _feed(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage as CSV and load the feed files that follow the last one loaded."""
+    feed, staging = FeedFolder(warehouse.spark, args.feed), ingest.Staging(args.stage, args.prefix)
+    n_loaded = ingest.scheduled_run(warehouse, feed, _kept_fields(args), staging, args.sweep)
+    _report_files(warehouse, n_loaded)
+
+
+def _report_files(warehouse: Warehouse, n_loaded: int) -> None:
+    print(f"files loaded: {n_loaded}, damaged: {ingest.damaged_files(warehouse).count()}")
+
+
+def _load_csv(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace a table by the CSV files below a folder, each read by its own header."""
+    rows = load_staged_csv(warehouse.spark, args.folder, args.schema)
+    print(f"rows loaded: {warehouse.table(args.table).replace(rows).count()}")
 
 
 def _receiver(spark: SparkSession, args: Namespace) -> sync.Receiver:
@@ -158,12 +204,17 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     arriving = partial(stream_table, spark, args.inbox)
     match args.job:
         case "feed":
-            job = stream_event_feed(warehouse, FeedFolder(spark, args.inbox), _kept_fields(args))
+            feed = FeedFolder(spark, args.inbox)
+            if args.every:
+                watch_feed(warehouse, feed).trigger(processingTime=args.every).start()
+            else:
+                announce_new_files(warehouse, feed)
+            job = stream_event_feed(warehouse, announced_files(warehouse), _kept_fields(args))
         case "touches":
             job = stream_touches(warehouse, arriving("web_events"), static("visitor_stitching"))
         case "scores":
-            params = _stored_params(warehouse)
-            job = stream_lifetime_value(warehouse, arriving("app_orders"), params)
+            orders, params = arriving("app_orders"), _stored_params(warehouse)
+            job = stream_lifetime_value(warehouse, orders, params, skip_deleted=args.skip_deleted)
         case "mart":
             job = stream_performance_by_source(
                 warehouse,
@@ -178,9 +229,14 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
             runs, responses = static("job_runs"), arriving("run_responses")
             job = stream_audit_history(warehouse, runs, responses, kind)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.trigger(**trigger).start().awaitTermination()
-    if args.flush and args.job == "touches":
-        flush_touches(warehouse)
+    query = job.trigger(**trigger).start()
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    query.awaitTermination()
+    if args.job == "touches":
+        print(f"left out: {dict(left_out(query))}")
+        if args.flush:
+            flush_touches(warehouse)
 
 
 def _show(warehouse: Warehouse, args: Namespace) -> None:
@@ -189,7 +245,7 @@ def _show(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Fold a table's upserts into its rows, and list the folders that it no longer needs."""
+    """Merge a table's appended folders, and list the folders that it no longer needs."""
     table = warehouse.table(args.table)
     table.compact()
     print(*table.unused_paths(), sep="\n")
@@ -212,7 +268,7 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         command.add_argument("--warehouse", required=True, help="folder of the published tables")
         if reads_inputs:
-            command.add_argument("--data", required=True, help="folder of the input tables")
+            command.add_argument("--data", required=True, help=_DATA_HELP)
         return command
 
     def add_mart_dates(command: ArgumentParser, as_of: date | None) -> None:
@@ -266,6 +322,28 @@ def _parser() -> ArgumentParser:
     command.add_argument("--feed", required=True, help="folder of the gzip JSON-lines files")
     add_fields(command)
 
+    command = job("feed", _feed, reads_inputs=False)
+    command.add_argument("--feed", required=True, help="folder of the gzip JSON-lines files")
+    command.add_argument("--stage", help="folder in which to keep the staged CSV files")
+    command.add_argument("--prefix", default=FEED_PREFIX, help="left out of the staged names")
+    command.add_argument("--sweep", action="store_true", help="also load late and mended files")
+    add_fields(command)
+
+    command = job("load-csv", _load_csv, reads_inputs=False)
+    command.add_argument("table")
+    command.add_argument("--folder", required=True, help="folder of the CSV files")
+    command.add_argument("--schema", required=True, help="such as 'id bigint, name string'")
+
+    command = job("test", _test)
+    command.add_argument("--tests", type=Path, help="JSON list of tests to run instead")
+    command.add_argument("--strict", action="store_true", help="fail unless every test passes")
+
+    command = commands.add_parser("build", help="Build the models from and into named tables.")
+    command.add_argument("--sources", required=True, help="schema of the source tables")
+    command.add_argument("--targets", required=True, help="schema to publish the models in")
+    command.add_argument("--params", required=True, type=float, nargs=4, help="of the BG/BB model")
+    add_mart_dates(command, _today())
+
     add_receiver(job("sync-profiles", _sync_profiles), can_preview=True)
 
     command = job("profiles", _profiles)
@@ -286,6 +364,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--data", default=".", help="folder of the job's other input tables")
     command.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     command.add_argument("--flush", action="store_true", help="then emit the pending touches")
+    command.add_argument("--skip-deleted", action="store_true", help="score no deleted order")
     add_mart_dates(command, None)
     add_fields(command)
 
@@ -294,7 +373,7 @@ def _parser() -> ArgumentParser:
 
     command = commands.add_parser("query", help="Run a ready-made query.")
     command.add_argument("name", choices=QUERIES, metavar="NAME")
-    command.add_argument("--data", required=True, help="folder of the input tables")
+    command.add_argument("--data", required=True, help=_DATA_HELP)
     command.add_argument("--output", help="new folder for the result, as Parquet")
 
     commands.add_parser("list", help="List the ready-made queries.")
@@ -312,6 +391,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         elif args.command == "query":
             _query(build_session(), args)
+        elif args.command == "build":
+            _build(build_session(), args)
         else:
             args.run(Warehouse(build_session(), args.warehouse), args)
     except (AnalysisException, ValueError, FileNotFoundError, sync.DeliveryError) as problem:

@@ -1,11 +1,13 @@
 """Removal of the rows that a source system has marked as deleted."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmill.operators.frames import union_all
+from growthmill.runtime import concurrently
+from growthmill.sources.catalog import delete_where
 from growthmill.sources.tables import Warehouse
 
 SOFT_DELETE_TAG = "has_soft_deletes"
@@ -37,6 +39,21 @@ def purge_soft_deletes(warehouse: Warehouse, tags: Tags) -> list[str]:
     return purged
 
 
+def purge_named_tables(spark: SparkSession, names: Sequence[str]) -> list[str]:
+    """Delete flagged rows from catalog tables, and return the names of those that had any.
+
+    Tables without the flag column are passed over, and so are views.
+    """
+
+    def purge(name: str) -> bool:
+        is_view = spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY")
+        has_flag = SOFT_DELETE_FLAG in spark.table(name).columns
+        return has_flag and not is_view and delete_where(spark, name, SOFT_DELETE_FLAG)
+
+    names = list(dict.fromkeys(names))
+    return [name for name, changed in zip(names, concurrently(spark, purge, names)) if changed]
+
+
 def purge_with_report(warehouse: Warehouse, tags: Tags) -> DataFrame:
     """Purge, and count for each table what it held before and what is left."""
     before = {name: warehouse.table(name).read() for name in tags}

@@ -1,10 +1,13 @@
 """Audit tables and monitoring reports for the jobs that build the warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmill.operators import audit, monitoring
 from growthmill.operators.frames import keep_and_rename, union_all
+from growthmill.plans import data_tests
 from growthmill.plans.audit import (
     ARRIVAL_COLUMNS,
     INSPECTION,
@@ -119,3 +122,8 @@ def monitoring_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(summary(*table) for table in (*dashboard.items(), *inspected.items())).select(
         "target", "job_id", "run_id", "name", "outcome", "seconds", "time_pt"
     )
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the marketing sources for repeated, missing, unexpected and unmatched values."""
+    return data_tests.run_data_tests(Warehouse.scratch(spark), partial(scan_table, spark, data_dir))

@@ -209,3 +209,38 @@ MONITORING_PRODUCTION_RUN = f"""
     union all
     select 'freshness', null, null, table_name, null, age_seconds, newest_at_pt
     from ({SOURCE_FRESHNESS})"""
+
+
+def _data_test(test_type: str, table: str, column: str, fails: str) -> str:
+    return f"""
+        select '{test_type}' as test_type, '{table}' as table_name, '{column}' as column_name,
+            count(*) as n_rows, count(*) filter (fails) as n_failing,
+            count(distinct value) filter (fails) as n_failing_values,
+            if(n_failing > 0, 'fail', 'pass') as state
+        from (select value, {fails} as fails from (select {column} as value from {table}))"""
+
+
+def _absent_from(table: str, column: str) -> str:
+    return f"value is not null and not exists (from {table} where {column} = value)"
+
+
+_REPEATED = "count(value) over (partition by value) > 1"
+_UNEXPECTED = "value not in ('received', 'failed', 'pending', 'cancelled')"
+_UNLABELLED = _absent_from("source_mapping", "source_label")
+
+RUN_DATA_TESTS = " union all ".join(
+    _data_test(*test)
+    for test in [
+        ("Unique", "app_users", "user_id", _REPEATED),
+        ("Unique", "app_orders", "order_id", _REPEATED),
+        ("Unique", "web_events", "event_id", _REPEATED),
+        ("Unique", "visitor_stitching", "visitor_id", _REPEATED),
+        ("Not Null", "app_orders", "user_id", "value is null"),
+        ("Not Null", "app_orders", "submitted_at_utc", "value is null"),
+        ("Not Null", "ad_spend", "spend_month", "value is null"),
+        ("Accepted Values", "app_orders", "status", _UNEXPECTED),
+        ("Relationships", "app_orders", "user_id", _absent_from("app_users", "user_id")),
+        ("Relationships", "ad_spend", "short_name", _absent_from("source_mapping", "short_name")),
+        ("Relationships", "app_users", "first_touch_source", _UNLABELLED),
+    ]
+)

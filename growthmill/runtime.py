@@ -2,13 +2,14 @@
 
 import sys
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +42,8 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+CONCURRENT_JOBS = 6
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # On one machine, shuffling or listing files in more tasks than cores only adds overhead.
 _TASK_COUNTS = (_SHUFFLE_PARTITIONS, "spark.sql.sources.parallelPartitionDiscovery.parallelism")
@@ -129,6 +132,13 @@ def literal_frame(
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run a job for each item, several at a time, so that small ones do not leave cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [run.result() for run in runs]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

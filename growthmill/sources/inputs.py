@@ -8,6 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthmill.sources.catalog import read_named
+
+# Wherever a folder of input tables is asked for, this prefix names a schema of the catalog instead.
+CATALOG_PREFIX = "catalog:"
+
 _PROFILE = """
     user_id bigint, row_hash string, full_name string, email string, created_at_utc timestamp_ntz,
     is_customer string, n_purchases bigint, last_purchase_utc timestamp_ntz, total_revenue double,
@@ -46,8 +51,15 @@ SCHEMAS = {
 def scan_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the Parquet file or folder ``<data_dir>/<name>.parquet``, or some of its columns."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table, or some of its columns.
+
+    It is the Parquet file or folder ``<data_dir>/<name>.parquet``. If ``data_dir`` is
+    ``catalog:<schema>``, it is the table or view ``<schema>.<name>``, of any format.
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        table = read_named(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}", SCHEMAS[name])
+    else:
+        table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     return table.select(*columns) if columns else table
 
 

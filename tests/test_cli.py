@@ -47,6 +47,16 @@ def test_ingest_then_show(warehouse, tmp_path, capsys):
     assert "cart_total" in output and "page_path" not in output
 
 
+def test_the_feed_is_staged_and_its_files_can_be_loaded_again(warehouse, tmp_path, capsys):
+    land_file(tmp_path / "feed/a.gz", event_line("1"), event_line("2"))
+    # This file is made-up damage.
+    (tmp_path / "feed/b.gz").write_text("unavailable")
+    place, stage = ["--warehouse", warehouse.path], f"{tmp_path}/stage"
+    main(["feed", *place, "--feed", f"{tmp_path}/feed", "--stage", stage])
+    main(["load-csv", *place, "ids", "--folder", stage, "--schema", "event_id int"])
+    assert "files loaded: 1, damaged: 1\nrows loaded: 2" in capsys.readouterr().out
+
+
 def test_profiles_are_previewed_and_sent(run, tmp_path):
     token = tmp_path / "token"
     token.write_text("made-up\n")
