@@ -58,9 +58,15 @@ def stitch_identity(
     return owned.withColumn("stitched_id", F.coalesce(owned.user_id.cast("string"), "visitor_id"))
 
 
-def campaign_hits(events: DataFrame, stitching: DataFrame) -> DataFrame:
-    """The campaign events with their stitched identity and their parameters."""
-    return extract_utm(stitch_identity(filter_utm_hits(events), stitching, sample_from=events))
+def campaign_hits(
+    events: DataFrame, stitching: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """The campaign events with their stitched identity and their parameters.
+
+    Busy devices are found in the events, or, as a stream cannot be sampled, in ``sample_from``.
+    """
+    sampled = events if sample_from is None else sample_from
+    return extract_utm(stitch_identity(filter_utm_hits(events), stitching, sample_from=sampled))
 
 
 def _slot(gap_hours: int) -> Column:
@@ -85,22 +91,17 @@ def slot_entries(hits: DataFrame, details: Sequence[str], gap_hours: int) -> Dat
 
 
 def merge_slot_entries(slots: GroupedData) -> DataFrame:
-    """Reduce each slot to its first hit and the latest time before it. Can be applied again."""
+    """Reduce each slot to its first hit and the latest time before it."""
     return slots.agg(
         F.min("candidate").alias("candidate"), F.max("previous_time").alias("previous_time")
     )
 
 
-def touches_from_entries(entries: DataFrame, gap_hours: int, gap_mode: GapMode) -> DataFrame:
-    """The candidates that come first in their slot and follow a long enough silence."""
+def touches_of_slots(slots: DataFrame, gap_hours: int, gap_mode: GapMode) -> DataFrame:
+    """The candidates of merged slots that follow a long enough silence."""
     gap = hour_gap(F.col("previous_time"), F.col("candidate")[TIME], gap_mode)
-    # The aggregation sorts by its keys. Leading with their hash settles most comparisons at once.
-    slots = entries.groupBy(F.xxhash64(*CHAIN, "slot"), *CHAIN, "slot")
-    return (
-        merge_slot_entries(slots)
-        .where(F.col("candidate").isNotNull() & F.coalesce(gap >= gap_hours, F.lit(True)))
-        .select(*CHAIN, "candidate.*")
-    )
+    is_touch = F.col("candidate").isNotNull() & F.coalesce(gap >= gap_hours, F.lit(True))
+    return slots.where(is_touch).select(*CHAIN, "candidate.*")
 
 
 def dedupe_touches(
@@ -116,7 +117,9 @@ def dedupe_touches(
     """
     others = [name for name in hits.columns if name not in {*CHAIN, TIME, *tie_break}]
     entries = slot_entries(hits, [*tie_break, *others], gap_hours)
-    return touches_from_entries(entries, gap_hours, gap_mode).select(*hits.columns)
+    # The aggregation sorts by its keys. Leading with their hash settles most comparisons at once.
+    slots = entries.groupBy(F.xxhash64(*CHAIN, "slot"), *CHAIN, "slot")
+    return touches_of_slots(merge_slot_entries(slots), gap_hours, gap_mode).select(*hits.columns)
 
 
 def utm_touches(

@@ -1,80 +1,140 @@
-"""Lifetime value scores that follow a stream of orders.
+"""Lifetime value scores that follow a stream of orders and of corrections to them.
 
-The state store holds each customer's active months and total, and emits the customers that a batch
-changed. Their new scores are upserted, so a batch costs as much as it is large. Everyone is scored
-again only when a new period or new parameters call for it.
+A table holds what each order counts for at present. A new version of an order takes that back and
+adds its own part, so a batch comes down to changes per customer and month, and no customer's other
+orders are read again. The changed customers are rescored. Everyone is scored again only when a
+period appears or vanishes, or the parameters change.
 """
 
+from collections import Counter
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from growthmill.functions.bgbb import Params, require_positive_rate
 from growthmill.operators.customers import purchases, with_pattern
-from growthmill.operators.joins import upsert_by_key
-from growthmill.operators.periods import Periods, period_index
+from growthmill.operators.frames import union_all
+from growthmill.operators.joins import changed_rows, unchanged_rows
+from growthmill.operators.periods import Periods
 from growthmill.operators.scoring import DISCOUNT_RATE, SCORE_COLUMNS, residual_lifetime_value
+from growthmill.plans.purge import without_soft_deletes
 from growthmill.runtime import materialize
-from growthmill.sources.tables import Table, Warehouse
+from growthmill.sources.tables import Table, Warehouse, by_range
 from growthmill.streaming.batches import batch_note, for_each_batch, has_batch
 
+LIVE_ORDER_TABLE = "live_orders"
 LIVE_SCORE_TABLE = "live_customer_scores"
 
+_VERSION = ["order_id", "version"]
+_ORDER = ["version", "user_id", "month", "amount"]
+
+
+def _highest_versions(orders: DataFrame, skip_deleted: bool) -> DataFrame:
+    """Each order in its highest ``version``. One that is no purchase has no user or month."""
+    counted = purchases(without_soft_deletes(orders) if skip_deleted else orders, *_VERSION)
+    versions = union_all([counted, orders.select(*_VERSION)])
+    highest = versions.groupBy("order_id").agg(F.max(F.struct(*_ORDER)).alias("order"))
+    return highest.select("order_id", "order.*")
+
+
+def _revisions(stored: Table, offered: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` state of each order that the offered versions change."""
+    nearby = stored.read(offered.schema, stored.partitions_of(offered))
+    order = F.struct(*_ORDER)
+    old = changed_rows(nearby, offered, "order_id").select("order_id", order.alias("old"))
+    pairs = offered.select("order_id", order.alias("new")).join(old, "order_id", "left")
+    is_current = F.struct("new.version") >= F.struct("old.version")
+    return pairs.where(is_current & ~F.col("new").eqNullSafe(F.col("old")))
+
+
+def _by_customer_and_month(entries: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_orders", "amount"))
+    return entries.groupBy("user_id", "month").agg(*sums)
+
+
+def _changes(revisions: DataFrame) -> DataFrame:
+    """The purchases and the amount that each customer gains or loses in each month."""
+
+    def entry(order: Column, sign: int) -> Column:
+        counts = F.lit(sign).alias("n_orders"), (order["amount"] * sign).alias("amount")
+        return F.struct(order["user_id"].alias("user_id"), order["month"].alias("month"), *counts)
+
+    entries = revisions.select(F.inline(F.array(entry(F.col("old"), -1), entry(F.col("new"), 1))))
+    return _by_customer_and_month(entries.where(F.col("user_id").isNotNull()))
+
+
+def _histories(table: Table, changes: DataFrame) -> DataFrame:
+    """The changed customers who still have a purchase, each with all their active ``months``."""
+    entries = [changes]
+    if table.version():
+        nearby = table.read(partitions=table.partitions_of(changes))
+        earlier = changed_rows(nearby, changes, "user_id")
+        entries.append(earlier.select("user_id", F.inline("months")))
+    active = _by_customer_and_month(union_all(entries).repartition("user_id")).where("n_orders > 0")
+    return active.groupBy("user_id").agg(
+        F.min("month").alias("cohort_month"),
+        F.max("month").alias("last_month"),
+        (F.count("*") - 1).cast("int").alias("x"),
+        F.sum("amount").alias("revenue"),
+        F.collect_list(F.struct("month", "n_orders", "amount")).alias("months"),
+    )
+
 
 def _update_scores(
-    table: Table, histories: DataFrame, batch_id: int, params: Params, rate: float
+    table: Table, changes: DataFrame, batch_id: int, params: Params, rate: float
 ) -> None:
-    """Rows keep enough of a history to be rescored, and a note says what all scores rest on."""
-    old_basis = table.notes().get("basis", {})
-    known = {date.fromisoformat(month) for month in old_basis.get("periods", ())}
-    seen = period_index(histories.select(F.explode("months").alias("month")))
-    periods = Periods(tuple(sorted(known.union(seen.months))))
-    basis = {"periods": list(map(date.isoformat, periods.months)), "rate": rate, **asdict(params)}
-    notes = {"basis": basis, **batch_note(batch_id)}
-    changed = histories.select(
-        "user_id",
-        F.array_min("months").alias("cohort_month"),
-        F.array_max("months").alias("last_month"),
-        (F.size("months") - 1).alias("x"),
-        "revenue",
-    )
+    """Rows keep enough of a history to be rescored, and notes say what all scores rest on."""
+    earlier = table.notes()
+    gained = changes.groupBy(F.col("month").cast("string")).agg(F.sum("n_orders")).collect()
+    # Adding counters drops the months that are left without a purchase.
+    per_month = Counter(earlier.get("purchases")) + Counter(dict(gained))
+    basis = {"periods": sorted(per_month), "rate": rate, **asdict(params)}
+    periods = Periods(tuple(map(date.fromisoformat, basis["periods"])))
+    notes = {"basis": basis, "purchases": dict(per_month), **batch_note(batch_id)}
 
     def scores(customers: DataFrame) -> DataFrame:
         scored = residual_lifetime_value(with_pattern(customers, periods), params, rate)
-        return scored.select(*SCORE_COLUMNS, "last_month", "revenue")
+        return scored.select(*SCORE_COLUMNS, "last_month", "revenue", "months")
 
-    if basis == old_basis:
-        table.upsert(scores(changed), "user_id", notes=notes)
+    changed, users = _histories(table, changes), changes.select("user_id")
+    if basis == earlier.get("basis"):
+        table.upsert(scores(changed), "user_id", replaced=users, keys_move=False, notes=notes)
     else:
         stored = table.read(changed.schema).select(changed.columns)
-        table.replace(scores(upsert_by_key(stored, changed, "user_id")), notes)
+        table.replace(scores(unchanged_rows(stored, users, "user_id").unionByName(changed)), notes)
 
 
 def stream_lifetime_value(
-    warehouse: Warehouse, orders: DataFrame, params: Params, rate: float = DISCOUNT_RATE
+    warehouse: Warehouse,
+    orders: DataFrame,
+    params: Params,
+    rate: float = DISCOUNT_RATE,
+    version: str = "synced_at_utc",
+    skip_deleted: bool = False,
 ) -> DataStreamWriter:
     """Keep ``live_scores`` equal to the batch scores of all orders seen, however late they come.
 
-    If the source itself may deliver an order twice, pass ``orders.dropDuplicates(["order_id"])``.
+    Each ``order_id`` counts once, with the highest value in the column ``version``; among equal
+    ones a later batch wins. So a refund, a corrected total or another owner changes the scores, and
+    a repeat or an older version does not. With ``skip_deleted``, an order whose highest version is
+    soft-deleted does not count. Customers and periods that are left without a purchase vanish.
     """
     require_positive_rate(rate)
-    table = warehouse.table(LIVE_SCORE_TABLE)
-    histories = (
-        purchases(orders)
-        .groupBy("user_id")
-        .agg(F.collect_set("month").alias("months"), F.sum("amount").alias("revenue"))
-    )
+    stored_orders = warehouse.table(LIVE_ORDER_TABLE, by_range("order_id"))
+    scores = warehouse.table(LIVE_SCORE_TABLE, by_range("user_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is computed as well, because that is what commits the state store.
-        changed = materialize(batch, warehouse.spark)
-        if not has_batch(table, batch_id):
-            _update_scores(table, changed, batch_id, params, rate)
-
-    return for_each_batch(histories, warehouse, "lifetime_value", update).outputMode("update")
+        offered = _highest_versions(batch.withColumn("version", batch[version]), skip_deleted)
+        revisions = materialize(_revisions(stored_orders, materialize(offered, warehouse.spark)))
+        # The orders are written last, so a batch that was stopped finds the same revisions again.
+        if not has_batch(scores, batch_id):
+            _update_scores(scores, materialize(_changes(revisions)), batch_id, params, rate)
+        stored_orders.upsert(revisions.select("order_id", "new.*"), "order_id", keys_move=False)
+
+    return for_each_batch(orders, warehouse, "lifetime_value", update)
 
 
 def live_scores(warehouse: Warehouse) -> DataFrame:

@@ -1,23 +1,19 @@
 """Campaign touches from the live clickstream.
 
-Each batch is reduced to the same two values per person, source and time slot that the batch job
-aggregates, and appended to a table of open slots. That table is read only when load times pass a
-slot's deadline, about once per gap, and the slot's touches are then final.
-
-Spark's watermark is not used for this, as it only ever rises: one row with a wrong load time would
-make it discard every later hit. Here each batch tells the time anew, and no hit is discarded. A
-slot that was closed too soon leaves its latest time behind, so later hits still continue its chain.
+Spark's state store keeps the same two values per person, source and time slot that the batch job
+aggregates. The watermark follows the time at which events are loaded. Each hit opens a session
+window that lasts until its slot's deadline, after which no hit of the slot can still come in time.
+So a slot's hits merge into one row of state, which is emitted and dropped at that deadline, and
+even a device that never rests holds only a few rows.
 """
 
-import logging
-from collections.abc import Mapping
-from datetime import UTC, datetime, timedelta
+from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from growthmill.functions.times import GapMode, clock_hour, seconds_between, time_literal
+from growthmill.functions.times import GapMode, clock_hour, seconds_between
 from growthmill.operators.touches import (
     CHAIN,
     GAP_HOURS,
@@ -26,53 +22,50 @@ from growthmill.operators.touches import (
     campaign_hits,
     merge_slot_entries,
     slot_entries,
-    touches_from_entries,
+    touches_of_slots,
 )
-from growthmill.sources.tables import Warehouse
-from growthmill.streaming.batches import batch_note, for_each_batch, has_batch
+from growthmill.runtime import materialize, scratch_scope
+from growthmill.sources.tables import Warehouse, by_day
+from growthmill.streaming.batches import checkpoint_path, for_each_batch
 
 LIVE_TOUCH_TABLE = "live_touches"
-OPEN_SLOT_TABLE = "open_touch_slots"
 
+_JOB = "touches"
 _LOADED = "loaded_at_utc"
-_FIRST_OPEN = "first_open_slot"
-_BEFORE_ALL_SLOTS, _AFTER_ALL_SLOTS = -(2**62), 2**62
-
-logger = logging.getLogger(__name__)
-
-
-def _is_half_closed(warehouse: Warehouse) -> bool:
-    """Whether the job stopped after emitting touches and before removing their slots."""
-    emitted_from = warehouse.table(LIVE_TOUCH_TABLE).notes().get("slots_version")
-    return emitted_from == warehouse.table(OPEN_SLOT_TABLE).version()
-
-
-def _close_slots(
-    warehouse: Warehouse, first_open: int, forget_before: int, gap_hours: int, gap_mode: GapMode
-) -> None:
-    """Emit the touches of the slots before ``first_open``. Repeating it emits nothing twice."""
-    slots, touches = warehouse.table(OPEN_SLOT_TABLE), warehouse.table(LIVE_TOUCH_TABLE)
-    if is_emitted := _is_half_closed(warehouse):
-        first_open = touches.notes()[_FIRST_OPEN]
-    entries, closes = slots.read(), F.col("slot") < first_open
-    if not is_emitted:
-        final = touches_from_entries(entries.where(closes), gap_hours, gap_mode)
-        notes = {"slots_version": slots.version(), _FIRST_OPEN: first_open}
-        touches.append(final.select(TOUCH_COLUMNS), notes)
-    traces = {
-        "candidate": F.when(~closes, F.col("candidate")),
-        "previous_time": F.greatest("previous_time", F.when(closes, F.col("candidate")[TIME])),
-    }
-    remaining = entries.where(F.col("slot") >= min(forget_before, first_open)).withColumns(traces)
-    slots.replace(remaining, {**slots.notes(), _FIRST_OPEN: first_open})
-
-
-def _load_hours(events: DataFrame, disorder_hours: int) -> Mapping[str, int | None]:
-    """The ``first`` and ``last`` hour in which events were loaded, future times set aside."""
-    now = time_literal(datetime.now(UTC) + timedelta(hours=disorder_hours))
+
+
+def _with_clock(events: DataFrame, lateness_hours: int, disorder_hours: int) -> DataFrame:
+    """The events that came in time, with the ``clock`` and its ``hour`` under a watermark.
+
+    A watermark never falls, so a wrong load time must not reach it. One that lies long after its
+    event makes the row too late, and one after the start of its batch reads as the epoch.
+    """
     hour = clock_hour(F.col(_LOADED))
-    plausible = events.where(F.col(_LOADED) <= now)
-    return plausible.agg(F.min(hour).alias("first"), F.max(hour).alias("last")).first().asDict()
+    in_time = seconds_between(F.col(TIME), F.col(_LOADED)) <= lateness_hours * 3600
+    is_ahead = hour - disorder_hours > F.unix_seconds(F.current_timestamp()) / 3600
+    flagged = events.withColumns({"too_late": ~in_time.eqNullSafe(True), "is_ahead": is_ahead})
+    return (
+        flagged.observe("too_late", F.count_if("too_late").alias("events"))
+        .where(~F.col("too_late"))
+        .withColumn("hour", F.when(F.col("is_ahead"), 0).otherwise(F.greatest(hour, F.lit(0))))
+        .withColumn("clock", F.timestamp_seconds(F.col("hour") * 3600))
+        .withWatermark("clock", f"{disorder_hours} hours")
+        # No filter is pushed past a count, so events that are not hits tell the time too.
+        .observe("loaded_ahead", F.count_if("is_ahead").alias("events"))
+    )
+
+
+def _until_deadline(lateness_hours: int, gap_hours: int) -> Column:
+    deadline = F.greatest((F.col("slot") + 1) * gap_hours + lateness_hours, F.lit(1))
+    return F.session_window("clock", F.make_interval(hours=(deadline - F.col("hour")).cast("int")))
+
+
+def _store(warehouse: Warehouse, touches: DataFrame) -> None:
+    table = warehouse.table(LIVE_TOUCH_TABLE, by_day(TIME))
+    # A replayed or empty batch is computed as well, because that is what commits the state store.
+    touches = materialize(touches.select(TOUCH_COLUMNS), warehouse.spark)
+    if not table.version() or touches.count():
+        table.upsert(touches, "event_id", keys_move=False)
 
 
 def stream_touches(
@@ -83,46 +76,47 @@ def stream_touches(
     disorder_hours: int = 1,
     gap_hours: int = GAP_HOURS,
     gap_mode: GapMode = "boundary",
+    recent_events: DataFrame | None = None,
 ) -> DataStreamWriter:
-    """Append each touch to the live touch table once, when no late hit can displace it any more.
+    """Write each touch to the live touch table once, when no late hit can displace it any more.
 
     Events loaded more than ``lateness_hours`` after they happened are ignored. The stream should be
-    in order of ``loaded_at_utc``, give or take ``disorder_hours``. Otherwise a warning is logged,
-    as a touch may have been emitted before the hit that would have displaced it arrived.
+    in order of ``loaded_at_utc``, give or take ``disorder_hours``; ``left_out`` tells what is not.
+    Busy devices are found in the table ``recent_events``, or else in ``stitching``, and salted.
     """
-    slots, touches = warehouse.table(OPEN_SLOT_TABLE), warehouse.table(LIVE_TOUCH_TABLE)
     details = [name for name in TOUCH_COLUMNS if name not in (*CHAIN, TIME)]
-    in_time = seconds_between(F.col(TIME), F.col(_LOADED)) <= lateness_hours * 3600
+    busy = stitching if recent_events is None else recent_events
+    hits = campaign_hits(_with_clock(events, lateness_hours, disorder_hours), stitching, busy)
+    entries = slot_entries(hits, details, gap_hours)
+    slots = entries.groupBy(*CHAIN, "slot", _until_deadline(lateness_hours, gap_hours))
+    touches = touches_of_slots(merge_slot_entries(slots), gap_hours, gap_mode)
+    return for_each_batch(touches, warehouse, _JOB, lambda batch, _id: _store(warehouse, batch))
 
-    def first_open_at(hour: int) -> int:
-        return (hour - disorder_hours - lateness_hours) // gap_hours
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if _is_half_closed(warehouse):
-            _close_slots(warehouse, _BEFORE_ALL_SLOTS, _BEFORE_ALL_SLOTS, gap_hours, gap_mode)
-        if not has_batch(slots, batch_id):
-            hits = campaign_hits(batch.where(in_time), stitching)
-            entries = slot_entries(hits, details, gap_hours).groupBy(*CHAIN, "slot")
-            slots.append(merge_slot_entries(entries), batch_note(batch_id))
-        was_open = is_open = forget_before = slots.notes().get(_FIRST_OPEN, _BEFORE_ALL_SLOTS)
-        hours = _load_hours(batch, disorder_hours)
-        if hours["last"] is not None:
-            is_open = first_open_at(hours["last"])
-            forget_before = min(was_open, first_open_at(hours["first"]))
-        if forget_before < was_open:
-            logger.warning("batch %d was loaded before slots that are already closed", batch_id)
-        if is_open != was_open or not touches.version():
-            _close_slots(warehouse, is_open, forget_before, gap_hours, gap_mode)
-
-    return for_each_batch(events, warehouse, "touches", add_batch)
+
+def left_out(query: StreamingQuery) -> Counter:
+    """What the recent batches of a touch stream could not use. Every progress report has it too.
+
+    ``too_late`` counts the ignored events, and ``loaded_ahead`` those whose load time was not
+    believed. ``behind_watermark`` counts the slot entries that came after their slot was closed.
+    """
+    counts = Counter()
+    for progress in query.recentProgress:
+        counts.update({name: row.events for name, row in progress.observedMetrics.items()})
+        for state in progress.stateOperators:
+            counts["behind_watermark"] += state.numRowsDroppedByWatermark
+    return +counts
 
 
 def flush_touches(
     warehouse: Warehouse, gap_hours: int = GAP_HOURS, gap_mode: GapMode = "boundary"
 ) -> DataFrame:
-    """Emit the pending touches of a stream that is stopped, and return the whole touch table.
+    """Store the touches still in the state of a stream that has ended, and return all touches.
 
-    The stream can be started again afterwards, and continues the same chains.
+    If the stream is started again after all, it continues the same chains and writes no touch
+    twice, but a touch that was flushed stays even if a late hit would have displaced it.
     """
-    _close_slots(warehouse, _AFTER_ALL_SLOTS, _BEFORE_ALL_SLOTS, gap_hours, gap_mode)
+    state = warehouse.spark.read.format("statestore").load(checkpoint_path(warehouse, _JOB))
+    slots = state.select("value.*").withColumnsRenamed({"min": "candidate", "max": "previous_time"})
+    with scratch_scope():
+        _store(warehouse, touches_of_slots(slots, gap_hours, gap_mode))
     return warehouse.table(LIVE_TOUCH_TABLE).read()

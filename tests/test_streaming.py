@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -52,7 +53,9 @@ class Inbox:
 
 def drain(writer):
     """Start a job, let it consume what has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 def drain_until_stopped(writer, table):
@@ -70,7 +73,8 @@ def forget_last_commit(warehouse, job):
 
 def test_event_feed(spark, warehouse, tmp_path):
     def job():
-        return feed.stream_event_feed(warehouse, FeedFolder(spark, str(tmp_path / "feed")))
+        feed.announce_new_files(warehouse, FeedFolder(spark, str(tmp_path / "feed")))
+        return feed.stream_event_feed(warehouse, feed.announced_files(warehouse))
 
     # The cut-off line and the overwritten file are made-up damage.
     land_file(tmp_path / "feed/1/a.gz", event_line("1"), event_line("2"))
@@ -85,13 +89,32 @@ def test_event_feed(spark, warehouse, tmp_path):
     assert warehouse.table(ingest.QUARANTINE_TABLE).read().count() == 1
 
 
+def test_the_stream_remembers_no_feed_file_and_loads_repeated_notices_once(
+    spark, warehouse, tmp_path
+):
+    for number in range(50):
+        land_file(tmp_path / f"feed/{number}.gz", event_line(None))
+    # This file is made-up damage.
+    (tmp_path / "feed/cut.gz").write_bytes(b"\x1f\x8b")
+    folder = FeedFolder(spark, str(tmp_path / "feed"))
+    feed.watch_feed(warehouse, folder).trigger(once=True).start().awaitTermination()
+    assert feed.announce_new_files(warehouse, folder) == 51
+    drain(feed.stream_event_feed(warehouse, feed.announced_files(warehouse)))
+    assert ingest.stored_events(warehouse).count() == ingest.stored_ledger(warehouse).count() == 50
+    assert feed.announce_new_files(warehouse, folder) == 1
+    seen = Path(batches.checkpoint_path(warehouse, "event_feed"), "sources/0").glob("[0-9]*")
+    remembered = "".join(path.read_text() for path in seen)
+    assert remembered.count(".parquet") == 2 and ".gz" not in remembered
+
+
 @pytest.mark.parametrize("files_per_load", [1, 2, 100])
 def test_the_greatest_key_wins_whatever_the_file_times(spark, warehouse, tmp_path, files_per_load):
     for age, name in enumerate("abc"):
         lines = event_line("shared"), event_line(name)
         land_file(tmp_path / f"feed/{name}.gz", *lines, modified=9000 - 1000 * age)
     folder = FeedFolder(spark, str(tmp_path / "feed"))
-    drain(feed.stream_event_feed(warehouse, folder, files_per_load=files_per_load))
+    feed.announce_new_files(warehouse, folder, files_per_load)
+    drain(feed.stream_event_feed(warehouse, feed.announced_files(warehouse)))
     events = rows_of(ingest.stored_events(warehouse), "event_id", "object_key")
     assert events == [("a", "a.gz"), ("b", "b.gz"), ("c", "c.gz"), ("shared", "c.gz")]
 
@@ -102,13 +125,14 @@ def arrive(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path / "events", "web_events")
     stitching = frame(spark, "visitor_stitching", [("phone", 1), ("laptop", 1)])
 
-    def event(number, visitor, happened, loaded, load_year=2024):
+    def event(number, visitor, happened, loaded, load_year=2024, year=2024):
         text = "utm_source=a" if visitor else None
-        return number, visitor, at(f"2024-01-{happened}"), text, at(f"{load_year}-01-{loaded}")
+        return number, visitor, at(f"{year}-01-{happened}"), text, at(f"{load_year}-01-{loaded}")
 
-    def run(*events):
+    def run(*events, **left_out):
         inbox.land([event(*values) for values in events])
-        drain(touches.stream_touches(warehouse, inbox.stream(), stitching))
+        query = drain(touches.stream_touches(warehouse, inbox.stream(), stitching))
+        assert touches.left_out(query) == left_out
         emitted = warehouse.table(touches.LIVE_TOUCH_TABLE).read()
         return sorted(row.event_id for row in emitted.collect())
 
@@ -122,7 +146,7 @@ def test_touches(arrive, warehouse):
 
     joins_both_chains = (4, "laptop", "02 05", "03 05")
     too_late = (5, "laptop", "01 09", "03 05")
-    assert arrive(joins_both_chains, too_late) == [1]
+    assert arrive(joins_both_chains, too_late, too_late=1) == [1]
 
     forget_last_commit(warehouse, "touches")
     not_a_hit = (6, None, "31 00", "31 00")
@@ -130,24 +154,25 @@ def test_touches(arrive, warehouse):
 
 
 def test_a_load_time_in_the_future_changes_nothing(arrive, warehouse):
-    assert arrive((1, "phone", "01 10", "01 10"), (2, None, "01 10", "01 10", 9000)) == []
+    ahead = [(2, None, "01 10", "01 10", 9000), (5, "watch", "01 10", "01 10", 9000, 9000)]
+    assert arrive((1, "phone", "01 10", "01 10"), *ahead, too_late=1, loaded_ahead=1) == []
     assert arrive((3, "laptop", "01 09", "01 12"), (4, "tablet", "05 10", "05 10")) == [3]
-    assert rows_of(touches.flush_touches(warehouse), "event_id") == [(3,), (4,)]
+    assert rows_of(touches.flush_touches(warehouse), "event_id") == [(3,), (4,), (5,)]
 
 
-def test_a_leap_of_the_load_time_loses_no_later_hit(arrive, warehouse, caplog):
-    assert arrive((1, "phone", "01 10", "01 10")) == []
-    assert arrive((2, None, "01 10", "01 10", 2025)) == [1]
-    assert arrive((3, "laptop", "01 12", "01 12"), (4, "tablet", "01 13", "01 13")) == [1]
-    assert "already closed" in caplog.text
+def test_a_leap_of_the_load_time_closes_no_slot(arrive, warehouse, large_scale):
+    leap = (2, None, "01 10", "01 10", 2025)
+    assert arrive((1, "phone", "01 10", "01 10"), leap, too_late=1) == []
+    assert arrive((3, "laptop", "01 12", "01 12"), (4, "tablet", "01 13", "01 13")) == []
     assert rows_of(touches.flush_touches(warehouse), "event_id") == [(1,), (4,)]
     assert arrive((5, "tablet", "02 01", "02 01"), (6, "tablet", "09 01", "09 01")) == [1, 4]
-    assert arrive((7, None, "31 00", "31 00")) == [1, 4, 6]
+    out_of_order = (8, "watch", "01 10", "01 10")
+    assert arrive((7, None, "31 00", "31 00"), out_of_order, behind_watermark=2) == [1, 4, 6]
 
 
 def test_a_stopped_flush_emits_nothing_twice(arrive, warehouse):
     arrive((1, "phone", "01 10", "01 10"))
-    with stop_before_publishing(touches.OPEN_SLOT_TABLE), pytest.raises(Stopped):
+    with stop_before_publishing(touches.LIVE_TOUCH_TABLE), pytest.raises(Stopped):
         touches.flush_touches(warehouse)
     assert arrive((2, "tablet", "02 10", "02 10"), (3, None, "31 00", "31 00")) == [1, 2]
 
@@ -167,19 +192,53 @@ def test_lifetime_value(spark, warehouse, odd_dir, tmp_path):
         forget_last_commit(warehouse, "lifetime_value")
 
 
-def test_new_parameters_rescore_everyone_and_repeats_can_be_dropped(
+def test_new_parameters_rescore_everyone_and_repeats_count_once(
     spark, warehouse, odd_dir, tmp_path
 ):
     orders = scan_table(spark, odd_dir, "app_orders")
     inbox = Inbox(spark, tmp_path / "orders", "app_orders")
     for params in (Params(1, 1, 1, 1), PUBLISHED_PARAMS):
         inbox.land(orders)
-        once = inbox.stream().dropDuplicates(["order_id"])
-        drain(lifetime.stream_lifetime_value(warehouse, once, params))
+        drain(lifetime.stream_lifetime_value(warehouse, inbox.stream(), params))
     expected = score_customers(warehouse, orders, PUBLISHED_PARAMS)
     assert_same_rows(lifetime.live_scores(warehouse).collect(), expected.collect())
 
 
+def test_scores_follow_corrected_orders(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path / "orders", "app_orders")
+
+    def job():
+        return lifetime.stream_lifetime_value(
+            warehouse, inbox.stream(), PUBLISHED_PARAMS, skip_deleted=True
+        )
+
+    def order(order_id, version, user, month, total=10, payment="success", deleted=None):
+        time, synced = at(f"2024-0{month}-15"), at(f"2024-09-0{version}")
+        return order_id, user, time, time, Decimal(total), None, payment, synced, deleted
+
+    booked = [order(1, 1, 7, 1), order(2, 1, 7, 2), order(3, 1, 7, 3), order(4, 1, 8, 2)]
+    booked += [order(5, 1, 9, 3), order(6, 1, 9, 3)]
+    same_periods = [order(2, 3, 7, 2, 99), order(2, 2, 7, 2, 50), order(4, 2, 9, 2), booked[0]]
+    first_period_gone = [order(1, 2, 7, 1, deleted=True), order(5, 2, 9, 3, payment="refunded")]
+    waves = [
+        (booked, None),
+        (same_periods, lifetime.LIVE_ORDER_TABLE),
+        (first_period_gone + booked, lifetime.LIVE_SCORE_TABLE),
+    ]
+    seen = []
+    for wave, stop_at in waves:
+        inbox.land(wave)
+        if stop_at:
+            drain_until_stopped(job(), stop_at)
+        drain(job())
+        seen = sorted(seen + wave, key=lambda row: row[7])
+        counted = [row for row in {row[0]: row for row in seen}.values() if not row[-1]]
+        expected = score_customers(warehouse, frame(spark, "app_orders", counted), PUBLISHED_PARAMS)
+        assert_same_rows(lifetime.live_scores(warehouse).collect(), expected.collect())
+    final = rows_of(lifetime.live_scores(warehouse), "user_id", "n", "expected_amount")
+    assert final == [(7, 1, 54.5), (9, 1, 10.0)]
+
+
 def test_mart(spark, warehouse, odd_dir, tmp_path):
     spend, users, orders, mapping = mart_inputs(spark, odd_dir)
     inbox = Inbox(spark, tmp_path / "orders", "app_orders")
