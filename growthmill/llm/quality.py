@@ -78,7 +78,10 @@ class QualityModel:
 
 
 def _train_dictionary(texts: DataFrame, sample_blocks: int) -> bytes:
-    """A dictionary from a bounded sample of the blocks of all ``text`` values."""
+    """A dictionary from a bounded sample of the blocks of all ``text`` values.
+
+    If they are too few for the trainer to select from, all of them are the dictionary.
+    """
 
     @F.arrow_udf("array<binary>")
     def blocks_of(values: pa.Array) -> pa.Array:
@@ -90,8 +93,9 @@ def _train_dictionary(texts: DataFrame, sample_blocks: int) -> bytes:
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=_LEVEL, **_TRAINER)
     except zstandard.ZstdError:
-        # There is too little text to select from, so all of it is the dictionary.
-        return b"".join(samples)[:DICTIONARY_BYTES]
+        if sum(map(len, samples)) > DICTIONARY_BYTES:
+            raise
+        return b"".join(samples)
     return trained.as_bytes()
 
 
@@ -117,7 +121,9 @@ def fit_quality_model(
 
     At most ``sample_documents`` of each class are used, chosen by a hash of their id and weighted
     to stand for the whole class. Half of them, split by text so that copies stay together, supply
-    at most ``sample_blocks`` blocks to each dictionary. The other half calibrates the score.
+    at most ``sample_blocks`` blocks to each dictionary. The other half calibrates the score. A
+    class that cannot be split, such as copies of one text, does both. One with very little text has
+    all of it as its dictionary.
 
     Other labels, null ones included, and labels without a document are ignored. Repeated labels and
     rows count once. With one class every score is that class, and with none it is 0.5.
@@ -148,7 +154,9 @@ def fit_quality_model(
             _train_dictionary(training.where(F.col("quality") == 1), sample_blocks),
             _train_dictionary(training.where(F.col("quality") == 0), sample_blocks),
         )
-        return _calibrated(model, sample.where(calibrates), totals)
+        halves = sample.groupBy("quality").agg(F.bool_or(calibrates)).collect()
+        is_unsplit = F.col("quality").isin([label for label, is_split in halves if not is_split])
+        return _calibrated(model, sample.where(calibrates | is_unsplit), totals)
 
 
 def _second_half(sample: DataFrame) -> Column:

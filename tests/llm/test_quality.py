@@ -4,6 +4,7 @@ import zlib
 from statistics import fmean
 
 import pytest
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -75,6 +76,26 @@ def test_a_text_is_judged_whole_at_any_length(spark, model):
     assert rows_of(quality.keep_good(documents_frame(spark, rows), model), "doc_id") == [(1,)]
 
 
+def test_spam_made_of_copies_of_one_short_text_is_learnt(spark):
+    rows = [(n, prose(n) if n < 100 else junk(0, 8)) for n in range(200)]
+    labels = frame(spark, LABELS, [(n, int(n < 100)) for n in range(200)])
+    model = quality.fit_quality_model(documents_frame(spark, rows), labels)
+    assert model.bad_dictionary == junk(0, 8).encode()
+    scores = model.scores(text.encode() for _, text in rows)
+    assert scores[100:].max() < quality.THRESHOLD <= scores[:100].min()
+
+
+def test_margins_are_differences_of_compressed_sizes(model):
+    def size(text, dictionary):
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(5, shared, write_dict_id=False)
+        return sum(len(compressor.compress(text[at : at + 512])) for at in range(0, len(text), 512))
+
+    texts = [prose(1).encode(), junk(2, 30).encode(), (prose(3) + junk(4, 500)).encode()[:2048]]
+    saved = [size(text, model.bad_dictionary) - size(text, model.good_dictionary) for text in texts]
+    assert list(model.margins(texts)) == [(n + 4) / len(text) for n, text in zip(saved, texts)]
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 1.0), ([(1, 0)], 0.0)])
 def test_too_few_classes_give_a_constant(spark, labels, score):
     documents = documents_frame(spark, [(1, "a"), (2, None)])
