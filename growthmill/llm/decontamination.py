@@ -30,15 +30,6 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     )
 
 
-def benchmark_matches(
-    index: PositionalIndex, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
-) -> DataFrame:
-    """Every occurrence of a window: ``row_id``, ``item_id`` and the words ``start`` to ``end``."""
-    windows = materialize(benchmark_windows(benchmark, window_words))
-    matches = join_measured(index.search(windows, slop), windows, "words")
-    return materialize(matches.select("row_id", "item_id", "start", "end"))
-
-
 def contamination_report(
     index: PositionalIndex, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
@@ -51,15 +42,16 @@ def contamination_report(
     earlier = Window.partitionBy("row_id").orderBy("start", "end")
     covered_to = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     newly_hit = F.greatest(F.col("end") - F.greatest("start", covered_to), F.lit(0))
-    hits = (
-        benchmark_matches(index, benchmark, window_words, slop)
-        .withColumn("newly_hit", newly_hit)
-        .groupBy("row_id")
-        .agg(F.sum("newly_hit").alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
-    )
+    windows = materialize(benchmark_windows(benchmark, window_words))
+    matches = materialize(index.search(windows, slop))
+    covered = matches.select("row_id", newly_hit.alias("newly_hit")).groupBy("row_id")
+    hits = covered.agg(F.sum("newly_hit").alias("n_hit"))
+    # Many items may share a window that a document has many times, so the two never meet.
+    quoted = join_measured(matches.select("row_id", "words").distinct(), windows, "words")
+    items = quoted.groupBy("row_id").agg(F.collect_set("item_id").alias("item_ids"))
     return (
         index.documents()
-        .join(hits, "row_id", "left")
+        .join(hits.join(items, "row_id"), "row_id", "left")
         .select(
             "doc_id",
             "n_words",
@@ -83,6 +75,8 @@ def drop_contaminated(
 
     Rows that share an id, or that all lack one, count as one document and go together.
     """
-    report = contamination_report(scratch_index(documents), benchmark, window_words, slop)
+    index = scratch_index(documents)
+    matches = index.search(benchmark_windows(benchmark, window_words), slop)
+    quoting = join_measured(index.documents(), matches.select("row_id").distinct(), "row_id")
     key = F.struct(F.col("doc_id").cast("bigint").alias("id"))
-    return without_keys(documents, key, report.where("contaminated").select(key))
+    return without_keys(documents, key, quoting.select(key))

@@ -1,12 +1,12 @@
 """Small conversations, and their repair by brute force. All turns are made up for the tests."""
 
-import hashlib
 import heapq
 import re
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
+from tests.llm.corpus import sha256
 from tests.support import frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -15,10 +15,6 @@ SOUND = re.compile("(s?(ua)+)?")
 _SOUND_SO_FAR = re.compile("s?(ua)*u?")
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def turns_frame(spark, rows):
     return frame(spark, TURNS, rows).repartition(3)
 

@@ -1,5 +1,6 @@
 """Small corpora that are dense with odd rows. All texts are made up for the tests."""
 
+import hashlib
 from random import Random
 
 from pyspark.sql import functions as F
@@ -46,5 +47,9 @@ def assert_clashes_kept(row):
     assert len(set(row.__fields__)) == len(row)
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def ascii_lower(text):
     return (text or "").encode().lower().decode()

@@ -1,18 +1,22 @@
 """The positional index and benchmark overlap against plain scans of the texts."""
 
 import re
+from collections import defaultdict
 from random import Random
 
 import pytest
 
 from growthmill.llm import decontamination, queries, queries_sql
 from growthmill.llm.positional_index import PositionalIndex
+from growthmill.llm.tables import read_table
+from growthmill.runtime import materialize
 from tests.llm.corpus import (
     ascii_lower,
     assert_clashes_kept,
     documents_frame,
     odd_documents,
     prose,
+    sha256,
     with_clashes,
 )
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
@@ -48,7 +52,21 @@ def plain_report(rows, items):
 def test_the_sample_corpus(spark, data_dir):
     overlap = queries.benchmark_overlap(spark, data_dir)
     assert_matches_sql(overlap, data_dir, queries_sql.BENCHMARK_OVERLAP)
-    assert not overlap.where("contaminated").isEmpty()
+    rows = rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    items = rows_of(read_table(spark, data_dir, "benchmark"), "item_id", "text")
+    holders = defaultdict(set)
+    for item_id, item in ((item_id, words_of(text)) for item_id, text in items):
+        for first in range(len(item) - 9):
+            holders[*item[first : first + 10]].add(str(item_id))
+
+    def summary(doc_id, words):
+        starts = [at for at in range(len(words)) if (*words[at : at + 10],) in holders]
+        ids = sorted({item_id for at in starts for item_id in holders[*words[at : at + 10]]})
+        n_hit = len({at + offset for at in starts for offset in range(10)})
+        return doc_id, len(words), n_hit, len(ids), sha256(",".join(ids)), n_hit > 0
+
+    expected = [summary(doc_id, words_of(text)) for doc_id, text in rows]
+    assert rows_of(overlap) == expected and any(row[-1] for row in expected)
 
 
 @pytest.mark.parametrize("broadcast_rows", [1_000_000, -1])
@@ -85,6 +103,22 @@ def test_phrases_and_near_phrases_in_a_stored_index(spark, tmp_path, slop):
     assert_same_rows(found.select("doc_id", "words", "start", "end").collect(), expected)
 
 
+def test_a_window_of_many_items_is_not_stored_for_each_of_them(spark, monkeypatch):
+    stem, sizes = " ".join(f"stem{number}" for number in range(10)), []
+
+    def counted(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    for module in ("decontamination", "positional_index", "frames"):
+        monkeypatch.setattr(f"growthmill.llm.{module}.materialize", counted)
+    benchmark = frame(spark, BENCHMARK, [(n, f"{stem} answer{n}") for n in range(2000)])
+    index = decontamination.scratch_index(documents_frame(spark, [(1, f"{stem} and " * 2000)]))
+    report = decontamination.contamination_report(index, benchmark)
+    assert rows_of(report) == [(1, 22_000, 20_000, list(range(2000)), True)]
+    assert max(sizes) < 25_000
+
+
 def test_contaminated_documents_go(spark):
     rows = [(1, prose(1)), (2, prose(2)), (3, None), (None, prose(1))]
     benchmark = frame(spark, BENCHMARK, [(0, prose(1, 12))])
