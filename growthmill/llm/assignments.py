@@ -1,25 +1,39 @@
 """A lexer that finds which literals reach which names in source code and configuration.
 
 It reads ``name = value`` with the operators ``=``, ``:``, ``:=``, ``=>``, ``+=`` and ``<-``, which
-covers most programming languages, shell, INI, TOML, YAML and JSON. It also reads XML elements, and
-settings whose name and value are two fields. A value is a chain of literals and names, and a name
-stands for the literals last assigned to it. Time is linear in the length of the text.
+covers most programming languages, shell, INI, TOML, YAML and JSON. It also reads several names that
+are assigned at once, calls that set a named value, YAML blocks, XML elements, and settings whose
+name and value are two fields. A value is a chain of literals and names, and a name stands for the
+literals last assigned to it. Time and memory are linear in the length of the text.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
+
+# A value's distinct characters are counted up to this many.
+MAX_VARIETY = 16
 
 _TARGET = re.compile(
     r"""
     (?<![\w.-])(?P<name>[\w.-]++)
-    (?: ["']?\]?[ \t]*+
-        (?: :[ \t]*+&?(?:[Ss]tr(?:ing)?|bytes|Final(?:\[\w++\])?)[ \t]*+(?==) )?  # a type
+    (?: (?:\[\w*+\])?["']?\]?[ \t]*+
+        (?: :?[ \t]*+&?(?:[Ss]tr(?:ing)?|bytes|Final(?:\[\w++\])?)[ \t]*+(?==) )?  # a type
         (?P<operator>:=|=>|\+=|<-|=(?!=)|:(?!:))[ \t]*+
       | >(?P<content>[^<>\n]++)(?=</(?P=name)>)
+      | \([ \t]*+["'](?P<key>[\w.-]++)["'][ \t]*+,[ \t]*+
     )""",
     re.VERBOSE | re.ASCII,
 )
+# Functions whose first two arguments are the name of a setting and its value or default.
+_SETTER = re.compile(r"(?:^|\.|_)(?:define|(?:set|put|add|get)[A-Za-z]*+)$", re.IGNORECASE)
+# The names before the last one in ``a, b, c = ...``, and what stands between and after the values.
+_EARLIER_NAMES = re.compile(r"\n[ \t]*+(?:(?:var|let|const|local) )?((?:[\w.]++ *+, *+)++)\Z")
+_LONGEST_NAME_LIST = 200
+_NEXT_VALUE = re.compile(r"[ \t]*+,[ \t]*+(?!\w++[ \t]*+=|[\r\n])")
+_BLOCK = re.compile(r"[|>][+-]?[ \t\r]*+\n(?P<indent> ++)(?P<lines>.*+(?:\n++(?P=indent).*+)*+)")
 _TERM = re.compile(
     r"""
       [bfru@]{0,2}(?P<fence>"{3}|'{3})(?P<long>(?s:.*?))(?P=fence)
@@ -37,15 +51,17 @@ _NAME_FIELDS = ("name", "key")
 _VALUE_FIELD = "value"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False, slots=True)
 class Value:
     """A literal at ``span``, or a chain of ``parts``.
 
     A chain shares its parts instead of copying their text, so repeated doubling costs nothing.
+    ``variety`` has some of its distinct characters, and ``is_word`` says if all are as in prose.
     """
 
     length: int
-    characters: frozenset[str]
+    variety: str
+    is_word: bool
     span: tuple[int, int] | None = None
     parts: tuple["Value", ...] = ()
 
@@ -59,47 +75,86 @@ class Assignment:
     is_quoted: bool
 
 
+class _Expression(NamedTuple):
+    """A value's constant parts, whether any is quoted, its end, and where to look on for names."""
+
+    parts: list[Value]
+    is_quoted: bool
+    end: int
+    resume: int
+
+
+def _variety(text: str) -> str:
+    return "".join(islice(set(text), MAX_VARIETY))
+
+
 def _literal(text: str, start: int, end: int) -> Value:
-    return Value(end - start, frozenset(text[start:end]), (start, end))
+    characters = "".join(set(text[start:end]))
+    is_word = all(character.isalpha() or character in "._!" for character in characters)
+    return Value(end - start, _variety(characters), is_word, (start, end))
 
 
 def _chain(parts: list[Value], longest: int) -> Value:
     if len(parts) == 1:
         return parts[0]
     length = min(sum(part.length for part in parts), longest)
-    return Value(length, frozenset().union(*(part.characters for part in parts)), None, (*parts,))
+    variety = _variety("".join(part.variety for part in parts))
+    return Value(length, variety, all(part.is_word for part in parts), None, (*parts,))
 
 
 class _Lexer:
     def __init__(self, text: str):
         self._text = text
         self._constants: dict[str, Assignment] = {}
+        self._block_end = 0
 
     def __iter__(self) -> Iterator[Assignment]:
         text, position, setting = self._text, 0, None
         while target := _TARGET.search(text, position):
-            name = target["name"]
-            if target["content"]:
-                parts, is_quoted = self._interpolate(*target.span("content")), True
-                position = target.start("content")
-            else:
-                parts, is_quoted, position = self._expression(target.end())
-            earlier = self._constants.pop(name, None)
-            if earlier and target["operator"] == "+=":
-                parts = [earlier.value, *parts]
-            named, setting = setting, None
-            if not parts:
-                continue
-            value = _chain(parts, len(text))
-            if name.lower() in _NAME_FIELDS and value.span and value.span[0] >= target.start():
-                setting = text[slice(*value.span)]
-            elif name.lower() == _VALUE_FIELD and named:
-                name = named
-            self._constants[name] = Assignment(name, value, is_quoted)
-            yield self._constants[name]
-
-    def _expression(self, start: int) -> tuple[list[Value], bool, int]:
-        """The constant parts of a value, whether any is quoted, and where to look on for names."""
+            position = target.end()
+            for name, (parts, is_quoted, _, position) in self._assigned(target):
+                earlier = self._constants.pop(name, None)
+                if earlier and target["operator"] == "+=":
+                    parts = [earlier.value, *parts]
+                named, setting = setting, None
+                if not parts:
+                    continue
+                value = _chain(parts, len(text))
+                if name.lower() in _NAME_FIELDS and value.span and value.span[0] >= target.start():
+                    setting = text[slice(*value.span)]
+                elif name.lower() == _VALUE_FIELD and named:
+                    name = named
+                self._constants[name] = Assignment(name, value, is_quoted)
+                yield self._constants[name]
+
+    def _assigned(self, target: re.Match) -> list[tuple[str, _Expression]]:
+        """The names that a match gives a value to, each with that value."""
+        name, start = target["name"], target.end()
+        if target["key"]:
+            return [(target["key"], self._expression(start))] if _SETTER.search(name) else []
+        if target["content"]:
+            return [(name, self._enclosed(*target.span("content")))]
+        if start > self._block_end and (block := _BLOCK.match(self._text, start)):
+            self._block_end = block.end()
+            return [(name, self._enclosed(*block.span("lines")))]
+        values = [self._expression(start)]
+        names = [*self._names_before(target), name]
+        while len(values) < len(names) and (comma := _NEXT_VALUE.match(self._text, values[-1].end)):
+            values.append(self._expression(comma.end()))
+        return list(zip(names, values)) if len(values) == len(names) else [(name, values[0])]
+
+    def _names_before(self, target: re.Match) -> list[str]:
+        end = target.start()
+        if target["operator"] not in ("=", ":=") or "," not in self._text[max(end - 3, 0) : end]:
+            return []
+        start = max(end - _LONGEST_NAME_LIST, 0)
+        listed = _EARLIER_NAMES.search(("" if start else "\n") + self._text[start:end])
+        return listed[1].replace(",", " ").split() if listed else []
+
+    def _enclosed(self, start: int, end: int) -> _Expression:
+        return _Expression(self._interpolate(start, end), True, end, start)
+
+    def _expression(self, start: int) -> _Expression:
         parts, terms, is_quoted = [], [], False
         position = _OPENING.match(self._text, start).end()
         while term := _TERM.match(self._text, position):
@@ -123,7 +178,8 @@ class _Lexer:
             position = joint.end()
         # A lone string is searched as well, as it may be a connection string or embedded JSON.
         is_lone_string = len(terms) == 1 and terms[0]["bare"] is None
-        return parts, is_quoted, start if is_lone_string or not terms else terms[-1].end()
+        end = terms[-1].end() if terms else start
+        return _Expression(parts, is_quoted, end, start if is_lone_string else end)
 
     def _interpolate(self, start: int, end: int) -> list[Value]:
         """The pieces of a string, with ``$name``, ``${name}`` and ``{name}`` resolved."""
@@ -141,4 +197,4 @@ class _Lexer:
 
 def assignments(text: str) -> Iterator[Assignment]:
     """The assignments of constant values in a text, in order. Calls and unknown names have none."""
-    return iter(_Lexer(text) if any(mark in text for mark in "=:<") else ())
+    return iter(_Lexer(text) if any(mark in text for mark in "=:<(") else ())

@@ -8,6 +8,7 @@ score is the sensitivity of the best name that it reaches, times that value's pl
 import math
 import re
 from collections.abc import Iterator
+from functools import cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from growthmill.llm import assignments as lexer
-from growthmill.llm.assignments import Assignment, assignments
+from growthmill.llm.assignments import Value, assignments
 from growthmill.llm.frames import limit_arrow_batches, over_all_cores
 from growthmill.llm.text import utf8
 from growthmill.runtime import ship_with_tasks
@@ -88,23 +89,23 @@ def _sensitivity(name: str) -> float:
     return next((weight for pattern, weight in _SENSITIVITY if pattern.search(spelled)), 0.0)
 
 
-def _plausibility(text: str, assignment: Assignment) -> float:
-    value = assignment.value
+def _plausibility(text: str, value: Value, is_quoted: bool) -> float:
     if value.span and _PLACEHOLDER.fullmatch(text, *value.span):
         return 0.0
-    is_word = all(character.isalpha() or character in "._!" for character in value.characters)
-    if is_word and not assignment.is_quoted:
+    if value.is_word and not is_quoted:
         return 0.0
-    bits = value.length * math.log2(len(value.characters))
-    return min(1.0, bits / (_QUOTED_BITS if assignment.is_quoted else _BARE_BITS))
+    bits = value.length * math.log2(len(value.variety))
+    return min(1.0, bits / (_QUOTED_BITS if is_quoted else _BARE_BITS))
 
 
 def _literal_findings(text: str, min_score: float) -> Iterator[Finding]:
+    # One long literal may reach any number of names.
+    plausibility = cache(partial(_plausibility, text))
     scored = [
         (score, assignment)
         for assignment in assignments(text)
         if (weight := _sensitivity(assignment.name))
-        and (score := weight * _plausibility(text, assignment)) >= min_score
+        and (score := weight * plausibility(assignment.value, assignment.is_quoted)) >= min_score
     ]
     seen = set()
     for score, assignment in sorted(scored, key=lambda pair: -pair[0]):

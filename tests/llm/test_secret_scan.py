@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -77,6 +78,14 @@ def test_pattern_spans_always_stay(text):
         ("$a = 'Zq8m4'; $secret = $a . 'xLp2w';", ["Zq8m4", "xLp2w"]),
         ('t = "Zq8m4xLp"\nauthorization = f"Bearer {t}"', ["Zq8m4xLp", "Bearer "]),
         ('secret = ("Zq8" "m4")\nsecret += "xLp2"', ["Zq8", "m4", "xLp2"]),
+        ('char password[] = "tall green ladder";', ["tall green ladder"]),
+        ('var password string = "tall green ladder"', ["tall green ladder"]),
+        ("define('DB_PASSWORD', 'tall green ladder');", ["tall green ladder"]),
+        ("private_key: |-\n  line one\n   line two\nother: 1", ["line one\n   line two"]),
+        ("config: |\n  user=nobody\n  pwd=x9!Kq2#vLm0p", ["x9!Kq2#vLm0p"]),
+        ('user, password = "bob smith", "tall green ladder"', ["tall green ladder"]),
+        ('x = 1\n  secret, user := "tall green ladder", "bob smith"', ["tall green ladder"]),
+        ('connect(\n  host, password="tall green ladder", user="bob")', ["tall green ladder"]),
     ],
 )
 def test_literals_that_reach_a_sensitive_name(text, expected):
@@ -95,6 +104,7 @@ def test_literals_that_reach_a_sensitive_name(text, expected):
         'tokenizer = "byte-level-50k"',
         'if password == "Zq8m4xLp2w": pass',
         'greeting = "Zq8m4xLp2w"',
+        'print("password", "is too short")',
         "The secret: understanding. Password: required",
     ],
 )
@@ -112,6 +122,41 @@ def test_hostile_text_takes_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("unit", ["a: |\n ", "a, b = 1, ", "set('a', ", "a[", "_set"])
+def test_hostile_blocks_lists_and_calls_take_linear_time(unit):
+    started = time.process_time()
+    find_secrets(unit * 30_000 + "('a', 1)")
+    assert time.process_time() - started < 10
+
+
+def test_a_long_literal_that_reaches_many_names_is_judged_once():
+    started = time.process_time()
+    find_secrets(f'a = "<{"x" * 1_300_000}"\n' + "token=a\n" * 160_000)
+    assert time.process_time() - started < 20
+
+
+def test_appending_ever_new_characters_takes_linear_memory():
+    runs = ("".join(chr(0x4E00 + (20 * n + k) % 20_000) for k in range(20)) for n in range(100_000))
+    text = "".join(f'html += "{run}";\n' for run in runs)
+    tracemalloc.start()
+    find_secrets(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15 * len(text.encode())
+
+
+@given(st.lists(st.tuples(*[st.sampled_from(["a", "b", "secret", None])] * 3), max_size=12))
+def test_constants_propagate_as_in_a_run_of_the_program(statements):
+    lines, reached, leaked = [], {}, set()
+    for number, (name, *terms) in enumerate(statements):
+        spelt = [term or f'"made-up-{number}-{place}"' for place, term in enumerate(terms)]
+        lines.append(f"{name} = {' + '.join(spelt)}")
+        sources = (reached.get(term, ()) if term else [it[1:-1]] for term, it in zip(terms, spelt))
+        reached[name] = set().union(*sources)
+        leaked |= reached[name] if name == "secret" else set()
+    assert set(literals("\n".join(lines))) == leaked
+
+
 def test_odd_rows(spark):
     rows = [*odd_documents(), (99, "long " * 50_000 + "🌿 token=0123456789abcdef")]
     documents = with_clashes(documents_frame(spark, rows), "secrets")
