@@ -10,39 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.llm.frames import attach, join_measured, without_keys
-from growthmill.llm.text import ascii_lower
+from growthmill.llm.urls import host_of, path_segments
 from growthmill.operators.ordering import as_of_join, trailing_aggregates
 from growthmill.runtime import materialize
 
 # Of a pattern's entries at one instant, the last of these counts.
 ACTIONS = ("remove", "allow", "block")
 
-# An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-_URL = (
-    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?"
-    r"(\[[^\]]*+\]|[^/?#:\s]*+)(?::\d*+)?([^?#\s]*+)"
-)
-
-
-def _host(url: str) -> Column:
-    return F.nullif(F.btrim(ascii_lower(F.regexp_extract(url, _URL, 1)), F.lit("*.")), F.lit(""))
-
 
 def _n_labels(host: str) -> Column:
     return F.size(F.split(host, r"\."))
 
 
-def _unescaped(segment: Column) -> Column:
-    """Undo percent-escapes, unless they are malformed, are not UTF-8 or stand for a slash."""
-    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-    return F.when(segment.contains("%") & ~decoded.rlike("[/\ufffd]"), decoded).otherwise(segment)
-
-
-def _segments(url: str) -> Column:
-    as_written = F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
-    return F.transform(as_written, _unescaped)
-
-
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each pattern blocked or allowed: from ``valid_from`` until just before ``valid_to``.
 
@@ -61,9 +40,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     changes = (
         entries.select(
-            F.concat_ws("/", _host("pattern"), _segments("pattern")).alias("pattern"),
-            _host("pattern").alias("domain"),
-            F.size(_segments("pattern")).alias("depth"),
+            F.concat_ws("/", host_of("pattern"), path_segments("pattern")).alias("pattern"),
+            host_of("pattern").alias("domain"),
+            F.size(path_segments("pattern")).alias("depth"),
             F.col("effective_at").cast("timestamp_ntz").alias("valid_from"),
             claim.alias("claim"),
         )
@@ -94,12 +73,12 @@ def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     lengths = F.sequence(F.lit(1), F.least(_n_labels("host"), most_labels))
     suffix = F.call_function("substring_index", "host", F.lit("."), -F.col("n_labels"))
     domains = (
-        captures.withColumn("host", _host("key.url"))
+        captures.withColumn("host", host_of("key.url"))
         .where(F.col("host").isNotNull())
         .withColumn("n_labels", F.explode(lengths))
         .select("key", suffix.alias("domain"))
     )
-    path = F.slice(_segments("key.url"), 1, F.col("depth"))
+    path = F.slice(path_segments("key.url"), 1, F.col("depth"))
     patterns = join_measured(domains, intervals.select("domain", "depth").distinct(), "domain")
     candidates = patterns.select("key", F.concat_ws("/", "domain", path).alias("pattern"))
     return join_measured(candidates, intervals.select("pattern").distinct(), "pattern", "left_semi")
@@ -126,10 +105,9 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each ``url`` at its ``fetched_at``, by the entries that were active then.
 
     Adds ``blocked`` and the deciding entry's ``rule``, ``rule_action`` and ``rule_since``. The most
-    specific entry decides: the longest domain, then the longest path. Hosts are compared without
-    case, port or user, and paths by whole segments, with case and with percent-escapes undone. A
-    capture under no active entry, or that lacks a host or a time, is not blocked and has no rule.
-    Times are in one zone.
+    specific entry decides: the longest domain, then the longest path. URLs and patterns are
+    compared in the normal form of ``urls``, and paths by whole segments. A capture under no active
+    entry, or that lacks a host or a time, is not blocked and has no rule. Times are in one zone.
 
     Captures and intervals meet in one range-partitioned sort, so neither a host with a third of the
     captures nor a pattern with a long history ends up in one task.

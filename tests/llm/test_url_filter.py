@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 from growthmill.llm.url_filter import ACTIONS, drop_blocked, evaluate_captures, validity_intervals
+from growthmill.llm.urls import host_of
 from tests.llm.corpus import assert_clashes_kept, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -93,6 +94,24 @@ def test_escapes_neither_hide_a_path_nor_confuse_two(spark):
     assert blocked_among(spark, blocked | allowed, listed) == blocked
 
 
+def test_other_spellings_of_a_url_are_blocked_too(spark):
+    blocked = {"a.example/x/../ads/x", "a.example/./ads", "a.example/../%2e%2E/ads", "%62.test"}
+    blocked |= {"b.test\\x", "https:\\\\b.test", "http:/b.te\nst", "b\u3002test", "b.test\\@c.test"}
+    blocked |= {"xn--bcher-kva.test", "www.B%C3%9Ccher.test", "münchen.test"}
+    allowed = {"a.example/ads/..", "a.example/x//../ads", "a.example/.../ads", "xn--bcher-kv.test"}
+    listed = ["a.example/ads", "b.test", "bücher.test", "XN--MNCHEN-3YA.test"]
+    assert blocked_among(spark, blocked | allowed, listed) == blocked
+
+
+def test_punycode_is_decoded_like_the_standard_codec(spark):
+    random = Random(0)
+    labels = ["é" + "".join(random.choices("ab-1éüж苔🌿", k=number % 14)) for number in range(300)]
+    hosts = {f"xn--{label.encode('punycode').decode()}": label for label in labels}
+    hosts |= {host: host for host in ("xn--", "xn--a-", "xn--99", f"xn--{'9' * 50}a", "xn--é")}
+    decoded = frame(spark, "url string", [(host,) for host in hosts]).select("url", host_of("url"))
+    assert dict(decoded.collect()) == hosts
+
+
 def test_a_listed_domain_of_very_many_labels(spark):
     deep = "d." * 3000 + "example"
     assert blocked_among(spark, [f"www.{deep}", deep[2:], "d.example"], [deep]) == {f"www.{deep}"}
