@@ -80,7 +80,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to a web archive, and describe each record as it is read back."""
     folder = scratch_folder(spark, "archive")
-    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    warc.write_archive(pages, folder)
     return warc.read_archive(spark, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

@@ -70,8 +70,9 @@ def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _captures(pages: DataFrame) -> DataFrame:
-    has_time = "fetched_at" in pages.columns
-    fetched_at = (F.col("fetched_at") if has_time else F.lit(None)).cast("timestamp_ntz")
+    has_time = dict(pages.dtypes).get("fetched_at", "").startswith(("timestamp", "date", "string"))
+    given = (F.col("fetched_at") if has_time else F.lit(None)).try_cast("timestamp_ntz")
+    fetched_at = F.when(F.year(given).between(datetime.min.year, datetime.max.year), given)
     unknown_time = F.lit(_UNKNOWN_TIME.isoformat()).cast("timestamp_ntz")
     return pages.select(
         F.make_valid_utf8(or_empty("url")).alias("url"),
@@ -184,8 +185,10 @@ def write_archive(
     ``min_revisit_bytes`` bytes, the greatest ``page_id`` gets the response and the others revisit
     it; a null id ranks lowest, and URL and time break ties. Exact repeats of a row always revisit.
 
-    An optional ``fetched_at`` column gives the UTC time, which is otherwise the start of 1970. A
-    null or empty URL is written as ``about:blank``, and spaces and controls in URLs are escaped.
+    An optional ``fetched_at`` column gives the UTC time. If that is missing or no valid time, it
+    is the start of 1970.
+
+    A null or empty URL is written as ``about:blank``, and spaces and controls in URLs are escaped.
     Other columns are ignored. ``shard_bytes`` counts before compression, ``file_bytes`` after.
     No pages give an archive without files. A folder that already has an archive is refused.
     """

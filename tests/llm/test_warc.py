@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from growthmill.llm import queries, queries_sql, warc
+from growthmill.llm.tables import read_table
 from growthmill.llm.warc_records import Capture, parse_records, response_record
 from growthmill.sources import files
 from tests.llm.corpus import prose, with_clashes
@@ -38,6 +39,24 @@ def archive_files(folder):
 def test_the_sample_pages(spark, data_dir):
     records = queries.archived_pages(spark, data_dir)
     assert_matches_sql(records, data_dir, queries_sql.ARCHIVED_PAGES)
+    pages = rows_of(read_table(spark, data_dir, "pages"), "page_id", "html")
+    payloads = {page_id: (html or "").encode() for page_id, html in pages}
+    responses = {payload: page_id for page_id, payload in payloads.items()}
+
+    def record(page_id, payload):
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        original = responses[payload]
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        return page_id, len(payload), digest, *kind
+
+    assert rows_of(records) == [record(*page) for page in payloads.items()]
+
+
+@pytest.mark.parametrize("time", ["'last week'", "'+20000-01-01'", "array(1)"])
+def test_a_fetch_time_that_is_no_time_is_unknown(spark, tmp_path, time):
+    pages = frame(spark, PAGES, ODD_PAGES[:1]).selectExpr("*", f"{time} as fetched_at")
+    warc.write_archive(pages, str(tmp_path))
+    assert rows_of(warc.read_archive(spark, str(tmp_path)), "fetched_at") == [(at("1970-01-01"),)]
 
 
 @pytest.mark.parametrize(
