@@ -42,7 +42,7 @@ from growthmill.streaming.feed import (
 )
 from growthmill.streaming.lifetime import stream_lifetime_value
 from growthmill.streaming.mart import stream_performance_by_source
-from growthmill.streaming.touches import flush_touches, left_out, stream_touches
+from growthmill.streaming.touches import LIVE_TOUCH_TABLE, flush_touches, left_out, stream_touches
 
 _DATA_HELP = "folder of the input tables, or catalog:SCHEMA for named tables"
 
@@ -235,7 +235,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     query.awaitTermination()
     if args.job == "touches":
         print(f"left out: {dict(left_out(query))}")
-        if args.flush:
+        if args.flush and warehouse.table(LIVE_TOUCH_TABLE).version():
             flush_touches(warehouse)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ PIECES_PER_PARTITION = 32
 # In a summary with one row per key, the number of facts that have the key.
 KEY_ROWS = "_key_rows"
 
+# The 64-bit words of a key filter, which bounds its broadcast, and the bits that a key sets in one.
+FILTER_WORDS = 1 << 21
+_FILTER_BITS = 5
+
 _SALT = "_salt"
 
 
@@ -121,6 +126,22 @@ def changed_rows(rows: DataFrame, ids: DataFrame, keys: Keys) -> DataFrame:
     return lookup(rows, wanted, on=keys, how="left_semi").select(*rows.columns)
 
 
+def screen_rows(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``ids`` and a few others, found without shuffling ``rows``.
+
+    Any number of ids is folded into a blocked Bloom filter of at most ``FILTER_WORDS`` rows. Of the
+    other rows, one in a hundred passes at ten million ids, and far fewer below that.
+    """
+    value = F.col(key).cast(rows.schema[key].dataType)
+    word = F.pmod(F.hash(value), F.lit(FILTER_WORDS))
+    shifts = (F.shiftright(F.xxhash64(value), 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), n.cast("int")) for n in shifts)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), matches, "left_semi")
+
+
 def unchanged_rows(rows: DataFrame, ids: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key does not occur in ``ids``. A null key matches nothing."""
     unwanted = ids.select(*_names(keys)).distinct()

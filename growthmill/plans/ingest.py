@@ -29,7 +29,7 @@ from growthmill.runtime import literal_frame, materialize, scratch_folder, scrat
 from growthmill.sources.delimited import ROWS_PER_FILE
 from growthmill.sources.feed import FeedFolder, read_lines
 from growthmill.sources.inputs import SCHEMAS
-from growthmill.sources.staging import load_staged_csv, stage_csv
+from growthmill.sources.staging import load_staged_csv, read_headers, stage_csv
 from growthmill.sources.tables import Warehouse, by_day
 
 EVENT_TABLE = "feed_events"
@@ -78,17 +78,22 @@ def _set_damage_aside(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unchanged_rows(parsed, damaged, "object_key"), damaged
 
 
-def _staged_events(parsed: DataFrame, fields: Mapping[str, str], staging: Staging) -> DataFrame:
-    """Stage each file's events as CSV with just its own columns, and load them all back."""
-    spark = parsed.sparkSession
-    folder = f"{staging.folder or scratch_folder(spark, 'staging')}/{uuid.uuid4().hex}"
+def _stage(parsed: DataFrame, fields: Mapping[str, str], staging: Staging) -> tuple[str, DataFrame]:
+    """Stage each file's events as CSV with just its own columns. Returns the folder and layouts."""
+    folder = f"{staging.folder or scratch_folder(parsed.sparkSession, 'stage')}/{uuid.uuid4().hex}"
     report = feed_file_report(parsed, fields).where(F.col("n_good") > 0)
     name = unique_staged_name(F.col("object_key"), staging.prefix).alias("staged_name")
     n_rows = F.col("n_good").alias("n_rows")
     layouts = materialize(report.select("object_key", name, "column_list", n_rows))
     events = good_events(parsed, "line_no")
     stage_csv(events, layouts, folder, "object_key", "line_no", staging.rows_per_part)
-    schema = events.drop("object_key", "line_no").schema
+    return folder, layouts
+
+
+def _staged_events(parsed: DataFrame, fields: Mapping[str, str], staging: Staging) -> DataFrame:
+    """Stage the events and load them all back, with the key that their file's name leads to."""
+    spark, schema = parsed.sparkSession, parsed.schema["event"].dataType
+    folder, layouts = _stage(parsed, fields, staging)
     loaded = load_staged_csv(spark, folder, schema, name_column="staged_name")
     sizes = layouts.withColumnRenamed("n_rows", KEY_ROWS)
     keys = layouts.select("staged_name", "object_key")
@@ -249,6 +254,14 @@ def validate_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.table(REJECT_TABLE).replace(rejected_lines(parse_feed_lines(lines)))
 
 
+def stage_feed(
+    lines: DataFrame, fields: Mapping[str, str] = FEED_FIELDS, staging: Staging = Staging()
+) -> DataFrame:
+    """Stage the feed for another loader, and list each written file's ``uri`` and ``header``."""
+    folder, _ = _stage(_parse(lines, fields, for_staging=True), fields, staging)
+    return read_headers(lines.sparkSession, folder).select("uri", "header")
+
+
 def stage_and_load(
     warehouse: Warehouse,
     lines: DataFrame,

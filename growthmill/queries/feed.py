@@ -1,9 +1,10 @@
 """Checks and loads of the event feed, read from the table of its lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthmill.operators import feed
-from growthmill.plans.ingest import stage_and_load, validate_feed
+from growthmill.plans.ingest import stage_and_load, stage_feed, validate_feed
 from growthmill.sources.inputs import scan_table, scan_tables
 from growthmill.sources.tables import Warehouse
 
@@ -29,6 +30,14 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_feed(Warehouse.scratch(spark), scan_table(spark, data_dir, "feed_lines"))
 
 
+def stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name and the header of every CSV file that staging the feed writes."""
+    return stage_feed(scan_table(spark, data_dir, "feed_lines")).select(
+        F.substring_index("uri", "/", -1).alias("file_name"),
+        F.array_join("header", ",").alias("header"),
+    )
+
+
 def load_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all good lines, after being staged as CSV and loaded by header."""
     return stage_and_load(Warehouse.scratch(spark), scan_table(spark, data_dir, "feed_lines"))

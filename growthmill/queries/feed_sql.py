@@ -50,6 +50,18 @@ LOAD_STAGED_CSV = f"""
         nullif(columns(* exclude (event_id, event_time)), '')
     from ({GOOD_EVENTS})"""
 
+# For feeds with no file so large that it is staged in parts, and no very long or deep key.
+STAGE_CSV = rf"""
+    select if(
+        regexp_full_match(object_key, 'feed/main/events/([^\W_][\w=-]*/)*[^\W_][\w.=-]*\.gz'),
+        split_part(name, '/', -1),
+        regexp_replace(name, '\.csv$|[^A-Za-z0-9]+', '-', 'g') || '~' || md5(object_key) || '.csv'
+    ) as file_name, column_list as header
+    from (
+        select *, regexp_replace(
+            regexp_replace(object_key, '^feed/main/events/', ''), '[.]gz$', '.csv') as name
+        from ({FEED_FILE_REPORT}) where n_good > 0)"""
+
 LAST_LOADED_FILE = "from feed_ledger order by last_modified_utc desc, object_key desc limit 1"
 
 LIST_NEW_FILES = f"""

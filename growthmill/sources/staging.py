@@ -106,13 +106,20 @@ def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def describe(uri: str) -> dict:
         with io.TextIOWrapper(task_files.read(uri), "utf-8-sig", "replace", newline="") as text:
             line = text.readline()
-        names = [name.strip().lower() for name in next(csv.reader([line]))]
+        names = [name.strip().lower() for name in next(csv.reader([line]))] if line else None
         return {"header": names, "line_end": line[len(line.rstrip("\r\n")) :] or "\n", "uri": uri}
 
     for batch in batches:
         yield pa.RecordBatch.from_pylist(list(map(describe, batch["uri"].to_pylist())), _HEADER)
 
 
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri``, lower-cased ``header`` and ``line_end`` of each CSV file that is not empty."""
+    listing = walk(spark, folder).select("uri")
+    dealt = spread_files(listing, listing.count())
+    return dealt.mapInArrow(_read_headers, from_arrow_schema(_HEADER)).dropna(subset="header")
+
+
 def _staged_name(folder: str) -> Column:
     depth = len([part for part in folder.split("/") if part])
     below = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
@@ -160,10 +167,8 @@ def load_staged_csv(
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in uris]
         return reader.csv(paths, cells).select(*_by_header(header, schema, uris[0]), *names)
 
-    listing = walk(spark, folder).where(F.col("file_bytes") > 0).select("uri")
-    n_files = listing.count()
-    headers = spread_files(listing, n_files).mapInArrow(_read_headers, from_arrow_schema(_HEADER))
-    grouped = materialize(headers).orderBy(_HEADER.names).toLocalIterator()
+    headers = materialize(read_headers(spark, folder))
+    n_files, grouped = headers.count(), headers.orderBy(_HEADER.names).toLocalIterator()
     scans = (
         scan(*layout, uris)
         for layout, alike in groupby(grouped, itemgetter("header", "line_end"))

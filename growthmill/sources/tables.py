@@ -18,12 +18,12 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthmill.operators.frames import union_all
-from growthmill.operators.joins import changed_rows, unchanged_rows, upsert_by_key
+from growthmill.operators.joins import screen_rows, unchanged_rows, upsert_by_key
 from growthmill.runtime import literal_frame, materialize, scratch_folder, scratch_scope
 from growthmill.sources import files
 
@@ -100,10 +100,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows belong in."""
-        if not (partition_by := self.partition_by or self._current().partition_by):
-            return {""}
-        names = rows.select(F.expr(partition_by).cast("string")).distinct()
-        return {name for (name,) in names.collect()}
+        return {name for (name,) in rows.select(self._partition()).distinct().collect()}
 
     def paths(self) -> list[str]:
         """The folders that hold exactly the current rows, for other readers."""
@@ -167,8 +164,9 @@ class Table:
         """Put ``rows`` in place of the stored rows with the same ``key``, an SQL expression.
 
         This is ``upsert_by_key`` on the partitions that gain or lose a row. Keys in ``replaced``
-        lose their rows even if they get no new ones. The stored keys are scanned to find out where
-        they lie, unless ``keys_move`` is false because a key always belongs in the same partition.
+        lose their rows even if they get no new ones. To find where they lie, the stored keys are
+        scanned but not shuffled. If a key always belongs in the same partition, ``keys_move=False``
+        spares that scan.
         """
         if not self.version():
             self.replace_partitions((), rows, notes)
@@ -181,9 +179,9 @@ class Table:
             batch = changes = keyed(materialize(rows))
             if replaced is not None:
                 changes = union_all([batch, keyed(replaced)])
-            if keys_move:
-                changes = union_all([batch, changed_rows(keyed(self.read()), changes, _KEY)])
-            touched = self.partitions_of(changes)
+            touched = self.partitions_of(batch if keys_move else changes)
+            if keys_move and (touched or replaced is not None):
+                touched |= self._partitions_holding(keyed(self.read()), changes.select(_KEY))
             stored = keyed(self.read(partitions=touched))
             if replaced is not None:
                 stored = unchanged_rows(stored, keyed(replaced), _KEY)
@@ -202,6 +200,15 @@ class Table:
         text = files.read_text(self.spark, f"{self.path}/versions/{number:010d}.json")
         return _Version(**json.loads(text))
 
+    def _partition(self) -> Column:
+        partition_by = self.partition_by or self._current().partition_by or "''"
+        return F.expr(partition_by).cast("string").alias(_PARTITION)
+
+    def _partitions_holding(self, stored: DataFrame, keys: DataFrame) -> set[str]:
+        candidates = screen_rows(stored.select(_KEY, self._partition()), keys, _KEY).distinct()
+        holding = candidates.join(keys.distinct(), _KEY, "left_semi").select(_PARTITION)
+        return {name for (name,) in holding.distinct().collect()}
+
     def _folders(self, version: _Version, partitions: Collection[str]) -> Sequence[str]:
         """Where these partitions lie. That is anywhere if the table was partitioned otherwise."""
         if self.partition_by not in (None, version.partition_by):

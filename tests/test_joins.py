@@ -9,6 +9,7 @@ from growthmill.operators.joins import (
     fits_broadcast,
     lookup,
     measured,
+    screen_rows,
     upsert_by_key,
 )
 from growthmill.runtime import materialize
@@ -88,3 +89,11 @@ def test_upsert_keeps_repeats_and_never_matches_null(spark):
         *[("new", None), ("new", 2), ("new", 2)],
         *[("old", None), ("old", 1)],
     ]
+
+
+def test_screening_keeps_every_wanted_key_and_few_others(spark, large_scale, monkeypatch):
+    monkeypatch.setattr("growthmill.operators.joins.FILTER_WORDS", 1000)
+    wanted = spark.range(0, 500_000, 100).select(F.col("id").cast("int"))
+    screened = screen_rows(spark.range(500_000), wanted, "id")
+    assert screened.where("id % 100 = 0").count() == 5000 and screened.count() < 12_000
+    assert plan_of(screened).count("Exchange hashpartitioning") == 1
