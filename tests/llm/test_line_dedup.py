@@ -7,12 +7,14 @@ import pytest
 
 from growthmill.llm import queries, queries_sql
 from growthmill.llm.line_dedup import LineIndex, dedupe_lines, hash_lines
+from growthmill.llm.tables import read_table
 from tests.llm.corpus import (
     ascii_lower,
     assert_clashes_kept,
     documents_frame,
     odd_documents,
     prose,
+    sha256,
     with_clashes,
 )
 from tests.support import (
@@ -47,7 +49,11 @@ def plain_dedup(rows):
 
 
 def test_the_sample_corpus(spark, data_dir):
-    assert_matches_sql(queries.deduped_lines(spark, data_dir), data_dir, queries_sql.DEDUPED_LINES)
+    deduped = queries.deduped_lines(spark, data_dir)
+    assert_matches_sql(deduped, data_dir, queries_sql.DEDUPED_LINES)
+    plain = plain_dedup(rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text"))
+    expected = [(doc_id, *counts, sha256(text or "")) for doc_id, text, *counts in plain]
+    assert rows_of(deduped) == expected
 
 
 @pytest.mark.parametrize("batches", [1, 5])
