@@ -14,12 +14,12 @@ earlier ones found. So the radius shrinks as the index grows, and most shards re
 
 import json
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,31 +36,50 @@ BLOCK_QUERIES = 32_768
 TARGET_RECALL = 0.95
 
 _ROTATION_STEPS = 30
-_NOT_MET = CODE_BITS + 1
+_MEASURED_QUERIES, _MEASURED_NEIGHBOURS = 200, 20
+# The vector components in a sample, shard or block, and in the pairs that are multiplied at once.
+_HELD_COMPONENTS, _PAIR_COMPONENTS = 1 << 23, 1 << 16
+# The pairs of query and row that are probed together.
+_GROUP_PAIRS = 1 << 21
 _WAVE_GROWTH = 4
 _TASKS_PER_PARTITION = 4
 _ANGLES = np.linspace(0, math.pi, 721)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# The places of some queries, and a row for each.
+_Pairs = tuple[np.ndarray, np.ndarray]
+
 ship_with_tasks(__name__)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    values = pa.chunked_array(vectors).combine_chunks().flatten()
-    return values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimension)
+    """The first ``dimension`` components of each vector. A shorter one goes on with zeros."""
+    vectors = pc.list_slice(pa.chunked_array(vectors).combine_chunks(), 0, dimension)
+    matrix = np.zeros((len(vectors), dimension))
+    is_given = np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]
+    matrix[is_given] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return matrix
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(vectors, axis=1, initial=np.finfo(float).smallest_subnormal)
 
 
 def learn_rotation(sample: np.ndarray, bits: int) -> np.ndarray:
-    """Orthonormal directions, one per bit, whose signs lose little of the sample's directions."""
-    scaled = sample / np.abs(sample).max(axis=1, keepdims=True)
-    directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    principal = np.linalg.eigh(directions.T @ directions).eigenvectors[:, -bits:]
-    projected = directions @ principal
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(bits, bits))).Q
+    """Orthonormal directions, one per bit, whose signs lose little of the sample's directions.
+
+    They span random directions that are weighted by the sample's variance. The leading principal
+    directions alone would be blind to every cluster that lies outside them.
+    """
+    random, directions = np.random.default_rng(0), sample / _norms(sample)[:, None]
+    drawn = random.normal(size=(sample.shape[1], bits))
+    basis = np.linalg.qr(directions.T @ (directions @ drawn) + drawn).Q
+    projected = directions @ basis
+    rotation = np.linalg.qr(random.normal(size=(bits, bits))).Q
     for _ in range(_ROTATION_STEPS if len(sample) else 0):
         left, _, right = np.linalg.svd(projected.T @ np.where(projected @ rotation > 0, 1.0, -1.0))
         rotation = left @ right
-    return principal @ rotation
+    return basis @ rotation
 
 
 def binary_codes(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
@@ -73,7 +92,6 @@ class SubstringTables:
     """Hash tables over the substrings of some codes, with about as many buckets as codes."""
 
     def __init__(self, codes: np.ndarray, bits: int):
-        self._codes, self._bits = codes, bits
         count = math.ceil(bits / max(len(codes).bit_length(), 4))
         self._tables = []
         for start, end in pairwise(bits * number // count for number in range(count + 1)):
@@ -83,80 +101,130 @@ class SubstringTables:
             flips = [buckets[np.bitwise_count(buckets) == n] for n in range(bits // count + 1)]
             self._tables.append((start, flips, sizes, np.cumsum(sizes), np.argsort(keys)))
 
-    def rings(self, code: int) -> Iterator[np.ndarray]:
-        """The rows at Hamming distance 0, 1, 2 and so on from a code.
+    def probe(self, codes: np.ndarray, step: int) -> _Pairs:
+        """The rows that a step of probing meets, each with the place of the code that met it.
 
-        Each step widens the probe of one table by one bit. A row that no probe has met by then
-        differs by more in every substring, and so lies outside the current radius.
+        Each step widens the probe of one table by one bit. A row that the steps 0 to ``r`` have not
+        met differs by more in every substring, and so lies outside the radius ``r``.
         """
-        distances = np.full(len(self._codes), _NOT_MET, np.uint8)
-        for radius in range(self._bits + 1):
-            rows = self._probe(code, *divmod(radius, len(self._tables)))
-            distances[rows] = np.bitwise_count(self._codes.take(rows) ^ code)
-            yield (distances == radius).nonzero()[0]
-
-    def _probe(self, code: int, n_flips: int, table: int) -> np.ndarray:
-        """The rows whose substring differs from the code's in exactly ``n_flips`` bits."""
+        n_flips, table = divmod(step, len(self._tables))
         start, flips, sizes, ends, rows = self._tables[table]
-        buckets = flips[n_flips] ^ ((code >> start) % len(sizes))
+        own = ((codes >> np.uint64(start)) % np.uint64(len(sizes))).astype(np.int64)
+        buckets = own[:, None] ^ flips[n_flips]
         counts = sizes.take(buckets)
-        shifts = (ends.take(buckets) - counts.cumsum()).repeat(counts)
-        return rows.take(shifts + np.arange(len(shifts)))
+        shifts = (ends.take(buckets).ravel() - counts.cumsum()).repeat(counts.ravel())
+        places = np.arange(len(codes)).repeat(counts.sum(axis=1))
+        return places, rows.take(shifts + np.arange(len(shifts)))
+
+
+def measure_neighbours(sample: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """Rows of the step in ``_ANGLES`` and the Hamming distance of true neighbours in a sample."""
+    directions, codes = sample / _norms(sample)[:, None], binary_codes(sample, rotation)
+    cosines = directions[:_MEASURED_QUERIES] @ directions.T
+    nearest = np.argsort(-cosines)[:, 1 : _MEASURED_NEIGHBOURS + 1]
+    steps = _angle_steps(np.take_along_axis(cosines, nearest, axis=1))
+    distances = np.bitwise_count(codes[:_MEASURED_QUERIES, None] ^ codes[nearest])
+    return np.column_stack([steps.ravel(), distances.ravel()])
 
 
-def _radius_by_angle(bits: int, recall: float) -> np.ndarray:
-    """For each of ``_ANGLES``, the radius within which that share of such vectors' codes lie."""
+def _angle_steps(cosines: np.ndarray) -> np.ndarray:
+    return _ANGLES[:-1].searchsorted(np.arccos(cosines.clip(-1, 1)))
+
+
+def _radius_by_angle(bits: int, recall: float, measured: np.ndarray) -> np.ndarray:
+    """For each of ``_ANGLES``, the radius within which that share of such vectors' codes lie.
+
+    It starts from independent random bits. Learned bits are not quite that, so it is widened until
+    it also holds that share of the ``measured`` neighbours, in each quarter of them by angle.
+    """
     differs, counts = _ANGLES[:, None] / math.pi, np.arange(bits + 1)
     ways = np.array([float(math.comb(bits, count)) for count in counts])
     chances = ways * differs**counts * (1 - differs) ** (bits - counts)
-    return (np.cumsum(chances, axis=1) < recall).sum(axis=1)
+    radii = (np.cumsum(chances, axis=1) < recall).sum(axis=1)
+    steps, distances = measured[measured[:, 0].argsort(kind="stable")].T
+    quarters = filter(len, np.array_split(distances - radii[steps], 4))
+    return radii + max([0, *(np.quantile(each, recall, method="higher") for each in quarters)])
+
+
+def _products(left: np.ndarray, right: np.ndarray, pairs: _Pairs) -> np.ndarray:
+    """The inner products of pairs of rows. Unlike in a matrix product, equal pairs score alike."""
+    products, width = np.empty(len(pairs[0]), left.dtype), _PAIR_COMPONENTS // left.shape[1] + 1
+    for part in (slice(start, start + width) for start in range(0, len(products), width)):
+        factors = left.take(pairs[0][part], axis=0), right.take(pairs[1][part], axis=0)
+        np.einsum("ij,ij->i", *factors, out=products[part])
+    return products
+
+
+class _Screen:
+    """Rules out most retrieved rows in single precision, and lets no pair pass twice.
+
+    When a row is first retrieved, one matrix product scores it for all queries of the group.
+    """
+
+    def __init__(self, vectors: np.ndarray, queries: np.ndarray):
+        self._vectors, self._queries = vectors, queries.astype(np.float32)
+        self._scores = np.empty((len(vectors), len(queries)), np.float32)
+        self._is_scored = np.zeros(len(vectors), bool)
+
+    def passing(self, places: np.ndarray, rows: np.ndarray, bars: np.ndarray) -> _Pairs:
+        """The new pairs whose rough score reaches their query's bar."""
+        new = np.unique(rows[~self._is_scored.take(rows)])
+        self._scores[new] = self._vectors.take(new, axis=0) @ self._queries.T
+        self._is_scored[new] = True
+        cells = rows * len(self._queries) + places
+        passed = np.flatnonzero(self._scores.take(cells) >= bars.take(places))
+        self._scores.put(cells[passed], np.nan)
+        return places[passed], rows[passed]
 
 
 class _Shard:
     """The rows of one shard, ready to be searched."""
 
     def __init__(self, rows: pa.Table, dimension: int, radius_by_angle: np.ndarray, bits: int):
-        self._ids = rows["vec_id"].to_numpy()
+        self._ids, self._codes = rows["vec_id"].to_numpy(), rows["code"].to_numpy().view(np.uint64)
         self._vectors = _matrix(rows["embedding"], dimension)
-        self._tables = SubstringTables(rows["code"].to_numpy().view(np.uint64), bits)
-        self._radius_by_angle = radius_by_angle
-        norms = np.hypot.reduce(self._vectors, axis=1, initial=0.0)
+        self._tables = SubstringTables(self._codes, bits)
+        self._radius_by_angle = radius_by_angle.clip(max=bits)
+        norms = _norms(self._vectors)
         self._shortest, self._longest = float(norms.min()), float(norms.max())
         self._rough_vectors = (self._vectors / self._longest).astype(np.float32)
         self._rough_error = (dimension + 2) * float(np.finfo(np.float32).eps)
 
-    def search(
-        self, query_id: int, query: np.ndarray, code: int, bar: float, k: int
-    ) -> pa.RecordBatch:
-        """The ``k`` best rows found. Rows that score below ``bar`` are not looked for."""
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        query_norm = math.hypot(*query)
-        rough_query = (query / query_norm).astype(np.float32)
-        reach, rough_bar = self._limits(bar / query_norm)
-        for radius, rows in enumerate(self._tables.rings(code)):
-            if len(rows):
-                # Single precision rules out most rows, with an allowance for its greatest error.
-                rows = rows[self._rough_vectors.take(rows, axis=0) @ rough_query >= rough_bar]
-                rows = rows[self._ids[rows] != query_id]
-            if len(rows):
-                # Unlike a matrix product, this gives equal vectors exactly equal scores.
-                exact = np.einsum("ij,j->i", self._vectors[rows], query)
-                ids = np.concatenate([ids, self._ids[rows]])
-                scores = np.concatenate([scores, exact])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-                if len(ids) == k and scores[-1] > bar:
-                    reach, rough_bar = self._limits(float(scores[-1]) / query_norm)
-            if radius >= reach:
+    def search(self, asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """The ``k`` best rows found for each query. Rows below its ``bar`` are not looked for."""
+        query_ids, codes = asked["vec_id"].to_numpy(), asked["code"].to_numpy().view(np.uint64)
+        queries, bars = _matrix(asked["embedding"], self._vectors.shape[1]), np.array(asked["bar"])
+        norms = _norms(queries)
+        screen = _Screen(self._rough_vectors, queries / norms[:, None])
+        owners, ids, scores = np.empty(0, int), np.empty(0, int), np.empty(0)
+        for step in range(self._radius_by_angle.max() + 1):
+            reach, rough_bars = self._limits(bars / norms)
+            if reach.max() < step:
                 break
-        return pa.record_batch([np.full(len(ids), query_id), ids, scores], schema=_FOUND)
-
-    def _limits(self, projection: float) -> tuple[int, float]:
-        """The widest radius and lowest rough score of a row that projects this far on the query."""
-        cosine = projection / (self._longest if projection > 0 else self._shortest)
-        angle = math.acos(min(1.0, max(-1.0, cosine)))
-        reach = self._radius_by_angle[_ANGLES[:-1].searchsorted(angle)]
-        return reach, projection / self._longest - self._rough_error
+            places, rows = screen.passing(*self._retrieve(codes, reach, step), rough_bars)
+            is_other = self._ids[rows] != query_ids[places]
+            places, rows = places[is_other], rows[is_other]
+            owners, ids = np.append(owners, places), np.append(ids, self._ids[rows])
+            scores = np.append(scores, _products(queries, self._vectors, (places, rows)))
+            order = np.lexsort((ids, -scores, owners))
+            ranks = np.arange(len(order)) - owners[order].searchsorted(owners[order])
+            np.fmax.at(bars, owners[order[ranks == k - 1]], scores[order[ranks == k - 1]])
+            owners, ids, scores = (values[order[ranks < k]] for values in (owners, ids, scores))
+        return pa.record_batch([query_ids[owners], ids, scores], schema=_FOUND)
+
+    def _retrieve(self, codes: np.ndarray, reach: np.ndarray, step: int) -> _Pairs:
+        """The rows that a step of probing finds within each query's radius."""
+        active = np.flatnonzero(reach >= step)
+        places, rows = self._tables.probe(codes[active], step)
+        distances = np.bitwise_count(self._codes.take(rows) ^ codes[active].take(places))
+        within = np.flatnonzero(distances <= reach[active].astype(np.uint8).take(places))
+        return active.take(places.take(within)), rows.take(within)
+
+    def _limits(self, projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The widest radius and lowest rough score of a row that projects this far on a query."""
+        cosines = projections / np.where(projections > 0, self._longest, self._shortest)
+        reach = self._radius_by_angle[_angle_steps(cosines)]
+        return reach, projections / self._longest - self._rough_error
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -175,47 +243,56 @@ def _encoded(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
 
     return materialize(
         _usable(vectors)
-        .where(F.size("embedding") == len(rotation))
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("embedding"))
         .withColumn("code", code("embedding"))
     )
 
 
+def _fitting(n_rows: int, dimension: int) -> int:
+    """That many rows, or fewer if their vectors are too long to hold at once."""
+    return max(1, min(n_rows, _HELD_COMPONENTS // dimension))
+
+
 @dataclass(frozen=True)
 class CodeIndex:
-    """A learned ``rotation``, and the stored ``rows`` of ``vec_id``, ``embedding`` and ``code``."""
+    """A learned ``rotation``, and the stored ``rows`` of ``vec_id``, ``embedding`` and ``code``.
+
+    ``measured`` tells how far apart the codes of the sample's true neighbours are.
+    """
 
     rotation: np.ndarray
+    measured: np.ndarray
     rows: DataFrame
 
     @classmethod
     def build(cls, vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> "CodeIndex":
-        """Index every ``vec_id`` and ``embedding``. The rotation is learned on ``sample_rows``.
+        """Index every ``vec_id`` and ``embedding``, and learn from at most ``sample_rows``.
 
         Rows take no part, here or as queries, if they lack an id, or if the vector is null, zero,
-        not of the most common length, or holds a null or non-finite value. Of rows that share an
-        id, the greatest vector counts. Other columns are ignored.
+        or holds a null or non-finite value. Vectors may differ in length: a shorter one goes on
+        with zeros. Of rows that share an id, the greatest vector counts. Other columns are ignored.
         """
         usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("embedding").alias("size")).count()
-        dimension, total = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
-        fitting = usable.where(F.size("embedding") == dimension)
-        sample = bounded_sample(fitting, fitting.columns, sample_rows, total).toArrow()["embedding"]
-        rotation = learn_rotation(_matrix(sample, dimension), min(CODE_BITS, dimension))
-        return cls(rotation, _encoded(vectors, rotation))
+        longest, total = usable.agg(F.max(F.size("embedding")), F.count("*")).first()
+        dimension = longest or 1
+        chosen = bounded_sample(usable, usable.columns, _fitting(sample_rows, dimension), total)
+        sample = _matrix(chosen.toArrow()["embedding"], dimension)
+        rotation = learn_rotation(sample, min(CODE_BITS, dimension))
+        return cls(rotation, measure_neighbours(sample, rotation), _encoded(vectors, rotation))
 
     def save(self, folder: str) -> None:
         """Keep the index in a new folder. It cannot be loaded until it is complete."""
         self.rows.write.parquet(f"{folder}/rows")
-        rotation = json.dumps(self.rotation.tolist())
-        files.publish_text(self.rows.sparkSession, folder, "rotation.json", rotation)
+        learned = json.dumps([self.rotation.tolist(), self.measured.tolist()])
+        files.publish_text(self.rows.sparkSession, folder, "learned.json", learned)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CodeIndex":
         """Open a saved index."""
-        rotation = json.loads(files.read_text(spark, f"{folder}/rotation.json"))
-        return cls(np.array(rotation), spark.read.parquet(f"{folder}/rows"))
+        rotation, measured = json.loads(files.read_text(spark, f"{folder}/learned.json"))
+        rows = spark.read.parquet(f"{folder}/rows")
+        return cls(np.array(rotation), np.array(measured, int).reshape(-1, 2), rows)
 
     def search(
         self,
@@ -239,7 +316,7 @@ class CodeIndex:
         if k < 1 or not 0 < target_recall < 1:
             raise ValueError("k must be at least 1, and target_recall between 0 and 1")
         dimension, bits = self.rotation.shape
-        reach = _radius_by_angle(bits, target_recall)
+        reach = _radius_by_angle(bits, target_recall, self.measured)
         if radius is not None:
             reach = np.full_like(reach, radius)
 
@@ -247,15 +324,13 @@ class CodeIndex:
             if not rows.num_rows or not block.num_rows:
                 return _FOUND.empty_table()
             shard = _Shard(rows, dimension, reach, bits)
-            codes = block["code"].to_numpy().view(np.uint64).tolist()
-            vectors = _matrix(block["embedding"], dimension)
-            asked = zip(block["vec_id"].to_pylist(), vectors, codes, block["bar"].to_pylist())
-            found = [shard.search(*query, k) for query in asked]
+            groups = block.combine_chunks().to_batches(_GROUP_PAIRS // rows.num_rows + 1)
+            found = [shard.search(group, k) for group in groups]
             return pa.Table.from_batches(found).combine_chunks()
 
         spark, asked = queries.sparkSession, _encoded(queries, self.rotation)
-        n_shards = max(1, math.ceil(self.rows.count() / shard_rows))
-        fewest_blocks = math.ceil(asked.count() / block_queries)
+        n_shards = max(1, math.ceil(self.rows.count() / _fitting(shard_rows, dimension)))
+        fewest_blocks = math.ceil(asked.count() / _fitting(block_queries, dimension))
 
         def search_wave(wave: range, barred: DataFrame) -> DataFrame:
             # Every block costs a copy of the shards, so blocks are small only to keep cores busy.

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from growthmill.llm import neighbours, queries
 from growthmill.llm.neighbours import CodeIndex, SubstringTables
 from growthmill.llm.tables import read_table
+from growthmill.runtime import materialize
 from tests.llm.corpus import with_clashes
 from tests.support import frame, rows_of
 
@@ -67,10 +69,41 @@ def test_recall_when_earlier_waves_narrow_the_radius(spark):
 def test_probing_finds_every_code_at_every_distance(bits, count):
     codes = np.random.default_rng(bits).integers(0, 2**bits, count, np.uint64)
     tables = SubstringTables(codes, bits)
-    for code in (0, 2**bits - 1, int(codes[0]), int(codes[0]) ^ (2**bits - 1)):
-        distances = np.bitwise_count(codes ^ np.uint64(code))
-        rings = [sorted(ring) for ring in tables.rings(code)]
-        assert rings == [list(np.flatnonzero(distances == radius)) for radius in range(bits + 1)]
+    asked = np.array([0, 2**bits - 1, int(codes[0]), int(codes[0]) ^ (2**bits - 1)], np.uint64)
+    distances = np.bitwise_count(asked[:, None] ^ codes)
+    is_met = np.zeros(distances.shape, bool)
+    for radius in range(bits + 1):
+        is_met[tables.probe(asked, radius)] = True
+        assert is_met[distances <= radius].all()
+        assert count < 1000 or radius > 10 or is_met.mean() < 0.2
+
+
+def test_recall_on_more_orthogonal_clusters_than_bits(spark):
+    random, ids = np.random.default_rng(0), np.arange(20_000)
+    vectors = np.eye(384)[random.integers(384, size=len(ids))]
+    vectors += random.normal(0, 0.02, vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = materialize(spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(vectors)})))
+    found = CodeIndex.build(rows).search(rows.where("vec_id % 200 = 0"), 20)
+    assert neighbours.recall(found, exact_pairs(spark, ids, vectors, 200, 20)) >= 0.95
+
+
+def test_the_radius_widens_for_codes_that_miss_most_directions(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "learn_rotation", lambda sample, bits: np.eye(200)[:, :bits])
+    random, ids = np.random.default_rng(0), np.arange(4000)
+    vectors = np.eye(200)[random.integers(200, size=len(ids))] + random.normal(0, 0.02, (4000, 200))
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    found = CodeIndex.build(rows).search(rows.where("vec_id % 50 = 0"), 5)
+    assert neighbours.recall(found, exact_pairs(spark, ids, vectors, 50, 5)) >= 0.95
+
+
+def test_vectors_of_any_length_ask_and_are_found(spark):
+    rows = frame(spark, VECTORS, enumerate([[1.0, 2.0], [3.0, 1.0], [1.0, 1.0, 9.0], [-1.0]]))
+    index = CodeIndex.build(rows)
+    nearest = [(0, 1, 5.0), (1, 0, 5.0), (2, 1, 4.0), (3, 0, -1.0)]
+    assert rows_of(index.search(rows, 1), "query_id", "vec_id", "score") == nearest
+    beyond = frame(spark, VECTORS, [(9, [0.0, 0.0, 0.0, 1.0])])
+    assert rows_of(index.search(beyond, 2)) == [(9, 1, 0, 0.0), (9, 2, 1, 0.0)]
 
 
 def test_a_fixed_radius_reranks_exactly_the_codes_within_it(spark):
@@ -83,7 +116,7 @@ def test_a_fixed_radius_reranks_exactly_the_codes_within_it(spark):
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0])]
     rows += [(None, [9.0, 9.0]), *enumerate(unusable, 10)]
     vectors = with_clashes(frame(spark, VECTORS, rows), "code", "shard", "score")
