@@ -41,6 +41,7 @@ _BUFFERED_LINKS = 1 << 20
 # A tile's counts are the digits of one number. The base leaves room for a difference to borrow.
 _COUNT_BASE = 256
 _MAX_SEGMENTS = 8
+_TILES_PER_BLOCK = 128
 
 ship_with_tasks(__name__)
 
@@ -125,11 +126,40 @@ def _spanning_links(links: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"a": nodes[nodes != leaders], "b": leaders[nodes != leaders]})
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+def _tiled(block: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block sorted by the counts of its segments, with each distinct row of them and its size."""
+    edges = pairwise(_BITS * number // segments for number in range(segments + 1))
+    masks = np.array([(1 << end) - (1 << start) for start, end in edges], np.uint64)
+    counts = np.bitwise_count(block.view(np.uint64)[:, None] & masks).astype(np.int8)
+    order = np.lexsort(counts.T)
+    starts = np.flatnonzero(np.diff(counts[order], axis=0, prepend=-1).any(axis=1))
+    return block[order], counts[order[starts]], np.diff(starts, append=len(block))
+
+
+def _close_pairs_of_blocks(
+    left: np.ndarray, right: np.ndarray, radius: int, segments: int
+) -> Iterator[np.ndarray]:
+    """Compare each tile of a block with those tiles of another that its counts allow."""
+    is_same = left[0] in right
+    left, left_counts, left_sizes = _tiled(left, segments)
+    right, right_counts, right_sizes = _tiled(right, segments)
+    right_tiles = pa.LargeListArray.from_arrays(np.append(0, right_sizes.cumsum()), right)
+    for place, tile in enumerate(np.split(left, left_sizes.cumsum()[:-1])):
+        is_near = np.abs(right_counts - left_counts[place]).sum(axis=1) <= radius
+        is_near[: place * is_same] = False
+        partners = right_tiles.filter(is_near).flatten().to_numpy()
+        for start in range(0, len(partners), TILE_SIZE):
+            yield from _close_pairs(tile, partners[start : start + TILE_SIZE], radius)
+
+
+def _compare_blocks(
+    batches: Iterator[pa.RecordBatch], radius: int, segments: int
+) -> Iterator[pa.RecordBatch]:
     links, buffered = [], 0
     for batch in batches:
-        for left, right in zip(batch["tile"], batch["other_tile"]):
-            for pairs in _close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius):
+        for blocks in zip(batch["block"], batch["other_block"]):
+            left, right = (block.values.to_numpy() for block in blocks)
+            for pairs in _close_pairs_of_blocks(left, right, radius, segments):
                 links.append(pairs)
                 buffered += pairs.shape[1]
                 if buffered >= _BUFFERED_LINKS:
@@ -145,38 +175,43 @@ def link_fingerprints(
     """Edges ``(a, b)`` that connect the distinct values of ``fingerprint`` within the radius.
 
     The edges give the same components as all close pairs would, but are far fewer. Fingerprints
-    with the same counts are dealt over as many tiles as they need, so no tile grows with the data.
+    travel in large blocks, told apart by few segments, so that a block has few partners to be
+    copied to. Tasks cut them into tiles by more segments. Fingerprints with the same counts are
+    dealt over as many blocks as they need, so no block grows with the data.
     """
     if radius < 0 or tile_size < 1:
         raise ValueError("radius must not be negative, and tile_size must be at least 1")
-    segments = _segments_for(fingerprints.count(), tile_size)
+    n_fingerprints, block_size = fingerprints.count(), _TILES_PER_BLOCK * tile_size
+    segments = _segments_for(n_fingerprints, block_size)
     counted = fingerprints.select(
         "fingerprint", _population_counts("fingerprint", segments).alias("counts")
     )
-    n_parts = F.ceil(F.count("*") / tile_size).alias("n_parts")
+    n_parts = F.ceil(F.count("*") / block_size).alias("n_parts")
     sizes = materialize(counted.groupBy("counts").agg(n_parts))
-    tiles = materialize(
+    blocks = materialize(
         lookup(counted, sizes, on="counts", spread_by="fingerprint")
         .groupBy("counts", F.pmod(F.xxhash64("fingerprint"), "n_parts").alias("part"))
-        .agg(F.collect_list("fingerprint").alias("tile"))
+        .agg(F.collect_list("fingerprint").alias("block"))
     )
     upwards = [step for step in _count_differences(segments, radius) if step >= 0]
     steps = F.from_json(F.lit(str(upwards)), "array<bigint>")
-    tile_pairs = (
-        tiles.select("counts", "part", F.explode(steps).alias("step"))
+    block_pairs = (
+        blocks.select("counts", "part", F.explode(steps).alias("step"))
         .withColumn("other_counts", F.col("counts") + F.col("step"))
         .join(sizes.toDF("other_counts", "n_parts"), "other_counts")
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .where((F.col("step") > 0) | (F.col("other_part") >= F.col("part")))
-        # Tiles are few bytes and much work, so they must be spread even if they are broadcast.
+        # Blocks are few bytes and much work, so they must be spread even if they are broadcast.
         .repartition(shuffle_partitions(fingerprints.sparkSession), "counts", "part")
     )
-    other_tiles = tiles.toDF("other_counts", "other_part", "other_tile")
+    tile_segments = _segments_for(n_fingerprints, tile_size)
+    compare = partial(_compare_blocks, radius=radius, segments=tile_segments)
+    other_blocks = blocks.toDF("other_counts", "other_part", "other_block")
     return (
-        tile_pairs.join(tiles, ["counts", "part"])
-        .join(other_tiles, ["other_counts", "other_part"])
-        .select("tile", "other_tile")
-        .mapInArrow(partial(_compare_tiles, radius=radius), "a bigint, b bigint")
+        block_pairs.join(blocks, ["counts", "part"])
+        .join(other_blocks, ["other_counts", "other_part"])
+        .select("block", "other_block")
+        .mapInArrow(compare, "a bigint, b bigint")
     )
 
 
