@@ -9,6 +9,7 @@ pattern's next entry, which may be a plain ``remove``. Only built-in Spark funct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthmill.functions.documents import evaluated_once
 from growthmill.llm.frames import attach, join_measured, without_keys
 from growthmill.llm.urls import host_of, path_segments
 from growthmill.operators.ordering import as_of_join, trailing_aggregates
@@ -39,10 +40,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         "action",
     )
     changes = (
-        entries.select(
-            F.concat_ws("/", host_of("pattern"), path_segments("pattern")).alias("pattern"),
-            host_of("pattern").alias("domain"),
-            F.size(path_segments("pattern")).alias("depth"),
+        entries.withColumn("domain", evaluated_once(host_of("pattern")))
+        .withColumn("path", path_segments("pattern"))
+        .select(
+            F.concat_ws("/", "domain", "path").alias("pattern"),
+            "domain",
+            F.size("path").alias("depth"),
             F.col("effective_at").cast("timestamp_ntz").alias("valid_from"),
             claim.alias("claim"),
         )
@@ -73,7 +76,7 @@ def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     lengths = F.sequence(F.lit(1), F.least(_n_labels("host"), most_labels))
     suffix = F.call_function("substring_index", "host", F.lit("."), -F.col("n_labels"))
     domains = (
-        captures.withColumn("host", host_of("key.url"))
+        captures.withColumn("host", evaluated_once(host_of("key.url")))
         .where(F.col("host").isNotNull())
         .withColumn("n_labels", F.explode(lengths))
         .select("key", suffix.alias("domain"))

@@ -4,6 +4,8 @@ Backslashes, dot segments, percent-escapes and Punycode are resolved as a browse
 spellings are not: IPv4 addresses in other bases, and Unicode variants such as wide letters.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ _OTHER_DOTS = "[\u3002\uff0e\uff61]"
 _ACE_PREFIX = "xn--"
 _DIGITS = "abcdefghijklmnopqrstuvwxyz0123456789"
 _BASE, _T_MIN, _T_MAX, _SKEW, _DAMP, _FIRST_BIAS, _FIRST_CODE = 36, 1, 26, 38, 700, 72, 128
+_SMALL_DELTA = (_BASE - _T_MIN) * _T_MAX // 2 + 1
 # No valid label has a larger number in it. Capping there keeps nonsense from overflowing.
 _LIMIT = 1 << 27
 
@@ -34,14 +37,22 @@ def _unescaped(text: Column) -> Column:
     return F.when(text.contains("%") & ~decoded.rlike("[/\ufffd]"), decoded).otherwise(text)
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value planned and computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _next_bias(delta: Column) -> Column:
-    """The bias after a damped ``delta``. Few rounds of the standard's loop fit below the limit."""
-    span, cases = _BASE - _T_MIN, []
-    for rounds in range(6):
-        rest = F.floor(delta / span**rounds)
-        bias = rounds * _BASE + F.floor((span + 1) * rest / (rest + _SKEW))
-        cases.append(F.when(rest <= span * _T_MAX // 2, bias))
-    return F.coalesce(*cases)
+    """The bias after a damped ``delta``. The standard's loop of divisions is a logarithm here."""
+    span = _BASE - _T_MIN
+    rounds = F.greatest(F.floor(F.log(float(span), (delta + 0.5) / _SMALL_DELTA)) + 1, F.lit(0))
+    rest = F.floor(delta / F.pow(span, rounds))
+    return rounds * _BASE + _given(rest, lambda it: F.floor((span + 1) * it / (it + _SKEW)))
+
+
+def _character(code: Column) -> Column:
+    is_valid = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return F.when(is_valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
 
 
 def _from_punycode(label: Column) -> Column:
@@ -51,30 +62,28 @@ def _from_punycode(label: Column) -> Column:
         longs = (F.lit(value).cast("bigint").alias(name) for name, value in numbers.items())
         return F.struct(text.alias("text"), *longs)
 
-    def take(it: Column, character: Column) -> Column:
-        digit = F.position(character, F.lit(_DIGITS)) - 1
+    def insert(it: Column, delta: Column) -> Column:
+        length = F.length(it.text) + 1
+        code, place = it.code + F.floor((it.place + delta) / length), (it.place + delta) % length
+        text = F.overlay(it.text, _given(code, _character), (place + 1).cast("int"), 0)
+        damped = F.floor(delta / F.when(it.place == 0, _DAMP).otherwise(2))
+        bias = _given(damped + F.floor(damped / length), _next_bias)
+        return state(text, code=code, place=place + 1, bias=bias, delta=0, weight=1, k=_BASE)
+
+    def take(it: Column, digit: Column) -> Column:
         threshold = F.least(F.greatest(it.k - it.bias, F.lit(_T_MIN)), F.lit(_T_MAX))
         delta = F.least(it.delta + digit * it.weight, F.lit(_LIMIT))
         weight = F.least(it.weight * (_BASE - threshold), F.lit(_LIMIT))
         kept = {"code": it.code, "place": it.place, "bias": it.bias}
         continued = state(it.text, **kept, delta=delta, weight=weight, k=it.k + _BASE)
-
-        length = F.length(it.text) + 1
-        code, place = it.code + F.floor((it.place + delta) / length), (it.place + delta) % length
-        is_character = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        character = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-        text = F.overlay(it.text, character, (place + 1).cast("int"), 0)
-        damped = F.floor(delta / F.when(it.place == 0, _DAMP).otherwise(2))
-        bias = _next_bias(damped + F.floor(damped / length))
-        inserted = state(text, code=code, place=place + 1, bias=bias, delta=0, weight=1, k=_BASE)
+        inserted = _given(delta, lambda whole: insert(it, whole))
         return F.when(digit >= threshold, continued).otherwise(inserted)
 
     layout = rf"\A{_ACE_PREFIX}(?=.{{1,59}}\z)(?:(.*)-)?([{_DIGITS}]+)\z"
     plain, digits = (F.regexp_extract(label, layout, group) for group in (1, 2))
     start = state(plain, code=_FIRST_CODE, place=0, bias=_FIRST_BIAS, delta=0, weight=1, k=_BASE)
-    decoded = F.aggregate(
-        F.split(digits, ""), start, take, lambda it: F.when(it.k == _BASE, it.text)
-    )
+    values = F.transform(F.split(digits, ""), lambda digit: F.position(digit, F.lit(_DIGITS)) - 1)
+    decoded = F.aggregate(values, start, take, lambda it: F.when(it.k == _BASE, it.text))
     return F.coalesce(F.when(digits != "", decoded), label)
 
 
@@ -88,8 +97,7 @@ def host_of(url: str) -> Column:
     def plain(host: Column) -> Column:
         return F.btrim(F.lower(F.regexp_replace(_unescaped(host), _OTHER_DOTS, ".")), F.lit("*."))
 
-    # As a lambda's argument, each form is computed once for all its uses.
-    return F.transform(F.transform(F.array(_part(url, 1)), plain), in_unicode)[0]
+    return _given(_given(_part(url, 1), plain), in_unicode)
 
 
 def path_segments(url: str) -> Column:
@@ -104,4 +112,4 @@ def path_segments(url: str) -> Column:
         return F.when(F.array_contains(segments, ".."), followed).otherwise(segments)
 
     written = F.array_remove(F.transform(F.split(_part(url, 2), "/"), _unescaped), ".")
-    return F.array_remove(F.transform(F.array(written), resolved)[0], "")
+    return F.array_remove(_given(written, resolved), "")
