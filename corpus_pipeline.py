@@ -14,12 +14,18 @@ from growthmill.runtime import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects. Null text is scored as empty."""
+    """Drop the documents that the compression classifier rejects.
+
+    Each row is scored on its whole text, null as empty, so repeated rows stay or go together.
+    """
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut shared lines out of the texts and correct ``n_chars``. An emptied document stays."""
+    """Cut shared lines out of the texts and correct ``n_chars``. An emptied document stays.
+
+    Texts are split whole and null stays null. Repeated rows count as one document and all stay.
+    """
     others = F.struct("*").dropFields("text").alias("others")
     cleaned = line_dedup.dedupe_lines(docs.select("doc_id", "text", others))
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -30,17 +36,26 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Texts without words form one group."""
+    """Keep the smallest id of each SimHash group, with any repeats of its row.
+
+    Fingerprints cover whole texts. Null texts and others without words form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark. Texts without words stay."""
+    """Drop the documents that quote the benchmark anywhere in their text, however long.
+
+    Null texts and others without words stay. Rows that share an id stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, with their number and digests of them and their decoding."""
+    """Each document's ``token_ids``, with their number and digests of them and their decoding.
+
+    Every row is encoded whole, a repeated one again. Null and empty texts have no tokens.
+    """
     return queries.token_digests(bpe.round_trip(docs, bpe.load_codec(spark)), "token_ids")
 
 

@@ -37,12 +37,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [[], [*odd_documents(), *((n, FOOTER) for n in (70, 71, 72))]])
 def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, tmp_path, rows):
-    folder = write_corpus(spark, tmp_path, rows, [], [])
+    junk = [(n, prose(n).upper().replace(" ", "!! ")) for n in range(100, 110) if rows]
+    labels = [(doc_id, 1) for doc_id, _ in rows] + [(doc_id, 0) for doc_id, _ in junk]
+    rows = rows + junk
+    folder = write_corpus(spark, tmp_path, rows, labels, [(0, "long " * 12), (None, None)])
     documents = spark.read.parquet(f"{folder}/documents.parquet")
+    n_chars = sum(len(text or "") for _, text in rows)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, documents, folder)
         assert result.dtypes == documents.dtypes
-        for row in result.collect():
+        kept = result.collect()
+        assert not rows or 0 < sum(row.n_chars for row in kept) < n_chars, "the stage takes effect"
+        for row in kept:
             assert_clashes_kept(row)
             assert row.n_lines == "n_lines" and row.n_chars == len(row.text or "")
     assert corpus_pipeline.tokenize(spark, documents, folder).count() == len(rows)
