@@ -1,7 +1,7 @@
 """The event feed: a folder of gzip files with one JSON object per line.
 
-Executors list the files and read them from the rows of that listing. So the driver never holds a
-path, and a file that cannot be read fails on its own instead of failing the job.
+Executors list the files and read them from the rows of that listing. So no plan holds a list of
+paths, and a file that cannot be read fails on its own instead of failing the job.
 """
 
 import math

@@ -106,7 +106,7 @@ def walk(
     A file's ``object_key`` is ``key_of`` its path below the folder. It also has its ``uri``,
     ``last_modified_utc`` and ``file_bytes``. Names that start with ``_`` or ``.`` are hidden.
     Folders whose keys all sort earlier are not entered. Executors do the listing and the result is
-    a stored frame, so the driver holds nothing per file or folder.
+    a stored frame, so no single process holds more of it than one folder.
     """
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

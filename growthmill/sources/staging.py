@@ -25,7 +25,7 @@ from growthmill.sources import files
 from growthmill.sources.delimited import LOSSLESS, ROWS_PER_FILE
 from growthmill.sources.folders import TaskFiles, spread_files, walk
 
-# The most paths that the driver holds at once.
+# The most paths that one scan is planned with.
 FILES_PER_SCAN = 20_000
 
 _PART = "~part-"

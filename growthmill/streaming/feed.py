@@ -1,8 +1,8 @@
 """The event feed as a stream of notices, one row for each file that has landed.
 
-Spark's file source would keep every feed file that it has ever seen in the driver's memory, or else
-ignore late ones. Here the ledger, a table, knows what is loaded. The stream only reads files of
-notices, which are always fresh and which Spark may therefore forget after a while.
+Spark's file source would keep every feed file that it has ever seen in memory, or else ignore late
+ones. Here the ledger, a table, knows what is loaded. The stream only reads files of notices, which
+are always fresh and which Spark may therefore forget after a while.
 """
 
 from collections.abc import Mapping
