@@ -64,8 +64,7 @@ def contamination_report(
 
 def scratch_index(documents: DataFrame) -> PositionalIndex:
     """Index documents in the shared scratch space."""
-    folder = scratch_folder(documents.sparkSession, "word-index")
-    return PositionalIndex.build(documents, f"{folder}/postings")
+    return PositionalIndex.build(documents, scratch_folder(documents.sparkSession, "word-index"))
 
 
 def drop_contaminated(

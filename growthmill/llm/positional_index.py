@@ -2,10 +2,19 @@
 
 The index is partitioned by document (Manning, Raghavan and Schuetze, "Introduction to Information
 Retrieval", chapters 2 and 20): every input split becomes one Parquet segment in which the postings
-of a term lie together. Building it takes no shuffle, and the list of even the most frequent term is
-spread over all segments. Only built-in Spark functions touch the data.
+of a term lie together. No posting is shuffled to build it, and the list of even the most frequent
+term is spread over all segments.
+
+A segment is sorted into shelves: frequent terms by their frequency, and the others by hash. A
+lexicon holds every term's shelf and exact count, so a search picks its rarest words without reading
+a posting, and Parquet's page index skips the shelves that it does not need. Only built-in Spark
+functions touch the data.
 """
 
+from collections.abc import Set
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +23,17 @@ from growthmill.llm.text import words
 from growthmill.operators.joins import lookup
 from growthmill.runtime import materialize
 
-_POSTINGS = "term string, row_id bigint, position int, doc_id bigint"
+# The most terms that are shelved by frequency, and the share of documents in which they are found.
+# Both affect only where postings lie, never a count or a match.
+FREQUENT_TERMS = 4096
+LAYOUT_SAMPLE = 0.01
+
+_DOCUMENT_SHELF = 0
+_HASH_SHELVES = 64
+_ORDER_BITS = 16
+
+_POSTINGS = "shelf int, term string, row_id bigint, position int, doc_id bigint"
+_LEXICON = "term string, shelf int, count bigint"
 # A place where a phrase may lie. ``origin`` is the rarest word's position less its offset.
 _CANDIDATE = ["phrase", "row_id", "origin"]
 
@@ -26,34 +45,50 @@ class PositionalIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._entries = spark.read.schema(_POSTINGS).parquet(folder)
+        self._entries = spark.read.schema(_POSTINGS).parquet(f"{folder}/postings")
+        self._lexicon = spark.read.schema(_LEXICON).parquet(f"{folder}/lexicon")
 
     @classmethod
     def build(cls, documents: DataFrame, folder: str) -> "PositionalIndex":
-        """Index the whole ``text`` of every document in a folder that does not exist yet."""
+        """Index the whole ``text`` of every document in a new or empty folder."""
         # A last posting without a term records the document's id and its number of words.
         terms = F.concat(words("text"), F.array(F.lit(None).cast("string")))
         closing_id = F.when(F.col("term").isNull(), F.col("doc_id").cast("bigint"))
+        shelf = F.coalesce(
+            F.when(F.col("term").isNull(), _DOCUMENT_SHELF),
+            "frequent_shelf",
+            F.shiftrightunsigned("hash", _ORDER_BITS) % _HASH_SHELVES + 1,
+        )
+        # One integer of three bytes lets Spark's radix sort finish in three passes.
+        order = F.shiftleft("shelf", _ORDER_BITS) + F.pmod(F.hash("term"), F.lit(1 << _ORDER_BITS))
         (
             over_all_cores(documents)
             .select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
             .select("doc_id", "row_id", F.posexplode(terms).alias("position", "term"))
-            .select("term", "row_id", "position", closing_id.alias("doc_id"))
-            # One integer key lets Spark use its radix sort.
-            .sortWithinPartitions(F.hash("term"))
-            .write.parquet(folder)
+            .withColumn("hash", F.hash("term"))
+            .join(F.broadcast(_frequent_shelves(documents)), "hash", "left")
+            .select(shelf.alias("shelf"), "term", "row_id", "position", closing_id.alias("doc_id"))
+            .sortWithinPartitions(order)
+            .write.parquet(f"{folder}/postings")
         )
-        return cls(documents.sparkSession, folder)
+        spark = documents.sparkSession
+        stored = spark.read.schema(_POSTINGS).parquet(f"{folder}/postings")
+        counts = stored.where(F.col("shelf") != _DOCUMENT_SHELF).groupBy("term", "shelf").count()
+        counts.write.parquet(f"{folder}/lexicon")
+        return cls(spark, folder)
 
     def documents(self) -> DataFrame:
         """``row_id``, ``doc_id`` and ``n_words`` of every indexed row."""
-        closing = self._entries.where(F.col("term").isNull())
+        closing = self._entries.where(F.col("shelf") == _DOCUMENT_SHELF)
         return closing.select("row_id", "doc_id", F.col("position").cast("bigint").alias("n_words"))
 
+    def lexicon(self, terms: DataFrame) -> DataFrame:
+        """``term``, ``shelf`` and ``count`` of those values of ``term`` that the corpus has."""
+        return join_measured(self._lexicon, terms.select("term").distinct(), "term", "left_semi")
+
     def postings(self, terms: DataFrame) -> DataFrame:
         """``term``, ``row_id`` and ``position`` of every occurrence of the values of ``term``."""
-        wanted = terms.select("term").distinct()
-        return join_measured(self._entries.drop("doc_id"), wanted, "term", "left_semi")
+        return self._lists(self.lexicon(terms))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find the distinct arrays in ``words``. Returns ``words, row_id, start, end``.
@@ -73,31 +108,56 @@ class PositionalIndex:
         rarest = terms.where(F.col("rarity") == 1).select("phrase", "term", "offset")
         second = terms.where(F.col("rarity") == F.least(F.lit(2), "length"))
 
-        short_lists = materialize(self.postings(terms.where(F.col("rarity") <= 2)))
+        short_lists = materialize(self._lists(terms.where(F.col("rarity") <= 2)))
         proposed = join_measured(short_lists, rarest, "term").select(
             "phrase", "row_id", (F.col("position") - F.col("offset")).alias("origin")
         )
         likely = materialize(
             _intersect(proposed, second, short_lists, slop).select(*_CANDIDATE).distinct()
         )
-        suspects = likely.select("row_id").distinct()
-        all_lists = join_measured(self.postings(terms), suspects, "row_id", "left_semi")
+        all_lists = self._lists(terms, within=likely.select("row_id").distinct())
         matches = _chain_words(_intersect(likely, terms, all_lists, slop), slop)
         return join_measured(materialize(matches), numbered, "phrase").select(
             "words", "row_id", "start", "end"
         )
 
+    def _lists(self, terms: DataFrame, within: DataFrame | None = None) -> DataFrame:
+        """The postings of terms whose ``shelf`` is known, in all rows or those ``within``."""
+        wanted = materialize(terms.select("term", "shelf").dropna().distinct())
+        shelves = {shelf for (shelf,) in wanted.select("shelf").distinct().collect()}
+        entries = self._entries.where(_is_on(shelves)).select("term", "row_id", "position")
+        if within is not None:
+            entries = join_measured(entries, within, "row_id", "left_semi")
+        return join_measured(entries, wanted, "term", "left_semi")
+
     def _terms_by_rarity(self, phrases: DataFrame) -> DataFrame:
         """Each word of each phrase, with its ``rarity``: 1 for the least frequent in the corpus."""
         terms = phrases.select(
             "phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term")
         )
-        frequencies = materialize(self.postings(terms).groupBy("term").count())
+        frequencies = materialize(self.lexicon(terms))
         by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
         counted = lookup(terms, frequencies, on="term", spread_by="phrase")
         return materialize(counted.withColumn("rarity", F.row_number().over(by_rarity)))
 
 
+def _frequent_shelves(documents: DataFrame) -> DataFrame:
+    """The ``hash`` of up to ``FREQUENT_TERMS`` terms, with two shelves per doubling of frequency."""
+    sample = documents.select("text").sample(LAYOUT_SAMPLE, seed=0)
+    terms = sample.select(F.explode(words("text")).alias("term"))
+    counts = terms.groupBy(F.hash("term").alias("hash")).count()
+    shelf = (2 * F.log2("count")).cast("int") + _HASH_SHELVES + 1
+    frequent = counts.orderBy(F.desc("count"), "hash").limit(FREQUENT_TERMS)
+    return materialize(frequent.select("hash", shelf.alias("frequent_shelf")))
+
+
+def _is_on(shelves: Set[int]) -> Column:
+    """Stated as ranges, since Parquet skips no page between the least and greatest of a list."""
+    firsts = sorted(shelf for shelf in shelves if shelf - 1 not in shelves)
+    lasts = sorted(shelf for shelf in shelves if shelf + 1 not in shelves)
+    return reduce(or_, map(F.col("shelf").between, firsts, lasts), F.lit(False))
+
+
 def _intersect(candidates: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
     """The postings of ``terms`` that lie within ``slop`` of where each candidate expects them."""
     expected = F.col("origin") + F.col("offset")

@@ -1,7 +1,7 @@
 """The positional index and benchmark overlap against plain scans of the texts."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     sha256,
     with_clashes,
 )
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, session_settings
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -103,6 +103,28 @@ def test_phrases_and_near_phrases_in_a_stored_index(spark, tmp_path, slop):
     assert_same_rows(found.select("doc_id", "words", "start", "end").collect(), expected)
 
 
+def rows_scanned(result):
+    """How many rows Parquet hands to the first scan of a plan."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_counts_are_stored_and_rare_words_skip_the_frequent_ones(spark, tmp_path, request):
+    rows = [(number, f"{'the cat and the hat ' * 100} rare{number}") for number in range(1000)]
+    spark.conf.set("parquet.page.row.count.limit", "1000")
+    request.addfinalizer(lambda: spark.conf.unset("parquet.page.row.count.limit"))
+    index = PositionalIndex.build(documents_frame(spark, rows), str(tmp_path))
+    counts = Counter(word for _, text in rows for word in words_of(text))
+    terms = frame(spark, "term string", [(term,) for term in [*counts, "absent", None]])
+    assert dict(rows_of(index.lexicon(terms), "term", "count")) == counts
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rare = index.postings(terms.where("term like 'rare%'"))
+        for result in (rare, index.documents()):
+            assert result.count() == len(rows) <= rows_scanned(result) < counts.total() / 10
+        assert rows_scanned(index.postings(terms.where("term = 'cat'"))) < counts.total() * 0.7
+
+
 def test_a_window_of_many_items_is_not_stored_for_each_of_them(spark, monkeypatch):
     stem, sizes = " ".join(f"stem{number}" for number in range(10)), []
 
