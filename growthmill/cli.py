@@ -21,6 +21,7 @@ from growthmill.operators.periods import HOLDOUT
 from growthmill.operators.scoring import DISCOUNT_RATE
 from growthmill.operators.spend import label_spend
 from growthmill.plans import audit, data_tests, ingest, lifetime, marketing, sync
+from growthmill.plans.csv_ingest import ingest_csv
 from growthmill.plans.named_build import Sources, Targets, warehouse_build
 from growthmill.queries.catalog import QUERIES
 from growthmill.queries.marketing import mart_inputs
@@ -143,6 +144,14 @@ def _load_csv(warehouse: Warehouse, args: Namespace) -> None:
     print(f"rows loaded: {warehouse.table(args.table).replace(rows).count()}")
 
 
+def _ingest_csv(warehouse: Warehouse, args: Namespace) -> None:
+    """Load new and changed CSV files into a table, setting bad records and files aside."""
+    totals = ingest_csv(
+        warehouse, args.table, args.folder, args.schema, args.max_bad_share, args.delimiter
+    )
+    print(f"files loaded: {totals['loaded']}, refused: {totals['refused']}")
+
+
 def _receiver(spark: SparkSession, args: Namespace) -> sync.Receiver:
     if args.token_file is None:
         raise ValueError("sending profiles needs --token-file")
@@ -329,10 +338,17 @@ def _parser() -> ArgumentParser:
     command.add_argument("--sweep", action="store_true", help="also load late and mended files")
     add_fields(command)
 
-    command = job("load-csv", _load_csv, reads_inputs=False)
-    command.add_argument("table")
-    command.add_argument("--folder", required=True, help="folder of the CSV files")
-    command.add_argument("--schema", required=True, help="such as 'id bigint, name string'")
+    def csv_job(name: str, run: Callable) -> ArgumentParser:
+        command = job(name, run, reads_inputs=False)
+        command.add_argument("table")
+        command.add_argument("--folder", required=True, help="folder of the CSV files")
+        command.add_argument("--schema", required=True, help="such as 'id bigint, name string'")
+        return command
+
+    csv_job("load-csv", _load_csv)
+    command = csv_job("ingest-csv", _ingest_csv)
+    command.add_argument("--max-bad-share", type=float, default=0.0, help="of a file's records")
+    command.add_argument("--delimiter", default=",")
 
     command = job("test", _test)
     command.add_argument("--tests", type=Path, help="JSON list of tests to run instead")

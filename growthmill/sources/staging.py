@@ -7,7 +7,7 @@ import csv
 import io
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -100,17 +100,20 @@ def stage_csv(
     return by_file.mapInArrow(write, "name string").count()
 
 
-def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    task_files = TaskFiles()
+def read_header(task_files: TaskFiles, uri: str, delimiter: str = ",") -> dict:
+    """A file's ``uri``, ``line_end`` and lower-cased ``header``, which is None if it is empty."""
+    with io.TextIOWrapper(task_files.read(uri), "utf-8-sig", "replace", newline="") as text:
+        line = text.readline()
+    cells = csv.reader([line], delimiter=delimiter)
+    names = [name.strip().lower() for name in next(cells)] if line else None
+    return {"header": names, "line_end": line[len(line.rstrip("\r\n")) :] or "\n", "uri": uri}
 
-    def describe(uri: str) -> dict:
-        with io.TextIOWrapper(task_files.read(uri), "utf-8-sig", "replace", newline="") as text:
-            line = text.readline()
-        names = [name.strip().lower() for name in next(csv.reader([line]))] if line else None
-        return {"header": names, "line_end": line[len(line.rstrip("\r\n")) :] or "\n", "uri": uri}
 
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task_files = TaskFiles()
     for batch in batches:
-        yield pa.RecordBatch.from_pylist(list(map(describe, batch["uri"].to_pylist())), _HEADER)
+        headers = [read_header(task_files, uri) for uri in batch["uri"].to_pylist()]
+        yield pa.RecordBatch.from_pylist(headers, _HEADER)
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,27 +123,62 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(_read_headers, from_arrow_schema(_HEADER)).dropna(subset="header")
 
 
-def _staged_name(folder: str) -> Column:
+def path_below(folder: str) -> Column:
+    """The path of a scanned row's file, relative to a qualified folder."""
     depth = len([part for part in folder.split("/") if part])
     below = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
     # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(path, rf"{_PART}\d+\.csv\z", ".csv")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def _by_header(header: Sequence[str], schema: StructType, example: str) -> list[Column]:
-    """The target's columns, taken from cells that are named by their place."""
-    wanted = {field.name.lower(): field for field in schema}
+def _staged_name(folder: str) -> Column:
+    return F.regexp_replace(path_below(folder), rf"{_PART}\d+\.csv\z", ".csv")
+
+
+def cells_by_column(header: Sequence[str], schema: StructType, example: str) -> list[Column]:
+    """The text of each of the target's columns, taken from cells that are named by their place."""
+    wanted = [name.lower() for name in schema.names]
     matched = [name for name in header if name in wanted]
     if not matched or len(set(matched)) < len(matched):
         raise ValueError(f"the header of {example} must name target columns, each at most once")
-    if unknown := set(header) - wanted.keys():
+    if unknown := set(header).difference(wanted):
         logger.warning("the target lacks the columns %s of files like %s", sorted(unknown), example)
     cells = {name: F.col(f"cell{place}") for place, name in enumerate(header)}
-    return [
-        cells.get(name, F.lit(None)).cast(field.dataType).alias(field.name)
-        for name, field in wanted.items()
-    ]
+    return [cells.get(name, F.lit(None)) for name in wanted]
+
+
+def scan_by_header(
+    headers: DataFrame,
+    select: Callable[[Sequence[str], str], Sequence[Column]],
+    schema: StructType,
+    files_per_scan: int = FILES_PER_SCAN,
+    **options: str,
+) -> DataFrame:
+    """Scan the files of equal ``headers`` together, with any further options of Spark's reader.
+
+    Given a header and one of its files, ``select`` makes the columns of ``schema`` from the texts
+    ``cell0``, ``cell1`` and so on.
+    """
+    spark = headers.sparkSession
+
+    def scan(header: Sequence[str], line_end: str, uris: Sequence[str]) -> DataFrame:
+        cells = [f"cell{place} string" for place in range(len(header))]
+        if corrupt := options.get("columnNameOfCorruptRecord"):
+            cells.append(f"{corrupt} string")
+        dialect = LOSSLESS | {"enforceSchema": "true", "lineSep": line_end} | options
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in uris]
+        rows = spark.read.options(**dialect).csv(paths, ", ".join(cells))
+        return rows.select(*select(header, uris[0]))
+
+    headers = materialize(headers.select(_HEADER.names))
+    n_files, grouped = headers.count(), headers.orderBy(_HEADER.names).toLocalIterator()
+    scans = (
+        scan(*layout, uris)
+        for layout, alike in groupby(grouped, itemgetter("header", "line_end"))
+        for uris in batched(map(itemgetter("uri"), alike), files_per_scan)
+    )
+    nothing = literal_frame(spark, [], schema)
+    return union_all([nothing, *(map(materialize, scans) if n_files > files_per_scan else scans)])
 
 
 def load_staged_csv(
@@ -161,20 +199,9 @@ def load_staged_csv(
     folder = files.qualified(spark, folder)
     names = [_staged_name(folder).alias(name_column)] if name_column else []
 
-    def scan(header: Sequence[str], line_end: str, uris: Sequence[str]) -> DataFrame:
-        cells = ", ".join(f"cell{place} string" for place in range(len(header)))
-        reader = spark.read.options(**LOSSLESS | {"enforceSchema": "true", "lineSep": line_end})
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in uris]
-        return reader.csv(paths, cells).select(*_by_header(header, schema, uris[0]), *names)
+    def typed(header: Sequence[str], example: str) -> list[Column]:
+        cells = zip(cells_by_column(header, schema, example), schema)
+        return [*(cell.cast(field.dataType).alias(field.name) for cell, field in cells), *names]
 
-    headers = materialize(read_headers(spark, folder))
-    n_files, grouped = headers.count(), headers.orderBy(_HEADER.names).toLocalIterator()
-    scans = (
-        scan(*layout, uris)
-        for layout, alike in groupby(grouped, itemgetter("header", "line_end"))
-        for uris in batched(map(itemgetter("uri"), alike), files_per_scan)
-    )
-    nothing = literal_frame(spark, [], schema)
-    if name_column:
-        nothing = nothing.withColumn(name_column, F.lit(""))
-    return union_all([nothing, *(map(materialize, scans) if n_files > files_per_scan else scans)])
+    loaded = StructType([*schema]).add(name_column, "string") if name_column else schema
+    return scan_by_header(read_headers(spark, folder), typed, loaded, files_per_scan)
