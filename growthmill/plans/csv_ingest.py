@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from growthmill.operators.joins import KEY_ROWS, lookup
 from growthmill.runtime import materialize, scratch_scope
 from growthmill.sources.csv_checks import check_files, check_records
+from growthmill.sources.delimited import PART_BYTES
 from growthmill.sources.folders import walk
 from growthmill.sources.tables import Warehouse, by_day
 
@@ -62,6 +63,7 @@ def ingest_csv(
     schema: StructType | str,
     max_bad_share: float = 0.0,
     delimiter: str = ",",
+    part_bytes: int = PART_BYTES,
 ) -> dict[str, int]:
     """Load new and changed files by their headers. Returns how many were loaded and refused.
 
@@ -70,6 +72,7 @@ def ingest_csv(
     unusable header, or has more than ``max_bad_share`` of bad records. It then holds back no other
     file, keeps the rows of any earlier delivery, and is tried again on the next run. Files that
     leave the folder keep their rows. The ledger is written last, so a stopped run can be repeated.
+    A very large file is parsed by many tasks, in parts of about ``part_bytes``.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if clashes := {column.lower() for column in schema.names}.intersection(_ORIGIN):
@@ -83,7 +86,7 @@ def ingest_csv(
         if pending.isEmpty():
             return totals
         checked = materialize(check_files(pending, schema, delimiter))
-        records = materialize(check_records(checked, folder, schema, delimiter))
+        records = materialize(check_records(checked, folder, schema, delimiter, part_bytes))
         outcomes = materialize(_outcomes(checked, records, max_bad_share))
         _store(warehouse, name, records, outcomes)
         return totals | dict(outcomes.groupBy("status").count().collect())

@@ -10,10 +10,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from growthmill.runtime import ship_with_tasks
-from growthmill.sources import files
+from growthmill.sources.delimited import PART_BYTES
 from growthmill.sources.feed import BYTES_PER_TASK, CHUNK_BYTES
 from growthmill.sources.folders import TaskFiles, spread_files
-from growthmill.sources.staging import cells_by_column, path_below, read_header, scan_by_header
+from growthmill.sources.staging import cells_by_column, read_header, scan_by_header
 
 _CHECKED_FILE = pa.schema(
     {
@@ -68,14 +68,17 @@ def check_files(listing: DataFrame, schema: StructType, delimiter: str = ",") ->
 
 
 def check_records(
-    checked: DataFrame, folder: str, schema: StructType, delimiter: str = ","
+    checked: DataFrame,
+    folder: str,
+    schema: StructType,
+    delimiter: str = ",",
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """The ``object_key`` and typed ``row`` of every record in the sound files of ``check_files``.
 
     A bad record also has its text as ``record``, and as ``problem`` either ``cell_count`` or
     ``bad_value:<column>`` for the first value that is not of its type. Such values are null.
     """
-    object_key = path_below(files.qualified(checked.sparkSession, folder)).alias("object_key")
 
     def inspect(header: Sequence[str], example: str) -> list[Column]:
         values, faults = [], [F.when(F.col("malformed").isNotNull(), "cell_count")]
@@ -87,13 +90,15 @@ def check_records(
         cells = F.struct(*(f"cell{place}" for place in range(len(header))))
         text = F.when(problem.isNotNull(), F.coalesce("malformed", F.to_csv(cells, _VERBATIM)))
         row = F.struct(*values).alias("row")
-        return [object_key, row, problem.alias("problem"), text.alias("record")]
+        return [F.col("object_key"), row, problem.alias("problem"), text.alias("record")]
 
     inspected = StructType.fromDDL("object_key string, problem string, record string")
     return scan_by_header(
         checked.where(F.col("error").isNull() & F.col("header").isNotNull()),
+        folder,
         inspect,
         inspected.add("row", schema.toNullable()),
+        part_bytes=part_bytes,
         sep=delimiter,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="malformed",

@@ -39,10 +39,6 @@ LOSSLESS = {
 }
 _SNAPSHOT = {**LOSSLESS, "sep": "|", "quoteAll": "true", "compression": "gzip"}
 
-# A quote opens a value only at the start of a field, and line feeds inside that value end nothing.
-_RECORD = re.compile(rb'(?:[^"\n]++|(?<![^|\n])"(?:[^"]++|"")*+"|(?<=[^|\n])")*+\n')
-_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD.pattern)
-
 ship_with_tasks(__name__)
 
 
@@ -63,15 +59,29 @@ def write_snapshot(rows: DataFrame, path: str) -> None:
     files.rename(spark, f"{aside}-next", path)
 
 
-def split_records(stream: pa.NativeFile, part_bytes: int) -> Iterator[bytes]:
+def record_patterns(delimiter: str, line_end: str) -> tuple[re.Pattern, re.Pattern]:
+    """What matches one whole record, and what matches all whole records in a row.
+
+    A quote opens a value only at the start of a field, and line ends inside that value end nothing.
+    """
+    end = line_end[-1]
+    at_field = f"(?:(?<![^{end}])|(?<={re.escape(delimiter)}))"
+    record = f'(?:[^"{end}]++|{at_field}"(?:[^"]++|"")*+"|(?!{at_field})")*+{end}'
+    return re.compile(record.encode()), re.compile(f"(?:{record})*+".encode())
+
+
+def split_records(
+    stream: pa.NativeFile, part_bytes: int, delimiter: str = "|", line_end: str = "\n"
+) -> Iterator[bytes]:
     """Cut an export's text between records into parts that each start with its header."""
+    record, records = record_patterns(delimiter, line_end)
     header = rest = b""
     while more := stream.read(part_bytes):
         text = rest + more
-        end = _RECORDS.match(text).end()
+        end = records.match(text).end()
         if end:
             yield header + text[:end]
-            header = header or _RECORD.match(text)[0]
+            header = header or record.match(text)[0]
         if len(rest := text[end:]) > LONGEST_RECORD_BYTES:
             raise ValueError("the export has a quoted value that does not end")
     if rest:

@@ -60,6 +60,12 @@ class TaskFiles:
         store, base = self._open_store(folder)
         return store.open_input_stream(f"{base}/{name}")
 
+    def read_anywhere(self, uri: str) -> pa.NativeFile:
+        """The file's bytes as they are stored, to be read at any offset."""
+        folder, _, name = uri.rpartition("/")
+        store, base = self._open_store(folder)
+        return store.open_input_file(f"{base}/{name}")
+
     @contextmanager
     def create(self, uri: str) -> Iterator[pa.NativeFile]:
         """Write a file under a hidden name, which it loses when complete. A retry replaces it."""

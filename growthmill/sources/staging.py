@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,15 +22,25 @@ from growthmill.operators.frames import union_all
 from growthmill.operators.joins import lookup
 from growthmill.runtime import literal_frame, materialize, ship_with_tasks
 from growthmill.sources import files
-from growthmill.sources.delimited import LOSSLESS, ROWS_PER_FILE
+from growthmill.sources.csv_parts import cut_files
+from growthmill.sources.delimited import LOSSLESS, PART_BYTES, ROWS_PER_FILE
 from growthmill.sources.folders import TaskFiles, spread_files, walk
 
 # The most paths that one scan is planned with.
 FILES_PER_SCAN = 20_000
+LONGEST_HEADER = 1 << 20
 
 _PART = "~part-"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_HEADER = pa.schema({"header": pa.list_(pa.string()), "line_end": pa.string(), "uri": pa.string()})
+_HEADER = pa.schema(
+    {
+        "header": pa.list_(pa.string()),
+        "line_end": pa.string(),
+        "uri": pa.string(),
+        "object_key": pa.string(),
+        "file_bytes": pa.int64(),
+    }
+)
 
 logger = logging.getLogger(__name__)
 
@@ -101,29 +111,43 @@ def stage_csv(
 
 
 def read_header(task_files: TaskFiles, uri: str, delimiter: str = ",") -> dict:
-    """A file's ``uri``, ``line_end`` and lower-cased ``header``, which is None if it is empty."""
+    """A file's ``line_end`` and lower-cased ``header``, which is None if the file is empty.
+
+    A quoted name may hold line breaks. A header of over ``LONGEST_HEADER`` characters is an error.
+    """
+    lines = []
+
+    def read_lines(text: io.TextIOWrapper) -> Iterator[str]:
+        room = LONGEST_HEADER
+        while line := text.readline(room + 1):
+            if (room := room - len(line)) < 0:
+                raise csv.Error(f"the header of {uri} does not end")
+            lines.append(line)
+            yield line
+
     with io.TextIOWrapper(task_files.read(uri), "utf-8-sig", "replace", newline="") as text:
-        line = text.readline()
-    cells = csv.reader([line], delimiter=delimiter)
-    names = [name.strip().lower() for name in next(cells)] if line else None
-    return {"header": names, "line_end": line[len(line.rstrip("\r\n")) :] or "\n", "uri": uri}
+        cells = next(csv.reader(read_lines(text), delimiter=delimiter), None)
+    if cells is None:
+        return {"header": None, "line_end": "\n"}
+    line_end = lines[-1][len(lines[-1].rstrip("\r\n")) :]
+    return {"header": [name.strip().lower() for name in cells], "line_end": line_end or "\n"}
 
 
 def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task_files = TaskFiles()
     for batch in batches:
-        headers = [read_header(task_files, uri) for uri in batch["uri"].to_pylist()]
+        headers = [file | read_header(task_files, file["uri"]) for file in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(headers, _HEADER)
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``uri``, lower-cased ``header`` and ``line_end`` of each CSV file that is not empty."""
-    listing = walk(spark, folder).select("uri")
+    """List the CSV files that are not empty, with their lower-cased ``header`` and ``line_end``."""
+    listing = walk(spark, folder).select("uri", "object_key", "file_bytes")
     dealt = spread_files(listing, listing.count())
     return dealt.mapInArrow(_read_headers, from_arrow_schema(_HEADER)).dropna(subset="header")
 
 
-def path_below(folder: str) -> Column:
+def _path_below(folder: str) -> Column:
     """The path of a scanned row's file, relative to a qualified folder."""
     depth = len([part for part in folder.split("/") if part])
     below = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
@@ -131,10 +155,6 @@ def path_below(folder: str) -> Column:
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def _staged_name(folder: str) -> Column:
-    return F.regexp_replace(path_below(folder), rf"{_PART}\d+\.csv\z", ".csv")
-
-
 def cells_by_column(header: Sequence[str], schema: StructType, example: str) -> list[Column]:
     """The text of each of the target's columns, taken from cells that are named by their place."""
     wanted = [name.lower() for name in schema.names]
@@ -149,36 +169,49 @@ def cells_by_column(header: Sequence[str], schema: StructType, example: str) ->
 
 def scan_by_header(
     headers: DataFrame,
+    folder: str,
     select: Callable[[Sequence[str], str], Sequence[Column]],
     schema: StructType,
     files_per_scan: int = FILES_PER_SCAN,
+    part_bytes: int = PART_BYTES,
     **options: str,
 ) -> DataFrame:
     """Scan the files of equal ``headers`` together, with any further options of Spark's reader.
 
     Given a header and one of its files, ``select`` makes the columns of ``schema`` from the texts
-    ``cell0``, ``cell1`` and so on.
+    ``cell0``, ``cell1`` and so on, and from ``object_key``, the file's path below ``folder``. A file
+    that is larger than ``part_bytes``, and than one core's share, is first cut into parts.
     """
     spark = headers.sparkSession
 
-    def scan(header: Sequence[str], line_end: str, uris: Sequence[str]) -> DataFrame:
+    def scan(alike: Sequence[Row], object_key: Column) -> DataFrame:
+        header, line_end = alike[0].header, alike[0].line_end
         cells = [f"cell{place} string" for place in range(len(header))]
         if corrupt := options.get("columnNameOfCorruptRecord"):
             cells.append(f"{corrupt} string")
         dialect = LOSSLESS | {"enforceSchema": "true", "lineSep": line_end} | options
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in uris]
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.uri) for file in alike]
         rows = spark.read.options(**dialect).csv(paths, ", ".join(cells))
-        return rows.select(*select(header, uris[0]))
-
-    headers = materialize(headers.select(_HEADER.names))
-    n_files, grouped = headers.count(), headers.orderBy(_HEADER.names).toLocalIterator()
-    scans = (
-        scan(*layout, uris)
-        for layout, alike in groupby(grouped, itemgetter("header", "line_end"))
-        for uris in batched(map(itemgetter("uri"), alike), files_per_scan)
-    )
-    nothing = literal_frame(spark, [], schema)
-    return union_all([nothing, *(map(materialize, scans) if n_files > files_per_scan else scans)])
+        columns = select(header, alike[0].object_key)
+        return rows.withColumn("object_key", object_key).select(*columns)
+
+    def scans(listing: DataFrame, object_key: Column) -> Iterator[DataFrame]:
+        is_long = listing.count() > files_per_scan
+        grouped = listing.orderBy(_HEADER.names).toLocalIterator()
+        for _, alike in groupby(grouped, itemgetter("header", "line_end")):
+            for rows in (scan(some, object_key) for some in batched(alike, files_per_scan)):
+                yield materialize(rows) if is_long else rows
+
+    headers, size = materialize(headers.select(_HEADER.names)), F.col("file_bytes")
+    n_bytes, largest = headers.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    limit = max(part_bytes, n_bytes // spark.sparkContext.defaultParallelism)
+    found = [literal_frame(spark, [], schema)]
+    found += scans(headers.where(size <= limit), _path_below(files.qualified(spark, folder)))
+    if largest > limit:
+        cut, parts = cut_files(headers.where(size > limit), options.get("sep", ","), part_bytes)
+        part_path = _path_below(files.qualified(spark, cut))
+        found += scans(parts, F.regexp_replace(part_path, r"/[^/]+\z", ""))
+    return union_all(found)
 
 
 def load_staged_csv(
@@ -187,6 +220,7 @@ def load_staged_csv(
     schema: StructType | str,
     name_column: str | None = None,
     files_per_scan: int = FILES_PER_SCAN,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Load every CSV file below a folder into one schema, each by its own header.
 
@@ -194,14 +228,16 @@ def load_staged_csv(
     any tool: compressed or not, with any line ending, and with columns in any order and letter
     case. A column that a file lacks is null, one that the schema lacks is reported and left out,
     and an empty file has no rows. ``name_column`` gets the name that a row's file was staged under.
+    A very large file is parsed by many tasks, in parts of about ``part_bytes``.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    folder = files.qualified(spark, folder)
-    names = [_staged_name(folder).alias(name_column)] if name_column else []
+    staged_name = F.regexp_replace("object_key", rf"{_PART}\d+\.csv\z", ".csv")
+    names = [staged_name.alias(name_column)] if name_column else []
 
     def typed(header: Sequence[str], example: str) -> list[Column]:
         cells = zip(cells_by_column(header, schema, example), schema)
         return [*(cell.cast(field.dataType).alias(field.name) for cell, field in cells), *names]
 
     loaded = StructType([*schema]).add(name_column, "string") if name_column else schema
-    return scan_by_header(read_headers(spark, folder), typed, loaded, files_per_scan)
+    headers = read_headers(spark, files.qualified(spark, folder))
+    return scan_by_header(headers, folder, typed, loaded, files_per_scan, part_bytes)
