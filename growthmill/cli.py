@@ -140,7 +140,7 @@ def _report_files(warehouse: Warehouse, n_loaded: int) -> None:
 
 def _load_csv(warehouse: Warehouse, args: Namespace) -> None:
     """Replace a table by the CSV files below a folder, each read by its own header."""
-    rows = load_staged_csv(warehouse.spark, args.folder, args.schema)
+    rows = load_staged_csv(warehouse.spark, args.folder, args.schema, verify=args.verify)
     print(f"rows loaded: {warehouse.table(args.table).replace(rows).count()}")
 
 
@@ -345,7 +345,8 @@ def _parser() -> ArgumentParser:
         command.add_argument("--schema", required=True, help="such as 'id bigint, name string'")
         return command
 
-    csv_job("load-csv", _load_csv)
+    command = csv_job("load-csv", _load_csv)
+    command.add_argument("--verify", action="store_true", help="require a whole staging")
     command = csv_job("ingest-csv", _ingest_csv)
     command.add_argument("--max-bad-share", type=float, default=0.0, help="of a file's records")
     command.add_argument("--delimiter", default=",")

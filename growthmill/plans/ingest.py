@@ -94,7 +94,7 @@ def _staged_events(parsed: DataFrame, fields: Mapping[str, str], staging: Stagin
     """Stage the events and load them all back, with the key that their file's name leads to."""
     spark, schema = parsed.sparkSession, parsed.schema["event"].dataType
     folder, layouts = _stage(parsed, fields, staging)
-    loaded = load_staged_csv(spark, folder, schema, name_column="staged_name")
+    loaded = load_staged_csv(spark, folder, schema, name_column="staged_name", verify=True)
     sizes = layouts.withColumnRenamed("n_rows", KEY_ROWS)
     keys = layouts.select("staged_name", "object_key")
     keyed = lookup(loaded, keys, on="staged_name", spread_by="event_time", sample_from=sizes)

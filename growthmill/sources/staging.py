@@ -7,6 +7,7 @@ import csv
 import io
 import logging
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
@@ -30,6 +31,9 @@ from growthmill.sources.folders import TaskFiles, spread_files, walk
 FILES_PER_SCAN = 20_000
 LONGEST_HEADER = 1 << 20
 
+MANIFEST_SCHEMA = "object_key string, file_bytes bigint, n_rows bigint"
+
+_MANIFEST = "_manifest"
 _PART = "~part-"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _HEADER = pa.schema(
@@ -47,17 +51,22 @@ logger = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 
+def _no_glob(path: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def _quoted(value: Column) -> Column:
     doubled = F.replace(value.cast("string"), F.lit('"'), F.lit('""'))
     return F.concat_ws("", F.lit('"'), doubled, F.lit('"'))
 
 
-def _texts_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, pa.Buffer]]:
-    """The name, header and joined lines of each run of rows that go to one file."""
+def _texts_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int, pa.Buffer]]:
+    """The name, header, length and joined lines of each run of rows that go to one file."""
     for batch in batches:
         for start, end in pairwise([0, *pc.run_end_encode(batch["name"]).run_ends.to_pylist()]):
             text = pc.binary_join(pa.ListArray.from_arrays([start, end], batch["line"]), "")[0]
-            yield batch["name"][start].as_py(), batch["header"][start].as_py(), text.as_buffer()
+            name, header = batch["name"][start].as_py(), batch["header"][start].as_py()
+            yield name, header, end - start, text.as_buffer()
 
 
 def stage_csv(
@@ -73,22 +82,24 @@ def stage_csv(
     ``layouts`` has a row per key: the file's ``staged_name``, which ends in ``.csv``, its
     comma-separated ``column_list`` and its ``n_rows``. Rows are sorted by ``order``. A file of more
     than ``rows_per_part`` is cut into ``<name>~part-<n>.csv``, each with the header, so that no
-    task has to write or load all of it.
+    task has to write or load all of it. The ``staging_manifest`` appears once all files are there.
     """
     spark = rows.sparkSession
     folder = files.qualified(spark, folder)
-    if files.list_names(spark, folder):
+    if files.list_names(spark, folder) or files.exists(spark, f"{folder}/{_MANIFEST}"):
         raise FileExistsError(f"{folder} already holds files")
     files.make_folder(spark, folder)
+    manifest = StructType.fromDDL(MANIFEST_SCHEMA)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_files = TaskFiles()
         for (name, header), texts in groupby(_texts_by_file(batches), itemgetter(0, 1)):
             with task_files.create(f"{folder}/{name}") as stream:
-                stream.write(header.encode())
-                for *_, text in texts:
-                    stream.write(text)
-            yield pa.record_batch({"name": [name]})
+                n_bytes, n_rows = stream.write(header.encode()), 0
+                for *_, length, text in texts:
+                    n_bytes += stream.write(text)
+                    n_rows += length
+            yield pa.record_batch([[name], [n_bytes], [n_rows]], manifest.names)
 
     def line(cells: dict[str, Column]) -> Column:
         listed = (
@@ -107,7 +118,26 @@ def stage_csv(
         F.col(order).alias("place"),
     )
     by_file = lines.repartition("name").sortWithinPartitions("name", "place")
-    return by_file.mapInArrow(write, "name string").count()
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    by_file.mapInArrow(write, manifest).write.parquet(f"{draft}/files")
+    files.rename(spark, draft, f"{folder}/{_MANIFEST}")
+    return staging_manifest(spark, folder).count()
+
+
+def staging_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The path, size and number of rows of each file that ``stage_csv`` wrote below a folder."""
+    if not files.exists(spark, f"{folder}/{_MANIFEST}"):
+        raise FileNotFoundError(f"no staging has finished in {folder}")
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{_no_glob(folder)}/{_MANIFEST}/files")
+
+
+def _require_as_staged(listing: DataFrame, folder: str) -> None:
+    columns = "object_key", "file_bytes"
+    staged = staging_manifest(listing.sparkSession, folder).select(*columns)
+    counts = staged.union(listing.select(*columns)).groupBy(*columns).count()
+    names = counts.where("count = 1").select("object_key").distinct().orderBy("object_key")
+    if examples := [name for (name,) in names.take(5)]:
+        raise ValueError(f"files in {folder} were lost, added or resized, such as {examples}")
 
 
 def read_header(task_files: TaskFiles, uri: str, delimiter: str = ",") -> dict:
@@ -141,7 +171,7 @@ def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """List the CSV files that are not empty, with their lower-cased ``header`` and ``line_end``."""
+    """List each CSV file that is not empty, with its lower-cased ``header`` and ``line_end``."""
     listing = walk(spark, folder).select("uri", "object_key", "file_bytes")
     dealt = spread_files(listing, listing.count())
     return dealt.mapInArrow(_read_headers, from_arrow_schema(_HEADER)).dropna(subset="header")
@@ -179,8 +209,8 @@ def scan_by_header(
     """Scan the files of equal ``headers`` together, with any further options of Spark's reader.
 
     Given a header and one of its files, ``select`` makes the columns of ``schema`` from the texts
-    ``cell0``, ``cell1`` and so on, and from ``object_key``, the file's path below ``folder``. A file
-    that is larger than ``part_bytes``, and than one core's share, is first cut into parts.
+    ``cell0``, ``cell1`` and so on, and from ``object_key``, the file's path below ``folder``. A
+    file that is larger than ``part_bytes``, and than one core's share, is first cut into parts.
     """
     spark = headers.sparkSession
 
@@ -190,7 +220,7 @@ def scan_by_header(
         if corrupt := options.get("columnNameOfCorruptRecord"):
             cells.append(f"{corrupt} string")
         dialect = LOSSLESS | {"enforceSchema": "true", "lineSep": line_end} | options
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.uri) for file in alike]
+        paths = [_no_glob(file.uri) for file in alike]
         rows = spark.read.options(**dialect).csv(paths, ", ".join(cells))
         columns = select(header, alike[0].object_key)
         return rows.withColumn("object_key", object_key).select(*columns)
@@ -202,7 +232,7 @@ def scan_by_header(
             for rows in (scan(some, object_key) for some in batched(alike, files_per_scan)):
                 yield materialize(rows) if is_long else rows
 
-    headers, size = materialize(headers.select(_HEADER.names)), F.col("file_bytes")
+    headers, size = materialize(headers).select(_HEADER.names), F.col("file_bytes")
     n_bytes, largest = headers.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
     limit = max(part_bytes, n_bytes // spark.sparkContext.defaultParallelism)
     found = [literal_frame(spark, [], schema)]
@@ -221,6 +251,7 @@ def load_staged_csv(
     name_column: str | None = None,
     files_per_scan: int = FILES_PER_SCAN,
     part_bytes: int = PART_BYTES,
+    verify: bool = False,
 ) -> DataFrame:
     """Load every CSV file below a folder into one schema, each by its own header.
 
@@ -229,6 +260,9 @@ def load_staged_csv(
     case. A column that a file lacks is null, one that the schema lacks is reported and left out,
     and an empty file has no rows. ``name_column`` gets the name that a row's file was staged under.
     A very large file is parsed by many tasks, in parts of about ``part_bytes``.
+
+    With ``verify``, a folder is refused unless its files and their sizes are those of its
+    ``staging_manifest``, so that a stopped staging or an incomplete copy is never half loaded.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     staged_name = F.regexp_replace("object_key", rf"{_PART}\d+\.csv\z", ".csv")
@@ -239,5 +273,7 @@ def load_staged_csv(
         return [*(cell.cast(field.dataType).alias(field.name) for cell, field in cells), *names]
 
     loaded = StructType([*schema]).add(name_column, "string") if name_column else schema
-    headers = read_headers(spark, files.qualified(spark, folder))
+    headers = materialize(read_headers(spark, files.qualified(spark, folder)))
+    if verify:
+        _require_as_staged(headers, folder)
     return scan_by_header(headers, folder, typed, loaded, files_per_scan, part_bytes)

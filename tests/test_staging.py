@@ -15,7 +15,7 @@ from growthmill.operators.feed import (
 )
 from growthmill.plans.ingest import Staging, stage_and_load
 from growthmill.sources.inputs import scan_table
-from growthmill.sources.staging import load_staged_csv, stage_csv
+from growthmill.sources.staging import load_staged_csv, stage_csv, staging_manifest
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import at, frame, plan_of, rows_of
 
@@ -26,7 +26,8 @@ def test_each_feed_file_is_staged_under_its_name_and_columns(spark, warehouse, d
     lines = scan_table(spark, data_dir, "feed_lines")
     stage_and_load(warehouse, lines, staging=Staging(f"{tmp_path}/stage"))
     (run,) = (tmp_path / "stage").iterdir()
-    headers = {path.name: path.read_text().partition("\n")[0] for path in run.iterdir()}
+    headers = {path.name: path.read_text().partition("\n")[0] for path in run.glob("*.csv")}
+    assert {path.name for path in run.iterdir()} == {*headers, "_manifest"}
     report = feed_file_report(inspect_feed_lines(lines)).where("n_good > 0")
     assert len(set(headers.values())) > 1
     assert headers == {
@@ -51,6 +52,24 @@ def test_a_large_file_is_cut_into_parts_and_every_text_survives(spark, tmp_path)
         stage_csv(rows, layouts, str(tmp_path), "file", "id")
 
 
+def test_only_a_whole_staging_passes_its_manifest(spark, tmp_path):
+    def load():
+        return load_staged_csv(spark, str(tmp_path), "id int", verify=True)
+
+    with pytest.raises(FileNotFoundError, match="no staging has finished"):
+        load()
+    rows = frame(spark, "file int, id int", [(n % 3, n) for n in range(7)])
+    layouts = frame(spark, LAYOUTS, [(n, f"{n}.csv", "id", 3) for n in range(3)])
+    stage_csv(rows, layouts, str(tmp_path), "file", "id")
+    manifest = sorted(rows_of(staging_manifest(spark, str(tmp_path))))
+    assert manifest == [("0.csv", 15, 3), ("1.csv", 11, 2), ("2.csv", 11, 2)]
+    assert load().count() == 7
+    (tmp_path / "0.csv").write_text('id\n"0"\n')
+    (tmp_path / "2.csv").rename(tmp_path / "stray.csv")
+    with pytest.raises(ValueError, match=r"\['0.csv', '2.csv', 'stray.csv'\]"):
+        load()
+
+
 @pytest.mark.parametrize("files_per_scan", [2, 100])
 def test_files_of_other_tools_load_by_their_headers(spark, tmp_path, files_per_scan):
     columns, random, expected = [f"measure_{number}" for number in range(50)], Random(0), []
