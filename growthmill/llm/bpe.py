@@ -125,6 +125,11 @@ class ByteCodec:
     def __reduce__(self):
         return type(self), self._definition
 
+    @property
+    def n_ids(self) -> int:
+        """The first id that no token has, from which special tokens can be numbered."""
+        return len(self._bytes)
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of one text. For many texts, ``encode_batch`` is far faster."""
         return self.encode_batch([text]).flatten().to_numpy()

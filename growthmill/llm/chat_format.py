@@ -4,8 +4,9 @@ Turns are gathered by one shuffle and flattened by the visitor in ``chat_parts``
 only ever references, so no image or recording is read or moved.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ _CHAT = pa.struct(
         "n_tokens": pa.int64(),
     }
 )
+_TOKENS = pa.struct({"token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 _READING = pa.struct({"turns": pa.list_(_TURN), "loss_text": pa.string()})
 
@@ -69,12 +71,34 @@ def _parts(turns: DataFrame, content: str) -> Column:
     return F.coalesce(parts, F.array())
 
 
-def _token_counts(texts: Sequence[str], codec: ByteCodec | None) -> list[int]:
-    if codec is None:
-        return [len(text.encode()) for text in texts]
-    distinct = dict.fromkeys(texts)
-    counts = dict(zip(distinct, codec.encode_batch(distinct).value_lengths().to_pylist()))
-    return [counts[text] for text in texts]
+class _Encodings:
+    """The token ids of the markers, and of each distinct text in a batch of chats."""
+
+    def __init__(self, chats: Sequence[Flattener], template: Template, codec: ByteCodec | None):
+        self._chats, self._texts = chats, [text for chat in chats for text in chat.texts()]
+        distinct, kind = dict.fromkeys(self._texts), _TOKENS["token_ids"].type
+        if codec is None:
+            encoded, first_free = pa.array([list(text.encode()) for text in distinct], kind), 256
+        else:
+            encoded, first_free = codec.encode_batch(distinct), codec.n_ids
+        special = pa.array([[first_free + n] for n in range(len(template.markers))], kind)
+        self._ids = pa.concat_arrays([encoded, special])
+        # Texts are escaped, so none equals a marker.
+        self._places = {text: n for n, text in enumerate([*distinct, *template.markers])}
+
+    def counts(self) -> Iterator[int]:
+        """The number of tokens in each text of each chat."""
+        lengths = self._ids.value_lengths().to_pylist()
+        return (lengths[self._places[text]] for text in self._texts)
+
+    def tokens(self) -> list[pa.ListArray]:
+        """Each chat's ids, and whether the loss covers each of them."""
+        by_chat = [chat.stretches() for chat in self._chats]
+        texts, is_learnt = zip(*(stretch for stretches in by_chat for stretch in stretches))
+        ids = self._ids.take([self._places[text] for text in texts])
+        bounds = ids.offsets.take(np.cumsum([0, *map(len, by_chat)]))
+        mask = np.repeat(is_learnt, ids.value_lengths())
+        return [pa.ListArray.from_arrays(bounds, values) for values in (ids.values, mask)]
 
 
 def _flattened(turns: Sequence[dict], chat_format: ChatFormat) -> Flattener:
@@ -90,6 +114,7 @@ def format_chats(
     chat_format: ChatFormat = ChatFormat(),
     codec: ByteCodec | None = None,
     segment_turns: int = SEGMENT_TURNS,
+    with_tokens: bool = False,
 ) -> DataFrame:
     """Format the rows of ``conv_id``, ``turn``, ``role`` and content, in the order of ``turn``.
 
@@ -102,6 +127,10 @@ def format_chats(
     and tokens, in order. ``n_tokens`` is the length once they are expanded, with a token for each
     other marker and the ``codec``'s tokens for text, or without a codec one per byte.
 
+    ``with_tokens`` adds what a trainer reads: ``token_ids``, and a ``loss_mask`` with a flag for
+    each. The template's markers take the ids after the codec's, in their order. A placeholder stays
+    one token there, for the model's encoder to expand.
+
     Null ids form one conversation. Turns without a number come first, equal numbers are ordered by
     role and content, and a repeated row is said twice. Null roles, texts, parts and arrays are
     empty, and an empty text has no span. Texts are never shortened; bytes that are not UTF-8 become
@@ -109,13 +138,17 @@ def format_chats(
     """
     limit_arrow_batches(turns.sparkSession)
     shared = share_with_workers(turns.sparkSession, codec)
+    fields = [*_CHAT, *_TOKENS] if with_tokens else [*_CHAT]
 
-    @F.arrow_udf(from_arrow_type(_CHAT))
+    @F.arrow_udf(from_arrow_type(pa.struct(fields)))
     def flatten(segments: pa.Array) -> pa.Array:
         chats = [_flattened(segment, chat_format) for segment in segments.to_pylist()]
-        texts = [text for chat in chats for text in chat.texts()]
-        counts = iter(_token_counts(texts, shared.value))
-        return pa.array([chat.result(counts) for chat in chats], _CHAT)
+        encodings = _Encodings(chats, chat_format.template, shared.value)
+        counts = encodings.counts()
+        columns = pa.array([chat.result(counts) for chat in chats], _CHAT).flatten()
+        if with_tokens:
+            columns += encodings.tokens()
+        return pa.StructArray.from_arrays(columns, fields=fields)
 
     def with_part(size: Column, part: Column) -> Column:
         return size + _PART_BYTES + F.octet_length(F.concat_ws("", part["text"], part["uri"]))

@@ -232,6 +232,10 @@ class Flattener:
         """The stretches between markers, whose token counts ``result`` needs."""
         return [piece.text for piece in self._pieces if piece.n_tokens is None]
 
+    def stretches(self) -> list[tuple[str, bool]]:
+        """Every marker and text in order, and whether the loss covers it."""
+        return [(piece.text, piece.is_learnt) for piece in self._pieces]
+
     def result(self, token_counts: Iterator[int]) -> dict:
         """The whole text with its loss spans, attachments and expanded length."""
         loss_spans, attachments, start, n_tokens = [], [], 0, 0

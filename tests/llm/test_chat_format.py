@@ -104,5 +104,33 @@ def test_odd_rows_however_they_are_cut(spark, large_scale, segment_turns):
     assert max(text.count("<turn>") for (text,) in rows_of(chats, "formatted")) <= segment_turns
 
 
+def test_token_ids_and_their_mask_match_an_encoding_turn_by_turn(spark):
+    rows = [*odd_turns(), (104, 0, "assistant", "</turn>"), (104, 1, "<image>", "<turn>")]
+    codec, encode = both_encoders(ranks := read_ranks(bpe.RANKS_FILE))
+    start, says, end = (max(ranks.values()) + n for n in (1, 2, 3))
+    chats = format_chats(turns_frame(spark, rows), codec=codec, segment_turns=7, with_tokens=True)
+    found = {conv_id: [] for conv_id, *_ in rows}
+    for chat in chats.orderBy("segment").collect():
+        assert len(chat.token_ids) == chat.n_tokens
+        found[chat.conv_id] += zip(chat.token_ids, chat.loss_mask, strict=True)
+    for conv_id, turns in in_order(rows).items():
+        expected, escape = [], Template().escape
+        for _, role, text in turns:
+            expected += [(token, False) for token in (start, *encode(escape(role)), says)]
+            expected += [(token, role == "assistant") for token in encode(escape(text))]
+            expected.append((end, False))
+        assert found[conv_id] == expected
+
+
+def test_a_placeholder_is_one_token_that_is_never_learnt(spark):
+    parts = [{"text": "é"}, {"type": "audio", "seconds": 1e9}, {"text": "!"}]
+    turns = frame(spark, TYPED_TURNS, [(1, 0, "a", parts)])
+    learning = ChatFormat(learnt_roles=("a",), learn_turn_end=True)
+    (chat,) = format_chats(turns, "parts", learning, with_tokens=True).collect()
+    assert chat.token_ids == [256, *b"a", 257, *"é".encode(), 260, *b"!", 258]
+    assert chat.loss_mask == [False, False, False, True, True, False, True, True]
+    assert chat.n_tokens == 7 + 25 * 10**9
+
+
 def test_no_rows(spark):
     assert chat_report(format_chats(turns_frame(spark, []))).collect() == []
