@@ -30,9 +30,12 @@ MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
 RUNS_PER_LEVEL = 3
 BATCHES = 4
+# One task merges a bucket, and a line takes at most 32 bytes of it.
+LINES_PER_BUCKET = 8_000_000
 
 _HASH = ["hash_high", "hash_low"]
 _TALLY = "hash_high:bigint,hash_low:bigint,n_documents:bigint,owner:bigint"
+_USE_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def _row_key() -> Column:
@@ -83,6 +86,9 @@ class LineIndex:
     A line is owned by the greatest ``doc_id`` that holds it in the first batch that has it. Each
     document must come in one batch only, and the index must have one writer at a time. The number
     of ``buckets``, by default that of shuffle partitions, is fixed when the first batch is added.
+
+    Opening an index lets the session rely on the order of sorted buckets, unless it has a setting
+    of its own. Otherwise Spark would sort every run again for each merge.
     """
 
     def __init__(
@@ -95,6 +101,8 @@ class LineIndex:
     ):
         if runs_per_level < 2:
             raise ValueError("runs_per_level must be at least 2")
+        if spark.conf.get(_USE_STORED_ORDER, None) is None:
+            spark.conf.set(_USE_STORED_ORDER, True)
         self._spark = spark
         self._folder = files.qualified(spark, folder)
         self._runs_per_level = runs_per_level
@@ -139,10 +147,10 @@ class LineIndex:
         runs = self._manifest.levels
         if not runs:
             return constant_table(self._spark, [], _TALLY)
-        later = _add_up(_union(map(self._seen_again, runs))).toDF(*_HASH, "n_later")
+        counts = _union(map(self._seen_again, runs)).repartition(self._manifest.buckets, *_HASH)
+        later = _add_up(counts).toDF(*_HASH, "n_later")
         return (
-            _union(map(self._first_seen, runs))
-            .join(later, _HASH, "left")
+            _union(self._first_seen(run).join(later, _HASH, "left") for run in runs)
             .withColumn("n_documents", F.col("n_documents") + F.zeroifnull("n_later"))
             .where(F.col("n_documents") >= min_documents)
             .drop("n_later")
@@ -158,10 +166,14 @@ class LineIndex:
             F.count_distinct(F.struct("key.id")).alias("n_documents"),
             F.max("key.id").alias("owner"),
         )
-        run = uuid.uuid4().hex
+        run, tally = uuid.uuid4().hex, tally.repartition(self._manifest.buckets, *_HASH)
+        if not self._manifest.levels:
+            self._write_sorted(tally, f"{self._run_path(run)}/first_seen")
+            self._write_counts(tally.limit(0), run)
+            return run
         with scratch_scope():
             sorted_batch = f"{scratch_folder(self._spark, 'lines')}/tally"
-            self._write_sorted(tally.repartition(self._manifest.buckets, *_HASH), sorted_batch)
+            self._write_sorted(tally, sorted_batch)
             tally = self._read_sorted(sorted_batch)
             self._write_sorted(self.unseen(tally), f"{self._run_path(run)}/first_seen")
             known = tally.join(self._first_seen(run).hint("merge"), _HASH, "left_anti")
@@ -173,7 +185,10 @@ class LineIndex:
         level = 0
         while len(full := [run for run in levels if levels[run] == level]) >= self._runs_per_level:
             merged, level = uuid.uuid4().hex, level + 1
-            hashes = _union(map(self._first_seen, full)).repartition(self._manifest.buckets, *_HASH)
+            # Read as plain files, since a union of bucketed tables would be copied but not merged.
+            reader = self._spark.read.schema(_TALLY.replace(":", " "))
+            stored = reader.parquet(*(f"{self._run_path(run)}/first_seen" for run in full))
+            hashes = stored.repartition(self._manifest.buckets, *_HASH)
             self._write_sorted(hashes, f"{self._run_path(merged)}/first_seen")
             self._write_counts(_add_up(_union(map(self._seen_again, full))), merged)
             levels = {run: levels[run] for run in levels if run not in full} | {merged: level}
@@ -218,6 +233,12 @@ class LineIndex:
             return self._spark.table(name)
 
 
+def buckets_for(spark: SparkSession, n_lines: int) -> int:
+    """Enough buckets for an index of this many lines, and no fewer than shuffle partitions."""
+    wanted = max(shuffle_partitions(spark), -(-n_lines // LINES_PER_BUCKET))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _drop_shared(documents: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
     owners = materialize(shared.select(*_HASH, "owner"))
     dropped = materialize(
@@ -260,8 +281,9 @@ def dedupe_lines(
     spark = documents.sparkSession
     lines = materialize(hash_lines(documents, min_length))
     shares = [number / batches for number in range(batches)]
-    cuts = sorted(set(lines.agg(F.percentile_approx("key.id", shares)).first()[0] or ()))[1:]
-    index = LineIndex(spark, scratch_folder(spark, "line-index"), min_length)
+    n_lines, quantiles = lines.agg(F.count("*"), F.percentile_approx("key.id", shares)).first()
+    cuts, folder = sorted(set(quantiles or ()))[1:], scratch_folder(spark, "line-index")
+    index = LineIndex(spark, folder, min_length, buckets=buckets_for(spark, n_lines))
     waiting = lines
     for cut in reversed(cuts):
         is_above = (F.col("key.id") >= cut).eqNullSafe(True)

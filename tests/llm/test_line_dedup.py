@@ -1,12 +1,13 @@
 """Line dedup against a plain count, and the upkeep of its index."""
 
 from collections import defaultdict
+from itertools import pairwise
 from random import Random
 
 import pytest
 
 from growthmill.llm import queries, queries_sql
-from growthmill.llm.line_dedup import LineIndex, dedupe_lines, hash_lines
+from growthmill.llm.line_dedup import LineIndex, buckets_for, dedupe_lines, hash_lines
 from growthmill.llm.tables import read_table
 from tests.llm.corpus import (
     ascii_lower,
@@ -88,12 +89,20 @@ def test_an_index_is_compacted_reopened_and_safe_to_replay(spark, tmp_path, larg
     assert rows_of(index.shared_lines(), "n_documents", "owner") == [(5, 0)]
     assert [index.clean(batch).first().n_dropped for batch in batches[:2]] == [0, 1]
     assert len(index.unused_paths()) == 7
+    assert max(len(list(run.glob("part-*"))) for run in tmp_path.rglob("first_seen")) == 2
     plan = plan_of(index.unseen(hash_lines(documents_frame(spark, [(9, FOOTER)]))))
     assert plan.count("SortMergeJoin") == plan.count("LeftAnti") == 2
     assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+    assert plan.count("Sort [") == 1
+    steps = pairwise(plan_of(index.shared_lines()).splitlines())
+    assert all("HashAggregate" in below for step, below in steps if "Sort [" in step)
     with pytest.raises(ValueError, match="min_length"):
         LineIndex(spark, f"{tmp_path}/it's an index", min_length=5)
 
 
+def test_buckets_grow_with_the_lines(spark):
+    assert [buckets_for(spark, n_lines) for n_lines in (0, 10**9, 10**13)] == [8, 125, 100_000]
+
+
 def test_no_documents(spark):
     assert dedupe_lines(documents_frame(spark, [])).collect() == []
