@@ -127,7 +127,8 @@ def test_scheduled_runs_follow_the_cursor_and_a_sweep_finds_the_rest(warehouse,
     staging = ingest.Staging(f"{warehouse.path}/staged", prefix="")
     assert ingest.scheduled_run(warehouse, feed, staging=staging) == 2
     assert_loaded_once(warehouse)
-    assert sorted(path.name for path in Path(staging.folder).glob("*/*")) == ["a.csv", "b.csv"]
+    staged = sorted(path.name for path in Path(staging.folder).glob("*/*"))
+    assert staged == ["_manifest", "a.csv", "b.csv"]
     land_file(folder / "a-late.gz", event_line("2"), event_line(""))
     assert ingest.scheduled_run(warehouse, feed) == 0
     assert ingest.scheduled_run(warehouse, feed, sweep=True) == 1
