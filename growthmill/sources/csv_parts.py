@@ -55,11 +55,14 @@ def read_range(file: pa.NativeFile, start: int, end: int, delimiter: str, line_e
     offset, text = _whole_lines(file, start, min(end, file.size()), line_end[-1].encode())
     continued = b'"' + text
     unfinished = record.match(continued)
+    ends_quoted = records.match(text).end() < len(text)
+    # Once both readings end a record at the same place, they agree on all that follows.
+    agree = unfinished and records.fullmatch(text, 0, unfinished.end() - 1)
     return {
-        "unquoted": (offset if text else None, records.match(text).end() < len(text)),
+        "unquoted": (offset if text else None, ends_quoted),
         "quoted": (
             offset + unfinished.end() - 1 if unfinished else None,
-            records.match(continued).end() < len(continued),
+            ends_quoted if agree else records.match(continued).end() < len(continued),
         ),
     }
 
