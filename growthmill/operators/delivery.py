@@ -4,12 +4,14 @@ import random
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from growthmill.operators.pieces import in_pieces, whole_rows
 from growthmill.runtime import ship_with_tasks
 from growthmill.sources.transports import Transport
 
@@ -17,6 +19,8 @@ RECEIPT_SCHEMA = """
     batch_no bigint, n_profiles int, attempts int, last_status int, delivered boolean,
     backoff_seconds int, waited_seconds int"""
 
+_RECEIPTS_PER_CHUNK = 1000
+
 ship_with_tasks(__name__)
 
 
@@ -71,19 +75,21 @@ def deliver_batches(
     """A receipt for each batch. One batch's failure does not stop the others.
 
     Every action on the result posts the batches, so write it once and read it back. A retried task
-    posts its batches again, which is harmless because an update only sets values.
+    posts its batches again, which is harmless because an update only sets values. A sender holds
+    one body at a time, however many are in its queue.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(RECEIPT_SCHEMA))
 
+    def post(batch: dict) -> dict:
+        content = batch.pop("body")
+        body = None if content is None else content.decode()
+        return batch | post_with_retries(body, transport, policy)
+
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            receipts = [
-                batch | post_with_retries(batch["body"], transport, policy)
-                for batch in chunk.to_pylist()
-            ]
-            yield pa.RecordBatch.from_pylist(receipts, arrow_schema)
+        for receipts in batched(map(post, whole_rows(chunks, "body")), _RECEIPTS_PER_CHUNK):
+            yield pa.RecordBatch.from_pylist(list(receipts), arrow_schema)
 
     queues = batches.select("batch_no", "n_profiles", "body").repartitionById(
         policy.senders, (batches.batch_no % policy.senders).cast("int")
     )
-    return queues.mapInArrow(send, RECEIPT_SCHEMA)
+    return in_pieces(queues, "body").mapInArrow(send, RECEIPT_SCHEMA)

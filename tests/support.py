@@ -1,16 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
 import gzip
+import importlib
 import io
 import json
 import math
 import os
+import tracemalloc
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql.types import StructType
 
 from growthmill.runtime import literal_frame
@@ -134,6 +137,31 @@ def plan_of(result):
     return text.getvalue()
 
 
+@contextmanager
+def tasks_hold_at_most(spark, megabytes):
+    """Arrow tasks run in the block, and none ever has more than this much in Python objects."""
+    peaks = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def traced_map(rows, function, schema):
+        def traced(batches):
+            # Arrow imports pandas on first use, which must not count as the task's data.
+            importlib.import_module("pandas")
+            tracemalloc.start()
+            try:
+                yield from function(batches)
+                peaks.add((tracemalloc.get_traced_memory()[1] / 2**20,))
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, traced, schema)
+
+    with patch.object(frame_type, "mapInArrow", traced_map):
+        yield
+    assert max(peaks.value) <= megabytes, f"a task held {max(peaks.value):.0f} MB"
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -12,14 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthmill.operators import payloads
-from growthmill.operators.delivery import DeliveryPolicy, post_with_retries
+from growthmill.operators.delivery import DeliveryPolicy, deliver_batches, post_with_retries
 from growthmill.plans import sync
 from growthmill.queries import profiles as queries
 from growthmill.queries.profiles_sql import CHANGED_BY_VALUE, USER_PROFILE_VALUES
 from growthmill.sources.delimited import write_snapshot
 from growthmill.sources.inputs import scan_table
 from growthmill.sources.transports import HttpTransport, Outbox
-from tests.support import assert_matches_sql, at, frame, rows_of
+from tests.support import assert_matches_sql, at, frame, rows_of, tasks_hold_at_most
 
 PROFILE = "user_id bigint, row_hash string, is_customer string"
 SENT = [(1, "a", "t"), (2, "b", "f"), (4, "d", "t")]
@@ -80,6 +80,20 @@ def test_the_backoff_stops_growing_at_a_minute():
     assert waits == [1, 2, 4, 8, 16, 32, 60, 60]
 
 
+def test_a_sender_does_not_hold_its_queue_of_bodies(spark):
+    def transport(body):
+        return 200 if body == "aé🙂" * 100_000 else 400
+
+    batches = spark.range(1, 81).select(
+        F.col("id").alias("batch_no"),
+        F.lit(7).alias("n_profiles"),
+        F.repeat(F.lit("aé🙂"), 100_000).alias("body"),
+    )
+    with tasks_hold_at_most(spark, megabytes=32):
+        receipts = rows_of(deliver_batches(batches, transport, DeliveryPolicy(senders=1)))
+    assert receipts == [(number, 7, 1, 200, True, 0, 0) for number in range(1, 81)]
+
+
 @pytest.mark.parametrize("status", [200, 302, 429])
 def test_http_transport_reports_the_status(monkeypatch, status):
     def answer(_opener, request, timeout):
