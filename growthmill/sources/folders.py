@@ -5,16 +5,17 @@ HDFS, S3, GCS and Azure.
 """
 
 import math
+import os
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -85,23 +86,47 @@ def spread_files(listing: DataFrame, n_files: int, min_tasks: int = 1) -> DataFr
     return listing.repartition(max(1, min(n_files, wanted)))
 
 
+def _contents(folder: str) -> Iterator[FileInfo]:
+    """Arrow only lists a folder whole, so a local or mounted one is read name by name instead."""
+    store, base = open_store(folder)
+    if isinstance(store, LocalFileSystem):
+        with suppress(FileNotFoundError), os.scandir(base) as entries:
+            yield from (store.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from store.get_file_info(FileSelector(base, allow_not_found=True))
+
+
 def _list_folder(
     root: str, prefix: str, after_key: str, key_of: Callable[[str], str]
-) -> tuple[list[dict], list[dict]]:
+) -> Iterator[dict]:
     """The files after a key, and the subfolders in which there can be more."""
-    store, base = open_store(f"{root}/{prefix}")
-    found, folders = [], []
-    for info in store.get_file_info(FileSelector(base, allow_not_found=True)):
+    for info in _contents(f"{root}/{prefix}"):
         if info.base_name.startswith(("_", ".")):
             continue
         if info.type == FileType.Directory:
             key = key_of(path := f"{prefix}{info.base_name}/")
             if key >= after_key[: len(key)]:
-                folders.append({"root": root, "path": path})
+                yield {"root": root, "path": path}
         elif info.is_file and (key := key_of(path := prefix + info.base_name)) > after_key:
             values = root, path, key, info.mtime_ns // 1000, info.size
-            found.append(dict(zip(_ENTRY.names, values)))
-    return found, folders
+            yield dict(zip(_ENTRY.names, values))
+
+
+def _descend(pending: deque[dict], after_key: str, key_of: Callable[[str], str]) -> Iterator[dict]:
+    """The files that one task finds below its folders, and the subfolders it leaves to others."""
+    allowance = FOLDERS_PER_TASK
+    while pending:
+        entries, folders = _list_folder(*pending.popleft().values(), after_key, key_of), []
+        for entry in entries:
+            if "object_key" in entry or len(folders) > allowance:
+                yield entry
+            else:
+                folders.append(entry)
+        if len(folders) <= allowance:
+            allowance -= len(folders)
+            pending += folders
+        else:
+            yield from folders
 
 
 def walk(
@@ -112,21 +137,14 @@ def walk(
     A file's ``object_key`` is ``key_of`` its path below the folder. It also has its ``uri``,
     ``last_modified_utc`` and ``file_bytes``. Names that start with ``_`` or ``.`` are hidden.
     Folders whose keys all sort earlier are not entered. Executors do the listing and the result is
-    a stored frame, so no single process holds more of it than one folder.
+    a stored frame, so no single process holds more of it than one folder, and of a folder on a
+    local or mounted disk only a batch of entries.
     """
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = deque(row for batch in batches for row in batch.to_pylist())
-        allowance = FOLDERS_PER_TASK
-        while pending:
-            found, folders = _list_folder(*pending.popleft().values(), after_key, key_of)
-            if len(folders) <= allowance:
-                allowance -= len(folders)
-                pending += folders
-            else:
-                found += folders
-            for entries in batched(found, _ENTRIES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(entries), _ENTRY)
+        for entries in batched(_descend(pending, after_key, key_of), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(entries), _ENTRY)
 
     roots = [{"root": root, "path": ""} for root in files.matching_folders(spark, folder)]
     frontier, levels = literal_frame(spark, roots, "root string, path string"), []

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthmill.sources.folders import walk
-from tests.support import rows_of
+from tests.support import rows_of, tasks_hold_at_most
 
 KEYS = [f"2022/{day:02d}/{hour}/é.gz" for day in range(1, 31) for hour in (0, 1)]
 KEYS += ["2022/20.gz", "2022/20-a/b.gz", "2022/200/b.gz", "top.gz"]
@@ -27,6 +27,15 @@ def test_a_wide_tree_is_listed_by_many_tasks(spark, tree):
     assert listing.select(F.input_file_name()).distinct().count() > 2
 
 
+def test_a_task_does_not_hold_the_listing_of_a_flat_folder(spark, tmp_path):
+    keys = [f"{number:0200d}.gz" for number in range(50_000)]
+    for key in keys:
+        (tmp_path / key).touch()
+    with tasks_hold_at_most(spark, megabytes=16):
+        listing = walk(spark, str(tmp_path))
+    assert rows_of(listing, "object_key") == [(key,) for key in keys]
+
+
 @pytest.mark.parametrize("cursor", ["2022/20/0/é.gz", "2022/20-b", "u"])
 def test_folders_before_the_cursor_are_not_entered(spark, tree, cursor):
     def refusing_early_days(path):
