@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from growthmill.functions.documents import evaluated_once
 from growthmill.runtime import materialize, scratch_folder, ship_with_tasks
-from growthmill.sources.delimited import record_patterns, split_records
+from growthmill.sources.delimited import record_patterns, stream_parts
 from growthmill.sources.folders import TaskFiles
 
 _COMPRESSED = r"\.(gz|bz2|zst|lz4)\z"
@@ -108,8 +108,7 @@ def _parts(
     """The number and the text of each part of a compressed file, or of one range of a plain one."""
     if job["start"] is None:
         with task_files.read(job["uri"]) as stream:
-            texts = split_records(stream, part_bytes, delimiter, job["line_end"])
-            yield from enumerate([text] for text in texts)
+            yield from enumerate(stream_parts(stream, part_bytes, delimiter, job["line_end"]))
         return
 
     def text() -> Iterator[bytes]:

@@ -21,8 +21,9 @@ from growthmill.sources.folders import TaskFiles, spread_files
 
 # A file with line breaks inside values is read by one task, so none may grow large.
 ROWS_PER_FILE = 1_000_000
-# Another system's large file is cut into parts of about this much text.
+# Another system's large file is cut into parts of about this much text, a chunk at a time.
 PART_BYTES = 32 << 20
+CHUNK_BYTES = 1 << 20
 LONGEST_RECORD_BYTES = 512 << 20
 
 LOSSLESS = {
@@ -76,7 +77,8 @@ def split_records(
     """Cut an export's text between records into parts that each start with its header."""
     record, records = record_patterns(delimiter, line_end)
     header = rest = b""
-    while more := stream.read(part_bytes):
+    # An unfinished record is scanned again after each read, so reads grow with a very long one.
+    while more := stream.read(max(part_bytes, len(rest) // 8)):
         text = rest + more
         end = records.match(text).end()
         if end:
@@ -88,6 +90,27 @@ def split_records(
         yield header + rest
 
 
+def stream_parts(
+    stream: pa.NativeFile, part_bytes: int, delimiter: str = "|", line_end: str = "\n"
+) -> Iterator[Iterator[bytes]]:
+    """Cut text as ``split_records`` does, but give each part in chunks, so that none is held whole.
+
+    A part must be read to its end before the next is taken.
+    """
+    record, _ = record_patterns(delimiter, line_end)
+    chunks = split_records(stream, min(part_bytes, CHUNK_BYTES), delimiter, line_end)
+
+    def part(chunk: bytes) -> Iterator[bytes]:
+        size = len(chunk)
+        yield chunk
+        while size + CHUNK_BYTES <= part_bytes and (chunk := next(chunks, b"")):
+            without_header = chunk[record.match(chunk).end() :]
+            size += len(without_header)
+            yield without_header
+
+    return map(part, chunks)
+
+
 def _split_files(large: DataFrame, n_files: int, part_bytes: int) -> str:
     """Have a task stream each ``path`` into parts, and return the scratch folder that has them."""
     folder = scratch_folder(large.sparkSession, "parts")
@@ -98,9 +121,9 @@ def _split_files(large: DataFrame, n_files: int, part_bytes: int) -> str:
             for path in batch["path"].to_pylist():
                 name = hashlib.sha256(path.encode()).hexdigest()
                 with task_files.read(path) as stream:
-                    for number, text in enumerate(split_records(stream, part_bytes)):
+                    for number, chunks in enumerate(stream_parts(stream, part_bytes)):
                         with task_files.create(f"{folder}/{name}-{number}.csv") as part:
-                            part.write(text)
+                            part.writelines(chunks)
             yield batch
 
     spread_files(large, n_files, min_tasks=n_files).mapInArrow(split, large.schema).count()

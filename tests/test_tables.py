@@ -6,6 +6,7 @@ import io
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -17,7 +18,7 @@ from growthmill import runtime
 from growthmill.sources import delimited, files
 from growthmill.sources.tables import Table, by_day, by_range
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import at, frame, plan_of, rows_of, unreadable
+from tests.support import at, frame, plan_of, rows_of, tasks_hold_at_most, unreadable
 
 SCHEMA = "id int, text string"
 
@@ -217,3 +218,26 @@ def test_one_large_export_is_parsed_by_many_tasks(spark, tmp_path):
     assert rows_of(read_back) == [(-1, "small"), *((number, text or None) for number, text in rows)]
     per_task = read_back.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < len(rows) * 0.7
+
+
+def test_a_task_does_not_hold_the_part_of_an_export_that_it_cuts(spark, tmp_path):
+    rows = spark.range(160_000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    delimited.write_snapshot(rows.coalesce(1), f"{tmp_path}/export")
+    with tasks_hold_at_most(spark, megabytes=10):
+        read_back = delimited.read_snapshot(spark, f"{tmp_path}/export", rows.schema, 10 << 20)
+    assert rows_of(read_back) == rows_of(rows)
+
+
+@given(st.lists(st.text('a"|\n', max_size=40)), st.integers(1, 50), st.integers(1, 300))
+def test_a_streamed_part_has_one_header_and_whole_records(texts, chunk_bytes, part_bytes):
+    header, records = ["i\nd", "text"], [[str(number), text] for number, text in enumerate(texts)]
+    export = io.StringIO()
+    writer = csv.writer(export, delimiter="|", quoting=csv.QUOTE_ALL, lineterminator="\n")
+    longest = max(map(writer.writerow, [header, *records]))
+    unterminated = io.BytesIO(export.getvalue()[:-1].encode())
+    with patch.object(delimited, "CHUNK_BYTES", chunk_bytes):
+        parts = [b"".join(part) for part in delimited.stream_parts(unterminated, part_bytes)]
+    tables = [list(csv.reader(io.StringIO(part.decode()), delimiter="|")) for part in parts]
+    assert all(table[0] == header for table in tables)
+    assert [row for _, *rows in tables for row in rows] == records
+    assert max(map(len, parts)) <= part_bytes + 3 * longest
