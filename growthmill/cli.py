@@ -17,6 +17,7 @@ from growthmill.operators.data_tests import DataTest
 from growthmill.operators.delivery import DeliveryPolicy
 from growthmill.operators.feed import FEED_FIELDS, FEED_PREFIX
 from growthmill.operators.mart import performance_by_source
+from growthmill.operators.orders import first_order_times
 from growthmill.operators.periods import HOLDOUT
 from growthmill.operators.scoring import DISCOUNT_RATE
 from growthmill.operators.spend import label_spend
@@ -186,8 +187,9 @@ def _profiles(warehouse: Warehouse, args: Namespace) -> None:
     receiver, params = _receiver(warehouse.spark, args), _stored_params(warehouse)
     details = _snapshot_after_seeding(warehouse, args)
     spend, users, orders, mapping = mart_inputs(warehouse.spark, args.data)
-    mart = performance_by_source(spend, users, orders, mapping, args.start, args.as_of)
-    sync.build_user_profiles(warehouse, users, orders, mart, details, params)
+    firsts = first_order_times(orders)
+    mart = performance_by_source(spend, users, orders, mapping, args.start, args.as_of, firsts)
+    sync.build_user_profiles(warehouse, users, orders, mart, details, params, firsts)
     _report(sync.sync_built_profiles(warehouse, receiver, datetime.now(UTC), args.update_all))
 
 

@@ -108,13 +108,17 @@ def performance_by_source(
     mapping: DataFrame,
     start: date,
     as_of: date,
+    first_orders: DataFrame | None = None,
 ) -> DataFrame:
-    """What each source cost and brought in per month, from labelled spend, users and orders."""
+    """What each source cost and brought in per month, from labelled spend, users and orders.
+
+    ``first_orders`` is the ``first_order_times`` of these orders, if the caller has them already.
+    """
     return assemble_mart(
         month_source_grid(mapping, start, as_of),
         spend_by_month_source(spend),
         registrations_by_month_source(users),
-        orders_by_month_source(attribute_orders(orders, users)),
+        orders_by_month_source(attribute_orders(orders, users, first_orders)),
     )
 
 

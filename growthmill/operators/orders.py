@@ -17,13 +17,15 @@ def successful_orders(
 
 
 def first_order_times(orders: DataFrame) -> DataFrame:
-    """Per user, ``first_order_at``: when the earliest received order was submitted."""
-    return (
-        successful_orders(orders)
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min("submitted_at_utc").alias("first_order_at"))
-    )
+    """Per user, ``first_order_at``: when the earliest received order was submitted.
+
+    It is null for guests and for users without such an order. The same pass counts each user's
+    orders as ``KEY_ROWS``, which shows the heavy accounts. A large result is stored, so a job that
+    needs it in several steps can find it once and pass it on.
+    """
+    can_be_first = (F.col("status") == RECEIVED) & F.col("user_id").isNotNull()
+    first = F.min(F.when(can_be_first, F.col("submitted_at_utc"))).alias("first_order_at")
+    return measured(orders.groupBy("user_id").agg(first, F.count("*").alias(KEY_ROWS)))
 
 
 def user_sources(users: DataFrame) -> DataFrame:
@@ -42,11 +44,11 @@ def join_by_user(
     return lookup(orders, *per_user, on="user_id", spread_by=spread_by, sample_from=counts)
 
 
-def _with_first_order(orders: DataFrame, *per_user: DataFrame) -> DataFrame:
+def _with_first_order(
+    orders: DataFrame, *per_user: DataFrame, first_orders: DataFrame | None = None
+) -> DataFrame:
     """One pass over the orders finds both each user's first order and the heavy accounts."""
-    can_be_first = (F.col("status") == RECEIVED) & F.col("user_id").isNotNull()
-    first = F.min(F.when(can_be_first, F.col("submitted_at_utc"))).alias("first_order_at")
-    summary = measured(orders.groupBy("user_id").agg(first, F.count("*").alias(KEY_ROWS)))
+    summary = first_order_times(orders) if first_orders is None else first_orders
     joined = join_by_user(orders, summary.drop(KEY_ROWS), *per_user, counts=summary)
     return joined.withColumn("is_first_order", F.col("submitted_at_utc") == F.col("first_order_at"))
 
@@ -65,7 +67,12 @@ def attribute_first_touch(orders: DataFrame, users: DataFrame) -> DataFrame:
     return join_by_user(orders, user_sources(users))
 
 
-def attribute_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Flag first orders and add ``source`` and ``month``, moving the orders once at most."""
-    attributed = _with_first_order(orders, user_sources(users))
+def attribute_orders(
+    orders: DataFrame, users: DataFrame, first_orders: DataFrame | None = None
+) -> DataFrame:
+    """Flag first orders and add ``source`` and ``month``, moving the orders once at most.
+
+    ``first_orders`` is the ``first_order_times`` of these orders, if the caller has them already.
+    """
+    attributed = _with_first_order(orders, user_sources(users), first_orders=first_orders)
     return attributed.withColumn("month", month_of("submitted_at_utc"))

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from growthmill.functions.keys import row_fingerprint
 from growthmill.functions.times import month_of
-from growthmill.operators.customers import purchases
 from growthmill.operators.frames import empty_as_null
 from growthmill.operators.joins import lookup, measured
 from growthmill.operators.mart import CELL
-from growthmill.operators.orders import first_order_times
 
 
 def require_unique_users(profiles: DataFrame, description: str) -> None:
@@ -94,26 +92,33 @@ def profile_change_report(current: DataFrame, previous: DataFrame) -> DataFrame:
     return now.join(before, "user_id").agg(report).select(F.inline("report"))
 
 
+def purchase_totals() -> list[Column]:
+    """What a profile shows of a user's purchases, as aggregates. They need ``submitted_at_utc``."""
+    return [
+        F.count("*").alias("n_purchases"),
+        F.max("submitted_at_utc").alias("last_purchase_utc"),
+        F.sum("amount").cast("double").alias("total_revenue"),
+    ]
+
+
 def build_user_profiles(
-    users: DataFrame, orders: DataFrame, scores: DataFrame, mart: DataFrame, details: DataFrame
+    users: DataFrame,
+    buyers: DataFrame,
+    first_orders: DataFrame,
+    mart: DataFrame,
+    details: DataFrame,
 ) -> DataFrame:
     """One profile per user, from purchases, lifetime value scores and the mart's acquisition cost.
 
-    ``details`` supplies each user's name, email and persona.
+    ``buyers`` has the ``purchase_totals`` and the ``residual_value`` of each user who bought, and
+    ``first_orders`` their ``first_order_at``. ``details`` supplies name, email and persona.
     """
-    bought = (
-        purchases(orders, "submitted_at_utc")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_purchases"),
-            F.max("submitted_at_utc").alias("last_purchase_utc"),
-            F.sum("amount").cast("double").alias("total_revenue"),
-        )
+    bought = buyers.select(
+        "user_id", "n_purchases", "last_purchase_utc", "total_revenue", "residual_value"
     )
     joined = (
         users.join(bought, "user_id", "left")
-        .join(first_order_times(orders), "user_id", "left")
-        .join(scores.select("user_id", "residual_value"), "user_id", "left")
+        .join(first_orders.select("user_id", "first_order_at"), "user_id", "left")
         .join(details.select("user_id", "full_name", "email", "persona"), "user_id", "left")
         .withColumns({"month": month_of("first_order_at"), "source": F.col("first_touch_source")})
     )

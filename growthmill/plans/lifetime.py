@@ -1,5 +1,6 @@
 """Jobs that publish the lifetime value tables: features, parameters and scored customers."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -39,10 +40,18 @@ LEARNT_FORECAST_TABLE = "learnt_value_forecast"
 MONTHLY_FORECAST_TABLE = "monthly_revenue_forecast"
 
 
-def all_customers(orders: DataFrame, axis: Axis = "observed") -> DataFrame:
-    """Every buyer, summarised over all periods."""
-    activity = purchases(orders)
-    return recency_frequency(activity, period_index(activity, axis))
+def all_customers(
+    orders: DataFrame,
+    axis: Axis = "observed",
+    details: Sequence[str] = (),
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """Every buyer, summarised over all periods.
+
+    Further ``aggregates`` of a buyer's purchases may use the order columns named in ``details``.
+    """
+    activity = purchases(orders, *details)
+    return recency_frequency(activity, period_index(activity, axis), *aggregates)
 
 
 def split_orders(orders: DataFrame, first_cohort: date, holdout: int = HOLDOUT) -> Split:

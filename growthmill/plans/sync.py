@@ -14,6 +14,7 @@ from growthmill.functions.times import time_literal
 from growthmill.operators import profiles
 from growthmill.operators.delivery import DeliveryPolicy, deliver_batches
 from growthmill.operators.frames import empty_as_null, union_all
+from growthmill.operators.orders import first_order_times
 from growthmill.operators.payloads import (
     BATCH_SIZE,
     DISPLAY_NAMES,
@@ -90,10 +91,20 @@ def build_user_profiles(
     mart: DataFrame,
     details: DataFrame,
     params: Params,
+    first_orders: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the table of user properties that the sync sends."""
-    scores = residual_lifetime_value(all_customers(orders), params)
-    built = profiles.build_user_profiles(users, orders, scores, mart, details)
+    """Replace the table of user properties that the sync sends.
+
+    The mart needs the ``first_order_times`` of the orders too. Giving both the same
+    ``first_orders`` spares a pass over the orders.
+    """
+    if first_orders is None:
+        first_orders = first_order_times(orders)
+    customers = all_customers(
+        orders, details=["submitted_at_utc"], aggregates=profiles.purchase_totals()
+    )
+    buyers = residual_lifetime_value(customers, params)
+    built = profiles.build_user_profiles(users, buyers, first_orders, mart, details)
     return warehouse.table(PROFILE_TABLE).replace(built)
 
 

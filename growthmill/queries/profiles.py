@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from growthmill.operators import payloads, profiles
 from growthmill.operators.mart import performance_by_source
+from growthmill.operators.orders import first_order_times
 from growthmill.plans import sync
 from growthmill.queries.marketing import mart_inputs
 from growthmill.queries.settings import AS_OF, MART_START, PROFILE_TOKEN, PUBLISHED_PARAMS
@@ -110,7 +111,8 @@ def batch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user property table, from users, orders, lifetime value and acquisition costs."""
     spend, users, orders, mapping = mart_inputs(spark, data_dir)
-    mart = performance_by_source(spend, users, orders, mapping, MART_START, AS_OF)
+    details, firsts = _snapshot(spark, data_dir), first_order_times(orders)
+    mart = performance_by_source(spend, users, orders, mapping, MART_START, AS_OF, firsts)
     return sync.build_user_profiles(
-        Warehouse.scratch(spark), users, orders, mart, _snapshot(spark, data_dir), PUBLISHED_PARAMS
+        Warehouse.scratch(spark), users, orders, mart, details, PUBLISHED_PARAMS, firsts
     )

@@ -12,6 +12,7 @@ from growthmill.plans.marketing import incremental_lookback
 from growthmill.queries.audit import run_history
 from growthmill.queries.feed import list_new_files
 from growthmill.queries.marketing import mart_inputs
+from growthmill.queries.profiles import build_user_profiles
 from growthmill.queries.settings import AS_OF, MART_START
 from growthmill.queries.touches import clickstream
 from growthmill.sources.inputs import scan_table
@@ -31,6 +32,21 @@ def test_the_mart_has_no_window_or_product_and_reads_few_columns(spark, data_dir
     assert not columns_read(plan) & {"order_id", "campaign", "payment_status", "_soft_deleted"}
 
 
+def test_building_profiles_reads_the_orders_only_four_times(spark, data_dir, monkeypatch):
+    spend, users, orders, mapping = mart_inputs(spark, data_dir)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    inputs = [spend, users, orders.mapInArrow(tally, orders.schema), mapping]
+    monkeypatch.setattr("growthmill.queries.profiles.mart_inputs", lambda *_: inputs)
+    assert build_user_profiles(spark, data_dir).count() == users.count()
+    assert n_read.value == 4 * orders.count()
+
+
 def test_a_salted_attribution_reads_the_orders_only_twice(spark, data_dir):
     orders, n_read = scan_table(spark, data_dir, "app_orders"), spark.sparkContext.accumulator(0)
     heavy = F.when(F.col("order_id") % 3 == 0, 1).otherwise(F.col("user_id"))

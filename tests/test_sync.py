@@ -5,7 +5,8 @@ import math
 import urllib.error
 import urllib.request
 from contextlib import nullcontext
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +17,7 @@ from growthmill.operators.delivery import DeliveryPolicy, deliver_batches, post_
 from growthmill.plans import sync
 from growthmill.queries import profiles as queries
 from growthmill.queries.profiles_sql import CHANGED_BY_VALUE, USER_PROFILE_VALUES
+from growthmill.queries.settings import PUBLISHED_PARAMS
 from growthmill.sources.delimited import write_snapshot
 from growthmill.sources.inputs import scan_table
 from growthmill.sources.transports import HttpTransport, Outbox
@@ -151,6 +153,39 @@ def test_built_profiles(spark, tables):
     assert hashes.distinct().count() == built.count()
 
 
+@pytest.mark.parametrize("has_orders", [True, False])
+def test_profiles_of_guests_repeats_and_incomplete_orders(spark, warehouse, has_orders):
+    january, february = at("2024-01-05"), at("2024-02-05")
+    users = frame(spark, "app_users", [(user, january, "Search") for user in (None, 1, 2, 3, 3, 4)])
+    orders = [
+        *[(1, 1, january, january, Decimal(20), "received", "success")] * 2,
+        (2, 1, february, february, None, "received", "success"),
+        (3, 2, None, january, Decimal(5), "failed", "success"),
+        (4, 3, february, None, Decimal(7), "received", "success"),
+        (5, None, january, january, Decimal(9), "received", "success"),
+    ]
+    costs = [(date(2024, 1, 1), "Search", 10.0), (date(2024, 2, 1), "Search", 30.0)]
+    built = sync.build_user_profiles(
+        warehouse,
+        users,
+        frame(spark, "app_orders", orders if has_orders else []),
+        frame(spark, "month date, source string, cac double", costs),
+        frame(spark, "profile_snapshot", []),
+        PUBLISHED_PARAMS,
+    )
+    nothing = ("f", 0, None, 0.0, None, False)
+    known = {
+        1: ("t", 3, february, 40.0, 10.0, True),
+        2: ("t", 1, None, 5.0, None, True),
+        3: ("f", 0, None, 0.0, 30.0, False),
+    }
+    shown = ["is_customer", "n_purchases", "last_purchase_utc", "total_revenue", "cac"]
+    assert rows_of(built, "user_id", *shown, F.isnotnull("clv")) == [
+        (user, *(known.get(user, nothing) if has_orders else nothing))
+        for (user,) in rows_of(users, "user_id")
+    ]
+
+
 def test_a_sync_sends_what_is_due_once(spark, warehouse, state, outbox):
     snapshot = frame(spark, PROFILE, CURRENT)
     first = sync.sync_profiles(warehouse, snapshot, receiver(outbox))
