benchmark_decontamination: sort the word index in segments that fit memory

Symptom: Building the word index spilled, because each task sorted the postings of its whole input split, which take about twenty times the split's size.
Evidence: On 0.51 GB of documents the index build spilled 796 MB, all of the query's spill, and held up to 403 MB in a task. The query shuffled 498 MB and took 721 CPU seconds a GB.
Fix: The texts are dealt evenly into segments of about 1.8 million words before they are split into words. The number of segments follows the word count of the existing layout sample, so a task's sort no longer grows with the split size. Small corpora stay where they are.
Effect: at 0.6 GB of input CPU 609 -> 569 s, shuffle 1.08 -> 1.10 GB, spill 1.17 -> 0.00 GB, read 2.61 -> 2.62 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 806 -> 202 MB; at 6 GB of input CPU 4553 -> 3724 s, shuffle 3.69 -> 10.94 GB, spill 14.05 -> 0.00 GB, read 25.26 -> 26.13 GB, longest task 81 -> 9 s, peak JVM execution memory of a task 806 -> 311 MB; with hot keys, at 0.6 GB of input CPU 407 -> 389 s, shuffle 0.43 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.87 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 537 -> 303 MB.

@@ -1,9 +1,9 @@
 """A positional inverted index, with exact phrase and proximity search.
 
 The index is partitioned by document (Manning, Raghavan and Schuetze, "Introduction to Information
-Retrieval", chapters 2 and 20): every input split becomes one Parquet segment in which the postings
-of a term lie together. No posting is shuffled to build it, and the list of even the most frequent
-term is spread over all segments.
+Retrieval", chapters 2 and 20): the texts are dealt into segments small enough to sort in memory,
+and each becomes one Parquet file in which the postings of a term lie together. No posting is
+shuffled to build it, and the list of even the most frequent term is spread over all segments.
 
 A segment is sorted into shelves: frequent terms by their frequency, and the others by hash. A
 lexicon holds every term's shelf and exact count, so a search picks its rarest words without reading
@@ -11,6 +11,7 @@ a posting, and Parquet's page index skips the shelves that it does not need. Onl
 functions touch the data.
 """
 
+import math
 from collections.abc import Set
 from functools import reduce
 from operator import or_
@@ -27,6 +28,8 @@ from growthmill.runtime import materialize
 # Both affect only where postings lie, never a count or a match.
 FREQUENT_TERMS = 4096
 LAYOUT_SAMPLE = 0.01
+# The words of a segment. Sorting takes about 100 bytes a word, so a task holds under 200 MB.
+SEGMENT_WORDS = 1_800_000
 
 _DOCUMENT_SHELF = 0
 _HASH_SHELVES = 64
@@ -61,12 +64,13 @@ class PositionalIndex:
         )
         # One integer of three bytes lets Spark's radix sort finish in three passes.
         order = F.shiftleft("shelf", _ORDER_BITS) + F.pmod(F.hash("term"), F.lit(1 << _ORDER_BITS))
+        sampled = _sampled_counts(documents)
         (
-            over_all_cores(documents)
+            _in_segments(over_all_cores(documents), sampled)
             .select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
             .select("doc_id", "row_id", F.posexplode(terms).alias("position", "term"))
             .withColumn("hash", F.hash("term"))
-            .join(F.broadcast(_frequent_shelves(documents)), "hash", "left")
+            .join(F.broadcast(_frequent_shelves(sampled)), "hash", "left")
             .select(shelf.alias("shelf"), "term", "row_id", "position", closing_id.alias("doc_id"))
             .sortWithinPartitions(order)
             .write.parquet(f"{folder}/postings")
@@ -141,13 +145,29 @@ class PositionalIndex:
         return materialize(counted.withColumn("rarity", F.row_number().over(by_rarity)))
 
 
-def _frequent_shelves(documents: DataFrame) -> DataFrame:
-    """The ``hash`` of up to ``FREQUENT_TERMS`` terms, with two shelves per doubling of frequency."""
+def _sampled_counts(documents: DataFrame) -> DataFrame:
+    """The ``count`` of each term's ``hash`` in a sample of the documents."""
     sample = documents.select("text").sample(LAYOUT_SAMPLE, seed=0)
     terms = sample.select(F.explode(words("text")).alias("term"))
-    counts = terms.groupBy(F.hash("term").alias("hash")).count()
+    return materialize(terms.groupBy(F.hash("term").alias("hash")).count())
+
+
+def _in_segments(documents: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Deal the documents into partitions of about ``SEGMENT_WORDS``, whatever their ids and texts.
+
+    Postings take some twenty times the room of their stored text, so those of a whole input split
+    would spill. A corpus of at most one segment per core stays where it is.
+    """
+    n_words = sampled.agg(F.zeroifnull(F.sum("count"))).first()[0] / LAYOUT_SAMPLE
+    n_segments = math.ceil(n_words / SEGMENT_WORDS)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(n_segments) if n_segments > cores else documents
+
+
+def _frequent_shelves(sampled: DataFrame) -> DataFrame:
+    """The ``hash`` of up to ``FREQUENT_TERMS`` terms, with two shelves per doubling of frequency."""
     shelf = (2 * F.log2("count")).cast("int") + _HASH_SHELVES + 1
-    frequent = counts.orderBy(F.desc("count"), "hash").limit(FREQUENT_TERMS)
+    frequent = sampled.orderBy(F.desc("count"), "hash").limit(FREQUENT_TERMS)
     return materialize(frequent.select("hash", shelf.alias("frequent_shelf")))
 
 

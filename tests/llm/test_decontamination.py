@@ -125,6 +125,30 @@ def test_counts_are_stored_and_rare_words_skip_the_frequent_ones(spark, tmp_path
         assert rows_scanned(index.postings(terms.where("term = 'cat'"))) < counts.total() * 0.7
 
 
+@pytest.mark.parametrize("n_rows", [2000, 6000])
+def test_a_task_sorts_one_segment_however_large_its_split(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr("growthmill.llm.positional_index.SEGMENT_WORDS", 5000, raising=False)
+    copies = [(7, prose(7, 50))] * (n_rows // 2)
+    rows = [*copies, *((number, prose(number, 50)) for number in range(n_rows // 2))]
+    PositionalIndex.build(documents_frame(spark, rows).coalesce(1), str(tmp_path))
+    segments = spark.read.parquet(f"{tmp_path}/postings").groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in segments.collect()]
+    assert max(sizes) < 10_000
+    assert sum(sizes) == sum(len(words_of(text)) + 1 for _, text in rows)
+
+
+def test_odd_rows_in_many_segments(spark, monkeypatch):
+    rows = [*odd_documents(), *[(None, prose(7, 14)), (1, prose(7, 14)), (2, None)] * 3]
+    items = [(1, prose(7, 12)), (2, "one"), (3, None)]
+    n_words = sum(len(words_of(text)) for _, text in rows)
+    per_segment = n_words / (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("growthmill.llm.positional_index.SEGMENT_WORDS", per_segment)
+    monkeypatch.setattr("growthmill.llm.positional_index.LAYOUT_SAMPLE", 1.0)
+    index = decontamination.scratch_index(documents_frame(spark, rows))
+    report = decontamination.contamination_report(index, frame(spark, BENCHMARK, items))
+    assert_same_rows(report.collect(), plain_report(rows, items))
+
+
 def test_a_window_of_many_items_is_not_stored_for_each_of_them(spark, monkeypatch):
     stem, sizes = " ".join(f"stem{number}" for number in range(10)), []
 
