@@ -53,12 +53,16 @@ class Receiver:
 
 @dataclass(frozen=True)
 class SyncResult:
-    """What a run found and did. ``due`` holds the profiles it had to send, with their reason."""
+    """What a run found and did.
+
+    ``rows`` holds the profiles it had to send, and ``due`` the same with their reason.
+    """
 
     outcome: Literal["nothing_to_send", "sent", "failed"]
     n_due: int
     n_batches: int
     due: DataFrame
+    rows: DataFrame
 
     def raise_on_failure(self) -> None:
         """Turn a failed delivery into an exception."""
@@ -130,16 +134,24 @@ def send_due_profiles(
     receiver: Receiver,
     update_all: bool = False,
 ) -> SyncResult:
-    """Post the profiles that are due and store the receipts. The state is left to the caller."""
-    due = materialize(profiles.snapshot_diff(current, previous, update_all))
-    n_due = due.count()
+    """Post the profiles that are due and store the receipts. The state is left to the caller.
+
+    With ``update_all`` everyone is due, so ``previous`` is joined only when the reasons are read.
+    """
+    if update_all:
+        rows = materialize(current)
+        due = profiles.snapshot_diff(rows, previous, update_all)
+    else:
+        due = materialize(profiles.snapshot_diff(current, previous))
+        rows = due.drop("reason")
+    n_due = rows.count()
     n_batches = math.ceil(n_due / receiver.batch_size)
     if not n_due:
-        return SyncResult("nothing_to_send", n_due, n_batches, due)
-    payloads = profile_payloads(due.drop("reason"), receiver.token, receiver.display_names)
+        return SyncResult("nothing_to_send", n_due, n_batches, due, rows)
+    payloads = profile_payloads(rows, receiver.token, receiver.display_names)
     receipts = _deliver_in_waves(batch_payloads(payloads, receiver.batch_size), n_batches, receiver)
     failures = warehouse.table(RECEIPT_TABLE).replace(receipts).where(~F.col("delivered"))
-    return SyncResult("sent" if failures.isEmpty() else "failed", n_due, n_batches, due)
+    return SyncResult("sent" if failures.isEmpty() else "failed", n_due, n_batches, due, rows)
 
 
 def _send_and_advance(
@@ -155,7 +167,7 @@ def _send_and_advance(
     if result.outcome == "sent":
         state = state_table(warehouse)
         stored = state.read(current.schema)
-        state.replace(profiles.advance_snapshot(stored, result.due.drop("reason")))
+        state.replace(profiles.advance_snapshot(stored, result.rows))
     return result
 
 

@@ -21,7 +21,7 @@ from growthmill.queries.settings import PUBLISHED_PARAMS
 from growthmill.sources.delimited import write_snapshot
 from growthmill.sources.inputs import scan_table
 from growthmill.sources.transports import HttpTransport, Outbox
-from tests.support import assert_matches_sql, at, frame, rows_of, tasks_hold_at_most
+from tests.support import assert_matches_sql, at, frame, rows_of, tasks_hold_at_most, unreadable
 
 PROFILE = "user_id bigint, row_hash string, is_customer string"
 SENT = [(1, "a", "t"), (2, "b", "f"), (4, "d", "t")]
@@ -216,6 +216,39 @@ def test_a_new_property_reaches_everyone_with_update_all(spark, warehouse, state
     assert rows_of(state.read()) == [*((*row, "gold") for row in CURRENT), (4, "d", "t", None)]
 
 
+def test_resending_everyone_needs_the_state_only_for_the_reasons(spark, warehouse, state, outbox):
+    snapshot, previous = frame(spark, PROFILE, CURRENT), state.read()
+    with unreadable(state.paths()):
+        result = sync.send_due_profiles(warehouse, snapshot, previous, receiver(outbox), True)
+    assert (result.outcome, result.n_due, outbox.bodies(spark).count()) == ("sent", 3, 3)
+    assert rows_of(result.due, "user_id", "reason") == [(1, "changed"), (2, "changed"), (3, "new")]
+
+
+def test_resent_odd_profiles_keep_the_reasons_of_their_run(spark, warehouse, state, outbox):
+    snapshot = frame(spark, PROFILE, [(1, None, ""), (3, "", None), (5, "e", " ")])
+    result = sync.sync_profiles(warehouse, snapshot, receiver(outbox), update_all=True)
+    sent = [(1, None, None), (3, None, None), (5, "e", " ")]
+    assert rows_of(state.read()) == [sent[0], SENT[1], sent[1], SENT[2], sent[2]]
+    assert rows_of(result.due) == [(*sent[0], "changed"), (*sent[1], "new"), (*sent[2], "new")]
+
+
+def test_resending_an_empty_snapshot_keeps_the_state(spark, warehouse, state, outbox):
+    snapshot = frame(spark, PROFILE, [])
+    result = sync.sync_profiles(warehouse, snapshot, receiver(outbox), update_all=True)
+    assert (result.outcome, rows_of(result.due), state.version()) == ("nothing_to_send", [], 1)
+
+
+@pytest.mark.parametrize("user", [None, 1])
+@pytest.mark.parametrize("faulty", ["the snapshot", "the last-sent state"])
+def test_resending_refuses_null_and_repeated_users(spark, warehouse, state, outbox, faulty, user):
+    good, bad = frame(spark, PROFILE, CURRENT), frame(spark, PROFILE, [*SENT, (user, "x", "t")])
+    snapshot, stored = (bad, good) if faulty == "the snapshot" else (good, bad)
+    state.replace(stored)
+    with pytest.raises(ValueError, match=f"{faulty} has"):
+        sync.sync_profiles(warehouse, snapshot, receiver(outbox), update_all=True)
+    assert (state.version(), warehouse.table(sync.RECEIPT_TABLE).version()) == (2, 0)
+
+
 def test_the_first_sync_needs_no_state(spark, warehouse, outbox):
     snapshot = frame(spark, PROFILE, CURRENT)
     assert sync.sync_profiles(warehouse, snapshot, receiver(outbox)).n_due == 3
